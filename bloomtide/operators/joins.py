@@ -49,13 +49,13 @@ def measure(rows: DataFrame, **aggregates: Column) -> Measured:
 def join_lookup(
     rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Inner or left join ``rows`` to a ``lookup`` with few rows per key, whatever the skew of ``rows``.
+    """Join ``rows`` to a ``lookup`` with few rows per key, whatever the skew of ``rows``.
 
     The lookup is measured first and broadcast only within the limit. Beyond it the join is salted,
     which spreads a hot key and leaves adaptive execution free to split it further.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"a lookup join is inner or left, not {how}")
+    if how not in ("inner", "left", "left_anti"):
+        raise ValueError(f"a lookup join is inner, left or left_anti, not {how}")
     measured = lookup if isinstance(lookup, Measured) else measure(lookup)
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     if measured.size_bytes <= limit:

@@ -42,59 +42,49 @@ def latest_verdicts(verdicts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return pages.select(*keys, "page", "latest.*", "attempts")
 
 
-def walk_pages(fetches: DataFrame, verdicts: DataFrame, feed: Feed) -> DataFrame:
+def walk_pages(fetches: DataFrame, verdicts: DataFrame, feed: Feed, together: Sequence[str] = ()) -> DataFrame:
     """Mark each page that one of the ``fetches`` reaches as ``walked``. Fetches may repeat.
 
     Every fetch gets a page 0 to start from. A page is then reached exactly when all the pages below
-    it are there and let the walk go on, which also rules out pages that nobody asked for.
+    it are there and let the walk go on, which also rules out pages that nobody asked for. The last
+    page reached carries the fetch's ``outcome``. Fetches that share the keys ``together`` stay in one
+    partition, so that they can be judged as a whole without another shuffle.
     """
+    page, stop = F.col("page"), F.col("stop")
     starts = fetches.select(*feed.fetch_keys, F.lit(0).alias("page"), F.lit(0).alias("attempts"))
-    numbered = verdicts.withColumn("page", F.when(F.col("page") >= 1, F.col("page")))
+    numbered = verdicts.withColumn("page", F.when(page >= 1, page))
     pages = latest_verdicts(union_all([numbered, starts]), feed.fetch_keys)
-    in_order = Window.partitionBy(*feed.fetch_keys).orderBy(F.asc_nulls_last("page"))
-    passed = F.count_if(F.col("stop").isNull()).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return pages.withColumn("walked", passed.eqNullSafe(F.col("page")))
-
+    in_order = Window.partitionBy(*feed.fetch_keys).orderBy(page.asc_nulls_last())
+    passed = F.count_if(stop.isNull()).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    walked = passed.eqNullSafe(page)
+    dead_end = F.when(~page.eqNullSafe(F.lead(page).over(in_order) - 1), MISSING)
+    return pages.repartition(*(together or feed.fetch_keys)).withColumns(
+        {"walked": walked, "outcome": F.when(walked, F.coalesce(stop, dead_end))}
+    )
 
-def walk_outcomes(pages: DataFrame, feed: Feed) -> DataFrame:
-    """One row per fetch of ``walk_pages``: where it stopped and why.
 
-    ``attempts`` counts the responses for that ``last_page``, and ``unused_responses`` those that
-    were superseded or lay off the walk.
-    """
+def is_complete() -> Column:
+    """True on the last page of a finished fetch, false on that of a failed one, and else null."""
+    return F.col("outcome") == COMPLETE
 
-    def walked(value: Column) -> Column:
-        return F.when(F.col("walked"), value)
 
-    walks = pages.groupBy(*feed.fetch_keys).agg(
-        F.max(walked(F.col("stop"))).alias("stop"),
-        F.max(walked(F.col("page"))).alias("pages_read"),
-        F.sum(walked(F.col("record_count"))).alias("record_count"),
-        F.sum(walked(F.when(F.col("stop").isNotNull(), F.col("attempts")))).alias("attempts"),
-        F.sum("attempts").alias("responses"),
-    )
-    return walks.where(F.col("pages_read").isNotNull()).select(
-        *feed.fetch_keys,
-        F.coalesce("stop", F.lit(MISSING)).alias("outcome"),
-        (F.col("pages_read") + F.col("stop").isNull().cast("int")).alias("last_page"),
-        F.coalesce("record_count", F.lit(0)).alias("record_count"),
-        F.coalesce("attempts", F.lit(0)).alias("attempts"),
-        "responses",
-        (F.col("responses") - F.col("pages_read")).alias("unused_responses"),
-    )
+def stopping_page() -> Column:
+    """On the row that carries an outcome, the number of the page that it is about."""
+    return F.when(F.col("outcome").isNotNull(), F.col("page") + F.col("stop").isNull().cast("int"))
 
 
-def is_complete() -> Column:
-    return F.col("outcome") == COMPLETE
+def walked_record_count() -> Column:
+    """A page's records if the walk read them, else 0."""
+    return F.zeroifnull(F.when(F.col("walked"), F.col("record_count")))
 
 
-def failed_requests(outcomes: DataFrame, feed: Feed) -> DataFrame:
+def failed_requests(pages: DataFrame, feed: Feed) -> DataFrame:
     """The request at which each unfinished fetch stopped, with the ``reason`` and the ``attempts`` made."""
-    return outcomes.where(~is_complete()).select(
+    return pages.where(~is_complete()).select(
         *feed.fetch_keys,
-        F.col("last_page").alias(feed.page_column),
+        stopping_page().alias(feed.page_column),
         F.col("outcome").alias("reason"),
-        "attempts",
+        F.when(F.col("outcome") == MISSING, 0).otherwise(F.col("attempts")).alias("attempts"),
     )
 
 
@@ -106,6 +96,6 @@ def walked_records(
     columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """The typed records on the walked ``pages``, beside the response columns in ``carry``."""
-    wanted = pages.where(F.col("walked") & (F.col("record_count") > 0)).select("response_id")
+    wanted = pages.where(walked_record_count() > 0).select("response_id")
     parsed = parse_responses(responses.join(wanted, "response_id", "left_semi"), feed, columns)
     return typed_records(parsed, feed, carry).drop("record_no")

@@ -86,8 +86,7 @@ def feeds_to_price_and_events(
 
     with warehouse.restartable("feeds_to_price_and_events", run_dates, cutoff) as stage:
         landed = stage("land_calendar", lambda: land_calendar_months(warehouse, roster, responses, run_dates))
-        failed = [month for month, rows in landed.items() if rows is None]
-        warehouse.note("feeds_to_price_and_events", failed_months=failed)
+        failed = stage("failed_months", lambda: [month for month, rows in landed.items() if rows is None])
         recounted = [day for day in run_dates if Period.rest_of_month(day).month not in failed]
         state.update(stage, landed_entries(warehouse, recounted), recounted)
         stage("load_tables", state.load_tables)

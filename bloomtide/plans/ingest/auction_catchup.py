@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from bloomtide.functions.periods import batches_within, month_label
 from bloomtide.functions.sales import row_count, sums
-from bloomtide.plans.ingest.auction_landing import MARKET_DAY, AuctionReplay
+from bloomtide.operators.joins import join_lookup
+from bloomtide.operators.paging import walked_record_count, walked_records
+from bloomtide.plans.ingest.auction_landing import MARKET_DAY, walk_market_days
 from bloomtide.session import checkpointed, materialize
+from bloomtide.sources.feeds import AUCTION
 from bloomtide.sources.tables import read_table
 from bloomtide.sources.warehouse import Table, Warehouse
 
@@ -31,34 +34,35 @@ def _filed(rows: DataFrame) -> DataFrame:
     return rows.withColumn("base_month", month_label("base_date"))
 
 
-def _unfinished_days(ledger: Table, responses: DataFrame) -> DataFrame:
-    """Market-days that were never replayed, that failed, or that have had new responses since."""
-    requested = responses.groupBy(*MARKET_DAY).agg(row_count("responses"))
+def _unfinished(responses: DataFrame, ledger: Table) -> DataFrame:
+    """The responses of market-days that were never replayed, that failed, or that were refetched since."""
     if not ledger.exists:
-        return requested
+        return responses
+    requested = responses.groupBy(*MARKET_DAY).agg(row_count("responses"))
     finished = ledger.read().where(F.col("outcome") != "failed")
-    return requested.join(finished, [*MARKET_DAY, "responses"], "left_anti")
+    unfinished = requested.join(finished, [*MARKET_DAY, "responses"], "left_anti")
+    return join_lookup(responses, unfinished.select(*MARKET_DAY), MARKET_DAY)
 
 
-def _commit_days(warehouse: Warehouse, starting: DataFrame, responses: DataFrame, days: DataFrame) -> None:
+def _commit_days(warehouse: Warehouse, starting: DataFrame, responses: DataFrame) -> None:
     """Update the store, then the ledger. A stop between the two only repeats a harmless replacement."""
-    replay = AuctionReplay.of(responses.join(days, MARKET_DAY, "left_semi"))
-    records = _filed(replay.records("fetched_at").withColumnRenamed("fetched_at", "landed_at"))
-    auction_store(warehouse).upsert(materialize(records), MARKET_DAY, initial=_filed(starting))
+    pages = checkpointed(walk_market_days(responses))
+    records = walked_records(responses, pages.where("day_complete"), AUCTION, [*MARKET_DAY, "fetched_at"])
+    landed = _filed(records.withColumnRenamed("fetched_at", "landed_at"))
+    auction_store(warehouse).upsert(landed, MARKET_DAY, initial=_filed(starting))
 
-    had_rows = starting.select(*MARKET_DAY).join(days, MARKET_DAY, "left_semi").distinct()
+    days = pages.groupBy(*MARKET_DAY, "day_complete").agg(
+        F.sum("attempts").alias("responses"), F.sum(walked_record_count()).alias("record_count")
+    )
+    started_with = starting.groupBy(*MARKET_DAY).agg(row_count("starting_rows"))
     outcome = (
-        F.when(~F.col("complete"), "failed")
+        F.when(~F.col("day_complete"), "failed")
         .when(F.col("record_count") == 0, "empty")
-        .when(F.col("had_rows"), "replaced")
+        .when(F.col("starting_rows") > 0, "replaced")
         .otherwise("added")
     )
-    entries = (
-        days.join(replay.market_days(), MARKET_DAY)
-        .join(had_rows.withColumn("had_rows", F.lit(True)), MARKET_DAY, "left")
-        .select(*MARKET_DAY, "responses", outcome.alias("outcome"))
-    )
-    catchup_ledger(warehouse).upsert(entries, MARKET_DAY)
+    entries = days.join(started_with, MARKET_DAY, "left").withColumn("outcome", outcome)
+    catchup_ledger(warehouse).upsert(entries.select(*MARKET_DAY, "responses", "outcome"), MARKET_DAY)
 
 
 def catch_up(
@@ -74,14 +78,13 @@ def catch_up(
     """
     starting = history.withColumn("base_date", F.col("sale_date"))
     ledger = catchup_ledger(warehouse)
-    unfinished = checkpointed(_unfinished_days(ledger, responses))
-    per_date = sorted(unfinished.groupBy("base_date").agg(F.sum("responses")).collect())
-    batches = list(batches_within(per_date, responses_per_commit))
-    if not batches and not ledger.exists:
-        _commit_days(warehouse, starting, responses, unfinished)
-    for dates in batches:
-        in_batch = F.col("base_date").between(dates[0], dates[-1])
-        _commit_days(warehouse, starting, responses.where(in_batch), unfinished.where(in_batch))
+    unfinished = _unfinished(responses, ledger)
+    per_date = sorted(unfinished.groupBy("base_date").count().collect())
+    for dates in batches_within(per_date, responses_per_commit):
+        _commit_days(warehouse, starting, unfinished.where(F.col("base_date").between(dates[0], dates[-1])))
+    if not ledger.exists:
+        # With nothing to replay, the store still has to start.
+        _commit_days(warehouse, starting, unfinished)
 
 
 def auction_catchup(

@@ -13,8 +13,8 @@ from bloomtide.operators.paging import (
     failed_requests,
     is_complete,
     page_verdicts,
-    walk_outcomes,
     walk_pages,
+    walked_record_count,
     walked_records,
 )
 from bloomtide.operators.rows import literal_rows, union_all
@@ -64,11 +64,10 @@ def land_calendar_months(
     if not periods or len({period.month for period in periods}) < len(periods):
         raise ValueError("give one run date for each month to land")
     pages = checkpointed(walk_school_months(roster, responses, periods))
-    outcomes = walk_outcomes(pages, CALENDAR)
-    warehouse.report("calendar_failed_requests", failed_requests(outcomes, CALENDAR))
+    warehouse.report("calendar_failed_requests", failed_requests(pages, CALENDAR))
 
-    rows_if_complete = F.when(F.every(is_complete()), F.sum("record_count"))
-    by_start = dict(outcomes.groupBy("from_ymd").agg(rows_if_complete).collect())
+    rows_if_complete = F.when(F.every(is_complete()), F.sum(walked_record_count()))
+    by_start = dict(pages.where("walked").groupBy("from_ymd").agg(rows_if_complete).collect())
     rows = {period.month: by_start.get(period.first_ymd, 0) for period in periods}
     complete = [period for period in periods if rows[period.month] is not None]
 

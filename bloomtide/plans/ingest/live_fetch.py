@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bloomtide.functions.periods import Period
-from bloomtide.operators.paging import failed_requests, page_verdicts, walk_outcomes, walk_pages
+from bloomtide.operators.paging import failed_requests, page_verdicts, walk_pages
 from bloomtide.plans.ingest.auction_landing import category_fetches
 from bloomtide.plans.ingest.calendar_landing import school_fetches
 from bloomtide.plans.ingest.weather_snapshot import history_request
@@ -28,9 +28,9 @@ _IDS_PER_TASK = 2**33
 
 def _next_pages(fetches: DataFrame, logged: DataFrame, feed: Feed) -> DataFrame:
     """The page at which each fetch has to go on: 1 for a new one, and none for a finished one."""
-    outcomes = walk_outcomes(walk_pages(fetches, page_verdicts(logged, feed), feed), feed)
+    pages = walk_pages(fetches, page_verdicts(logged, feed), feed)
     page_size = F.lit(PAGE_SIZES[feed]).alias(feed.size_column)
-    return failed_requests(outcomes, feed).select(*feed.request_keys, page_size)
+    return failed_requests(pages, feed).select(*feed.request_keys, page_size)
 
 
 def outstanding_requests(warehouse: Warehouse, data_dir: str, run_day: date) -> dict[Feed, DataFrame]:

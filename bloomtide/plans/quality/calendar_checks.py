@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bloomtide.functions.events import GRADUATION, is_graduation_day
 from bloomtide.functions.sales import row_count, sums
-from bloomtide.operators.paging import is_complete, page_verdicts, walk_outcomes, walk_pages, walked_records
+from bloomtide.operators.paging import is_complete, page_verdicts, walk_pages, walked_records
 from bloomtide.operators.rows import union_all
 from bloomtide.plans.events.graduations import count_entries
 from bloomtide.plans.ingest.calendar_landing import SCHOOL, listed_schools
@@ -33,11 +33,12 @@ def calendar_refetch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     fetch, entry = list(CALENDAR.fetch_keys), ["event_ymd", "event_name"]
     responses = read_table(spark, data_dir, "calendar_pages")
     pages = checkpointed(walk_pages(responses, page_verdicts(responses, CALENDAR), CALENDAR))
-    complete = walk_outcomes(pages, CALENDAR).where(is_complete()).select(*fetch)
+    complete = pages.where(is_complete()).select(*fetch)
 
     fetched = walked_records(responses, pages.join(complete, fetch, "left_semi"), CALENDAR, fetch, entry)
     calendar = read_table(spark, data_dir, "school_calendar").replace("", None, entry)
-    stored = calendar.groupBy("school_code", *entry).agg(row_count("stored_rows")).join(complete, "school_code")
+    entries = calendar.groupBy("school_code", *entry).agg(row_count("stored_rows"))
+    stored = entries.join(complete, "school_code")
     both = union_all([stored, fetched.withColumn("fetched_rows", F.lit(1))]).fillna(0)
     in_period = both.where(F.col("event_ymd").between(F.col("from_ymd"), F.col("to_ymd")))
     counts = in_period.groupBy(*fetch, *entry).agg(*sums("stored_rows", "fetched_rows"))

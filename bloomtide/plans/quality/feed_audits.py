@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bloomtide.functions.periods import Period, month_starts
 from bloomtide.functions.sales import row_count
-from bloomtide.operators.paging import failed_requests, walk_outcomes
+from bloomtide.operators.paging import failed_requests, stopping_page, walked_record_count
 from bloomtide.operators.rows import union_all
 from bloomtide.plans.ingest.auction_landing import walk_market_days
 from bloomtide.plans.ingest.calendar_landing import walk_school_months
@@ -44,7 +44,13 @@ def auction_paging_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     a retry or lie beyond the last page.
     """
     pages = walk_market_days(read_table(spark, data_dir, "auction_pages"))
-    return walk_outcomes(pages, AUCTION).drop("attempts", "responses")
+    categories = pages.groupBy(*AUCTION.fetch_keys).agg(
+        F.max("outcome").alias("outcome"),
+        F.max(stopping_page()).alias("last_page"),
+        F.sum(walked_record_count()).alias("record_count"),
+        (F.sum("attempts") - F.count_if(F.col("walked") & (F.col("page") > 0))).alias("unused_responses"),
+    )
+    return categories.where(F.col("outcome").isNotNull())
 
 
 def calendar_outstanding_requests(
@@ -57,7 +63,7 @@ def calendar_outstanding_requests(
     periods = [Period.rest_of_month(run_date) for run_date in run_dates]
     roster = read_table(spark, data_dir, "school_roster")
     pages = walk_school_months(roster, read_table(spark, data_dir, "calendar_pages"), periods)
-    return failed_requests(walk_outcomes(pages, CALENDAR), CALENDAR)
+    return failed_requests(pages, CALENDAR)
 
 
 def summarise_responses(logs: Mapping[Feed, DataFrame], by: Sequence[str]) -> DataFrame:

@@ -27,13 +27,12 @@ _LATIN1 = "ISO-8859-1"
 _CSV_DIALECT = {
     "header": "true",
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 # Values may hold line breaks, so one task must read a whole file; the row limit keeps that task small.
-_CSV_WRITING = {**_CSV_DIALECT, "maxRecordsPerFile": "1000000"}
+_CSV_WRITING = {**_CSV_DIALECT, "lineSep": "\n", "maxRecordsPerFile": "1000000"}
 _CSV_READING = {
     **_CSV_DIALECT,
     "multiLine": "true",

@@ -18,6 +18,7 @@ import hashlib
 import json
 import logging
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -28,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from bloomtide.operators.joins import join_lookup
 from bloomtide.session import materialize, scratch_folder
 from bloomtide.sources.files import Folder
 from bloomtide.sources.formats import PARQUET, FileFormat, read_files, write_files
@@ -42,6 +44,7 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 Marks = Mapping[str, Any]
 Partitions = Collection[str | None]
 Check = Callable[[DataFrame], None]
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
 Stage = Callable[[str, Callable[[], Any]], Any]
 
 
@@ -155,38 +158,35 @@ class Table:
 
         return self._commit(rows, untouched, marks, check, also)
 
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        marks: Marks | None = None,
-        initial: DataFrame | None = None,
-    ) -> Written:
-        """Rewrite the partitions that ``changes`` touch as ``combine(stored rows, changes)``.
-
-        Before the first write the stored rows are ``initial``, or none.
-        """
+    def merge(self, changes: DataFrame, combine: Combine, marks: Marks | None = None) -> Written:
+        """Rewrite the partitions that ``changes`` touch as ``combine(their stored rows, changes)``."""
         if not self.exists:
-            return self.replace(combine(changes.limit(0) if initial is None else initial, changes), marks)
+            return self.replace(combine(changes.limit(0), changes), marks)
         changes = materialize(changes)
         if not self.partition_by:
             return self.replace(combine(self.read(), changes), marks)
         touched = self.partitions_in(changes)
         return self.replace_partitions(combine(self.read(touched), changes), touched, marks)
 
-    def upsert(
-        self,
-        changes: DataFrame,
-        keys: Sequence[str],
-        marks: Marks | None = None,
-        initial: DataFrame | None = None,
-    ) -> Written:
-        """Replace all stored rows of each key in ``changes``. A key must not span partitions."""
+    def upsert(self, changes: DataFrame, keys: Sequence[str], initial: DataFrame | None = None) -> Written:
+        """Replace all stored rows of each key in ``changes``. A key must not span partitions.
+
+        Before the first write, ``initial`` stands in for the stored rows.
+        """
 
         def overlay(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return new.unionByName(stored.join(new.select(*keys).distinct(), list(keys), "left_anti"))
+            return new.unionByName(join_lookup(stored, new.select(*keys).distinct(), keys, "left_anti"))
+
+        if self.exists:
+            return self.merge(changes, overlay)
+        return self.replace(changes if initial is None else overlay(initial, materialize(changes)))
 
-        return self.merge(changes, overlay, marks, initial)
+    def compact(self, max_folders: int = 32) -> None:
+        """Rewrite the partitions that appends have spread over more than ``max_folders`` folders."""
+        folders = Counter(map(_partition_of, self._version()["folders"]))
+        scattered = {partition for partition, count in folders.items() if count > max_folders}
+        if scattered:
+            self.replace_partitions(self.read(scattered))
 
     def _commit(
         self,
@@ -306,21 +306,24 @@ class Warehouse:
         """Give a run a ``stage(name, work)`` function that remembers each stage's JSON-able result.
 
         Started again with the same ``parameters``, a run that stopped skips the stages it had
-        finished. A run that reached its end is closed, so the next one does all the work anew.
+        finished. One that reaches its end notes all results and is closed, so the next starts anew.
         """
         run_id = hashlib.sha256(json.dumps(parameters, default=str).encode()).hexdigest()[:12]
         runs = Folder(self.spark, f"{self.root}/_runs/{job}/{run_id}")
         attempt = runs.last_number("{}.finished.json") + 1
+        results: dict[str, Any] = {}
 
         def stage(name: str, work: Callable[[], Any]) -> Any:
             record = f"{attempt}.stage.{name}.json"
-            if not runs.has(record):
+            if runs.has(record):
+                log.info("%s: stage %s is already finished", job, name)
+            else:
                 runs.add_json(record, work())
-            result = runs.read_json(record)
-            log.info("%s, stage %s: %s", job, name, result)
-            return result
+            results[name] = runs.read_json(record)
+            return results[name]
 
         yield stage
+        self.note(job, **results)
         runs.add_json(f"{attempt}.finished.json", {})
 
 

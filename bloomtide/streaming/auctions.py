@@ -79,6 +79,7 @@ def stream_auction_redeliveries(
             same = [arrived[name].eqNullSafe(seen[name]) for name in batch.rows.columns]
             arrived = arrived.join(seen, same, "left_anti")
         results.append(arrived)
+        results.compact()
 
     deliveries = stream_table(spark, data_dir, "auction_results", pace).drop("landed_at")
     return run_stream(deliveries, results, apply, pace).drop("sale_month")

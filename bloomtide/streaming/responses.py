@@ -11,8 +11,14 @@ from bloomtide.functions.events import GRADUATION
 from bloomtide.functions.parsing import compact_date
 from bloomtide.functions.periods import month_label, month_start
 from bloomtide.functions.sales import sums
-from bloomtide.operators.paging import is_complete, latest_verdicts, page_verdicts, walk_outcomes, walk_pages
-from bloomtide.operators.rows import keep_first
+from bloomtide.operators.paging import (
+    is_complete,
+    latest_verdicts,
+    page_verdicts,
+    walk_pages,
+    walked_record_count,
+)
+from bloomtide.operators.rows import keep_first, union_all
 from bloomtide.plans.ingest.auction_landing import CATEGORIES, MARKET_DAY, category_fetches
 from bloomtide.session import checkpointed
 from bloomtide.sources.feeds import (
@@ -30,6 +36,10 @@ from bloomtide.sources.warehouse import Warehouse
 from bloomtide.streaming.runner import CATCH_UP, Batch, Pace, run_stream, stream_table
 
 
+def _by_base_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("base_month", month_label("base_date"))
+
+
 def _readable_pages(batch: Batch, warehouse: Warehouse, feed: Feed, columns: Sequence[str]) -> DataFrame:
     """Parse the batch once, quarantine what is unusable with its body, and return the rest."""
     parsed = parse_responses(batch.rows, feed, columns)
@@ -45,34 +55,40 @@ def stream_auction_records(
 ) -> DataFrame:
     """Turn auction responses into typed rows as they arrive; a refetched page replaces its earlier records.
 
-    The table ``live_auction_pages`` holds one row per request with its records nested inside. A page is
-    thus replaced whole, and an empty one stays as a marker that keeps an older, late response out.
+    The table is ``live_auction_records``. An empty page leaves one row without a ``record_no`` in it,
+    which keeps an older response that arrives late from bringing its records back.
     """
     warehouse = Warehouse(spark, out_dir)
-    held = warehouse.table("live_auction_pages", partition_by="base_month")
-
-    def newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return latest_responses(stored.unionByName(arrived), AUCTION.request_keys)
+    held = warehouse.table("live_auction_records", partition_by="base_month")
+    page = [*AUCTION.request_keys, "fetched_at", "response_id", "base_month"]
+    values = ["sale_date", "item_name", "tot_amt", "tot_qty"]
 
     def apply(batch: Batch) -> None:
-        pages = _readable_pages(batch, warehouse, AUCTION, ["sale_date", "item_name", "tot_amt", "tot_qty"])
-        held.merge(pages.withColumn("base_month", month_label("base_date")), newest)
+        pages = _by_base_month(_readable_pages(batch, warehouse, AUCTION, values))
+        if held.exists:
+            rivals = held.read(held.partitions_in(pages)).where(F.zeroifnull("record_no") <= 1)
+            pages = union_all([pages, rivals.select(*page)])
+        winners = latest_responses(pages, AUCTION.request_keys).where(F.col("records").isNotNull())
+        held.upsert(typed_records(winners, AUCTION, page, keep_empty=True), AUCTION.request_keys)
 
-    pages = run_stream(stream_table(spark, data_dir, "auction_pages", pace), held, apply, pace)
-    return typed_records(pages, AUCTION, ["response_id", "market_id"]).select(
-        "response_id", "record_no", "market_id", "sale_date", "item_name", "tot_amt", "tot_qty"
-    )
+    records = run_stream(stream_table(spark, data_dir, "auction_pages", pace), held, apply, pace)
+    return records.dropna(subset=["record_no"]).select("response_id", "record_no", "market_id", *values)
 
 
 def market_day_readiness(verdicts: DataFrame) -> DataFrame:
     """How many categories of each market-day are complete, from its pages' latest verdicts."""
-    outcomes = walk_outcomes(walk_pages(category_fetches(verdicts), verdicts, AUCTION), AUCTION)
-    days = outcomes.groupBy(*MARKET_DAY).agg(
-        F.count_if(is_complete()).cast("int").alias("complete_categories"),
-        (F.count_if(is_complete()) == len(CATEGORIES)).alias("is_ready"),
-        F.sum(F.when(is_complete(), F.col("record_count")).otherwise(0)).alias("record_count"),
+    pages = walk_pages(category_fetches(verdicts), verdicts, AUCTION, MARKET_DAY)
+    categories = pages.groupBy(*AUCTION.fetch_keys).agg(
+        F.count_if(is_complete()).alias("complete"),
+        F.sum(walked_record_count()).alias("record_count"),
+        F.sum("attempts").alias("responses"),
+    )
+    return categories.groupBy(*MARKET_DAY).agg(
+        F.sum("complete").cast("int").alias("complete_categories"),
+        (F.sum("complete") == len(CATEGORIES)).alias("is_ready"),
+        F.sum(F.col("complete") * F.col("record_count")).alias("record_count"),
+        *sums("responses"),
     )
-    return days.join(verdicts.groupBy(*MARKET_DAY).agg(F.sum("attempts").alias("responses")), MARKET_DAY)
 
 
 def stream_auction_day_completion(
@@ -87,17 +103,14 @@ def stream_auction_day_completion(
     page_state = warehouse.table("state/auction_page_verdicts", partition_by="base_month")
     readiness = warehouse.table("market_day_readiness", partition_by="base_month")
 
-    def filed(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("base_month", month_label("base_date"))
-
     def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         return latest_verdicts(stored.unionByName(arrived), [*AUCTION.fetch_keys, "base_month"])
 
     def apply(batch: Batch) -> None:
         if batch.is_new_to(page_state):
-            page_state.merge(filed(page_verdicts(batch.rows, AUCTION)), combine, batch.marks)
+            page_state.merge(_by_base_month(page_verdicts(batch.rows, AUCTION)), combine, batch.marks)
         changed = page_state.read(page_state.last_write.partitions)
-        readiness.replace_partitions(filed(market_day_readiness(changed)))
+        readiness.replace_partitions(_by_base_month(market_day_readiness(changed)))
 
     responses = stream_table(spark, data_dir, "auction_pages", pace)
     return run_stream(responses, readiness, apply, pace).drop("base_month")

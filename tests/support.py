@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import json
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -85,6 +86,12 @@ def assert_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+def physical_plan(rows) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def last_note(out_dir: str, job: str) -> dict:
     notes = Path(out_dir, "reports", f"{job}.runs").glob("*.json")
     return json.loads(max(notes, key=lambda path: int(path.stem)).read_text())
@@ -97,12 +104,14 @@ def file_lines(table, encoding: str = "utf-8") -> list[str]:
 
 
 @contextmanager
-def stopping_before(table_name: str, after_commits: int = 0):
-    """Stop the job in the block when it has written new files for a table but not yet switched to them."""
+def stopping_at(table_name: str, after_commits: int = 0, committed: bool = False):
+    """Stop the job in the block just before it switches a table to its new files, or just after."""
     add_json, commits = Folder.add_json, count()
 
     def interrupted(folder, name, content):
         if folder.path.endswith(f"/{table_name}") and next(commits) >= after_commits:
+            if committed:
+                add_json(folder, name, content)
             raise RuntimeError("stopped on purpose")
         add_json(folder, name, content)
 
