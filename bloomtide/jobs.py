@@ -65,6 +65,8 @@ _ENTRY_POINTS = (
     price_boards.top_varieties,
     auction_checks.auction_validation,
     auction_checks.price_outliers,
+    auction_checks.auction_arrival_lag,
+    auction_checks.item_name_variants,
     calendar_checks.calendar_current_entries,
     calendar_checks.calendar_refetch_changes,
     calendar_checks.event_count_reconciliation,
@@ -75,6 +77,7 @@ _ENTRY_POINTS = (
     feed_audits.feed_schema_drift,
     weather_checks.weather_revisions,
     weather_checks.weather_gap_fill,
+    weather_checks.market_weather_coverage,
     comparisons.category_price_index,
     comparisons.grade_price_premium,
     comparisons.market_price_spread,

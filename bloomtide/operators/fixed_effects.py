@@ -15,38 +15,39 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bloomtide.functions.keys import fingerprint
+from bloomtide.operators.series import in_series_order, whole_series
+
 # Over 75 years of weeks, in a matrix of 128 MB.
 MAX_PERIODS = 4000
 
-_CELLS_PER_BLOCK = 4_000_000
-
 
-def _add_units(histories: pa.Array, periods: np.ndarray, system: np.ndarray) -> None:
+def _add_units(cells: pa.Table, periods: np.ndarray, system: np.ndarray) -> None:
     """Add units to ``system``: how strongly each two periods are tied, then a column of excess values."""
-    cells = histories.flatten()
-    unit = histories.value_parent_indices().to_numpy()
-    period = np.searchsorted(periods, cells.field("period").to_numpy())
-    rows, total = cells.field("rows").to_numpy(), cells.field("total").to_numpy()
+    starts = cells["step"].to_numpy() == 0
+    # A unit seen in one period only is fitted perfectly by its own effect and adds nothing.
+    repeated = ~(starts & np.append(starts[1:], True))
+    period, rows, total = (cells[name].to_numpy()[repeated] for name in ("period", "rows", "total"))
+    unit, position = np.cumsum(starts[repeated]) - 1, np.searchsorted(periods, period)
     unit_rows = np.bincount(unit, rows)
     unit_means = np.bincount(unit, total) / unit_rows
-    presence = np.zeros((len(histories), len(periods)))
-    presence[unit, period] = rows / np.sqrt(unit_rows[unit])
+    presence = np.zeros((len(unit_rows), len(periods)))
+    presence[unit, position] = rows / np.sqrt(unit_rows[unit])
     system[:, :-1] += presence.T @ presence
-    system[:, -1] += np.bincount(period, total - rows * unit_means[unit], len(periods))
+    system[:, -1] += np.bincount(position, total - rows * unit_means[unit], len(periods))
 
 
-def _reduced_system(histories: DataFrame, periods: np.ndarray) -> np.ndarray:
+def _reduced_system(cells: DataFrame, periods: np.ndarray) -> np.ndarray:
     shape = (len(periods), len(periods) + 1)
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, block = np.zeros(shape), _CELLS_PER_BLOCK // len(periods)
-        for batch in batches:
-            for start in range(0, batch.num_rows, block):
-                _add_units(batch["history"].slice(start, block), periods, system)
+        system = np.zeros(shape)
+        for units in whole_series(batches):
+            _add_units(units, periods, system)
         filled = np.flatnonzero(np.triu(system, 1))
         yield pa.record_batch({"entry": filled, "value": system.flat[filled]})
 
-    parts = histories.mapInArrow(sum_partition, "entry bigint, value double")
+    parts = cells.mapInArrow(sum_partition, "entry bigint, value double")
     entries = parts.groupBy("entry").agg(F.sum("value").alias("value")).toArrow()
     system = np.zeros(shape)
     system.flat[entries["entry"].to_numpy()] = entries["value"].to_numpy()
@@ -71,10 +72,10 @@ def period_effects(rows: DataFrame, unit: Sequence[str], periods: Sequence[int])
         raise ValueError(f"{len(periods)} periods are more than a calendar explains; check the dates")
     if not periods:
         return []
-    cells = rows.groupBy(*unit, "period").agg(F.count("value").alias("rows"), F.sum("value").alias("total"))
-    units = cells.groupBy(*unit).agg(F.collect_list(F.struct("period", "rows", "total")).alias("history"))
-    # A unit seen in one period only is fitted perfectly by its own effect and adds nothing.
-    system = _reduced_system(units.where(F.size("history") > 1).select("history"), np.array(periods))
+    key = fingerprint(unit)
+    unit_periods = rows.withColumns(key).groupBy(*key, "period")
+    cells = unit_periods.agg(F.count("value").alias("rows"), F.sum("value").alias("total"))
+    system = _reduced_system(in_series_order(cells, list(key), "period").drop(*key), np.array(periods))
 
     ties, excess = system[:, :-1] + system[:, :-1].T, system[:, -1]
     free = _tied_to_first(ties)[1:]

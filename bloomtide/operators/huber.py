@@ -22,6 +22,7 @@ _TOLERANCE = 1e-7
 # Outliers add no curvature. A trace of it keeps a step finite when hardly any point is an inlier.
 _OUTLIER_CURVATURE = 1e-3
 _SUMMATION_NOISE = 1e-11
+_CHEAP_TO_READ = 1_000_000
 _STATE = ("row_count", "reach", "intercept", "slope", "loss", "intercept_step", "slope_step")
 
 
@@ -81,15 +82,23 @@ def fit_huber_lines(points: DataFrame, keys: Sequence[str], delta: float, min_ro
     """
     points = materialize(points.select(*keys, "x", "y"))
     lines = _least_squares_start(points, keys, min_rows)
+    stored_rows = 0
     for _ in range(MAX_PASSES):
-        state = measure(lines, moving=F.count_if("moving"))
-        if not state.figures["moving"]:
+        state = measure(lines, moving_rows=F.sum(F.when(F.col("moving"), F.col("row_count"))))
+        moving_rows = state.figures["moving_rows"]
+        if not moving_rows:
             return state.rows.select(
                 *keys,
                 "row_count",
                 (F.col("intercept") + F.col("intercept_step")).alias("intercept"),
                 (F.col("slope") + F.col("slope_step")).alias("slope"),
             )
-        moving = join_lookup(points, replace(state, rows=state.rows.where("moving")), keys)
-        lines = _try_steps(moving, keys, delta).unionByName(state.rows.where(~F.col("moving")))
+        moving = replace(state, rows=state.rows.where("moving"))
+        stored_rows = stored_rows or moving_rows
+        if stored_rows > max(10 * moving_rows, _CHEAP_TO_READ):
+            # A few small groups can take many passes, and those should not read all the others.
+            points = materialize(join_lookup(points, moving, keys).select(points.columns))
+            stored_rows = moving_rows
+        stepped = _try_steps(join_lookup(points, moving, keys), keys, delta)
+        lines = stepped.unionByName(state.rows.where(~F.col("moving")))
     raise ArithmeticError(f"the robust fit did not settle within {MAX_PASSES} passes")

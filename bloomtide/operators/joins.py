@@ -14,7 +14,9 @@ from bloomtide.session import checkpointed
 
 BROADCAST_LIMIT_SETTING = "spark.bloomtide.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
-SALTS = 16
+
+# A key is hot from one row in this many, so there are never more hot keys than that.
+MAX_HOT_KEYS = 200
 
 
 @dataclass(frozen=True)
@@ -26,6 +28,11 @@ class Measured:
     size_bytes: int
     figures: dict[str, Any]
 
+    @property
+    def fits_broadcast(self) -> bool:
+        limit = self.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+        return self.size_bytes <= int(limit)
+
 
 def _row_bytes(rows: DataFrame) -> Column:
     size = F.lit(8 * (len(rows.columns) + 1)).cast("bigint")
@@ -46,23 +53,33 @@ def measure(rows: DataFrame, **aggregates: Column) -> Measured:
     return Measured(stored, figures.pop("_count"), figures.pop("_bytes") or 0, figures)
 
 
+def _join_salting_hot_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A shuffle join that spreads each hot key of ``rows`` over all cores and copies only its lookup rows."""
+    key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys))
+    sketch = F.call_function("approx_top_k", key, F.lit(MAX_HOT_KEYS))
+    total, leaders = rows.agg(F.count(F.lit(1)), sketch).first()
+    is_hot = key.isin([hashed for hashed, count in leaders or () if count * MAX_HOT_KEYS >= total])
+    salts = F.when(is_hot, 4 * rows.sparkSession.sparkContext.defaultParallelism).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` with few rows per key, whatever the skew of ``rows``.
 
-    The lookup is measured first and broadcast only within the limit. Beyond it the join is salted,
-    which spreads a hot key and leaves adaptive execution free to split it further.
+    The lookup is measured first and broadcast only within the limit. Beyond it, one more pass over the
+    keys of ``rows`` finds the hot ones, which are salted. The salt comes from a row's values, so a
+    retried task repeats it; adaptive execution splits what remains, such as a heap of identical rows.
     """
     if how not in ("inner", "left", "left_anti"):
         raise ValueError(f"a lookup join is inner, left or left_anti, not {how}")
     measured = lookup if isinstance(lookup, Measured) else measure(lookup)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    if measured.size_bytes <= limit:
+    if measured.fits_broadcast:
         return rows.join(F.broadcast(measured.rows), list(keys), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
-    copies = measured.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return _join_salting_hot_keys(rows, measured.rows, keys, how)
 
 
 def join_per_day(rows: DataFrame, per_day: DataFrame, day: str, how: str = "inner") -> DataFrame:

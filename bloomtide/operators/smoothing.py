@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from bloomtide.operators.series import in_series_order, whole_series
 
-def _smooth(series: pa.Array, level_gain: float, trend_gain: float) -> pa.Array:
-    """Advance all series of a batch together, so the Python loop runs over days and not over rows."""
-    values = series.flatten().to_numpy()
-    lengths = series.value_lengths().to_numpy()
-    offsets = np.concatenate([[0], np.cumsum(lengths)])
+
+def _smooth(series: pa.Table, value: str, level_gain: float, trend_gain: float) -> pa.Table:
+    """Advance all series together, so the Python loop runs over days and not over rows."""
+    values, steps = series[value].to_numpy(), series["step"].to_numpy()
     level, trend = values.copy(), np.zeros_like(values)
-    for step in range(1, lengths.max(initial=0)):
-        now = offsets[:-1][lengths > step] + step
+    rows_by_step = np.split(np.argsort(steps), np.cumsum(np.bincount(steps))[:-1])
+    for now in rows_by_step[1:]:
         level[now] = level_gain * values[now] + (1 - level_gain) * (level[now - 1] + trend[now - 1])
         trend[now] = trend_gain * (level[now] - level[now - 1]) + (1 - trend_gain) * trend[now - 1]
-    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([level, trend], ["level", "trend"]))
+    return series.drop_columns("step").append_column("level", [level]).append_column("trend", [trend])
 
 
 def holt_smoothing(
@@ -28,15 +28,12 @@ def holt_smoothing(
 ) -> DataFrame:
     """Add each series' ``level`` and ``trend`` after every day. A series starts at its first value, flat.
 
-    The recurrence is not a window function, so each series becomes an array. ``days`` has one row
-    per key and day, which bounds that array by the calendar.
+    ``days`` has one row per key and day. The recurrence is not a window function, so it runs in NumPy.
     """
 
-    def smooth_batch(series: pa.Array) -> pa.Array:
-        return _smooth(series, level_gain, trend_gain)
+    def smooth_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for series in whole_series(batches):
+            yield from _smooth(series, value, level_gain, trend_gain).to_batches()
 
-    smooth = F.arrow_udf(smooth_batch, "array<struct<level: double, trend: double>>")
-    series = days.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(day, value))).alias("observed"))
-    smoothed = series.withColumn("smoothed", smooth(F.col("observed")[value]))
-    steps = smoothed.select(*keys, F.inline(F.arrays_zip("observed", "smoothed")))
-    return steps.select(*keys, "observed.*", "smoothed.*")
+    schema = StructType(list(days.schema)).add("level", "double").add("trend", "double")
+    return in_series_order(days, keys, day).mapInArrow(smooth_partition, schema)

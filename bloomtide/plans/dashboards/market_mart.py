@@ -11,7 +11,12 @@ from bloomtide.functions.events import is_significant, weighted_count
 from bloomtide.functions.periods import Period, month_label
 from bloomtide.functions.sales import row_count, totals, unit_price
 from bloomtide.operators.joins import join_per_day
-from bloomtide.sources.tables import read_graduations, read_station_temperatures, read_table
+from bloomtide.sources.tables import (
+    read_graduations,
+    read_markets_spread,
+    read_station_temperatures,
+    read_table,
+)
 from bloomtide.sources.warehouse import Warehouse
 
 
@@ -39,9 +44,7 @@ def market_daily_mart(
         F.sum(weighted_count()).alias("event_weight")
     )
     market_days = (
-        read_table(spark, data_dir, "markets")
-        .select("market_id", "office_code", "stn_id")
-        .repartition(spark.sparkContext.defaultParallelism, "market_id")
+        read_markets_spread(spark, data_dir)
         .withColumn("date", F.explode(period.days()))
         .join(graduations, ["office_code", "date"], "left")
         .join(read_station_temperatures(spark, data_dir).where(in_period), ["stn_id", "date"], "left")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bloomtide.functions.keys import market_bits, market_block, market_count
 from bloomtide.functions.periods import month_label, month_number, month_start
 from bloomtide.functions.sales import row_count, sums, totals, unit_price
 from bloomtide.operators.rows import top_rows
@@ -31,8 +32,9 @@ def item_daily_prices(spark: SparkSession, data_dir: str, out_dir: str | None =
     A trailing price covers all sales of its 7 or 28 calendar days, so busy days weigh more. The table
     is ``item_daily_prices``.
     """
-    item_days = read_sales(spark, data_dir).groupBy("item_name", "sale_date")
-    days = item_days.agg(*totals(), F.count_distinct("market_id").alias("market_count"))
+    item_day = ["item_name", "sale_date"]
+    blocks = read_sales(spark, data_dir).groupBy(*item_day, market_block()).agg(*totals(), market_bits())
+    days = blocks.groupBy(*item_day).agg(*totals(), market_count())
     by_day = Window.partitionBy("item_name").orderBy("day_number")
 
     def trailing_price(day_count: int) -> Column:
@@ -55,23 +57,25 @@ def item_daily_prices(spark: SparkSession, data_dir: str, out_dir: str | None =
 def auction_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precompute turnover, volume, markets and price at six grains of month, category and item.
 
-    ``grain`` tells a subtotal from a null category. Sales are reduced to the finest grain per market
-    before they are expanded, so the six-fold expansion never sees raw rows.
+    ``grain`` tells a subtotal from a null category. Sales are reduced to the finest grain before they
+    are expanded, so the six-fold expansion never sees raw rows.
     """
     dimensions = ROLLUP_GRAINS["month_item"]
-    finest = _sales_by_month(spark, data_dir).groupBy(*dimensions, "market_id").agg(row_count(), *totals())
-
-    def grouping_id(kept: list[str]) -> int:
-        return sum(1 << bit for bit, name in enumerate(reversed(dimensions)) if name not in kept)
-
-    grain = F.coalesce(
-        *(F.when(F.grouping_id() == grouping_id(kept), name) for name, kept in ROLLUP_GRAINS.items())
-    )
-    rollup = finest.groupingSets(list(ROLLUP_GRAINS.values()), *dimensions).agg(
-        grain.alias("grain"),
-        *sums("row_count"),
-        *totals(),
-        F.count_distinct("market_id").alias("market_count"),
+    figures = sums("row_count", "tot_amt", "tot_qty")
+
+    def group_at(grain: str) -> Column:
+        kept = [(F.col(name) if name in ROLLUP_GRAINS[grain] else F.lit(None)).alias(name) for name in dimensions]
+        return F.struct(F.lit(grain).alias("grain"), *kept)
+
+    rollup = (
+        _sales_by_month(spark, data_dir)
+        .groupBy(*dimensions, market_block())
+        .agg(row_count(), *totals(), market_bits())
+        .withColumn("group", F.explode(F.array(*map(group_at, ROLLUP_GRAINS))))
+        .groupBy(*(f"group.{name}" for name in ("grain", *dimensions)), "market_block")
+        .agg(*figures, F.bit_or("market_bits").alias("market_bits"))
+        .groupBy("grain", *dimensions)
+        .agg(*figures, market_count())
     )
     return rollup.select(
         "grain",

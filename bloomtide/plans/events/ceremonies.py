@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import operator
+import re
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from bloomtide.functions.parsing import compact_date
 from bloomtide.functions.periods import week_start
 from bloomtide.functions.sales import price, row_count, sums, totals
 from bloomtide.functions.text import has_uncommon_characters, nfc, without_white_space
-from bloomtide.operators.rows import each_of
+from bloomtide.operators.rows import each_of, evaluate_once
 from bloomtide.sources.tables import read_graduations, read_sales, read_table
 from bloomtide.sources.warehouse import Warehouse
 
@@ -33,11 +32,12 @@ def ceremony_keyword_counts(
     names that match already, or that normalising could change, are sent to Python.
     """
     name = F.col("event_name")
-    mentions = reduce(operator.or_, [without_white_space(name).contains(keyword) for keyword in keywords])
-    calendar = read_table(spark, data_dir, "school_calendar").where(has_uncommon_characters(name) | mentions)
-    dated = calendar.withColumn("date", compact_date(F.col("event_ymd"))).where(F.col("date").isNotNull())
+    spaced_keywords = "|".join(r"\s*".join(map(re.escape, keyword)) for keyword in keywords)
+    calendar = read_table(spark, data_dir, "school_calendar")
+    candidates = calendar.where(has_uncommon_characters(name) | name.rlike(spaced_keywords))
+    dated = candidates.withColumn("date", compact_date(F.col("event_ymd"))).where(F.col("date").isNotNull())
     matches = (
-        dated.withColumn("plain_name", without_white_space(nfc(name)))
+        evaluate_once(dated, "plain_name", without_white_space(nfc(name)))
         .withColumn("keyword", each_of(dict.fromkeys(keywords)))
         .where(F.col("plain_name").contains(F.col("keyword")))
     )

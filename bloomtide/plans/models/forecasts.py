@@ -9,14 +9,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bloomtide.functions.parsing import finite
 from bloomtide.functions.periods import Period, week_start
 from bloomtide.functions.sales import price, row_count, sums, totals, unit_price
 from bloomtide.operators import least_squares
 from bloomtide.operators.joins import join_per_day, measure
-from bloomtide.operators.rows import each_of, union_all
+from bloomtide.operators.rows import each_of
 from bloomtide.plans.models.features import (
-    RUN_UP_COLUMNS,
     daily_run_ups,
     run_up_terms,
     season_terms,
@@ -25,7 +23,7 @@ from bloomtide.plans.models.features import (
     with_run_ups,
 )
 from bloomtide.session import checkpointed
-from bloomtide.sources.tables import read_occasions, read_sales, read_table
+from bloomtide.sources.tables import read_occasions, read_sales, read_table, temperature_readings
 from bloomtide.sources.warehouse import Warehouse
 
 RECENT_WEEKS = 4
@@ -39,6 +37,24 @@ def _item_weeks(sales: DataFrame) -> DataFrame:
     return weeks.agg(*totals(), row_count("sales"))
 
 
+def _week_features() -> list[Column]:
+    return [*season_terms("week_start"), trend_term("week_start"), *run_up_terms()]
+
+
+def _weekly_price_models(weeks: DataFrame) -> DataFrame:
+    """One ridge regression per flower of its weekly log price on the season, the trend and the events."""
+    weight = F.least("sales", F.lit(_FULL_WEIGHT_SALES))
+    return weeks.groupBy("item_name").agg(
+        row_count("weeks"),
+        price().alias("baseline_price"),
+        least_squares.fit(_week_features(), F.log(unit_price()), weight, ridge=5.0).alias("fit"),
+    )
+
+
+def _expected_log_price() -> Column:
+    return least_squares.predict(F.col("fit"), _week_features())
+
+
 def _require_monday(day: date) -> None:
     if day.weekday() != 0:
         raise ValueError(f"{day} is not a Monday, so its week would be both learned from and forecast")
@@ -67,18 +83,8 @@ def item_price_forecast(
     _require_monday(first_week)
     sales = read_sales(spark, data_dir)
     run_ups = weekly_run_ups(read_occasions(spark, data_dir))
-    features = [*season_terms("week_start"), trend_term("week_start"), *run_up_terms()]
-    weight = F.least("sales", F.lit(_FULL_WEIGHT_SALES))
-    models = (
-        with_run_ups(_item_weeks(sales.where(F.col("sale_date") < first_week)), run_ups, "week_start")
-        .groupBy("item_name")
-        .agg(
-            row_count("weeks"),
-            price().alias("baseline_price"),
-            least_squares.fit(features, F.log(unit_price()), weight, ridge=5.0).alias("fit"),
-        )
-        .where(F.col("weeks") >= min_training_weeks)
-    )
+    training = with_run_ups(_item_weeks(sales.where(F.col("sale_date") < first_week)), run_ups, "week_start")
+    models = _weekly_price_models(training).where(F.col("weeks") >= min_training_weeks)
     horizon = [first_week + timedelta(weeks=ahead) for ahead in range(weeks_ahead)]
     future = with_run_ups(models.withColumn("week_start", each_of(horizon)), run_ups, "week_start")
     actual = _item_weeks(sales.where(F.col("sale_date") >= first_week))
@@ -87,7 +93,7 @@ def item_price_forecast(
         "week_start",
         unit_price().alias("actual_price"),
         "baseline_price",
-        F.exp(least_squares.predict(F.col("fit"), features)).alias("forecast_price"),
+        F.exp(_expected_log_price()).alias("forecast_price"),
     )
     errors = {
         f"{kind}_error": F.avg(F.abs(F.log(F.col(f"{kind}_price") / F.col("actual_price"))))
@@ -158,50 +164,37 @@ def daily_volume_forecast(
     return _report_errors(Warehouse(spark, out_dir), "daily_volume_forecast", forecasts, **errors)
 
 
-def _weekly_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per week, how its events differ from the recent weeks', and how last week's weather turned."""
-    weather = read_table(spark, data_dir, "weather_days").groupBy(week_start("tm").alias("week_start"))
-    weeks = union_all(
-        [
-            weather.agg(F.avg(finite(F.col("avg_ta"))).alias("temperature")),
-            weekly_run_ups(read_occasions(spark, data_dir)),
-        ]
-    )
+def _weekly_warming(weather: DataFrame) -> DataFrame:
+    """Per ``week_start``, how much warmer the week before was than the other recent weeks."""
+    readings = temperature_readings(weather).groupBy(week_start("date").alias("week_start"))
     ago, temperature = F.col("weeks_ago"), F.col("temperature")
-    against_recent = F.when(ago == 0, 1.0).otherwise(-1 / RECENT_WEEKS)
     return (
-        weeks.withColumn("weeks_ago", each_of(range(RECENT_WEEKS + 1)))
+        readings.agg(F.avg(temperature).alias("temperature"))
+        .withColumn("weeks_ago", each_of(range(1, RECENT_WEEKS + 1)))
         .groupBy(F.date_add("week_start", 7 * ago).alias("week_start"))
-        .agg(
-            *(F.sum(F.col(name) * against_recent).alias(name) for name in RUN_UP_COLUMNS),
-            (F.avg(F.when(ago == 1, temperature)) - F.avg(F.when(ago > 1, temperature))).alias("warming"),
-        )
+        .agg((F.avg(F.when(ago == 1, temperature)) - F.avg(F.when(ago > 1, temperature))).alias("warming"))
     )
 
 
-def spike_cases(sales: DataFrame, outlook: DataFrame, spike_ratio: float) -> DataFrame:
-    """One labelled case per flower and week, with ``features`` that use only earlier sales and weather."""
+def _spike_cases(weeks: DataFrame, spike_ratio: float) -> DataFrame:
+    """One labelled case per flower and week, with ``features`` that are known when the week starts."""
     by_week = Window.partitionBy("item_name").orderBy("week_number")
 
-    def total(column: str, first: int, last: int) -> Column:
-        return F.sum(column).over(by_week.rangeBetween(first, last))
-
-    def price_over(first: int, last: int) -> Column:
-        return total("tot_amt", first, last) / total("tot_qty", first, last)
+    def recently(column: str, week_count: int = RECENT_WEEKS) -> Column:
+        return F.sum(column).over(by_week.rangeBetween(-week_count, -1))
 
-    recent = price_over(-RECENT_WEEKS, -1)
-    momentum = F.log(price_over(-1, -1) / recent)
-    below_usual = F.log(price_over(-13, -1) / recent)
-    season_last_year = F.log(price_over(-52, -45) / price_over(-60, -53))
-    thinness = 1 / F.sqrt(total("sales", -RECENT_WEEKS, -1))
-    features = [momentum, below_usual, season_last_year, thinness, F.col("warming"), *run_up_terms()]
-    weeks = _item_weeks(sales).withColumn("week_number", F.floor(F.unix_date("week_start") / 7))
-    cases = join_per_day(weeks, outlook, "week_start", "left").select(
+    recent = recently("tot_amt") / recently("tot_qty")
+    headroom = _expected_log_price() - F.log(spike_ratio * recent)
+    # Few sales make a noisy price, which may cross the line whatever was expected.
+    noise = 1 / F.sqrt(F.least(recently("sales"), F.lit(RECENT_WEEKS * _FULL_WEIGHT_SALES)))
+    momentum = F.log(recently("tot_amt", 1) / recently("tot_qty", 1) / recent)
+    features = [headroom, headroom / noise, noise, momentum, F.col("warming"), *run_up_terms()]
+    cases = weeks.withColumn("week_number", F.floor(F.unix_date("week_start") / 7)).select(
         "item_name",
         "week_start",
         recent.alias("recent_price"),
         (unit_price() > spike_ratio * recent).alias("is_spike"),
-        F.array(*map(F.zeroifnull, features), *season_terms("week_start")).alias("features"),
+        F.array(*map(F.zeroifnull, features)).alias("features"),
     )
     return cases.where(F.col("recent_price").isNotNull())
 
@@ -211,16 +204,19 @@ def price_spike_classifier(
 ) -> DataFrame:
     """Say at the start of each week how likely a flower's price is to exceed its recent level by 15%.
 
-    A logistic regression learns from the weeks before ``first_week`` how spikes follow coming events,
-    the season, the weather and the flower's own recent prices. Returns the later weeks with what happened.
+    From the weeks before ``first_week``, each flower's seasonal model learns what price to expect, and
+    one logistic regression learns how spikes follow from that expectation, the recent prices, the
+    weather and the events. Returns the later weeks with what happened.
     """
     _require_monday(first_week)
     in_training = F.col("week_start") < first_week
     label = F.col("is_spike").cast("double")
-    cases = measure(
-        spike_cases(read_sales(spark, data_dir), _weekly_outlook(spark, data_dir), spike_ratio),
-        spike_rate=F.avg(F.when(in_training, label)),
-    )
+    run_ups = weekly_run_ups(read_occasions(spark, data_dir))
+    warming = _weekly_warming(read_table(spark, data_dir, "weather_days"))
+    weeks = with_run_ups(_item_weeks(read_sales(spark, data_dir)), run_ups, "week_start")
+    weeks = checkpointed(join_per_day(weeks, warming, "week_start", "left"))
+    modelled = weeks.join(_weekly_price_models(weeks.where(in_training)), "item_name", "left")
+    cases = measure(_spike_cases(modelled, spike_ratio), spike_rate=F.avg(F.when(in_training, label)))
     spike_rate, features = cases.figures["spike_rate"], F.col("features")
     if spike_rate in (None, 0.0, 1.0):
         probability = F.lit(0.5 if spike_rate is None else spike_rate)

@@ -7,6 +7,7 @@ their effects are rows of a table and not a vector on one machine.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
@@ -28,6 +29,7 @@ from bloomtide.sources.warehouse import Table, Warehouse
 
 LOT = ["sale_date", "market_id", "item_name", "variety_name", "grade_name"]
 DEVIATIONS = ("variety", "grade", "market", "month")
+FACTORS = ("item", *DEVIATIONS)
 
 # An effect is shrunk as if it had this many more sales that showed none.
 PRIOR_SALES = 3.0
@@ -45,23 +47,23 @@ def _with_levels(lots: DataFrame) -> DataFrame:
     return lots.withColumns({name: F.xxhash64(F.lit(name), *values) for name, values in identities.items()})
 
 
-def _join_effect(lots: DataFrame, effects: Measured, factor: str) -> DataFrame:
-    of_factor = effects.rows.where(F.col("factor") == factor).select(
-        F.col("level").alias(factor),
-        F.col("total").alias(f"{factor}_total"),
-        F.col("sales").alias(f"{factor}_sales"),
-    )
-    joined = join_lookup(lots, replace(effects, rows=of_factor), [factor], "left")
-    return joined.fillna(0, [f"{factor}_total", f"{factor}_sales"])
-
-
-def _join_effects(lots: DataFrame, effects: Measured) -> DataFrame:
-    for factor in ("item", *DEVIATIONS):
-        lots = _join_effect(lots, effects, factor)
-    return lots
+def _join_effects(lots: DataFrame, effects: Measured, factors: Sequence[str] = FACTORS) -> DataFrame:
+    """Add each factor's ``total`` and ``sales``.
 
-
-def _sum_by_level(lots: DataFrame, factors: tuple[str, ...], value: Column) -> DataFrame:
+    A small model is broadcast once for all factors. In a large one each factor is sized on its own.
+    """
+    for factor in factors:
+        figures = [F.col(name).alias(f"{factor}_{name}") for name in ("total", "sales")]
+        columns = [F.col("level").alias(factor), *figures]
+        if effects.fits_broadcast:
+            lookup = replace(effects, rows=effects.rows.select(columns))
+        else:
+            lookup = measure(effects.rows.where(F.col("factor") == factor).select(columns))
+        lots = join_lookup(lots, lookup, [factor], "left")
+    return lots.fillna(0, [f"{factor}_{figure}" for factor in factors for figure in ("total", "sales")])
+
+
+def _sum_by_level(lots: DataFrame, factors: Sequence[str], value: Column) -> DataFrame:
     levels = lots.withColumn("value", value).unpivot("value", list(factors), "factor", "level")
     return levels.groupBy("factor", "level").agg(F.sum("value").alias("total"), row_count("sales"))
 
@@ -81,25 +83,26 @@ def _features(own_deviation: Column | None = None) -> list[Column]:
     return [*effects, *weather, *run_up_terms(), *season_terms("sale_date"), trend_term("sale_date")]
 
 
-def with_conditions(lots: DataFrame, data_dir: str) -> DataFrame:
+def _with_conditions(lots: DataFrame, data_dir: str, single_sales: bool = False) -> DataFrame:
     """Add the weather at each lot's market and the pull of coming events."""
     run_ups = daily_run_ups(read_occasions(lots.sparkSession, data_dir))
-    return with_run_ups(with_local_temperature(lots, data_dir, "left"), run_ups, "sale_date")
+    return with_run_ups(with_local_temperature(lots, data_dir, "left", single_sales), run_ups, "sale_date")
 
 
 def train_lot_model(sales: DataFrame, data_dir: str, model: Table) -> None:
     """Fit the model in three aggregations and save it: effects as rows, their weights as marks."""
-    lots = _with_levels(sales.select(*LOT, F.log(unit_price()).alias("log_price")))
+    log_price = F.log(unit_price()).alias("log_price")
+    lots = _with_levels(sales).select("market_id", "sale_date", *FACTORS, log_price)
     items = measure(
-        _sum_by_level(lots, ("item",), F.col("log_price")), mean=F.try_divide(F.sum("total"), F.sum("sales"))
+        _sum_by_level(lots, ["item"], F.col("log_price")), mean=F.try_divide(F.sum("total"), F.sum("sales"))
     )
     overall_mean = items.figures["mean"] or 0.0
     deviation = F.col("log_price") - _item_level(overall_mean)
-    deviations = _sum_by_level(_join_effect(lots, items, "item"), DEVIATIONS, deviation)
+    deviations = _sum_by_level(_join_effects(lots, items, ["item"]), DEVIATIONS, deviation)
     effects = measure(items.rows.unionByName(deviations))
 
     features = _features(deviation)
-    examples = _join_effects(with_conditions(lots, data_dir), effects)
+    examples = _with_conditions(_join_effects(lots, effects), data_dir, single_sales=True)
     weights = examples.agg(least_squares.fit(features, deviation, ridge=1.0)).first()[0]
     marks = {"overall_mean": overall_mean, "weights": weights or [0.0] * (len(features) + 1)}
     model.replace(effects.rows, marks)
@@ -108,7 +111,7 @@ def train_lot_model(sales: DataFrame, data_dir: str, model: Table) -> None:
 def score_lots(lots: DataFrame, data_dir: str, model: Table) -> DataFrame:
     """Add the saved model's ``predicted_price``. Values it has never seen get no effect."""
     marks = model.marks
-    known = _join_effects(_with_levels(with_conditions(lots, data_dir)), measure(model.read()))
+    known = _with_conditions(_join_effects(_with_levels(lots), measure(model.read())), data_dir)
     log_price = _item_level(marks["overall_mean"]) + least_squares.predict(marks["weights"], _features())
     return known.select(*lots.columns, F.exp(log_price).alias("predicted_price"))
 

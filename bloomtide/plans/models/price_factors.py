@@ -36,8 +36,9 @@ def robust_temperature_slope(
     Under the Huber loss a sale further than ``delta`` from the line pulls no harder than one at
     ``delta``, so mistyped amounts and event spikes cannot tilt it.
     """
-    sales = read_sales(spark, data_dir).withColumn("y", F.log(unit_price()))
-    points = with_local_temperature(sales, data_dir).withColumnRenamed("temperature", "x")
+    sales = read_sales(spark, data_dir)
+    logs = sales.select("item_name", "market_id", "sale_date", F.log(unit_price()).alias("y"))
+    points = with_local_temperature(logs, data_dir, single_sales=True).withColumnRenamed("temperature", "x")
     return fit_huber_lines(points, ["item_name"], delta, min_sales)
 
 

@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bloomtide.functions.sales import price, row_count, sums, totals, unit_price
+from bloomtide.operators.joins import join_lookup
 from bloomtide.operators.rows import each_of
 from bloomtide.sources.tables import (
+    read_markets_spread,
     read_sales,
-    read_station_temperatures,
     read_table,
+    temperature_readings,
     with_local_temperature,
     with_station,
 )
@@ -47,9 +49,9 @@ def price_temp_lag_correlation(
     larger price side is joined once and not once per lag.
     """
     lags = range(max_lag_days + 1)
-    by_lag = F.array(*(F.max(F.when(F.col("lag") == lag, F.col("temperature"))) for lag in lags))
+    by_lag = F.array(*(F.avg(F.when(F.col("lag") == lag, F.col("temperature"))) for lag in lags))
     recent_weather = (
-        read_station_temperatures(spark, data_dir)
+        temperature_readings(read_table(spark, data_dir, "weather_days"))
         .withColumn("lag", each_of(lags))
         .groupBy("stn_id", F.date_add("date", "lag").alias("sale_date"))
         .agg(by_lag.alias("by_lag"))
@@ -103,8 +105,7 @@ def cold_spell_prices(
     trade = read_sales(spark, data_dir).groupBy("market_id", "sale_date").agg(*totals())
     offset, length = F.col("offset"), F.col("spell_days")
     return (
-        read_table(spark, data_dir, "markets")
-        .join(spells, "stn_id")
+        join_lookup(read_markets_spread(spark, data_dir), spells, ["stn_id"])
         .withColumn("offset", F.explode(F.sequence(F.lit(-window_days), length + window_days - 1)))
         .withColumn("sale_date", F.date_add("spell_start", offset))
         .join(trade, ["market_id", "sale_date"], "left")

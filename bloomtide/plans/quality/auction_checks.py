@@ -1,12 +1,13 @@
-"""Finding faulty auction rows."""
+"""Finding faulty, late and misspelled auction rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bloomtide.functions.periods import month_start
+from bloomtide.functions.periods import month_label, month_start
 from bloomtide.functions.sales import row_count, unit_price
+from bloomtide.functions.text import nfc, without_white_space
 from bloomtide.operators.joins import join_lookup
 from bloomtide.operators.order_statistics import lower_middle, order_statistics
 from bloomtide.sources.tables import read_sales, read_table
@@ -66,3 +67,33 @@ def price_outliers(
     return compared.where((paid > usual * factor) | (paid < usual / factor)).select(
         "market_id", "sale_date", "item_name", "variety_name", "grade_name", "tot_amt", "tot_qty", paid, usual
     )
+
+
+def auction_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each sale month what share of its rows had landed how many days after their sale.
+
+    It tells how long a published day keeps changing, and so how far back a refetch has to go.
+    """
+    dated = read_table(spark, data_dir, "auction_results").where(F.col("sale_date").isNotNull())
+    days_late = F.greatest(F.datediff(F.col("landed_at").cast("date"), "sale_date"), F.lit(0))
+    lags = dated.groupBy(month_start("sale_date").alias("month"), days_late.alias("days_late"))
+    month = Window.partitionBy("month")
+    landed_share = F.sum("row_count").over(month.orderBy("days_late")) / F.sum("row_count").over(month)
+    return lags.agg(row_count()).select(
+        month_label("month").alias("sale_month"), "days_late", "row_count", landed_share.alias("landed_share")
+    )
+
+
+def item_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the item names that differ from a more common one only in white space or Unicode form.
+
+    The price tables compare names exactly, so each such spelling splits a flower's series. ``usual_name``
+    is the spelling with the most rows.
+    """
+    named = read_table(spark, data_dir, "auction_results").where(F.col("item_name").isNotNull())
+    spellings = named.groupBy("item_name").agg(row_count())
+    alike = Window.partitionBy("plain_name").orderBy(F.desc("row_count"), "item_name")
+    compared = spellings.withColumn("plain_name", without_white_space(nfc(F.col("item_name")))).select(
+        "item_name", F.first("item_name").over(alike).alias("usual_name"), "row_count"
+    )
+    return compared.where(F.col("item_name") != F.col("usual_name"))

@@ -86,29 +86,34 @@ def feed_response_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarise_responses(_response_logs(spark, data_dir), ["feed", "fetch_date"])
 
 
-def _field_sightings(responses: DataFrame, feed: Feed) -> DataFrame:
-    """One row per field of every record, and one with a null ``field_name`` for the record itself."""
+def _record_shapes(responses: DataFrame, feed: Feed) -> DataFrame:
+    """One row per record, with the names of the fields that are ``present`` in it and of the ``blank`` ones."""
     answered = _labelled(responses.where(succeeded()), feed)
-    records = answered.withColumn("record", F.explode(feed.payload.record_fields(F.col("body"))))
-    names = F.concat(F.array_distinct(F.map_keys("record")), F.array(F.lit(None).cast("string")))
-    fields = records.where(F.col("record").isNotNull()).withColumn("field_name", F.explode(names))
-    blank = F.coalesce(F.col("record")[F.col("field_name")], F.lit("")) == ""
-    return fields.select("feed", "fetch_date", "field_name", blank.alias("blank"))
+    shapes = answered.select("feed", "fetch_date", F.inline(feed.payload.record_shapes(F.col("body"))))
+    return shapes.where(F.col("present").isNotNull())
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every field a feed has ever sent how often it is present, blank or absent, and when.
 
     Fields are discovered from the records, so one that a feed adds or renames shows up here before a
-    load with a declared schema silently ignores it.
+    load with a declared schema silently ignores it. Records come in few shapes, so the shapes are
+    counted first and only then taken apart.
     """
-    logs = _response_logs(spark, data_dir)
-    sightings = union_all(_field_sightings(log, feed) for feed, log in logs.items())
-    fields = sightings.groupBy("feed", "field_name").agg(
-        row_count("present_records"),
-        F.count_if("blank").alias("blank_records"),
-        F.min("fetch_date").alias("first_seen"),
-        F.max("fetch_date").alias("last_seen"),
+    records = union_all(_record_shapes(log, feed) for feed, log in _response_logs(spark, data_dir).items())
+    shapes = records.groupBy("feed", "fetch_date", "present", "blank").agg(row_count("records"))
+    # Every record also counts under a null name, which gives the feed's total.
+    names = F.array_append(F.array_distinct("present"), None)
+    is_blank = F.array_contains("blank", F.col("field_name"))
+    fields = (
+        shapes.withColumn("field_name", F.explode(names))
+        .groupBy("feed", "field_name")
+        .agg(
+            F.sum("records").alias("present_records"),
+            F.sum(F.when(is_blank, F.col("records")).otherwise(0)).alias("blank_records"),
+            F.min("fetch_date").alias("first_seen"),
+            F.max("fetch_date").alias("last_seen"),
+        )
     )
     all_records = F.max("present_records").over(Window.partitionBy("feed"))
     return fields.select(

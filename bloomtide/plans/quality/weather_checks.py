@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bloomtide.functions.parsing import finite
+from bloomtide.functions.sales import row_count, sums
+from bloomtide.operators.joins import join_lookup
 from bloomtide.operators.rows import union_all
 from bloomtide.session import checkpointed
 from bloomtide.sources.feeds import WEATHER, is_readable, latest_responses, parse_responses, typed_records
-from bloomtide.sources.tables import read_station_temperatures, read_table
+from bloomtide.sources.tables import read_sales, read_station_temperatures, read_table, with_local_temperature
 
 
 def weather_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +23,7 @@ def weather_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     readable = parsed.where(is_readable())
     latest = checkpointed(latest_responses(readable, ["stn_id"]).select("stn_id", "records"))
     fetched = typed_records(latest, WEATHER, ["stn_id"])
-    stored = read_table(spark, data_dir, "weather_days").join(latest, "stn_id", "left_semi")
+    stored = join_lookup(read_table(spark, data_dir, "weather_days"), latest.select("stn_id"), ["stn_id"])
     both = union_all(
         [
             fetched.select("stn_id", "tm", F.lit(True).alias("is_new"), F.col("avg_ta").alias("new_temp")),
@@ -60,3 +62,19 @@ def weather_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(step == 0, start).otherwise(start + F.col("rise") * step / span).alias("avg_temp"),
         F.when(step == 0, 0).otherwise(span - 1).alias("gap_days"),
     )
+
+
+def market_weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per market how many sale days, and what share of its volume, have no local temperature.
+
+    The analyses of price against temperature leave those sales out without saying so.
+    """
+    days = read_sales(spark, data_dir).groupBy("market_id", "sale_date").agg(*sums("tot_qty"))
+    lost = F.col("temperature").isNull()
+    lost_qty = F.sum(F.when(lost, F.col("tot_qty")).otherwise(0))
+    markets = with_local_temperature(days, data_dir, "left").groupBy("market_id")
+    return markets.agg(
+        row_count("sale_days"),
+        F.count_if(lost).alias("days_without_weather"),
+        (lost_qty / F.sum("tot_qty")).alias("qty_share_without_weather"),
+    )

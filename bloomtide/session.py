@@ -16,6 +16,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.ui.enabled": "false",
+    # A chain or a stream runs more distinct plans than Spark's default of 100 compiled classes holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line of every column expression costs more than building the plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -32,7 +32,7 @@ _CSV_DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 # Values may hold line breaks, so one task must read a whole file; the row limit keeps that task small.
-_CSV_WRITING = {**_CSV_DIALECT, "lineSep": "\n", "maxRecordsPerFile": "1000000"}
+_CSV_WRITING = {**_CSV_DIALECT, "lineSep": "\n", "maxRecordsPerFile": "250000"}
 _CSV_READING = {
     **_CSV_DIALECT,
     "multiLine": "true",

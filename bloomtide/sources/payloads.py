@@ -24,7 +24,6 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "fault",
 }
-_ANY_FIELDS = MapType(StringType(), StringType())
 
 
 def _text_struct(keys: Sequence[str]) -> StructType:
@@ -44,9 +43,14 @@ class JsonPayload:
     def record_count(self, body: Column) -> Column:
         return F.array_size(self.records(body, ["_"]))
 
-    def record_fields(self, body: Column) -> Column:
-        """The records as maps of whatever keys they have; null for an element that is not an object."""
-        return self._objects(body, _ANY_FIELDS)
+    def record_shapes(self, body: Column) -> Column:
+        """Per record, its ``present`` and ``blank`` keys; null for an element that is not an object."""
+
+        def shape(record: Column) -> Column:
+            blank = F.map_filter(record, lambda key, text: text.isNull() | (text == ""))
+            return F.struct(F.map_keys(record).alias("present"), F.map_keys(blank).alias("blank"))
+
+        return F.transform(self._objects(body, MapType(StringType(), StringType())), shape)
 
     def count_in(self, text: str | None) -> int | None:
         """The record count of one body, for a fetching task that must decide whether to page on."""
@@ -97,13 +101,15 @@ class XmlPayload:
     def record_count(self, body: Column) -> Column:
         return self._from_rows(body, len, IntegerType())
 
-    def record_fields(self, body: Column) -> Column:
-        """The records as maps of whatever child tags they have; the first of a repeated tag counts."""
+    def record_shapes(self, body: Column) -> Column:
+        """Per record, its ``present`` and ``blank`` child tags. The first of a repeated tag counts."""
 
-        def children(rows: list[ElementTree.Element]) -> list[dict[str, str | None]]:
-            return [{child.tag: child.text for child in reversed(row)} for row in rows]
+        def shapes(rows: list[ElementTree.Element]) -> list[tuple[list[str], list[str]]]:
+            records = ({child.tag: child.text for child in reversed(row)} for row in rows)
+            return [(list(texts), [tag for tag in texts if not texts[tag]]) for texts in records]
 
-        return self._from_rows(body, children, ArrayType(_ANY_FIELDS))
+        names = ArrayType(StringType())
+        return self._from_rows(body, shapes, ArrayType(StructType().add("present", names).add("blank", names)))
 
     def count_in(self, text: str | None) -> int | None:
         """The record count of one body, for a fetching task that must decide whether to page on."""

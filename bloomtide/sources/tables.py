@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bloomtide.functions.events import GRADUATION, is_significant
 from bloomtide.functions.parsing import compact_date, finite
 from bloomtide.functions.sales import is_sale
+from bloomtide.operators.joins import join_lookup
 from bloomtide.operators.rows import literal_rows
 from bloomtide.schemas import RAW_TABLES
 from bloomtide.sources.files import Folder
@@ -48,26 +49,48 @@ def read_occasions(spark: SparkSession, data_dir: str) -> DataFrame:
     return dated.select("event_date", "event_name").distinct()
 
 
+def temperature_readings(weather: DataFrame) -> DataFrame:
+    """The weather rows that have a ``date`` and a finite ``temperature``."""
+    temperature = finite(F.col("avg_ta")).alias("temperature")
+    return weather.select("stn_id", F.col("tm").alias("date"), temperature).dropna()
+
+
 def read_station_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """One ``temperature`` per ``stn_id`` and ``date``, so that repeated weather rows multiply nothing."""
-    observed = read_table(spark, data_dir, "weather_days").where(
-        F.col("tm").isNotNull() & finite(F.col("avg_ta")).isNotNull()
-    )
-    return observed.groupBy("stn_id", F.col("tm").alias("date")).agg(F.avg("avg_ta").alias("temperature"))
+    readings = temperature_readings(read_table(spark, data_dir, "weather_days"))
+    return readings.groupBy("stn_id", "date").agg(F.avg("temperature").alias("temperature"))
+
+
+def read_markets_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The markets spread over all cores, for a job that turns each into many rows.
+
+    The planner sizes tasks by their input, and would leave that expansion to very few.
+    """
+    markets = read_table(spark, data_dir, "markets").select("market_id", "office_code", "stn_id")
+    return markets.repartition(spark.sparkContext.defaultParallelism, "market_id")
+
+
+def _market_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "markets").select("market_id", "stn_id")
 
 
-def with_station(rows: DataFrame, data_dir: str, how: str = "inner") -> DataFrame:
+def with_station(rows: DataFrame, data_dir: str) -> DataFrame:
     """Add the ``stn_id`` of each row's market."""
-    markets = read_table(rows.sparkSession, data_dir, "markets")
-    return rows.join(markets.select("market_id", "stn_id"), "market_id", how)
+    return rows.join(_market_stations(rows.sparkSession, data_dir), "market_id")
 
 
-def with_local_temperature(rows: DataFrame, data_dir: str, how: str = "inner") -> DataFrame:
+def with_local_temperature(
+    rows: DataFrame, data_dir: str, how: str = "inner", single_sales: bool = False
+) -> DataFrame:
     """Add the ``temperature`` at each row's market on its ``sale_date``.
 
     The station is looked up first and the weather joined on station and day, so a station that many
-    markets share never pairs all of its markets with all of its days.
+    markets share never pairs all of its markets with all of its days. Rows that are ``single_sales``
+    and not totals may crowd on one market-day, and get joins that are made for that.
     """
-    temperatures = read_station_temperatures(rows.sparkSession, data_dir)
-    by_sale_date = temperatures.withColumnRenamed("date", "sale_date")
-    return with_station(rows, data_dir, how).join(by_sale_date, ["stn_id", "sale_date"], how).drop("stn_id")
+    spark = rows.sparkSession
+    temperatures = read_station_temperatures(spark, data_dir).withColumnRenamed("date", "sale_date")
+    lookups = [(_market_stations(spark, data_dir), ["market_id"]), (temperatures, ["stn_id", "sale_date"])]
+    for lookup, keys in lookups:
+        rows = join_lookup(rows, lookup, keys, how) if single_sales else rows.join(lookup, keys, how)
+    return rows.drop("stn_id")

@@ -8,11 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bloomtide.functions.parsing import finite
 from bloomtide.functions.periods import month_label, shift_month
 from bloomtide.functions.sales import is_sale, row_count, sums, totals, unit_price
 from bloomtide.operators.rows import union_all
-from bloomtide.sources.tables import with_station
+from bloomtide.sources.tables import temperature_readings, with_station
 from bloomtide.sources.warehouse import Warehouse
 from bloomtide.streaming.runner import CATCH_UP, Batch, Pace, run_stream, stream_table
 
@@ -100,21 +99,20 @@ def stream_price_and_local_temp(
 
     def apply(batch: Batch) -> None:
         if batch.is_new_to(running):
-            arrived = batch.rows.groupBy(*side_day).agg(*totals(), *sums("degrees"), row_count())
+            arrived = batch.rows.groupBy(*side_day).agg(*totals(), *sums("temperature"), row_count())
             running.merge(_filed(arrived), _adding_up(side_day), batch.marks)
         changed = running.read(running.last_write.partitions)
         trade = changed.select(*MARKET_DAY, "sale_month", unit_price().alias("avg_price_per_quantity"))
         weather = changed.select(
-            "stn_id", "sale_date", (F.col("degrees") / F.col("row_count")).alias("avg_temperature")
+            "stn_id", "sale_date", (F.col("temperature") / F.col("row_count")).alias("avg_temperature")
         )
         days = with_station(trade, data_dir).join(weather, ["stn_id", "sale_date"])
         columns = ["market_id", "date", "avg_temperature", "avg_price_per_quantity", "sale_month"]
         live.replace_partitions(days.withColumnRenamed("sale_date", "date").select(*columns))
 
-    readings = stream_table(spark, data_dir, "weather_days", pace).select(
-        "stn_id", F.col("tm").alias("sale_date"), finite(F.col("avg_ta")).alias("degrees")
-    )
-    both = union_all([_dated_auctions(spark, data_dir, pace), readings.dropna()])
+    auctions = _dated_auctions(spark, data_dir, pace)
+    readings = temperature_readings(stream_table(spark, data_dir, "weather_days", pace))
+    both = union_all([auctions, readings.withColumnRenamed("date", "sale_date")])
     return run_stream(both, live, apply, pace).drop("sale_month")
 
 

@@ -41,7 +41,8 @@ def simulated_tables():
 
 
 def test_the_event_effect_is_separated_from_the_season(spark, tables):
-    effects = {row.event_kind: row for row in JOBS["event_causal_effect"](spark, tables(**simulated_tables())).collect()}
+    data_dir = tables(**simulated_tables())
+    effects = {row.event_kind: row for row in JOBS["event_causal_effect"](spark, data_dir).collect()}
     gift = effects["gift_day"]
     assert gift.low_pct < 100 * math.expm1(GIFT_EFFECT) < gift.high_pct < gift.low_pct + 6
     assert (effects["graduation"].effect_pct, effects["graduation"].event_weeks) == (None, 0)

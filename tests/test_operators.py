@@ -80,11 +80,10 @@ def test_the_huber_fit_reaches_the_minimum_even_when_most_points_are_outliers(sp
         assert (pull.sum(), pull @ x) == pytest.approx((0, 0), abs=1e-6)
 
 
-def test_period_effects_are_none_for_periods_that_nothing_ties_to_the_first(spark, monkeypatch):
+def test_period_effects_are_none_for_periods_that_nothing_ties_to_the_first(spark):
     effects = [0.0, 0.5, -0.25, 1.0, 2.0, 3.0]
     seen_in = [(0, 1), (0, 1, 1), (1, 2), (3, 4), (5,), (2,)] * 20
     rows = [(unit, period, unit + effects[period]) for unit, periods in enumerate(seen_in) for period in periods]
-    monkeypatch.setattr(fixed_effects, "_CELLS_PER_BLOCK", 18)
     with scoped_settings(spark, TINY_BATCHES):
         values = literal_rows(spark, rows, "unit int, period int, value double")
         found = fixed_effects.period_effects(values, ["unit"], range(6))
