@@ -18,6 +18,10 @@ from bloomtide.streaming.runner import CATCH_UP, Pace
 _PARSERS = {str: str, int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
+def _has_warehouse(job: Job) -> bool:
+    return "out_dir" in inspect.signature(job).parameters
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter, hint: Any) -> None:
     if hint is Pace:
         command.add_argument("--files-per-batch", type=int, default=CATCH_UP.files_per_batch)
@@ -48,6 +52,8 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("--data-dir", required=True, help="the folder that holds the input")
         command.add_argument("--out-dir", help="the warehouse folder; a fresh scratch folder if left out")
+        default_name = None if _has_warehouse(job) else name
+        command.add_argument("--save-as", default=default_name, help="publish the job's result under this name")
         hints = get_type_hints(job)
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
@@ -55,22 +61,21 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _writes_itself(job: Job) -> bool:
-    return "out_dir" in inspect.signature(job).parameters
-
-
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run a job. One that only returns a result has it published under its own name in ``--out-dir``."""
+    """Run a job. The result of one that writes nothing itself is published under the job's name."""
     options = vars(build_parser().parse_args(arguments))
     name, data_dir, out_dir = options.pop("job"), options.pop("data_dir"), options.pop("out_dir")
+    save_as = options.pop("save_as")
     if "interval" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("interval"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("bloomtide").setLevel(logging.INFO)
 
     spark, job = build_session(), JOBS[name]
-    if _writes_itself(job):
-        result = job(spark, data_dir, out_dir, **options)
-    else:
-        result = Warehouse(spark, out_dir).publish(name, job(spark, data_dir, **options))
+    warehouse = Warehouse(spark, out_dir)
+    if _has_warehouse(job):
+        options["out_dir"] = warehouse.root
+    result = job(spark, data_dir, **options)
+    if save_as:
+        result = warehouse.publish(save_as, result)
     result.show()

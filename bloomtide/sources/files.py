@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from typing import Any
 
@@ -20,6 +21,10 @@ class Folder:
     def _at(self, name: str) -> Any:
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def pattern(self, name: str) -> str:
+        """The path of ``name`` for Spark's readers, which would take brackets or stars in it as wildcards."""
+        return re.sub(r"[][{}*?\\]", r"\\\g<0>", f"{self.path}/{name}")
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 

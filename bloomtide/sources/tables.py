@@ -23,7 +23,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, missing_ok: bool =
     """
     folder = Folder(spark, data_dir)
     if folder.has(f"{name}.parquet"):
-        return spark.read.schema(RAW_TABLES[name]).parquet(f"{folder.path}/{name}.parquet")
+        return spark.read.schema(RAW_TABLES[name]).parquet(folder.pattern(f"{name}.parquet"))
     published = Warehouse(spark, data_dir).table(name)
     if published.exists:
         return published.read()

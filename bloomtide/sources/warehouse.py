@@ -241,10 +241,9 @@ class Table:
         schema = StructType.fromJson(version["schema"])
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        root = self.folder.path
-        paths = [f"{root}/{folder}" for folder in folders]
+        paths = list(map(self.folder.pattern, folders))
         file_format = FileFormat(*version["format"])
-        rows = read_files(self.spark, paths, schema, file_format, version["partition_by"], basePath=root)
+        rows = read_files(self.spark, paths, schema, file_format, version["partition_by"], basePath=self.folder.path)
         return rows.selectExpr(*map(quoted, schema.names))
 
 

@@ -46,16 +46,24 @@ class Batch:
         return not table.exists or table.marks["last_batch"] < self.number
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
-    """The raw table ``name`` as a stream of its Parquet files, under its declared schema."""
-    folder = Folder(spark, data_dir)
+def _watched_path(folder: Folder, name: str) -> str:
     source = f"{name}.parquet"
     if folder.has_file(source):
         # A file stream must watch a folder or a pattern, so a single file is named by a pattern.
-        source = f"{{{source}}}"
+        return f"{folder.pattern('')}{{{source}}}"
+    if folder.has(source):
+        return folder.pattern(source)
+    if folder.has(name) and any(name == feed.log_table for feed in FEEDS):
+        # A fetched response log only ever gains files, unlike the warehouse's other tables.
+        return f"{folder.pattern(name)}/write=*/*.parquet"
+    raise FileNotFoundError(f"{folder.path} holds no table named {name} that can be streamed")
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
+    """The raw table ``name`` as a stream of its Parquet files, under its declared schema."""
     reader = spark.readStream.schema(RAW_TABLES[name]).option("maxFilesPerTrigger", pace.files_per_batch)
     # By default a file that is a week older than the newest one seen is skipped, however new to the folder.
-    return reader.option("maxFileAge", "36500d").parquet(f"{folder.path}/{source}")
+    return reader.option("maxFileAge", "36500d").parquet(_watched_path(Folder(spark, data_dir), name))
 
 
 def run_stream(

@@ -16,6 +16,7 @@ from bloomtide.plans.ingest.auction_landing import auction_daily_landing
 from bloomtide.plans.ingest.live_fetch import fetch_feeds
 from bloomtide.sources.feeds import WEATHER
 from bloomtide.sources.fetching import HttpTransport
+from bloomtide.streaming.responses import stream_auction_day_completion
 from tests.support import assert_rows, auction_body, day, weather_body
 
 RUN_DAY = day("2024-03-01")
@@ -75,7 +76,9 @@ def test_pages_are_followed_retried_once_and_each_stored_once(spark, fetch, ware
 def test_a_second_run_sends_only_what_is_outstanding(spark, fetch, warehouse):
     assert fetch(failures=2)["auction"] == 8
     assert auction_daily_landing(spark, warehouse.root).count() == 0
+    assert not stream_auction_day_completion(spark, warehouse.root, warehouse.root).first().is_ready
     assert fetch(failures=0) == {"auction": 2}
+    assert stream_auction_day_completion(spark, warehouse.root, warehouse.root).first().is_ready
     assert fetch(failures=0) == {}
     assert warehouse.read("auction_pages").select("response_id").distinct().count() == 10
     assert auction_daily_landing(spark, warehouse.root).count() == 9000

@@ -14,7 +14,7 @@ from bloomtide.session import scoped_settings, scratch_root
 from bloomtide.sources.files import Folder
 from bloomtide.sources.formats import CP949_CSV, CSV, read_files
 from bloomtide.sources.tables import read_table
-from bloomtide.sources.warehouse import DATABASE_SETTING
+from bloomtide.sources.warehouse import DATABASE_SETTING, Warehouse
 from tests.support import assert_rows, file_lines, stopping_at
 
 TRICKY_TEXTS = ["a\rb", "a\r\nb", "\n", " a ", '"', '""', "a\\", '\\"', "", None, "#x", ",", "null", "똠", "007"]
@@ -113,6 +113,11 @@ def test_one_jobs_warehouse_is_the_next_ones_input(spark, warehouse, rows):
         read_table(spark, warehouse.root, "event_list")
 
 
+def test_a_folder_name_is_never_taken_as_a_pattern(spark, rows, tmp_path):
+    published = Warehouse(spark, str(tmp_path / "ware house [1]{a}*")).publish("numbers", rows((1, "a")), "month")
+    assert_rows(published, [(1, "a")])
+
+
 def test_a_restart_skips_finished_stages_and_a_rerun_does_not(warehouse):
     first, second = mock.Mock(return_value=7), mock.Mock(side_effect=[RuntimeError, 8, 8, 8])
 
