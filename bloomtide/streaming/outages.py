@@ -13,6 +13,9 @@ from bloomtide.streaming.runner import CATCH_UP, Batch, Pace, run_stream, stream
 
 QUIET_MINUTES = 10
 
+# Every state partition writes a file per batch, and a year of slots is only a few megabytes.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
 
 def failure_slots(failures: DataFrame) -> DataFrame:
     """Summarise failures per feed and slot of ``QUIET_MINUTES``.
@@ -61,4 +64,4 @@ def stream_feed_outages(
     def apply(batch: Batch) -> None:
         outages.replace(outages_of(batch.rows))
 
-    return run_stream(failure_slots(failures), outages, apply, pace, output_mode="complete")
+    return run_stream(failure_slots(failures), outages, apply, pace, "complete", _SMALL_STATE)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bloomtide.schemas import RAW_TABLES
+from bloomtide.session import scoped_settings
+from bloomtide.sources.feeds import FEEDS
 from bloomtide.sources.files import Folder
 from bloomtide.sources.warehouse import Table
 
@@ -67,7 +69,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> D
 
 
 def run_stream(
-    stream: DataFrame, result: Table, apply: Callable[[Batch], None], pace: Pace, output_mode: str = "append"
+    stream: DataFrame,
+    result: Table,
+    apply: Callable[[Batch], None],
+    pace: Pace,
+    output_mode: str = "append",
+    settings: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Pass every micro-batch of ``stream`` to ``apply``, and return the ``result`` table it maintains."""
     writer = (
@@ -76,7 +83,8 @@ def run_stream(
         .foreachBatch(lambda rows, number: apply(Batch(rows, number)))
     )
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = writer.trigger(**trigger).start()
+    with scoped_settings(result.spark, settings or {}):
+        query = writer.trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:
