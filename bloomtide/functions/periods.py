@@ -56,10 +56,11 @@ class Period:
         return F.sequence(F.lit(self.first), F.lit(self.last))
 
 
-def shift_month(day: date, months: int) -> date:
-    """The first day of the month that lies ``months`` away from ``day``."""
-    year, month = divmod(day.year * 12 + day.month - 1 + months, 12)
-    return date(year, month + 1, 1)
+def shift_month(label: str, months: int) -> str:
+    """The ``yyyy-MM`` that lies ``months`` away from ``label``."""
+    year, month = map(int, label.split("-"))
+    year, month = divmod(year * 12 + month - 1 + months, 12)
+    return f"{year:04}-{month + 1:02}"
 
 
 def month_starts(first_month: date, last_month: date) -> tuple[date, ...]:
@@ -67,7 +68,8 @@ def month_starts(first_month: date, last_month: date) -> tuple[date, ...]:
     span = (last_month.year - first_month.year) * 12 + last_month.month - first_month.month
     if span < 0:
         raise ValueError(f"the last month {last_month:%Y-%m} lies before the first, {first_month:%Y-%m}")
-    return tuple(shift_month(first_month, step) for step in range(span + 1))
+    labels = (shift_month(f"{first_month:%Y-%m}", step) for step in range(span + 1))
+    return tuple(date.fromisoformat(f"{label}-01") for label in labels)
 
 
 def batches_within(sizes: Iterable[tuple[Key, int]], budget: int) -> Iterator[list[Key]]:

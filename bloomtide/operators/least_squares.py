@@ -26,6 +26,10 @@ def moments(features: Sequence[Column], target: Column, weight: Column | None =
     return F.array(*(F.sum(weighted[first] * terms[second]) for first, second in upper_triangle))
 
 
+def moment_count(feature_count: int) -> int:
+    return (feature_count + 2) * (feature_count + 3) // 2
+
+
 def _solve_systems(sums: np.ndarray, size: int, ridge: float) -> tuple[np.ndarray, np.ndarray]:
     gram = np.zeros((len(sums), size + 2, size + 2))
     first, second = np.triu_indices(size + 2)

@@ -15,7 +15,7 @@ from bloomtide.plans.dashboards.daily_tables import (
     temperatures,
 )
 from bloomtide.plans.events.maintenance import EventState, landed_entries
-from bloomtide.plans.ingest.auction_landing import land_auction_days, landed_auctions
+from bloomtide.plans.ingest.auction_landing import land_auction_days, load_landed_auctions
 from bloomtide.plans.ingest.calendar_landing import RUN_DATES, land_calendar_months
 from bloomtide.plans.ingest.weather_snapshot import RUN_DAY, refresh_snapshot, weather_snapshot
 from bloomtide.sources.tables import read_table
@@ -24,7 +24,7 @@ from bloomtide.sources.warehouse import Warehouse
 
 def _publish(warehouse: Warehouse, name: str, rows: DataFrame) -> int:
     warehouse.publish(name, rows)
-    return warehouse.table(name).last_write.rows
+    return warehouse.rows_written(name)
 
 
 def feeds_to_price_and_temp(
@@ -44,19 +44,21 @@ def feeds_to_price_and_temp(
     warehouse = Warehouse(spark, out_dir)
     auction_pages = read_table(spark, data_dir, "auction_pages")
     weather_pages = read_table(spark, data_dir, "weather_pages")
-    tables = {
-        "auction_results": landed_auctions(warehouse).read,
-        "weather_days": weather_snapshot(warehouse).read,
-        "daily_avg_temp": lambda: temperatures(warehouse.read("weather_days")),
-        "daily_price_and_temp": lambda: prices_beside_temperatures(
-            warehouse.read("auction_results"), warehouse.read("weather_days")
-        ),
-    }
+
+    def publish_temperatures() -> int:
+        return _publish(warehouse, "daily_avg_temp", temperatures(warehouse.read("weather_days")))
+
+    def publish_prices() -> int:
+        rows = prices_beside_temperatures(warehouse.read("auction_results"), warehouse.read("weather_days"))
+        return _publish(warehouse, "daily_price_and_temp", rows)
+
     with warehouse.restartable("feeds_to_price_and_temp", run_day, days) as stage:
         stage("land_auctions", lambda: land_auction_days(warehouse, auction_pages, days))
         stage("land_weather", lambda: refresh_snapshot(warehouse, weather_pages, run_day))
-        for name, build in tables.items():
-            stage(name, lambda name=name, build=build: _publish(warehouse, name, build()))
+        stage("load_auctions", lambda: load_landed_auctions(warehouse))
+        stage("load_weather", lambda: _publish(warehouse, "weather_days", weather_snapshot(warehouse).read()))
+        stage("daily_avg_temp", publish_temperatures)
+        stage("daily_price_and_temp", publish_prices)
     return warehouse.read("daily_price_and_temp")
 
 

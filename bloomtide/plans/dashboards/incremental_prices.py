@@ -24,8 +24,8 @@ def daily_market_prices(warehouse: Warehouse) -> Table:
     return warehouse.table("daily_market_prices", partition_by="sale_month")
 
 
-def _landed_before(moment: datetime) -> Column:
-    return F.col("landed_at") < F.lit(moment.isoformat()).cast("timestamp_ntz")
+def _landed_by(moment: datetime) -> Column:
+    return F.col("landed_at") <= F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
 def _summed(auctions: DataFrame) -> DataFrame:
@@ -39,22 +39,21 @@ def _add_increment(stored: DataFrame, increment: DataFrame) -> DataFrame:
     return days.agg(*totals(), *sums("added_rows"), F.max("price_before").alias("price_before"))
 
 
-def apply_arrivals(table: Table, auctions: DataFrame, until: datetime) -> None:
-    """Add the rows that landed before ``until`` and are not in the table yet.
+def apply_arrivals(table: Table, auctions: DataFrame, through: datetime) -> None:
+    """Add the rows that had landed by ``through`` and are not in the table yet.
 
     How far arrivals are applied is committed together with the rows, so no stop can lose or double
     any. Only the months that the new rows were sold in are rewritten.
     """
-    marks = {"applied_until": until.isoformat()}
+    marks = {"applied_through": through.isoformat()}
+    landed = auctions.where(_landed_by(through))
     if not table.exists:
-        first = _summed(auctions.where(_landed_before(until)))
         as_built = {"price_before": unit_price(), "added_rows": F.lit(0).cast("bigint")}
-        table.replace(first.withColumns(as_built), marks)
+        table.replace(_summed(landed).withColumns(as_built), marks)
         return
-    applied_until = datetime.fromisoformat(table.marks["applied_until"])
-    if until > applied_until:
-        arrivals = auctions.where(_landed_before(until) & ~_landed_before(applied_until))
-        table.merge(_summed(arrivals), _add_increment, marks)
+    applied = datetime.fromisoformat(table.marks["applied_through"])
+    if through > applied:
+        table.merge(_summed(landed.where(~_landed_by(applied))), _add_increment, marks)
 
 
 def daily_price_incremental_refresh(
@@ -62,13 +61,13 @@ def daily_price_incremental_refresh(
 ) -> DataFrame:
     """Apply newly landed auction rows, however late, to the table ``daily_market_prices``.
 
-    Rows are applied by arrival time: up to each of the ``cutoffs`` in turn, then all the rest. Returns
+    Rows are applied by arrival time: those before each of the ``cutoffs`` in turn, then all the rest. Returns
     each market-day's price now and after the first build, and how many rows were added since.
     """
     table = daily_market_prices(Warehouse(spark, out_dir))
     auctions = read_table(spark, data_dir, "auction_results")
     last_arrival = auctions.agg(F.max("landed_at")).first()[0] or datetime.min
-    everything = last_arrival + timedelta(microseconds=1)
-    for cutoff in [*sorted(cutoffs), everything]:
-        apply_arrivals(table, auctions, min(cutoff, everything))
+    for cutoff in sorted(cutoffs):
+        apply_arrivals(table, auctions, min(cutoff - timedelta.resolution, last_arrival))
+    apply_arrivals(table, auctions, last_arrival)
     return table.read().select(*_KEY, "price_before", unit_price().alias("price"), "added_rows")

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bloomtide.functions.periods import batches_within, month_label
+from bloomtide.functions.periods import batches_within
 from bloomtide.functions.sales import row_count, sums
 from bloomtide.operators.joins import join_lookup
 from bloomtide.operators.paging import walked_record_count, walked_records
-from bloomtide.plans.ingest.auction_landing import MARKET_DAY, walk_market_days
+from bloomtide.plans.ingest.auction_landing import MARKET_DAY, by_base_month, walk_market_days
 from bloomtide.session import checkpointed
 from bloomtide.sources.feeds import AUCTION
 from bloomtide.sources.tables import read_table
@@ -30,10 +30,6 @@ def catchup_ledger(warehouse: Warehouse) -> Table:
     return warehouse.table("auction_catchup_ledger")
 
 
-def _filed(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("base_month", month_label("base_date"))
-
-
 def _unfinished(responses: DataFrame, ledger: Table) -> DataFrame:
     """The responses of market-days that were never replayed, that failed, or that were refetched since."""
     if not ledger.exists:
@@ -44,17 +40,18 @@ def _unfinished(responses: DataFrame, ledger: Table) -> DataFrame:
     return join_lookup(responses, unfinished.select(*MARKET_DAY), MARKET_DAY)
 
 
-def _commit_days(warehouse: Warehouse, starting: DataFrame, responses: DataFrame) -> None:
+def _commit_days(warehouse: Warehouse, starting: DataFrame, responses: DataFrame, in_batch: Column) -> None:
     """Update the store, then the ledger. A stop between the two only repeats a harmless replacement."""
+    responses = responses.where(in_batch)
     pages = checkpointed(walk_market_days(responses))
     records = walked_records(responses, pages.where("day_complete"), AUCTION, [*MARKET_DAY, "fetched_at"])
-    landed = _filed(records.withColumnRenamed("fetched_at", "landed_at"))
-    auction_store(warehouse).upsert(landed, MARKET_DAY, initial=_filed(starting))
+    landed = by_base_month(records.withColumnRenamed("fetched_at", "landed_at"))
+    auction_store(warehouse).upsert(landed, MARKET_DAY, initial=by_base_month(starting))
 
     days = pages.groupBy(*MARKET_DAY, "day_complete").agg(
         F.sum("attempts").alias("responses"), F.sum(walked_record_count()).alias("record_count")
     )
-    started_with = starting.groupBy(*MARKET_DAY).agg(row_count("starting_rows"))
+    started_with = starting.where(in_batch).groupBy(*MARKET_DAY).agg(row_count("starting_rows"))
     outcome = (
         F.when(~F.col("day_complete"), "failed")
         .when(F.col("record_count") == 0, "empty")
@@ -79,12 +76,12 @@ def catch_up(
     starting = history.withColumn("base_date", F.col("sale_date"))
     ledger = catchup_ledger(warehouse)
     unfinished = _unfinished(responses, ledger)
-    per_date = sorted(unfinished.groupBy("base_date").count().collect())
+    per_date = sorted(unfinished.groupBy(F.col("base_date").cast("string")).count().collect())
     for dates in batches_within(per_date, responses_per_commit):
-        _commit_days(warehouse, starting, unfinished.where(F.col("base_date").between(dates[0], dates[-1])))
+        _commit_days(warehouse, starting, unfinished, F.col("base_date").between(dates[0], dates[-1]))
     if not ledger.exists:
         # With nothing to replay, the store still has to start.
-        _commit_days(warehouse, starting, unfinished)
+        _commit_days(warehouse, starting, unfinished, F.lit(False))
 
 
 def auction_catchup(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bloomtide.functions.parsing import compact_date
 from bloomtide.functions.text import legacy_charsets, only_cp949
 from bloomtide.schemas import KOREAN_HEADERS
+from bloomtide.sources.files import has_unicode_file_names
 from bloomtide.sources.formats import CP949_CSV
 from bloomtide.sources.tables import read_table
 from bloomtide.sources.warehouse import Table, Warehouse
@@ -20,11 +21,16 @@ def exported_calendar(warehouse: Warehouse) -> Table:
 
 
 def export_calendar(warehouse: Warehouse, calendar: DataFrame) -> frozenset[str | None]:
-    """Replace the export of every month that ``calendar`` has entries in, and return their labels."""
+    """Replace the export of every month that ``calendar`` has entries in, and return their folder labels.
+
+    Where the JVM cannot name a folder in Korean, the label is percent-encoded.
+    """
     dated = compact_date(F.col("event_ymd")).isNotNull()
     warehouse.report("calendar_rows_without_date", calendar.where(~dated))
     year, month = F.substring("event_ymd", 1, 4), F.substring("event_ymd", 5, 2)
     label = F.concat(F.lit("학사일정_"), year, F.lit("년"), month, F.lit("월"))
+    if not has_unicode_file_names(warehouse.spark):
+        label = F.url_encode(label)
     encodable = [only_cp949(F.col(column)).alias(header) for column, header in KOREAN_HEADERS.items()]
     with legacy_charsets(calendar.sparkSession):
         rows = calendar.where(dated).select(label.alias("file_label"), *encodable)
@@ -40,4 +46,4 @@ def calendar_cp949_export(spark: SparkSession, data_dir: str, out_dir: str | Non
     warehouse = Warehouse(spark, out_dir)
     labels = export_calendar(warehouse, read_table(spark, data_dir, "school_calendar"))
     values = [F.nullif(F.col(KOREAN_HEADERS[column]), F.lit("")).alias(column) for column in _READ_BACK]
-    return exported_calendar(warehouse).read(labels).select("file_label", *values)
+    return exported_calendar(warehouse).read(labels).select(F.url_decode("file_label").alias("file_label"), *values)

@@ -39,9 +39,11 @@ def load_by_header(
     """Rebuild the table ``name`` from each path's latest upload, so a replaced file leaves no rows behind."""
     lines = parse_lines(checkpointed(latest_uploads(uploads)), fields, required)
     left_out = lines.where(F.col("fault").isNotNull()).select(*UPLOAD, "line_no", "line", "fault")
-    warehouse.report(f"{name}_quarantine", left_out)
+    quarantined = warehouse.report(f"{name}_quarantine", left_out)
     loaded = lines.where(F.col("fault").isNull()).select("object_name", *column_names(fields))
-    return warehouse.publish(name, loaded)
+    table = warehouse.publish(name, loaded)
+    warehouse.note(f"{name}_load", rows_loaded=warehouse.rows_written(name), lines_left_out=quarantined)
+    return table
 
 
 def read_roster_file(spark: SparkSession, path: str) -> DataFrame:

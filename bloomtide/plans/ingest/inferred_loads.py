@@ -103,6 +103,8 @@ def weather_table_load(spark: SparkSession, data_dir: str, out_dir: str | None =
     fields = detect_fields(uploads, WEATHER_FIELDS)
     lines = headed_lines(uploads)
     left_out = lines.where(~fits_header()).select(*UPLOAD, "line_no", "line")
-    warehouse.report("weather_files_quarantine", left_out)
+    quarantined = warehouse.report("weather_files_quarantine", left_out)
     table = warehouse.publish("weather_files", lines.where(fits_header()).select(bind_by_header(fields)))
+    loaded = warehouse.rows_written("weather_files")
+    warehouse.note("weather_files_load", rows_loaded=loaded, lines_left_out=quarantined)
     return table.select([_as_declared(field, dict(table.dtypes)) for field in WEATHER_FIELDS])

@@ -74,13 +74,15 @@ def load_uploads(
     """Replace the table ``dataset`` by the good lines of each path's last accepted upload."""
     fields = DECLARED_FIELDS[dataset]
     assessed = assess_uploads(uploads, max_bad_lines)
-    warehouse.report(f"{dataset}_rejected_uploads", assessed.where(~F.col("accepted")).drop("accepted"))
+    rejected = warehouse.report(f"{dataset}_rejected_uploads", assessed.where(~F.col("accepted")).drop("accepted"))
     good = _lines(uploads.join(_live_files(assessed), "file_id", "left_semi")).where(~_is_bad(fields))
     values = [
         parse_as(text, field.dtype).alias(field.column)
         for text, field in zip(_by_position(fields), fields, strict=True)
     ]
-    return warehouse.publish(dataset, good.select("object_name", "file_id", *values))
+    table = warehouse.publish(dataset, good.select("object_name", "file_id", *values))
+    warehouse.note(f"{dataset}_load", rows_loaded=warehouse.rows_written(dataset), uploads_rejected=rejected)
+    return table
 
 
 def load_csv_files(
@@ -104,14 +106,14 @@ def load_csv_files(
         for text, field in zip(texts, fields, strict=True)
     ]
     seen = Observation()
-    counted = lines.observe(seen, F.count_if(bad).alias("bad"), F.count_if(~bad).alias("good"))
+    counted = lines.observe(seen, F.count_if(bad).alias("bad"))
 
     def within_budget(_written: DataFrame) -> None:
         if seen.get["bad"] > max_bad_lines:
-            raise TooManyBadLines(f"{name} has {seen.get['bad']} bad lines; at most {max_bad_lines} may be")
+            raise TooManyBadLines(f"{name} has {seen.get['bad']} bad lines; only {max_bad_lines} are allowed")
 
     warehouse.publish(name, counted.where(~bad).select(values), check=within_budget)
-    return seen.get["good"]
+    return warehouse.rows_written(name)
 
 
 def event_list_load(

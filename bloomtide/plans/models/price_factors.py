@@ -102,9 +102,9 @@ def _relative_market_prices(sales: DataFrame) -> DataFrame:
 
 def _jackknife(weeks: DataFrame, feature_count: int) -> DataFrame:
     """Add to each week the ``fit`` of all its category's weeks, and the ``refit`` without that week."""
-    every_week = F.collect_list("moments").over(Window.partitionBy("flower_gubn"))
-    zeros = F.array_repeat(F.lit(0.0), F.size("moments"))
-    total = F.aggregate(every_week, zeros, lambda left, right: F.zip_with(left, right, lambda a, b: a + b))
+    category = Window.partitionBy("flower_gubn")
+    positions = range(least_squares.moment_count(feature_count))
+    total = F.array(*(F.sum(F.get("moments", position)).over(category) for position in positions))
     others = F.zip_with("total", "moments", lambda whole, part: whole - part)
     # A trace of ridge lets the other terms be fitted when one kind of event never occurs.
     return weeks.withColumn("total", total).withColumns(

@@ -15,6 +15,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     # A chain or a stream runs more distinct plans than Spark's default of 100 compiled classes holds.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -10,6 +10,11 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
+def has_unicode_file_names(spark: SparkSession) -> bool:
+    """False in a JVM that was started without a UTF-8 locale, as in many containers."""
+    return spark._jvm.java.lang.System.getProperty("sun.jnu.encoding") == "UTF-8"
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. Files are added, never changed or removed."""
 

@@ -53,6 +53,10 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
 def _partition_of(folder: str) -> str | None:
     value = unquote(folder.rpartition("=")[2])
     return None if value == _NULL_PARTITION else value
@@ -108,7 +112,12 @@ class Table:
 
     @property
     def partitions(self) -> set[str | None]:
-        return set(map(_partition_of, self._version()["folders"]))
+        return set(self.writes_by_partition)
+
+    @property
+    def writes_by_partition(self) -> dict[str | None, str]:
+        """The write that last touched each partition, by which a reader can tell what has changed."""
+        return {_partition_of(folder): _write_of(folder) for folder in self._version()["folders"]}
 
     @property
     def paths(self) -> list[str]:
@@ -116,10 +125,12 @@ class Table:
         return [f"{self.folder.path}/{folder}" for folder in self._version()["folders"]]
 
     def superseded_folders(self) -> list[str]:
-        """Writes that the table no longer uses. A retention job may drop them while no job runs."""
-        used = {folder.partition("/")[0] for folder in self._version()["folders"]}
-        writes = [name for name in self.folder.names_in() if name.startswith("write=")]
-        return [f"{self.folder.path}/{name}" for name in writes if name not in used]
+        """Folders that the table no longer uses. A retention job may drop them while no job runs."""
+        used = set(self._version()["folders"])
+        partly_used = set(map(_write_of, used)) - used
+        writes = {name for name in self.folder.names_in() if name.startswith("write=")}
+        parts = {f"{write}/{name}" for write in partly_used for name in self.folder.names_in(write) if "=" in name}
+        return [f"{self.folder.path}/{folder}" for folder in sorted((writes - partly_used | parts) - used)]
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The rows as they are now, or only some partitions. Later writes do not disturb the result."""
@@ -129,9 +140,9 @@ class Table:
         wanted = [f for f in version["folders"] if partitions is None or _partition_of(f) in partitions]
         return self._read_folders(version, wanted)
 
-    def read_or(self, fallback: DataFrame, partitions: Partitions | None = None) -> DataFrame:
+    def read_or(self, fallback: DataFrame) -> DataFrame:
         """The stored rows, or ``fallback`` before the first write."""
-        return self.read(partitions) if self.exists else fallback
+        return self.read() if self.exists else fallback
 
     def partitions_in(self, rows: DataFrame) -> set[str | None]:
         """The partitions that ``rows`` would be filed under."""
@@ -269,6 +280,10 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def rows_written(self, name: str) -> int:
+        """How many rows the table's last write held, as counted while writing them."""
+        return self.table(name).last_write.rows
+
     def publish(
         self, name: str, rows: DataFrame, partition_by: str | None = None, check: Check | None = None
     ) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -101,14 +100,15 @@ def stream_price_and_local_temp(
         if batch.is_new_to(running):
             arrived = batch.rows.groupBy(*side_day).agg(*totals(), *sums("temperature"), row_count())
             running.merge(_filed(arrived), _adding_up(side_day), batch.marks)
-        changed = running.read(running.last_write.partitions)
+        months = running.last_write.partitions
+        changed = running.read(months)
         trade = changed.select(*MARKET_DAY, "sale_month", unit_price().alias("avg_price_per_quantity"))
         weather = changed.select(
             "stn_id", "sale_date", (F.col("temperature") / F.col("row_count")).alias("avg_temperature")
         )
         days = with_station(trade, data_dir).join(weather, ["stn_id", "sale_date"])
         columns = ["market_id", "date", "avg_temperature", "avg_price_per_quantity", "sale_month"]
-        live.replace_partitions(days.withColumnRenamed("sale_date", "date").select(*columns))
+        live.replace_partitions(days.withColumnRenamed("sale_date", "date").select(*columns), months)
 
     auctions = _dated_auctions(spark, data_dir, pace)
     readings = temperature_readings(stream_table(spark, data_dir, "weather_days", pace))
@@ -132,8 +132,7 @@ def price_jumps(series_days: DataFrame) -> DataFrame:
 
 
 def _and_neighbours(months: Iterable[str], step: int) -> set[str]:
-    starts = [date.fromisoformat(f"{month}-01") for month in months]
-    return {shift_month(start, shift).isoformat()[:7] for start in starts for shift in (0, step)}
+    return {shift_month(month, shift) for month in months for shift in (0, step)}
 
 
 def stream_price_jump_alerts(

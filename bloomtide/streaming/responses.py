@@ -19,7 +19,7 @@ from bloomtide.operators.paging import (
     walked_record_count,
 )
 from bloomtide.operators.rows import keep_first, union_all
-from bloomtide.plans.ingest.auction_landing import CATEGORIES, MARKET_DAY, category_fetches
+from bloomtide.plans.ingest.auction_landing import CATEGORIES, MARKET_DAY, by_base_month, category_fetches
 from bloomtide.session import checkpointed
 from bloomtide.sources.feeds import (
     AUCTION,
@@ -36,10 +36,6 @@ from bloomtide.sources.warehouse import Warehouse
 from bloomtide.streaming.runner import CATCH_UP, Batch, Pace, run_stream, stream_table
 
 
-def _by_base_month(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("base_month", month_label("base_date"))
-
-
 def _readable_pages(batch: Batch, warehouse: Warehouse, feed: Feed, columns: Sequence[str]) -> DataFrame:
     """Parse the batch once, quarantine what is unusable with its body, and return the rest."""
     parsed = parse_responses(batch.rows, feed, columns)
@@ -64,7 +60,7 @@ def stream_auction_records(
     values = ["sale_date", "item_name", "tot_amt", "tot_qty"]
 
     def apply(batch: Batch) -> None:
-        pages = _by_base_month(_readable_pages(batch, warehouse, AUCTION, values))
+        pages = by_base_month(_readable_pages(batch, warehouse, AUCTION, values))
         if held.exists:
             rivals = held.read(held.partitions_in(pages)).where(F.zeroifnull("record_no") <= 1)
             pages = union_all([pages, rivals.select(*page)])
@@ -108,9 +104,9 @@ def stream_auction_day_completion(
 
     def apply(batch: Batch) -> None:
         if batch.is_new_to(page_state):
-            page_state.merge(_by_base_month(page_verdicts(batch.rows, AUCTION)), combine, batch.marks)
+            page_state.merge(by_base_month(page_verdicts(batch.rows, AUCTION)), combine, batch.marks)
         changed = page_state.read(page_state.last_write.partitions)
-        readiness.replace_partitions(_by_base_month(market_day_readiness(changed)))
+        readiness.replace_partitions(by_base_month(market_day_readiness(changed)))
 
     responses = stream_table(spark, data_dir, "auction_pages", pace)
     return run_stream(responses, readiness, apply, pace).drop("base_month")

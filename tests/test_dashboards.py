@@ -11,7 +11,7 @@ from bloomtide.plans.dashboards.daily_tables import daily_price_and_event_list,
 from bloomtide.plans.dashboards.incremental_prices import daily_market_prices, daily_price_incremental_refresh
 from bloomtide.plans.dashboards.market_mart import market_daily_mart
 from bloomtide.plans.quality.auction_checks import auction_validation
-from tests.support import assert_rows, day, event, last_note, sale, stopping_at
+from tests.support import assert_rows, auction_day, day, event, last_note, sale, stopping_at
 
 
 @pytest.fixture
@@ -76,7 +76,7 @@ def test_increments_survive_a_stop_and_leave_other_months_alone(spark, tables, w
     data_dir, table = tables(auction_results=rows), daily_market_prices(warehouse)
     with stopping_at("daily_market_prices", after_commits=2):
         daily_price_incremental_refresh(spark, data_dir, warehouse.root)
-    assert table.marks == {"applied_until": "2024-02-01T00:00:00"}
+    assert table.marks == {"applied_through": "2024-01-31T23:59:59.999999"}
     (november,) = [path for path in table.paths if path.endswith("2023-11")]
     for _ in range(2):
         prices = daily_price_incremental_refresh(spark, data_dir, warehouse.root)
@@ -88,6 +88,15 @@ def test_increments_survive_a_stop_and_leave_other_months_alone(spark, tables, w
     assert november in table.paths
 
 
+def test_a_daily_run_of_the_chain_reloads_only_the_month_it_landed(spark, tables, warehouse):
+    pages = auction_day("2024-01-31", [1]) + auction_day("2024-02-01", [2])
+    feeds_to_price_and_temp(spark, tables(auction_pages=pages), warehouse.root)
+    data_dir = tables(auction_pages=pages + auction_day("2024-02-02", [3]))
+    feeds_to_price_and_temp(spark, data_dir, warehouse.root, days=[day("2024-02-02")])
+    assert warehouse.table("auction_results").last_write.partitions == {"2024-02"}
+    assert_rows(warehouse.read("auction_results").select("tot_amt"), [(1,), (2,), (3,)])
+
+
 @pytest.mark.parametrize(
     ("chain", "finished", "published"),
     [

@@ -58,6 +58,7 @@ def test_only_touched_partitions_are_rewritten(warehouse, rows):
     before = set(table.paths)
     assert table.upsert(rows((2, "b=1/c")), ["key"]).partitions == {"b=1/c"}
     assert len(before & set(table.paths)) == 2
+    assert set(table.superseded_folders()) == before - set(table.paths)
     table.replace_partitions(rows((5, "d")), also={"a"})
     assert_rows(table.read(), [(2, "b=1/c"), (3, "b=1/c"), (4, None), (5, "d")])
     assert_rows(table.read({None, "absent"}), [(4, None)])
