@@ -8,12 +8,12 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
 
 from bloomtide.session import checkpointed
 
 BROADCAST_LIMIT_SETTING = "spark.bloomtide.broadcastBytes"
-DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
+DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 # A key is hot from one row in this many, so there are never more hot keys than that.
 MAX_HOT_KEYS = 200
@@ -28,25 +28,28 @@ class Measured:
     size_bytes: int
     figures: dict[str, Any]
 
-    @property
-    def fits_broadcast(self) -> bool:
+    def fits_memory(self, parts: int = 1) -> bool:
+        """Whether each of ``parts`` equal pieces is small enough to be held as a hash table."""
         limit = self.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        return self.size_bytes <= int(limit)
+        return self.size_bytes <= parts * int(limit)
 
 
-def _row_bytes(rows: DataFrame) -> Column:
-    size = F.lit(8 * (len(rows.columns) + 1)).cast("bigint")
-    for field in rows.schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif not isinstance(field.dataType, AtomicType):
-            size += F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0))
-    return size
+def _field_bytes(field: StructField) -> Column:
+    """About how much room a value takes in a row: a slot of eight bytes, and what does not fit in it."""
+    if isinstance(field.dataType, (StringType, BinaryType)):
+        content = F.octet_length(field.name)
+    elif isinstance(field.dataType, AtomicType):
+        return F.lit(8)
+    elif isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
+        content = 8 * F.array_size(field.name)
+    else:
+        content = F.octet_length(F.to_json(field.name))
+    return F.zeroifnull(content).cast("bigint") + 8
 
 
 def measure(rows: DataFrame, **aggregates: Column) -> Measured:
     """Checkpoint ``rows`` and take their count, size and any further ``aggregates`` in the same pass."""
-    wanted = {"_count": F.count(F.lit(1)), "_bytes": F.sum(_row_bytes(rows)), **aggregates}
+    wanted = {"_count": F.count(F.lit(1)), "_bytes": F.sum(sum(map(_field_bytes, rows.schema))), **aggregates}
     seen = Observation()
     stored = checkpointed(rows.observe(seen, *(value.alias(name) for name, value in wanted.items())))
     figures = dict(seen.get)
@@ -60,26 +63,29 @@ def _join_salting_hot_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[st
     total, leaders = rows.agg(F.count(F.lit(1)), sketch).first()
     is_hot = key.isin([hashed for hashed, count in leaders or () if count * MAX_HOT_KEYS >= total])
     salts = F.when(is_hot, 4 * rows.sparkSession.sparkContext.defaultParallelism).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str], how: str = "inner", hot_keys: bool = True
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` with few rows per key, whatever the skew of ``rows``.
 
-    The lookup is measured first and broadcast only within the limit. Beyond it, one more pass over the
-    keys of ``rows`` finds the hot ones, which are salted. The salt comes from a row's values, so a
-    retried task repeats it; adaptive execution splits what remains, such as a heap of identical rows.
+    The lookup is measured, since Spark's estimate for a derived table can be far off, and broadcast only
+    within the limit. Beyond it, one more pass over ``rows`` finds the hot keys, which are salted; set
+    ``hot_keys`` to False if ``rows`` were summed so that there can be none. The salt is the number of a
+    row's input partition, which spreads identical rows too and is the same in a retried task.
     """
     if how not in ("inner", "left", "left_anti"):
         raise ValueError(f"a lookup join is inner, left or left_anti, not {how}")
     measured = lookup if isinstance(lookup, Measured) else measure(lookup)
-    if measured.fits_broadcast:
+    if measured.fits_memory():
         return rows.join(F.broadcast(measured.rows), list(keys), how)
-    return _join_salting_hot_keys(rows, measured.rows, keys, how)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shuffled = measured.rows.hint("shuffle_hash" if measured.fits_memory(partitions) else "merge")
+    return _join_salting_hot_keys(rows, shuffled, keys, how) if hot_keys else rows.join(shuffled, list(keys), how)
 
 
 def join_per_day(rows: DataFrame, per_day: DataFrame, day: str, how: str = "inner") -> DataFrame:

@@ -13,14 +13,20 @@ from bloomtide.operators.series import in_series_order, whole_series
 
 
 def _smooth(series: pa.Table, value: str, level_gain: float, trend_gain: float) -> pa.Table:
-    """Advance all series together, so the Python loop runs over days and not over rows."""
+    """Smooth all series at once.
+
+    Holt's update is linear: ``state = carry @ previous state + gains * value``. So a row's state is the
+    sum of what each earlier day put in, carried forward, and each pass doubles the days summed so far.
+    """
     values, steps = series[value].to_numpy(), series["step"].to_numpy()
-    level, trend = values.copy(), np.zeros_like(values)
-    rows_by_step = np.split(np.argsort(steps), np.cumsum(np.bincount(steps))[:-1])
-    for now in rows_by_step[1:]:
-        level[now] = level_gain * values[now] + (1 - level_gain) * (level[now - 1] + trend[now - 1])
-        trend[now] = trend_gain * (level[now] - level[now - 1]) + (1 - trend_gain) * trend[now - 1]
-    return series.drop_columns("step").append_column("level", [level]).append_column("trend", [trend])
+    gains = np.array([level_gain, level_gain * trend_gain])
+    carry = np.array([[1.0, 1.0], [0.0, 1.0]]) - gains[:, None]
+    state = np.where(steps == 0, [[1.0], [0.0]], gains[:, None]) * values
+    reach = 1
+    while reach <= steps.max():
+        state[:, reach:] += np.where(steps[reach:] >= reach, carry @ state[:, :-reach], 0.0)
+        carry, reach = carry @ carry, 2 * reach
+    return series.drop_columns("step").append_column("level", [state[0]]).append_column("trend", [state[1]])
 
 
 def holt_smoothing(

@@ -55,7 +55,7 @@ def _join_effects(lots: DataFrame, effects: Measured, factors: Sequence[str] = F
     for factor in factors:
         figures = [F.col(name).alias(f"{factor}_{name}") for name in ("total", "sales")]
         columns = [F.col("level").alias(factor), *figures]
-        if effects.fits_broadcast:
+        if effects.fits_memory():
             lookup = replace(effects, rows=effects.rows.select(columns))
         else:
             lookup = measure(effects.rows.where(F.col("factor") == factor).select(columns))

@@ -56,9 +56,9 @@ def price_temp_lag_correlation(
         .groupBy("stn_id", F.date_add("date", "lag").alias("sale_date"))
         .agg(by_lag.alias("by_lag"))
     )
+    prices = with_station(item_market_days(read_sales(spark, data_dir)), data_dir)
     pairs = (
-        with_station(item_market_days(read_sales(spark, data_dir)), data_dir)
-        .join(recent_weather, ["stn_id", "sale_date"])
+        join_lookup(prices, recent_weather, ["stn_id", "sale_date"], hot_keys=False)
         .select("item_name", unit_price().alias("price"), F.posexplode("by_lag").alias("lag_days", "degrees"))
         .where(F.col("degrees").isNotNull())
     )

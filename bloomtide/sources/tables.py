@@ -70,13 +70,10 @@ def read_markets_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return markets.repartition(spark.sparkContext.defaultParallelism, "market_id")
 
 
-def _market_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "markets").select("market_id", "stn_id")
-
-
-def with_station(rows: DataFrame, data_dir: str) -> DataFrame:
-    """Add the ``stn_id`` of each row's market."""
-    return rows.join(_market_stations(rows.sparkSession, data_dir), "market_id")
+def with_station(rows: DataFrame, data_dir: str, how: str = "inner", single_sales: bool = False) -> DataFrame:
+    """Add the ``stn_id`` of each row's market. Unlike totals, ``single_sales`` may crowd on one key."""
+    markets = read_table(rows.sparkSession, data_dir, "markets").select("market_id", "stn_id")
+    return join_lookup(rows, markets, ["market_id"], how) if single_sales else rows.join(markets, "market_id", how)
 
 
 def with_local_temperature(
@@ -85,12 +82,8 @@ def with_local_temperature(
     """Add the ``temperature`` at each row's market on its ``sale_date``.
 
     The station is looked up first and the weather joined on station and day, so a station that many
-    markets share never pairs all of its markets with all of its days. Rows that are ``single_sales``
-    and not totals may crowd on one market-day, and get joins that are made for that.
+    markets share never pairs all of its markets with all of its days.
     """
-    spark = rows.sparkSession
-    temperatures = read_station_temperatures(spark, data_dir).withColumnRenamed("date", "sale_date")
-    lookups = [(_market_stations(spark, data_dir), ["market_id"]), (temperatures, ["stn_id", "sale_date"])]
-    for lookup, keys in lookups:
-        rows = join_lookup(rows, lookup, keys, how) if single_sales else rows.join(lookup, keys, how)
-    return rows.drop("stn_id")
+    temperatures = read_station_temperatures(rows.sparkSession, data_dir).withColumnRenamed("date", "sale_date")
+    located = with_station(rows, data_dir, how, single_sales)
+    return join_lookup(located, temperatures, ["stn_id", "sale_date"], how, hot_keys=single_sales).drop("stn_id")

@@ -31,13 +31,22 @@ def test_a_lookup_over_the_limit_is_salted_and_gives_the_same_rows(spark, how):
     lookup = measure(spark.range(30).select(F.col("id").alias("key"), F.repeat(F.lit("x"), 100).alias("text")))
     assert (lookup.count, lookup.size_bytes > 3000) == (30, True)
     for limit in (lookup.size_bytes, lookup.size_bytes - 1):
-        only_our_limit = {BROADCAST_LIMIT_SETTING: str(limit), "spark.sql.autoBroadcastJoinThreshold": "-1"}
-        with scoped_settings(spark, only_our_limit):
+        with scoped_settings(spark, {BROADCAST_LIMIT_SETTING: str(limit)}):
             joined = join_lookup(rows, lookup, ["key"], how)
             assert ("Broadcast" in physical_plan(joined)) == (limit == lookup.size_bytes)
             assert_rows(joined, rows.join(lookup.rows, "key", how))
 
 
+def test_identical_rows_of_a_hot_key_are_spread_over_the_joins_tasks(spark):
+    rows = spark.range(0, 30_000, 1, 24).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"))
+    lookup = spark.range(30_000).withColumnRenamed("id", "key")
+    as_if_large = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with scoped_settings(spark, as_if_large):
+        tasks = join_lookup(rows, lookup, ["key"]).withColumn("task", F.spark_partition_id()).groupBy("task")
+        hot_rows = [count for _, count in tasks.agg(F.count_if(F.col("key") == 0)).collect()]
+    assert max(hot_rows) <= sum(hot_rows) * 0.6 == 6000
+
+
 @pytest.mark.parametrize("max_range_rows", [1, 1_000_000])
 def test_order_statistics_are_exact_however_values_crowd(spark, max_range_rows):
     random = Random(0)
