@@ -33,17 +33,22 @@ def parse_lines(uploads: DataFrame, fields: Sequence[Field], required: Sequence[
     return typed.withColumn("fault", fault).drop("fits")
 
 
+def publish_load(warehouse: Warehouse, name: str, rows: DataFrame, left_out: DataFrame) -> DataFrame:
+    """Quarantine the lines that were left out, replace the table ``name``, and report both counts."""
+    quarantined = warehouse.report(f"{name}_quarantine", left_out)
+    table = warehouse.publish(name, rows)
+    warehouse.note(f"{name}_load", rows_loaded=warehouse.rows_written(name), lines_left_out=quarantined)
+    return table
+
+
 def load_by_header(
     warehouse: Warehouse, uploads: DataFrame, name: str, fields: Sequence[Field], required: Sequence[str] = ()
 ) -> DataFrame:
     """Rebuild the table ``name`` from each path's latest upload, so a replaced file leaves no rows behind."""
     lines = parse_lines(checkpointed(latest_uploads(uploads)), fields, required)
     left_out = lines.where(F.col("fault").isNotNull()).select(*UPLOAD, "line_no", "line", "fault")
-    quarantined = warehouse.report(f"{name}_quarantine", left_out)
     loaded = lines.where(F.col("fault").isNull()).select("object_name", *column_names(fields))
-    table = warehouse.publish(name, loaded)
-    warehouse.note(f"{name}_load", rows_loaded=warehouse.rows_written(name), lines_left_out=quarantined)
-    return table
+    return publish_load(warehouse, name, loaded, left_out)
 
 
 def read_roster_file(spark: SparkSession, path: str) -> DataFrame:

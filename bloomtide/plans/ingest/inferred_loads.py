@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bloomtide.functions.parsing import detected_type, parse_as
+from bloomtide.plans.ingest.file_loads import publish_load
 from bloomtide.schemas import WEATHER_FIELDS, Field
 from bloomtide.session import checkpointed
 from bloomtide.sources.tables import read_table
@@ -21,7 +22,7 @@ from bloomtide.sources.uploads import (
     read_uploads,
     with_header,
 )
-from bloomtide.sources.warehouse import Warehouse, quoted
+from bloomtide.sources.warehouse import WRITE_COLUMN, Warehouse, quoted
 
 MAX_COLUMNS = 2000
 
@@ -60,7 +61,7 @@ def csv_schema_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 def _storable_names(keys: Iterable[str]) -> dict[str, str]:
     """A column name for each header name. Spark cannot store a blank one, or two that differ only in case."""
     names: dict[str, str] = {}
-    taken = {"", "write"}
+    taken = {"", WRITE_COLUMN}
     for key in keys:
         name = key
         while name.lower() in taken:
@@ -85,6 +86,15 @@ def detect_fields(uploads: DataFrame, known: Sequence[Field] = ()) -> list[Field
     return [Field(key, name, types.get(key, "string")) for key, name in names.items()]
 
 
+def load_inferred(warehouse: Warehouse, uploads: DataFrame, name: str, known: Sequence[Field] = ()) -> DataFrame:
+    """Replace the table ``name`` by each path's latest upload, under the columns and types found in them."""
+    uploads = checkpointed(latest_uploads(uploads))
+    fields = detect_fields(uploads, known)
+    lines = headed_lines(uploads)
+    left_out = lines.where(~fits_header()).select(*UPLOAD, "line_no", "line")
+    return publish_load(warehouse, name, lines.where(fits_header()).select(bind_by_header(fields)), left_out)
+
+
 def _as_declared(field: Field, stored_types: Mapping[str, str]) -> Column:
     value = F.col(quoted(field.key))
     if stored_types[field.key] != field.dtype:
@@ -98,13 +108,6 @@ def weather_table_load(spark: SparkSession, data_dir: str, out_dir: str | None =
     The table keeps every column that any file has. Lines with the wrong number of fields go to
     ``reports/weather_files_quarantine``. Returns the table's standard weather columns in their usual types.
     """
-    warehouse = Warehouse(spark, out_dir)
-    uploads = checkpointed(latest_uploads(read_uploads(spark, data_dir, "weather")))
-    fields = detect_fields(uploads, WEATHER_FIELDS)
-    lines = headed_lines(uploads)
-    left_out = lines.where(~fits_header()).select(*UPLOAD, "line_no", "line")
-    quarantined = warehouse.report("weather_files_quarantine", left_out)
-    table = warehouse.publish("weather_files", lines.where(fits_header()).select(bind_by_header(fields)))
-    loaded = warehouse.rows_written("weather_files")
-    warehouse.note("weather_files_load", rows_loaded=loaded, lines_left_out=quarantined)
+    uploads = read_uploads(spark, data_dir, "weather")
+    table = load_inferred(Warehouse(spark, out_dir), uploads, "weather_files", WEATHER_FIELDS)
     return table.select([_as_declared(field, dict(table.dtypes)) for field in WEATHER_FIELDS])

@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
+    # Response bodies reach a megabyte, and the default of 4096 rows would put gigabytes in one batch.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # A chain or a stream runs more distinct plans than Spark's default of 100 compiled classes holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line of every column expression costs more than building the plan.

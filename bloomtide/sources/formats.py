@@ -80,20 +80,15 @@ def read_files(
     """Read files under a declared schema, which includes the ``partition_by`` folder column."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if file_format.name == "csv":
-        options = {**_CSV_READING, **options}
-    if file_format.encoding != UTF8:
-        return _read_legacy_csv(spark, paths, schema, file_format.encoding, partition_by, options)
+        options = {**_CSV_READING, **options, "encoding": file_format.encoding}
+    if file_format.encoding == CP949:
+        return _read_cp949_csv(spark, paths, schema, partition_by, options)
     with bounded_listing(spark):
         return spark.read.load(list(paths), file_format.name, schema, **options)
 
 
-def _read_legacy_csv(
-    spark: SparkSession,
-    paths: Sequence[str],
-    schema: StructType,
-    encoding: str,
-    partition_by: str | None,
-    options: dict[str, str],
+def _read_cp949_csv(
+    spark: SparkSession, paths: Sequence[str], schema: StructType, partition_by: str | None, options: dict[str, str]
 ) -> DataFrame:
     """Split the files byte by byte and decode each field afterwards.
 
@@ -105,12 +100,12 @@ def _read_legacy_csv(
         return name if name == partition_by else name.encode("cp949").decode("latin-1")
 
     undecoded = StructType([StructField(as_bytes(field.name), field.dataType) for field in schema])
-    rows = read_files(spark, paths, undecoded, CSV, **options, encoding=_LATIN1)
+    rows = read_files(spark, paths, undecoded, FileFormat("csv", _LATIN1), **options)
     columns = []
     for field in schema:
         value = rows[as_bytes(field.name)]
         if isinstance(field.dataType, StringType) and field.name != partition_by:
-            value = F.decode(F.encode(value, _LATIN1), encoding)
+            value = F.decode(F.encode(value, _LATIN1), CP949)
         columns.append(value.alias(field.name))
     with legacy_charsets(spark):
         return rows.select(columns)

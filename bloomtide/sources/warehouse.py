@@ -37,6 +37,8 @@ from bloomtide.sources.formats import PARQUET, FileFormat, read_files, write_fil
 log = logging.getLogger(__name__)
 
 DATABASE_SETTING = "spark.bloomtide.database"
+# Spark sees the folder of a write as a partition column, so no table may have a column of this name.
+WRITE_COLUMN = "write"
 
 _VERSION = "_versions/{}.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -91,6 +93,10 @@ class Table:
         self.partition_by = partition_by
         self.order_by = order_by
 
+    @property
+    def _layout(self) -> tuple[FileFormat, str | None]:
+        return self.file_format, self.partition_by
+
     def _version(self) -> dict[str, Any]:
         number = self.folder.last_number(_VERSION)
         if number == 0:
@@ -128,7 +134,7 @@ class Table:
         """Folders that the table no longer uses. A retention job may drop them while no job runs."""
         used = set(self._version()["folders"])
         partly_used = set(map(_write_of, used)) - used
-        writes = {name for name in self.folder.names_in() if name.startswith("write=")}
+        writes = {name for name in self.folder.names_in() if name.startswith(f"{WRITE_COLUMN}=")}
         parts = {f"{write}/{name}" for write in partly_used for name in self.folder.names_in(write) if "=" in name}
         return [f"{self.folder.path}/{folder}" for folder in sorted((writes - partly_used | parts) - used)]
 
@@ -211,6 +217,8 @@ class Table:
         count, added = self._write(rows, expected)
         written = frozenset(map(_partition_of, added) if self.partition_by else ())
         kept = [folder for folder in previous["folders"] if keep(_partition_of(folder), written)]
+        if kept and (FileFormat(*previous["format"]), previous["partition_by"]) != self._layout:
+            raise ValueError(f"{self.folder.path} is stored in another layout, so it can only be replaced whole")
         version = {
             "number": previous["number"] + 1,
             "schema": rows.schema.toNullable().jsonValue(),
@@ -227,7 +235,7 @@ class Table:
         return Written(count, written)
 
     def _write(self, rows: DataFrame, expected: Partitions) -> tuple[int, list[str]]:
-        write = f"write=w{uuid.uuid4().hex[:16]}"
+        write = f"{WRITE_COLUMN}=w{uuid.uuid4().hex[:16]}"
         path = f"{self.folder.path}/{write}"
         seen = Observation()
         counted = self._arrange(rows).observe(seen, F.count(F.lit(1)).alias("rows"))

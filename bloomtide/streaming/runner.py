@@ -11,7 +11,7 @@ from bloomtide.schemas import RAW_TABLES
 from bloomtide.session import scoped_settings
 from bloomtide.sources.feeds import FEEDS
 from bloomtide.sources.files import Folder
-from bloomtide.sources.warehouse import Table
+from bloomtide.sources.warehouse import WRITE_COLUMN, Table
 
 
 @dataclass(frozen=True)
@@ -57,7 +57,7 @@ def _watched_path(folder: Folder, name: str) -> str:
         return folder.pattern(source)
     if folder.has(name) and any(name == feed.log_table for feed in FEEDS):
         # A fetched response log only ever gains files, unlike the warehouse's other tables.
-        return f"{folder.pattern(name)}/write=*/*.parquet"
+        return f"{folder.pattern(name)}/{WRITE_COLUMN}=*/*.parquet"
     raise FileNotFoundError(f"{folder.path} holds no table named {name} that can be streamed")
 
 

@@ -265,3 +265,12 @@ def test_spike_warning_ranks_spikes_above_calm_weeks(spark, realistic_data):
     spikes = np.array([row.spike_probability for row in rows if row.is_spike])
     calm = np.array([row.spike_probability for row in rows if not row.is_spike])
     assert (np.sign(spikes[:, None] - calm).mean() + 1) / 2 >= 0.6
+
+
+def test_event_effects_lie_within_their_intervals(spark, any_data):
+    sales = [sale for sale in sales_in(any_data) if None not in (sale["degrees"], sale["flower_gubn"])]
+    per_category = Counter(sale["flower_gubn"] for sale in sales)
+    rows = JOBS["event_causal_effect"](spark, any_data).collect()
+    expected = [(category, kind, n) for category, n in per_category.items() for kind in ("gift_day", "graduation")]
+    assert_rows([(row.flower_gubn, row.event_kind, row.sales) for row in rows], expected)
+    assert all(row.low_pct <= row.effect_pct <= row.high_pct for row in rows)

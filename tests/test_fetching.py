@@ -73,6 +73,21 @@ def test_pages_are_followed_retried_once_and_each_stored_once(spark, fetch, ware
     assert_rows(warehouse.read("weather_pages").select("end_dt", "num_of_rows"), [("20240229", 790)] * 2)
 
 
+def test_a_task_that_is_lost_halfway_stores_and_counts_nothing_twice(spark, tables, warehouse):
+    calls = Counter()
+
+    def transport(feed, request):
+        calls[feed.name] += 1
+        if calls[feed.name] == 250 and TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("the executor is gone")
+        return 200, "<RESULT/>"
+
+    data_dir = tables(school_roster=[{"office_code": "Z01", "school_code": str(n)} for n in range(300)])
+    fetch_feeds(spark, data_dir, warehouse.root, run_day=RUN_DAY, concurrency=1, transport=transport)
+    assert_rows(warehouse.read("calendar_pages").select("school_code"), [(str(n),) for n in range(300)])
+    assert warehouse.rows_written("calendar_pages") == 300
+
+
 def test_a_second_run_sends_only_what_is_outstanding(spark, fetch, warehouse):
     assert fetch(failures=2)["auction"] == 8
     assert auction_daily_landing(spark, warehouse.root).count() == 0

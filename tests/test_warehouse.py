@@ -64,6 +64,13 @@ def test_only_touched_partitions_are_rewritten(warehouse, rows):
     assert_rows(table.read({None, "absent"}), [(4, None)])
 
 
+def test_files_of_two_layouts_are_never_mixed(warehouse, rows):
+    warehouse.table("numbers", partition_by="month").replace(rows((1, "a")))
+    with pytest.raises(ValueError, match="another layout"):
+        warehouse.table("numbers").append(rows((2, "b")))
+    assert_rows(warehouse.read("numbers"), [(1, "a")])
+
+
 def test_compaction_gathers_appends_and_keeps_marks(warehouse, rows):
     table = warehouse.table("numbers", partition_by="month")
     for key in range(5):
