@@ -1,7 +1,7 @@
 """Robust straight-line fits for many groups at once.
 
-The Huber loss is piecewise quadratic, so Newton's method ends in a few steps. Each step is one
-aggregation over the points of the groups that are still moving; no task ever holds a whole group.
+The Huber loss is piecewise quadratic, so Newton's method, held within a trust radius, ends in a few steps.
+Each is one aggregation over the points of the groups that are still moving; no task ever holds a whole group.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bloomtide.functions.sales import row_count
@@ -20,58 +20,64 @@ MAX_PASSES = 300
 
 _TOLERANCE = 1e-7
 # Outliers add no curvature. A trace of it keeps a step finite when hardly any point is an inlier.
-_OUTLIER_CURVATURE = 1e-3
+_OUTLIER_CURVATURE = 1e-5
 _SUMMATION_NOISE = 1e-11
 _CHEAP_TO_READ = 1_000_000
-_STATE = ("row_count", "reach", "intercept", "slope", "loss", "intercept_step", "slope_step")
+_STATE = ("row_count", "low_x", "high_x", "intercept", "slope", "loss", "radius", "intercept_step", "slope_step")
 
 
-def _least_squares_start(points: DataFrame, keys: Sequence[str], min_rows: int) -> DataFrame:
+def _least_squares_start(points: DataFrame, keys: Sequence[str], delta: float, min_rows: int) -> DataFrame:
     lines = points.groupBy(*keys).agg(
         row_count(),
-        (F.min("x") < F.max("x")).alias("moving"),
-        F.greatest(F.max(F.abs("x")), F.lit(1.0)).alias("reach"),
+        F.min("x").alias("low_x"),
+        F.max("x").alias("high_x"),
         F.regr_intercept("y", "x").alias("intercept"),
         F.regr_slope("y", "x").alias("slope"),
     )
-    untried = {"loss": F.lit(float("inf")), "intercept_step": F.lit(0.0), "slope_step": F.lit(0.0)}
-    return lines.where(F.col("moving") & (F.col("row_count") >= min_rows)).withColumns(untried)
+    untried = {"loss": float("inf"), "radius": float(delta), "intercept_step": 0.0, "slope_step": 0.0, "moving": True}
+    fittable = lines.where((F.col("low_x") < F.col("high_x")) & (F.col("row_count") >= min_rows))
+    return fittable.withColumns({name: F.lit(value) for name, value in untried.items()})
 
 
-def _try_steps(points: DataFrame, keys: Sequence[str], delta: float) -> DataFrame:
-    """Take each group's step if it lowers the loss and plan the next from there; else shorten it."""
+def _line_move(intercept_step: str, slope_step: str) -> Column:
+    """How far a step moves the line at most, within the range of the group's points."""
+    return F.greatest(*(F.abs(F.col(intercept_step) + F.col(slope_step) * F.col(x)) for x in ("low_x", "high_x")))
+
+
+def _evaluate_steps(points: DataFrame, keys: Sequence[str], delta: float) -> DataFrame:
+    """Each group's state with the ``trial_loss`` after its planned step, and the Newton step from there."""
     x = F.col("x")
-    intercept = F.col("intercept") + F.col("intercept_step")
-    slope = F.col("slope") + F.col("slope_step")
-    residual = F.col("y") - intercept - slope * x
+    residual = F.col("y") - F.col("intercept") - F.col("intercept_step") - (F.col("slope") + F.col("slope_step")) * x
     pull = F.greatest(F.lit(-delta), F.least(F.lit(delta), residual))
     weight = F.when(F.abs(residual) <= delta, 1.0).otherwise(_OUTLIER_CURVATURE * delta / F.abs(residual))
-    trial = points.groupBy(*keys).agg(
-        *(F.max(name).alias(name) for name in _STATE),
+    gradient = F.sum(pull), F.sum(pull * x)
+    curvature = F.sum(weight), F.sum(weight * x), F.sum(weight * x * x)
+    # Where many lines are equally good, the gradient is only noise and following it would never end.
+    sloping = F.hypot(*gradient) > _SUMMATION_NOISE * F.sum(F.abs(pull))
+    inverse = F.when(sloping, F.try_divide(F.lit(1.0), curvature[0] * curvature[2] - curvature[1] * curvature[1]))
+    return points.groupBy(*keys).agg(
+        *(F.first(name).alias(name) for name in _STATE),
         F.sum(pull * (residual - pull / 2)).alias("trial_loss"),
-        F.array(F.sum(pull), F.sum(pull * x)).alias("gradient"),
-        F.array(F.sum(weight), F.sum(weight * x), F.sum(weight * x * x)).alias("curvature"),
+        F.zeroifnull((curvature[2] * gradient[0] - curvature[1] * gradient[1]) * inverse).alias("intercept_newton"),
+        F.zeroifnull((curvature[0] * gradient[1] - curvature[1] * gradient[0]) * inverse).alias("slope_newton"),
     )
-    gradient, curvature = F.col("gradient"), F.col("curvature")
-    determinant = curvature[0] * curvature[2] - curvature[1] * curvature[1]
-    accepted = {
-        "intercept": intercept,
-        "slope": slope,
-        "loss": F.col("trial_loss"),
-        "intercept_step": F.try_divide(curvature[2] * gradient[0] - curvature[1] * gradient[1], determinant),
-        "slope_step": F.try_divide(curvature[0] * gradient[1] - curvature[1] * gradient[0], determinant),
-    }
-    shortened = {name: F.col(name) / 4 for name in ("intercept_step", "slope_step")}
+
+
+def _plan_steps(trials: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Take a step that lowered the loss and allow the next to go twice as far; shorten one that did not."""
+    radius = 2 * F.col("radius")
+    share = radius / F.greatest(radius, _line_move("intercept_newton", "slope_newton"))
+    taken = {"loss": F.col("trial_loss"), "radius": radius}
+    shortened = {"radius": _line_move("intercept_step", "slope_step") / 3}
+    for name in ("intercept", "slope"):
+        taken |= {name: F.col(name) + F.col(f"{name}_step"), f"{name}_step": F.col(f"{name}_newton") * share}
+        shortened[f"{name}_step"] = F.col(f"{name}_step") / 3
     improved = F.col("trial_loss") <= F.col("loss") * (1 + _SUMMATION_NOISE)
-    stepped = trial.withColumns(
-        {
-            name: F.when(improved, value).otherwise(shortened.get(name, F.col(name)))
-            for name, value in accepted.items()
-        }
+    planned = trials.withColumns(
+        {name: F.when(improved, value).otherwise(shortened.get(name, F.col(name))) for name, value in taken.items()}
     )
-    largest_move = F.abs("intercept_step") + F.abs("slope_step") * F.col("reach")
-    planned = stepped.fillna(0.0, list(shortened))
-    return planned.select(*keys, *_STATE, (largest_move > _TOLERANCE).alias("moving"))
+    moving = F.hypot("intercept_step", "slope_step") > _TOLERANCE
+    return planned.select(*keys, *_STATE, moving.alias("moving"))
 
 
 def fit_huber_lines(points: DataFrame, keys: Sequence[str], delta: float, min_rows: int = 2) -> DataFrame:
@@ -81,7 +87,7 @@ def fit_huber_lines(points: DataFrame, keys: Sequence[str], delta: float, min_ro
     points or a single ``x`` are left out.
     """
     points = materialize(points.select(*keys, "x", "y"))
-    lines = _least_squares_start(points, keys, min_rows)
+    lines = _least_squares_start(points, keys, delta, min_rows)
     stored_rows = 0
     for _ in range(MAX_PASSES):
         state = measure(lines, moving_rows=F.sum(F.when(F.col("moving"), F.col("row_count"))))
@@ -99,6 +105,6 @@ def fit_huber_lines(points: DataFrame, keys: Sequence[str], delta: float, min_ro
             # A few small groups can take many passes, and those should not read all the others.
             points = materialize(join_lookup(points, moving, keys).select(points.columns))
             stored_rows = moving_rows
-        stepped = _try_steps(join_lookup(points, moving, keys), keys, delta)
+        stepped = _plan_steps(_evaluate_steps(join_lookup(points, moving, keys), keys, delta), keys)
         lines = stepped.unionByName(state.rows.where(~F.col("moving")))
     raise ArithmeticError(f"the robust fit did not settle within {MAX_PASSES} passes")

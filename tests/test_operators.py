@@ -80,6 +80,9 @@ def test_the_huber_fit_reaches_the_minimum_even_when_most_points_are_outliers(sp
         "two bands": [(x % 2, 5 * (x % 4 > 1) + random.random() / 10) for x in range(40)],
         "lever": [(0, random.random()) for _ in range(39)] + [(30, 20)],
     }
+    for n in range(300):
+        few = [(random.gauss(12, 0.3 if n % 4 else 10), random.gauss(9, 2)) for _ in range(3 + n % 5)]
+        groups[f"copies {n}"] = few * 10
     rows = [(key, *point) for key, points in groups.items() for point in points] + [("one x", 1, 2)] * 40
     lines = fit_huber_lines(literal_rows(spark, rows, "key string, x double, y double"), ["key"], 0.5).collect()
     assert {line.key for line in lines} == set(groups)
