@@ -54,18 +54,19 @@ def write_files(
     rows: DataFrame, path: str, file_format: FileFormat, partition_by: str | None = None
 ) -> None:
     """Write ``rows`` to a folder that must not exist yet."""
-    spark = rows.sparkSession
     writer = rows.write.format(file_format.name)
+    settings = {"spark.sql.adaptive.enabled": "true"}
     if file_format.name == "csv":
         writer = writer.options(**_CSV_WRITING, encoding=file_format.encoding)
-    settings = {"spark.sql.adaptive.enabled": "true"}
+        # Text is many times the size of the compressed rows by which Spark splits a hot partition.
+        settings["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = "16m"
     if file_format.encoding != UTF8:
         settings["spark.sql.legacy.javaCharsets"] = "true"
     if partition_by:
         writer = writer.partitionBy(partition_by)
         # Opening files is what costs time in a small write to many folders, so keep every core busy.
         settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "1b"
-    with scoped_settings(spark, settings):
+    with scoped_settings(rows.sparkSession, settings):
         writer.save(path)
 
 

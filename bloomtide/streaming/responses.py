@@ -40,9 +40,11 @@ def _readable_pages(batch: Batch, warehouse: Warehouse, feed: Feed, columns: Seq
     """Parse the batch once, quarantine what is unusable with its body, and return the rest."""
     parsed = parse_responses(batch.rows, feed, columns)
     pages = checkpointed(parsed.withColumn("body", F.when(~is_readable(), F.col("body"))))
-    quarantine = warehouse.table(f"reports/{feed.name}_stream_quarantine")
+    quarantine = warehouse.table(f"reports/{feed.name}_stream_quarantine", partition_by="fetch_date")
     if batch.is_new_to(quarantine):
-        quarantine.append(pages.where(~is_readable()).drop("records"), batch.marks)
+        unusable = pages.where(~is_readable()).drop("records")
+        quarantine.append(unusable.withColumn("fetch_date", F.col("fetched_at").cast("date")), batch.marks)
+        quarantine.compact()
     return pages.where(is_readable()).select(*feed.request_keys, "fetched_at", "response_id", "records")
 
 
@@ -62,6 +64,7 @@ def stream_auction_records(
     def apply(batch: Batch) -> None:
         pages = by_base_month(_readable_pages(batch, warehouse, AUCTION, values))
         if held.exists:
+            # A stored page competes through its first row. It has no ``records``, so if it wins nothing changes.
             rivals = held.read(held.partitions_in(pages)).where(F.zeroifnull("record_no") <= 1)
             pages = union_all([pages, rivals.select(*page)])
         winners = latest_responses(pages, AUCTION.request_keys).where(F.col("records").isNotNull())

@@ -45,7 +45,10 @@ class Batch:
         return {"last_batch": self.number}
 
     def is_new_to(self, table: Table) -> bool:
-        return not table.exists or table.marks["last_batch"] < self.number
+        applied = table.marks.get("last_batch")
+        if applied is not None and applied > self.number:
+            raise RuntimeError(f"{table.folder.path} is ahead of its stream, whose checkpoint must have been lost")
+        return applied != self.number
 
 
 def _watched_path(folder: Folder, name: str) -> str:

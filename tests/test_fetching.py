@@ -12,12 +12,13 @@ from urllib.parse import parse_qsl, quote_plus, urlsplit
 import pytest
 from pyspark import TaskContext, cloudpickle
 
+from bloomtide.cli import main
 from bloomtide.plans.ingest.auction_landing import auction_daily_landing
 from bloomtide.plans.ingest.live_fetch import fetch_feeds
 from bloomtide.sources.feeds import WEATHER
 from bloomtide.sources.fetching import HttpTransport
 from bloomtide.streaming.responses import stream_auction_day_completion
-from tests.support import assert_rows, auction_body, day, weather_body
+from tests.support import assert_rows, auction_body, calendar_body, day, weather_body, write_table
 
 RUN_DAY = day("2024-03-01")
 KEY = "made-up/key+1="
@@ -99,6 +100,29 @@ def test_a_second_run_sends_only_what_is_outstanding(spark, fetch, warehouse):
     assert auction_daily_landing(spark, warehouse.root).count() == 9000
 
 
+def test_two_days_of_the_daily_schedule_from_an_empty_warehouse(spark, warehouse):
+    roster = [{"office_code": "Z01", "school_code": "0000007"}]
+    for name, rows in (("markets", [{"market_id": 1, "stn_id": "108"}]), ("school_roster", roster)):
+        write_table(Path(warehouse.root, f"{name}.parquet"), name, rows)
+    folders = ["--data-dir", warehouse.root, "--out-dir", warehouse.root]
+    for yesterday, today, amount in (("2024-01-31", "2024-02-01", 100), ("2024-02-01", "2024-02-02", 300)):
+        bodies = {
+            "auction": auction_body([{"saleDate": today, "totAmt": amount, "totQty": 2}]),
+            "weather": weather_body([{"tm": yesterday, "avgTa": "-1.5"}]),
+            "calendar": calendar_body([{"AA_YMD": "20240202", "EVENT_NM": "졸업식"}] * 100),
+        }
+
+        def transport(feed, request, bodies=bodies):
+            return 200, bodies[feed.name]
+
+        fetch_feeds(spark, warehouse.root, warehouse.root, run_day=day(today), transport=transport)
+        main(["feeds_to_price_and_temp", "--run-day", today, "--days", today, *folders])
+        main(["feeds_to_price_and_events", "--run-dates", "2024-02-01", "--cutoff", "2024-03-01", *folders])
+    assert_rows(warehouse.read("daily_price_and_temp"), [("108", day("2024-02-01"), -1.5, 50.0)])
+    expected = [(day("2024-02-01"), 400, 2, None, None), (day("2024-02-02"), 1200, 2, "졸업식", 500)]
+    assert_rows(warehouse.read("daily_price_and_event_list"), expected)
+
+
 @pytest.fixture
 def urlopen(monkeypatch):
     monkeypatch.setenv("BLOOMTIDE_WEATHER_KEY", KEY)
