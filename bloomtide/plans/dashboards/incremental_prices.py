@@ -61,8 +61,9 @@ def daily_price_incremental_refresh(
 ) -> DataFrame:
     """Apply newly landed auction rows, however late, to the table ``daily_market_prices``.
 
-    Rows are applied by arrival time: those before each of the ``cutoffs`` in turn, then all the rest. Returns
-    each market-day's price now and after the first build, and how many rows were added since.
+    Rows are applied by arrival time: those before each of the ``cutoffs`` in turn, then all the rest. Rows
+    are only ever added, so build the table anew after a refetch has replaced days that it already holds.
+    Returns each market-day's price now and after the first build, and how many rows were added since.
     """
     table = daily_market_prices(Warehouse(spark, out_dir))
     auctions = read_table(spark, data_dir, "auction_results")

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from bloomtide.functions.periods import batches_within
 from bloomtide.functions.sales import row_count, sums
 from bloomtide.operators.joins import join_lookup
-from bloomtide.operators.paging import walked_record_count, walked_records
-from bloomtide.plans.ingest.auction_landing import MARKET_DAY, by_base_month, walk_market_days
+from bloomtide.operators.paging import walked_record_count
+from bloomtide.plans.ingest.auction_landing import MARKET_DAY, by_base_month, complete_day_records, walk_market_days
 from bloomtide.session import checkpointed
-from bloomtide.sources.feeds import AUCTION
 from bloomtide.sources.tables import read_table
 from bloomtide.sources.warehouse import Table, Warehouse
 
@@ -44,8 +43,7 @@ def _commit_days(warehouse: Warehouse, starting: DataFrame, responses: DataFrame
     """Update the store, then the ledger. A stop between the two only repeats a harmless replacement."""
     responses = responses.where(in_batch)
     pages = checkpointed(walk_market_days(responses))
-    records = walked_records(responses, pages.where("day_complete"), AUCTION, [*MARKET_DAY, "fetched_at"])
-    landed = by_base_month(records.withColumnRenamed("fetched_at", "landed_at"))
+    landed = by_base_month(complete_day_records(responses, pages))
     auction_store(warehouse).upsert(landed, MARKET_DAY, initial=by_base_month(starting))
 
     days = pages.groupBy(*MARKET_DAY, "day_complete").agg(

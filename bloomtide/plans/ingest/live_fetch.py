@@ -15,7 +15,7 @@ from bloomtide.plans.ingest.calendar_landing import school_fetches
 from bloomtide.plans.ingest.weather_snapshot import history_request
 from bloomtide.plans.quality.feed_audits import summarise_responses
 from bloomtide.sources.feeds import AUCTION, CALENDAR, WEATHER, Feed, count_records, is_readable
-from bloomtide.sources.fetching import Fetcher, HttpTransport, Transport
+from bloomtide.sources.fetching import PAGES_PER_RUN, Fetcher, HttpTransport, Transport
 from bloomtide.sources.tables import read_table
 from bloomtide.sources.warehouse import Warehouse
 
@@ -84,13 +84,15 @@ def fetch_feeds(
     run_day: date,
     concurrency: int = 8,
     retry_delay_seconds: float = 5.0,
+    pages_per_run: int = PAGES_PER_RUN,
     transport: Transport | None = None,
 ) -> DataFrame:
     """Call the three feeds for every market, station and listed school, and log the responses.
 
-    Running a day again sends only what is still outstanding. The landing jobs take ``out_dir`` as their
-    ``data_dir``. Returns per feed how this run's responses went.
+    Running a day again sends only what is still outstanding, which includes the rest of a fetch that
+    paused after ``pages_per_run``. The landing jobs take ``out_dir`` as their ``data_dir``. Returns per
+    feed how this run's responses went.
     """
     warehouse = Warehouse(spark, out_dir)
-    fetcher = Fetcher(transport or HttpTransport.from_settings(spark), concurrency, retry_delay_seconds)
+    fetcher = Fetcher(transport or HttpTransport.from_settings(spark), concurrency, retry_delay_seconds, pages_per_run)
     return fetch_and_log(warehouse, outstanding_requests(warehouse, data_dir, run_day), fetcher)

@@ -61,6 +61,8 @@ QUERY_PARAMETERS = {
     },
 }
 
+PAGES_PER_RUN = 10_000
+
 _RESPONSES_PER_BATCH = 100
 
 
@@ -105,11 +107,16 @@ class HttpTransport:
 
 @dataclass(frozen=True)
 class Fetcher:
-    """Sends a table of requests, at most ``concurrency`` at a time, trying a failed one once more."""
+    """Sends a table of requests, at most ``concurrency`` at a time, trying a failed one once more.
+
+    A service that ignores the page number would be asked for ever, so a fetch pauses after
+    ``pages_per_run``. It is then unfinished: nothing of it lands, and the next run goes on from there.
+    """
 
     transport: Transport
     concurrency: int = 8
     retry_delay_seconds: float = 5.0
+    pages_per_run: int = PAGES_PER_RUN
 
     def fetch(self, requests: DataFrame, feed: Feed) -> DataFrame:
         """Every response to ``requests`` and to the pages that follow them, as rows of the feed's log.
@@ -129,8 +136,8 @@ class Fetcher:
         return requests.repartition(self.concurrency, *feed.fetch_keys).mapInArrow(fetch_partition, schema)
 
     def _page_through(self, feed: Feed, request: Request) -> Iterator[Request]:
-        retried = False
-        while True:
+        retried, full_pages = False, 0
+        while full_pages < self.pages_per_run:
             status, body = self.transport(feed, request)
             now = datetime.now(timezone.utc).replace(tzinfo=None)
             yield {**request, "fetched_at": now, "http_status": status, "body": body}
@@ -139,6 +146,7 @@ class Fetcher:
                 retried = True
                 time.sleep(self.retry_delay_seconds)
             elif records and feed.page_column and records >= request[feed.size_column]:
-                retried, request = False, {**request, feed.page_column: request[feed.page_column] + 1}
+                retried, full_pages = False, full_pages + 1
+                request = {**request, feed.page_column: request[feed.page_column] + 1}
             else:
                 return

@@ -11,7 +11,7 @@ from bloomtide.plans.dashboards.daily_tables import daily_price_and_event_list,
 from bloomtide.plans.dashboards.incremental_prices import daily_market_prices, daily_price_incremental_refresh
 from bloomtide.plans.dashboards.market_mart import market_daily_mart
 from bloomtide.plans.quality.auction_checks import auction_validation
-from tests.support import assert_rows, auction_day, day, event, last_note, sale, stopping_at
+from tests.support import assert_rows, auction_day, auction_page, day, event, last_note, sale, stopping_at
 
 
 @pytest.fixture
@@ -97,6 +97,15 @@ def test_a_daily_run_of_the_chain_reloads_only_the_month_it_landed(spark, tables
     assert_rows(warehouse.read("auction_results").select("tot_amt"), [(1,), (2,), (3,)])
 
 
+def test_a_day_that_the_chain_completes_late_still_reaches_the_incremental_prices(spark, tables, warehouse):
+    unfinished = auction_day("2024-02-01", [100])[:3] + auction_day("2024-02-02", [300])
+    last_page = auction_page("2024-02-01", [], flower_gubn=4)
+    for pages in (unfinished, [*unfinished, last_page]):
+        feeds_to_price_and_temp(spark, tables(auction_pages=pages), warehouse.root)
+        prices = daily_price_incremental_refresh(spark, warehouse.root, warehouse.root, cutoffs=())
+    assert_rows(prices, [(1, day("2024-02-01"), None, 100.0, 1), (1, day("2024-02-02"), 300.0, 300.0, 0)])
+
+
 @pytest.mark.parametrize(
     ("chain", "finished", "published"),
     [

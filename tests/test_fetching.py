@@ -100,6 +100,15 @@ def test_a_second_run_sends_only_what_is_outstanding(spark, fetch, warehouse):
     assert auction_daily_landing(spark, warehouse.root).count() == 9000
 
 
+def test_an_endless_fetch_pauses_and_the_next_run_goes_on_from_there(spark, tables, warehouse):
+    full_page = calendar_body([{}] * 1000)
+    data_dir = tables(school_roster=[{"office_code": "Z01", "school_code": "1"}])
+    for _ in range(2):
+        options = {"run_day": RUN_DAY, "pages_per_run": 2, "transport": lambda feed, request: (200, full_page)}
+        fetch_feeds(spark, data_dir, warehouse.root, concurrency=1, **options)
+    assert_rows(warehouse.read("calendar_pages").select("p_index"), [(1,), (2,), (3,), (4,)])
+
+
 def test_two_days_of_the_daily_schedule_from_an_empty_warehouse(spark, warehouse):
     roster = [{"office_code": "Z01", "school_code": "0000007"}]
     for name, rows in (("markets", [{"market_id": 1, "stn_id": "108"}]), ("school_roster", roster)):
