@@ -198,12 +198,16 @@ class Table:
             return self.merge(changes, overlay)
         return self.replace(changes if initial is None else overlay(initial, materialize(changes)))
 
-    def compact(self, max_folders: int = 32) -> None:
-        """Rewrite the partitions that appends have spread over more than ``max_folders`` folders."""
+    def compact(self, max_folders: int = 32, condense: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Rewrite the partitions that appends have spread over more than ``max_folders`` folders.
+
+        ``condense`` may combine their rows on the way, for instance by adding up partial sums.
+        """
         folders = Counter(map(_partition_of, self._version()["folders"]))
         scattered = {partition for partition, count in folders.items() if count > max_folders}
         if scattered:
-            self.replace_partitions(self.read(scattered))
+            rows = self.read(scattered)
+            self.replace_partitions(condense(rows) if condense else rows, scattered)
 
     def _commit(
         self,

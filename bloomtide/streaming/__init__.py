@@ -2,6 +2,6 @@
 
 Rows land up to months late and must still count, so no watermark could ever release Spark's own
 state. Each job therefore keeps its state in the warehouse, filed by month, and a micro-batch reads
-and rewrites only the months it touches. Every entry point processes what has arrived and returns
+and writes only the months it touches. Every entry point processes what has arrived and returns
 its table; called again with the same ``out_dir`` it goes on where it stopped.
 """

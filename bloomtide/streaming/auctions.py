@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bloomtide.functions.periods import month_label, shift_month
 from bloomtide.functions.sales import is_sale, row_count, sums, totals, unit_price
+from bloomtide.operators.joins import join_lookup, measure
 from bloomtide.operators.rows import union_all
 from bloomtide.sources.tables import temperature_readings, with_station
-from bloomtide.sources.warehouse import Warehouse
+from bloomtide.sources.warehouse import Table, Warehouse
 from bloomtide.streaming.runner import CATCH_UP, Batch, Pace, run_stream, stream_table
 
 MARKET_DAY = ["market_id", "sale_date"]
 SERIES = ["market_id", "item_name"]
+SERIES_MONTH = [*SERIES, "sale_month"]
 
 JUMP_FACTOR = 2.0
 MAX_GAP_DAYS = 7
@@ -60,20 +62,27 @@ def stream_daily_unit_price(
     return run_stream(_dated_auctions(spark, data_dir, pace), prices, apply, pace).drop("sale_month")
 
 
+def _stored_on_same_days(results: Table, arrived: DataFrame) -> DataFrame:
+    """The stored rows that ``arrived`` could repeat. The key is a hash so that undated rows match too."""
+    market_day = F.xxhash64(*MARKET_DAY).alias("market_day")
+    stored = results.read(results.partitions_in(_filed(arrived)))
+    return join_lookup(stored.select("*", market_day), arrived.select(market_day).distinct(), ["market_day"])
+
+
 def stream_auction_redeliveries(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Append each auction result to the table ``distinct_auction_results`` once, however often it comes.
 
     Rows are the same result if all but their arrival time agrees. The table is its own memory: a batch
-    is checked against the months it was sold in, so a redelivery is caught after any delay or restart.
+    is checked against its own market-days, so a redelivery is caught after any delay or restart.
     """
     results = Warehouse(spark, out_dir).table("distinct_auction_results", partition_by="sale_month")
 
     def apply(batch: Batch) -> None:
         arrived = _filed(batch.rows.distinct())
         if results.exists:
-            seen = results.read(results.partitions_in(_filed(batch.rows)))
+            seen = _stored_on_same_days(results, batch.rows)
             same = [arrived[name].eqNullSafe(seen[name]) for name in batch.rows.columns]
             arrived = arrived.join(seen, same, "left_anti")
         results.append(arrived)
@@ -116,11 +125,22 @@ def stream_price_and_local_temp(
     return run_stream(both, live, apply, pace).drop("sale_month")
 
 
-def price_jumps(series_days: DataFrame) -> DataFrame:
-    """The days on which a series' price doubled or halved against a recent previous trading day."""
-    by_day = Window.partitionBy(*SERIES).orderBy("sale_date")
-    compared = series_days.select(
-        *SERIES,
+def _in_months_reached(days: DataFrame) -> DataFrame:
+    """File each day under its own month and, near its end, also under the next, which looks back at it."""
+    reaching = days.withColumn("reach", F.date_add("sale_date", MAX_GAP_DAYS))
+    months = F.array_distinct(F.array(month_label("sale_date"), month_label("reach")))
+    return reaching.withColumn("sale_month", F.explode(months)).drop("reach")
+
+
+def _price_jumps(partial_sums: DataFrame) -> DataFrame:
+    """The days on which a series' price doubled or halved against a recent previous trading day.
+
+    ``partial_sums`` come from ``_in_months_reached``, so each month of a series can be judged on its own.
+    """
+    days = partial_sums.repartition(*SERIES_MONTH).groupBy(*SERIES_MONTH, "sale_date").agg(*totals())
+    by_day = Window.partitionBy(*SERIES_MONTH).orderBy("sale_date")
+    compared = days.select(
+        *SERIES_MONTH,
         "sale_date",
         unit_price().alias("price"),
         F.lag("sale_date").over(by_day).alias("previous_date"),
@@ -128,11 +148,18 @@ def price_jumps(series_days: DataFrame) -> DataFrame:
     )
     now, before = F.col("price"), F.col("previous_price")
     jumped = (now >= before * JUMP_FACTOR) | (now <= before / JUMP_FACTOR)
-    return compared.where(jumped & (F.datediff("sale_date", "previous_date") <= MAX_GAP_DAYS))
+    recent = F.datediff("sale_date", "previous_date") <= MAX_GAP_DAYS
+    return compared.where(jumped & recent & (month_label("sale_date") == F.col("sale_month")))
 
 
-def _and_neighbours(months: Iterable[str], step: int) -> set[str]:
-    return {shift_month(month, shift) for month in months for shift in (0, step)}
+def _revise_alerts(alerts: Table, running: Table, arrived: DataFrame) -> None:
+    """Derive the alerts again for just those months of those series that ``arrived`` can change."""
+    touched = measure(_in_months_reached(arrived).select(*SERIES_MONTH).distinct())
+    months = alerts.partitions_in(touched.rows)
+    history = _in_months_reached(running.read(months | {shift_month(month, -1) for month in months}))
+    revised = _price_jumps(join_lookup(history, touched, SERIES_MONTH, hot_keys=False))
+    kept = join_lookup(alerts.read(months), touched, SERIES_MONTH, "left_anti", hot_keys=False)
+    alerts.replace_partitions(revised.unionByName(kept), months)
 
 
 def stream_price_jump_alerts(
@@ -140,21 +167,25 @@ def stream_price_jump_alerts(
 ) -> DataFrame:
     """Keep the table ``price_jump_alerts``: days on which a flower's price at a market doubled or halved.
 
-    A late row changes its own day and the comparison of the next, which may lie in the following month.
-    The alerts of those months are derived again, which also withdraws the ones that no longer hold.
+    A late row changes its own day and the comparison of the next, so it can also withdraw an alert. The
+    daily sums are nearly as many as the sales, so a batch appends its own and does not rewrite the rest.
     """
     warehouse = Warehouse(spark, out_dir)
     running = warehouse.table("state/item_market_day_sums", partition_by="sale_month")
     alerts = warehouse.table("price_jump_alerts", partition_by="sale_month")
     series_day = [*SERIES, "sale_date"]
 
+    def daily_sums(rows: DataFrame) -> DataFrame:
+        return _filed(rows.groupBy(*series_day).agg(*totals()))
+
     def apply(batch: Batch) -> None:
         if batch.is_new_to(running):
-            arrived = batch.rows.groupBy(*series_day).agg(*totals())
-            running.merge(_filed(arrived), _adding_up(series_day), batch.marks)
-        affected = _and_neighbours(running.last_write.partitions, 1)
-        jumps = _filed(price_jumps(running.read(_and_neighbours(affected, -1))))
-        alerts.replace_partitions(jumps.where(F.col("sale_month").isin(list(affected))), affected)
+            running.append(daily_sums(batch.rows), batch.marks)
+            running.compact(condense=daily_sums)
+        if alerts.exists:
+            _revise_alerts(alerts, running, batch.rows)
+        else:
+            alerts.replace(_price_jumps(_in_months_reached(running.read())))
 
     sales = stream_table(spark, data_dir, "auction_results", pace).where(is_sale())
     return run_stream(sales.select(*series_day, "tot_amt", "tot_qty"), alerts, apply, pace).drop("sale_month")

@@ -80,6 +80,14 @@ def test_compaction_gathers_appends_and_keeps_marks(warehouse, rows):
     assert_rows(table.read(), [(0, "b"), *((key, "a") for key in range(1, 5))])
 
 
+def test_compaction_can_add_up_partial_sums(warehouse, rows):
+    table = warehouse.table("numbers", partition_by="month")
+    table.append(rows((1, "a"), (4, "b"), (5, "b")))
+    table.append(rows((2, "a")))
+    table.compact(max_folders=1, condense=lambda parts: parts.groupBy("month").agg(F.sum("key").alias("key")))
+    assert_rows(table.read().select("key", "month"), [(3, "a"), (4, "b"), (5, "b")])
+
+
 @pytest.mark.parametrize("file_format", [CSV, CP949_CSV])
 def test_csv_files_give_back_every_value(spark, warehouse, file_format):
     values = [(text, -(2**63), 1e-7, date(1999, 1, 2), datetime(2024, 1, 1, 0, 0, 0, 1), text) for text in TRICKY_TEXTS]
