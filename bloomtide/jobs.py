@@ -22,7 +22,7 @@ from bloomtide.plans.ingest import (
 )
 from bloomtide.plans.models import forecasts, lot_prices, price_factors, price_series
 from bloomtide.plans.prices import comparisons, event_effects, summaries, weather_effects
-from bloomtide.plans.quality import auction_checks, calendar_checks, feed_audits, weather_checks
+from bloomtide.plans.quality import auction_checks, auction_completeness, calendar_checks, feed_audits, weather_checks
 from bloomtide.streaming import auctions, outages, responses
 
 Job = Callable[..., DataFrame]
@@ -67,6 +67,9 @@ _ENTRY_POINTS = (
     auction_checks.price_outliers,
     auction_checks.auction_arrival_lag,
     auction_checks.item_name_variants,
+    auction_completeness.auction_missing_days,
+    auction_completeness.auction_refetch_changes,
+    auction_completeness.auction_cancellations,
     calendar_checks.calendar_current_entries,
     calendar_checks.calendar_refetch_changes,
     calendar_checks.event_count_reconciliation,

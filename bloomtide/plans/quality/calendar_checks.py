@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bloomtide.functions.events import GRADUATION, is_graduation_day
 from bloomtide.functions.sales import row_count, sums
+from bloomtide.operators.joins import measure
 from bloomtide.operators.paging import is_complete, page_verdicts, walk_pages, walked_records
 from bloomtide.operators.rows import union_all
 from bloomtide.plans.events.graduations import count_entries
@@ -24,21 +25,33 @@ def calendar_current_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.agg(latest, row_count("versions")).select(*entry, "latest.*", "versions")
 
 
+def _shared_digits() -> Column:
+    """How many leading digits all dates of a fetched period share: those of its month, its year or none."""
+
+    def ends_agree(digits: int) -> Column:
+        return F.substring("from_ymd", 1, digits) == F.substring("to_ymd", 1, digits)
+
+    return F.when(ends_agree(6), 6).when(ends_agree(4), 4).otherwise(0)
+
+
 def calendar_refetch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the entries that a school has added or withdrawn since its calendar was stored.
 
-    Only complete fetches are compared, since a missing page would look like a withdrawal. Returns each
-    date and name of a fetched period whose numbers of stored and fetched rows differ.
+    Only complete fetches are compared, since a missing page would look like a withdrawal. Monthly
+    fetches are joined by school and month, so an entry does not meet every fetch of its school. Returns
+    each date and name of a fetched period whose numbers of stored and fetched rows differ.
     """
     fetch, entry = list(CALENDAR.fetch_keys), ["event_ymd", "event_name"]
     responses = read_table(spark, data_dir, "calendar_pages")
-    pages = checkpointed(walk_pages(responses, page_verdicts(responses, CALENDAR), CALENDAR))
-    complete = pages.where(is_complete()).select(*fetch)
+    walk = walk_pages(responses, page_verdicts(responses, CALENDAR), CALENDAR)
+    pages = measure(walk, digits=F.min(F.when(is_complete(), _shared_digits())))
+    digits = pages.figures["digits"] or 0
+    complete = pages.rows.where(is_complete()).select(*fetch, F.substring("from_ymd", 1, digits).alias("period"))
 
-    fetched = walked_records(responses, pages.join(complete, fetch, "left_semi"), CALENDAR, fetch, entry)
+    fetched = walked_records(responses, pages.rows.join(complete, fetch, "left_semi"), CALENDAR, fetch, entry)
     calendar = read_table(spark, data_dir, "school_calendar").replace("", None, entry)
     entries = calendar.groupBy("school_code", *entry).agg(row_count("stored_rows"))
-    stored = entries.join(complete, "school_code")
+    stored = entries.withColumn("period", F.substring("event_ymd", 1, digits)).join(complete, ["school_code", "period"])
     both = union_all([stored, fetched.withColumn("fetched_rows", F.lit(1))]).fillna(0)
     in_period = both.where(F.col("event_ymd").between(F.col("from_ymd"), F.col("to_ymd")))
     counts = in_period.groupBy(*fetch, *entry).agg(*sums("stored_rows", "fetched_rows"))

@@ -75,6 +75,8 @@ def test_rankings_are_cut_before_their_shuffle(spark, awkward_dir, job):
         "auction_catchup",
         "weather_snapshot_refresh",
         "roster_calendar_coverage",
+        "calendar_refetch_changes",
+        "auction_cancellations",
         "price_outliers",
         "market_price_spread",
         "cold_spell_prices",
