@@ -16,7 +16,7 @@ from bloomtide.plans.dashboards.daily_tables import (
 )
 from bloomtide.plans.events.maintenance import EventState, landed_entries
 from bloomtide.plans.ingest.auction_landing import land_auction_days, load_landed_auctions
-from bloomtide.plans.ingest.calendar_landing import RUN_DATES, land_calendar_months
+from bloomtide.plans.ingest.calendar_landing import RUN_DATES, land_calendar_months, load_landed_calendar
 from bloomtide.plans.ingest.weather_snapshot import RUN_DAY, refresh_snapshot, weather_snapshot
 from bloomtide.sources.tables import read_table
 from bloomtide.sources.warehouse import Warehouse
@@ -72,9 +72,9 @@ def feeds_to_price_and_events(
 ) -> DataFrame:
     """Go from school calendar responses to the published table ``daily_price_and_event_list``.
 
-    Lands the months, recounts those that did not fail, updates and loads the history and the event
-    list, and sets the events beside the sales. A failed month keeps its stored counts. A restart skips
-    the stages that had finished.
+    Lands the months, loads and recounts those that did not fail, updates and loads the history and the
+    event list, and sets the events beside the sales. A failed month keeps its stored entries and counts.
+    A restart skips the stages that had finished.
     """
     warehouse = Warehouse(spark, out_dir)
     state = EventState(warehouse, data_dir)
@@ -89,6 +89,7 @@ def feeds_to_price_and_events(
     with warehouse.restartable("feeds_to_price_and_events", run_dates, cutoff) as stage:
         landed = stage("land_calendar", lambda: land_calendar_months(warehouse, roster, responses, run_dates))
         failed = stage("failed_months", lambda: [month for month, rows in landed.items() if rows is None])
+        stage("load_calendar", lambda: load_landed_calendar(warehouse, landed.keys() - failed))
         recounted = [day for day in run_dates if Period.rest_of_month(day).month not in failed]
         state.update(stage, landed_entries(warehouse, recounted), recounted)
         stage("load_tables", state.load_tables)

@@ -71,4 +71,5 @@ def daily_price_incremental_refresh(
     for cutoff in sorted(cutoffs):
         apply_arrivals(table, auctions, min(cutoff - timedelta.resolution, last_arrival))
     apply_arrivals(table, auctions, last_arrival)
+    table.update_view()
     return table.read().select(*_KEY, "price_before", unit_price().alias("price"), "added_rows")

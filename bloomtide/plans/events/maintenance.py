@@ -67,6 +67,11 @@ class EventState:
             return self.history_file.read()
         return self._raw("graduation_history").withColumnRenamed("event_date", "date")
 
+    def counts(self) -> DataFrame:
+        """The one ``event_count`` that stands for each ``date`` of the history."""
+        history = self.history()
+        return history if self.history_file.exists else keep_first(history, ["date"], ["line_no"]).drop("line_no")
+
     def events(self) -> DataFrame:
         return self.event_file.read() if self.event_file.exists else self._raw("event_list")
 

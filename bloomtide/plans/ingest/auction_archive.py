@@ -78,6 +78,7 @@ def compact_auction_files(
     pending = sorted((month, files[0]) for month, files in listing.items() if compacted.get(month) != files)
     for months in batches_within(pending, bytes_per_commit):
         _archive_months(archive, landed, {month: listing[month] for month in months})
+    archive.update_view()
     return monthly_market_totals(archive.read_or(landed))
 
 

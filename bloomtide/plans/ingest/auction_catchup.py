@@ -80,6 +80,7 @@ def catch_up(
     if not ledger.exists:
         # With nothing to replay, the store still has to start.
         _commit_days(warehouse, starting, unfinished, F.lit(False))
+    auction_store(warehouse).update_view()
 
 
 def auction_catchup(

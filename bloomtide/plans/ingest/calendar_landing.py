@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,6 +80,14 @@ def land_calendar_months(
     return rows
 
 
+def load_landed_calendar(warehouse: Warehouse, months: Collection[str]) -> int:
+    """Replace these months of the raw table ``school_calendar`` by their landed files; return the rows loaded."""
+    table = warehouse.table("school_calendar", partition_by="run_month")
+    loaded = table.replace_partitions(landed_calendar(warehouse).read(months), months).rows
+    table.update_view()
+    return loaded
+
+
 def calendar_monthly_landing(
     spark: SparkSession,
     data_dir: str,

@@ -22,7 +22,8 @@ from bloomtide.sources.uploads import (
     read_uploads,
     with_header,
 )
-from bloomtide.sources.warehouse import WRITE_COLUMN, Warehouse, quoted
+from bloomtide.sources.views import quoted
+from bloomtide.sources.warehouse import WRITE_COLUMN, Warehouse
 
 MAX_COLUMNS = 2000
 

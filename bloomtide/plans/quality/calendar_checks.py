@@ -11,10 +11,12 @@ from bloomtide.operators.joins import measure
 from bloomtide.operators.paging import is_complete, page_verdicts, walk_pages, walked_records
 from bloomtide.operators.rows import union_all
 from bloomtide.plans.events.graduations import count_entries
+from bloomtide.plans.events.maintenance import EventState
 from bloomtide.plans.ingest.calendar_landing import SCHOOL, listed_schools
 from bloomtide.session import checkpointed
 from bloomtide.sources.feeds import CALENDAR
 from bloomtide.sources.tables import read_table
+from bloomtide.sources.warehouse import Warehouse
 
 
 def calendar_current_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,10 +68,10 @@ def event_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     count, recount = F.col("event_count"), F.col("recount")
     calendar = read_table(spark, data_dir, "school_calendar")
-    history = read_table(spark, data_dir, "graduation_history").groupBy(F.col("event_date").alias("date"))
-    events = read_table(spark, data_dir, "event_list").groupBy(F.col("event_date").alias("date"))
+    state = EventState(Warehouse(spark, data_dir), data_dir)
+    events = state.events().groupBy(F.col("event_date").alias("date"))
     fresh = count_entries(calendar).select("date", count.alias("recount"))
-    stored = history.agg(F.min_by(count, "line_no").alias("history_count"))
+    stored = state.counts().select("date", count.alias("history_count"))
     listed = events.agg(
         F.max(F.when(is_graduation_day(), count)).alias("listed_count"),
         F.some((count > 0) & ~F.col("event_name").eqNullSafe(GRADUATION)).alias("other_event"),

@@ -14,6 +14,9 @@ from bloomtide.schemas import RAW_TABLES
 from bloomtide.sources.files import Folder
 from bloomtide.sources.warehouse import Warehouse
 
+# Jobs merge the raw file into the published table of this name, which then supersedes it.
+_SEEDED_TABLES = ("event_list",)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str, missing_ok: bool = False) -> DataFrame:
     """Read the raw table ``name`` under its declared schema.
@@ -21,10 +24,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str, missing_ok: bool =
     It is the Parquet file or folder ``<name>.parquet``, or else a table that an earlier job
     published to ``data_dir``, so one job's output folder can be the next one's input.
     """
-    folder = Folder(spark, data_dir)
-    if folder.has(f"{name}.parquet"):
+    folder, published = Folder(spark, data_dir), Warehouse(spark, data_dir).table(name)
+    superseded = name in _SEEDED_TABLES and published.exists
+    if not superseded and folder.has(f"{name}.parquet"):
         return spark.read.schema(RAW_TABLES[name]).parquet(folder.pattern(f"{name}.parquet"))
-    published = Warehouse(spark, data_dir).table(name)
     if published.exists:
         return published.read()
     if missing_ok:

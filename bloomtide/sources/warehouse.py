@@ -18,7 +18,7 @@ import hashlib
 import json
 import logging
 import uuid
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -33,10 +33,10 @@ from bloomtide.operators.joins import join_lookup
 from bloomtide.session import materialize, scratch_folder
 from bloomtide.sources.files import Folder
 from bloomtide.sources.formats import PARQUET, FileFormat, read_files, write_files
+from bloomtide.sources.views import DATABASE_SETTING, quoted, view_query
 
 log = logging.getLogger(__name__)
 
-DATABASE_SETTING = "spark.bloomtide.database"
 # Spark sees the folder of a write as a partition column, so no table may have a column of this name.
 WRITE_COLUMN = "write"
 
@@ -50,11 +50,6 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 Stage = Callable[[str, Callable[[], Any]], Any]
 
 
-def quoted(name: str) -> str:
-    """A column name as Spark must see it when it may hold dots, spaces or backticks."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def _write_of(folder: str) -> str:
     return folder.partition("/")[0]
 
@@ -209,6 +204,18 @@ class Table:
             rows = self.read(scattered)
             self.replace_partitions(condense(rows) if condense else rows, scattered)
 
+    def update_view(self) -> bool:
+        """Point the view of this Parquet table's name at its current files. False if no database is set for views."""
+        database = self.spark.conf.get(DATABASE_SETTING, None)
+        if database and self.exists:
+            version, writes = self._version(), defaultdict(list)
+            for folder in version["folders"]:
+                writes[self.folder.pattern(_write_of(folder))].append(_partition_of(folder))
+            query = view_query(StructType.fromJson(version["schema"]), version["partition_by"], writes)
+            name = self.folder.path.rpartition("/")[2]
+            self.spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{quoted(name)} AS {query}")
+        return bool(database)
+
     def _commit(
         self,
         rows: DataFrame,
@@ -307,11 +314,7 @@ class Warehouse:
         table = self.table(name, partition_by=partition_by)
         table.replace(rows, check=check)
         published = table.read()
-        database = self.spark.conf.get(DATABASE_SETTING, None)
-        if database:
-            view = f"{quoted(database)}.{quoted(name)}"
-            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_view_query(table, published.schema)}")
-        else:
+        if not table.update_view():
             published.createOrReplaceTempView(name)
         return published
 
@@ -351,19 +354,3 @@ class Warehouse:
         yield stage
         self.note(job, **results)
         runs.add_json(f"{attempt}.finished.json", {})
-
-
-def _view_query(table: Table, schema: StructType) -> str:
-    """SQL for a table that one write has just replaced."""
-
-    def columns(value: Callable[[str], str]) -> str:
-        return ", ".join(
-            f"CAST({value(field.name)} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
-            for field in schema
-        )
-
-    paths = table.paths
-    if not paths:
-        return f"SELECT {columns(lambda name: 'NULL')} WHERE false"
-    write = paths[0].rpartition("/")[0] if table.partition_by else paths[0]
-    return f"SELECT {columns(quoted)} FROM parquet.{quoted(write)}"

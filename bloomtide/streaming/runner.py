@@ -80,10 +80,15 @@ def run_stream(
     settings: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Pass every micro-batch of ``stream`` to ``apply``, and return the ``result`` table it maintains."""
+
+    def apply_and_show(rows: DataFrame, number: int) -> None:
+        apply(Batch(rows, number))
+        result.update_view()
+
     writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{result.folder.path}/_stream")
-        .foreachBatch(lambda rows, number: apply(Batch(rows, number)))
+        .foreachBatch(apply_and_show)
     )
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     with scoped_settings(result.spark, settings or {}):
@@ -94,5 +99,5 @@ def run_stream(
         query.stop()
     if not result.exists:
         # Nothing has arrived yet. An empty batch gives the tables their columns.
-        apply(Batch(result.spark.createDataFrame([], stream.schema), -1))
+        apply_and_show(result.spark.createDataFrame([], stream.schema), -1)
     return result.read()

@@ -13,6 +13,7 @@ import pytest
 from pyspark import TaskContext, cloudpickle
 
 from bloomtide.cli import main
+from bloomtide.jobs import JOBS
 from bloomtide.plans.ingest.auction_landing import auction_daily_landing
 from bloomtide.plans.ingest.live_fetch import fetch_feeds
 from bloomtide.sources.feeds import WEATHER
@@ -111,14 +112,15 @@ def test_an_endless_fetch_pauses_and_the_next_run_goes_on_from_there(spark, tabl
 
 def test_two_days_of_the_daily_schedule_from_an_empty_warehouse(spark, warehouse):
     roster = [{"office_code": "Z01", "school_code": "0000007"}]
-    for name, rows in (("markets", [{"market_id": 1, "stn_id": "108"}]), ("school_roster", roster)):
+    markets = [{"market_id": 1, "office_code": "Z01", "stn_id": "108"}]
+    for name, rows in (("markets", markets), ("school_roster", roster), ("event_list", [])):
         write_table(Path(warehouse.root, f"{name}.parquet"), name, rows)
     folders = ["--data-dir", warehouse.root, "--out-dir", warehouse.root]
     for yesterday, today, amount in (("2024-01-31", "2024-02-01", 100), ("2024-02-01", "2024-02-02", 300)):
         bodies = {
             "auction": auction_body([{"saleDate": today, "totAmt": amount, "totQty": 2}]),
             "weather": weather_body([{"tm": yesterday, "avgTa": "-1.5"}]),
-            "calendar": calendar_body([{"AA_YMD": "20240202", "EVENT_NM": "졸업식"}] * 100),
+            "calendar": calendar_body([{"ATPT_OFCDC_SC_CODE": "Z01", "AA_YMD": "20240202", "EVENT_NM": "졸업식"}] * 100),
         }
 
         def transport(feed, request, bodies=bodies):
@@ -131,6 +133,12 @@ def test_two_days_of_the_daily_schedule_from_an_empty_warehouse(spark, warehouse
     expected = [(day("2024-02-01"), 400, 2, None, None), (day("2024-02-02"), 1200, 2, "졸업식", 500)]
     assert_rows(warehouse.read("daily_price_and_event_list"), expected)
 
+    # The analyses need nothing but what the schedule has left in the warehouse.
+    mart = JOBS["market_daily_mart"](spark, warehouse.root, first_day=day(today), last_day=day(today))
+    assert_rows(mart, [(1, day(today), 1200, 8, 150.0, None, 100, 500)])
+    assert_rows(JOBS["auction_validation"](spark, warehouse.root).select("row_count"), [(8,)])
+    assert JOBS["event_count_reconciliation"](spark, warehouse.root).isEmpty()
+
 
 @pytest.fixture
 def urlopen(monkeypatch):

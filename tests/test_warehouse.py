@@ -14,7 +14,8 @@ from bloomtide.session import scoped_settings, scratch_root
 from bloomtide.sources.files import Folder
 from bloomtide.sources.formats import CP949_CSV, CSV, read_files
 from bloomtide.sources.tables import read_table
-from bloomtide.sources.warehouse import DATABASE_SETTING, Warehouse
+from bloomtide.sources.views import DATABASE_SETTING
+from bloomtide.sources.warehouse import Warehouse
 from tests.support import assert_rows, file_lines, stopping_at
 
 TRICKY_TEXTS = ["a\rb", "a\r\nb", "\n", " a ", '"', '""', "a\\", '\\"', "", None, "#x", ",", "null", "똠", "007"]
@@ -121,6 +122,19 @@ def test_other_sessions_find_a_published_table_by_name(spark, warehouse, rows, p
             assert_rows(spark.newSession().table("dashboards.numbers"), values)
 
 
+def test_a_view_shows_the_current_partitions_of_every_write(spark, rows, tmp_path):
+    table = Warehouse(spark, str(tmp_path / "ware house [1]")).table("numbers", partition_by="month")
+    table.replace(rows((1, "2024-01"), (2, "it's\\"), (3, None)))
+    table.replace_partitions(rows((4, None)))
+    table.replace_partitions(rows((5, "2024-01")))
+    table.append(rows((6, "2024-01")))
+    spark.sql("CREATE DATABASE IF NOT EXISTS dashboards")
+    with scoped_settings(spark, {DATABASE_SETTING: "dashboards"}):
+        table.update_view()
+    expected = [(2, "it's\\"), (4, None), (5, "2024-01"), (6, "2024-01")]
+    assert_rows(spark.newSession().table("dashboards.numbers"), expected)
+
+
 def test_one_jobs_warehouse_is_the_next_ones_input(spark, warehouse, rows):
     warehouse.publish("markets", rows((1, "a")))
     assert_rows(read_table(spark, warehouse.root, "markets"), [(1, "a")])
