@@ -79,6 +79,7 @@ _ENTRY_POINTS = (
     feed_audits.feed_response_report,
     feed_audits.feed_schema_drift,
     weather_checks.weather_revisions,
+    weather_checks.weather_station_faults,
     weather_checks.weather_gap_fill,
     weather_checks.market_weather_coverage,
     comparisons.category_price_index,

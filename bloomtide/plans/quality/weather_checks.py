@@ -1,4 +1,4 @@
-"""Revisions and gaps in the daily temperatures."""
+"""Revisions, faults and gaps in the daily temperatures."""
 
 from __future__ import annotations
 
@@ -41,6 +41,28 @@ def weather_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared.dropna(subset=["date", "change_type"])
 
 
+def weather_station_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per station the days that are missing, blank, stored more than once or contradictory.
+
+    A repeated day repeats that day's price in ``daily_price_and_temp``. It is conflicting if its rows give
+    different means, and a day is out of bounds if a mean lies outside its own row's low and high.
+    """
+    mean, low, high = (finite(F.col(name)) for name in ("avg_ta", "min_ta", "max_ta"))
+    dated = read_table(spark, data_dir, "weather_days").where(F.col("tm").isNotNull())
+    days = dated.groupBy("stn_id", "tm").agg(
+        (F.count(mean) == 0).alias("blank"),
+        (F.count("tm") > 1).alias("repeated"),
+        (F.min(mean) < F.max(mean)).alias("conflicting"),
+        F.some((mean < low) | (mean > high)).alias("out_of_bounds"),
+    )
+    faults = ("blank", "repeated", "conflicting", "out_of_bounds")
+    return days.groupBy("stn_id").agg(
+        row_count("stored_days"),
+        (F.datediff(F.max("tm"), F.min("tm")) + 1 - F.count("tm")).alias("missing_days"),
+        *(F.count_if(fault).alias(f"{fault}_days") for fault in faults),
+    )
+
+
 def weather_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each station a temperature for every day between its first and last observation.
 

@@ -53,16 +53,17 @@ def stream_auction_records(
 ) -> DataFrame:
     """Turn auction responses into typed rows as they arrive; a refetched page replaces its earlier records.
 
-    The table is ``live_auction_records``. An empty page leaves one row without a ``record_no`` in it,
-    which keeps an older response that arrives late from bringing its records back.
+    The table ``live_auction_records`` is as large as the feed, so it is filed by requested day and a batch
+    rewrites only its own days. An empty page leaves one row without a ``record_no`` in it, which keeps an
+    older response that arrives late from bringing its records back.
     """
     warehouse = Warehouse(spark, out_dir)
-    held = warehouse.table("live_auction_records", partition_by="base_month")
-    page = [*AUCTION.request_keys, "fetched_at", "response_id", "base_month"]
+    held = warehouse.table("live_auction_records", partition_by="base_date")
+    page = [*AUCTION.request_keys, "fetched_at", "response_id"]
     values = ["sale_date", "item_name", "tot_amt", "tot_qty"]
 
     def apply(batch: Batch) -> None:
-        pages = by_base_month(_readable_pages(batch, warehouse, AUCTION, values))
+        pages = _readable_pages(batch, warehouse, AUCTION, values)
         if held.exists:
             # A stored page competes through its first row. It has no ``records``, so if it wins nothing changes.
             rivals = held.read(held.partitions_in(pages)).where(F.zeroifnull("record_no") <= 1)
