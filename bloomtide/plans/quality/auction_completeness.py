@@ -18,7 +18,10 @@ LOT = ["market_id", "sale_date", "item_name", "variety_name", "grade_name", "tot
 
 
 def _trading_calendar(market_days: DataFrame) -> DataFrame:
-    """Per ``sale_date``, the number of trading days ``before`` it and ``through`` it."""
+    """Per ``sale_date``, the number of trading days ``before`` it and ``through`` it.
+
+    The running count sees one row per calendar day, however many markets and sales there are.
+    """
     days = market_days.groupBy("sale_date").agg(row_count("markets"))
     busiest = F.max("markets").over(Window.partitionBy(month_start("sale_date")))
     through = F.sum("trading").over(Window.orderBy("sale_date"))
