@@ -14,19 +14,32 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bloomtide.operators.joins import measure
 from bloomtide.session import checkpointed, materialize
 
+EDGES_PER_TASK = 1_000_000
 
-def _contract_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Replace each batch of edges by stars with the same components, which shortens every path."""
-    for edges in batches:
-        nodes, positions = np.unique(edges.to_numpy().T, return_inverse=True)
-        ends, root = positions.reshape(2, -1), np.arange(len(nodes))
-        while (root[ends[0]] != root[ends[1]]).any():
-            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-            root = root[root]
-        leaves = root != np.arange(len(nodes))
-        yield pd.DataFrame({"node": nodes[leaves], "root": nodes[root[leaves]]})
+
+def spanning_stars(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Nodes and their roots: the fewest edges that have the same components as the given two columns."""
+    nodes, positions = np.unique(edges.T, return_inverse=True)
+    ends, root = positions.reshape(2, -1), np.arange(len(nodes))
+    while (root[ends[0]] != root[ends[1]]).any():
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        root = root[root]
+    leaves = root != np.arange(len(nodes))
+    return nodes[leaves], nodes[root[leaves]]
+
+
+def _contract(batches: Iterator[pd.DataFrame], edges_at_once: int) -> Iterator[pd.DataFrame]:
+    """Replace each run of edges by stars with the same components, which shortens every path."""
+    for first in batches:
+        held, count = [first], len(first)
+        while count < edges_at_once and (more := next(batches, None)) is not None:
+            held.append(more)
+            count += len(more)
+        nodes, roots = spanning_stars(pd.concat(held).to_numpy())
+        yield pd.DataFrame({"node": nodes, "root": roots})
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -55,14 +68,16 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return rewired.where(F.col("node") != F.col("root")).distinct()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Map each ``node`` of the ``source``, ``target`` edges to ``root``, its component's smallest node.
 
-    The roots themselves get no row.
+    The roots themselves get no row. Each task first contracts about ``edges_per_task`` edges in memory.
     """
     node_type = edges.schema["source"].dataType.simpleString()
-    ends = edges.select("source", "target")
-    stars = checkpointed(ends.mapInPandas(_contract_batches, f"node {node_type}, root {node_type}"))
+    ends = measure(edges.select("source", "target"))
+    shares = ends.rows.coalesce(ends.count // edges_per_task + 1)
+    schema = f"node {node_type}, root {node_type}"
+    stars = checkpointed(shares.mapInPandas(lambda batches: _contract(batches, edges_per_task), schema))
     while not _is_star_forest(stars):
         stars = materialize(_small_star(materialize(_large_star(stars))))
     return stars.distinct()

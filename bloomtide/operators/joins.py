@@ -63,7 +63,8 @@ def _join_salting_hot_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[st
     total, leaders = rows.agg(F.count(F.lit(1)), sketch).first()
     is_hot = key.isin([hashed for hashed, count in leaders or () if count * MAX_HOT_KEYS >= total])
     salts = F.when(is_hot, 4 * rows.sparkSession.sparkContext.defaultParallelism).otherwise(1)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    plain_columns = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *plain_columns), salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
@@ -75,8 +76,9 @@ def join_lookup(
 
     The lookup is measured, since Spark's estimate for a derived table can be far off, and broadcast only
     within the limit. Beyond it, one more pass over ``rows`` finds the hot keys, which are salted; set
-    ``hot_keys`` to False if ``rows`` were summed so that there can be none. The salt is the number of a
-    row's input partition, which spreads identical rows too and is the same in a retried task.
+    ``hot_keys`` to False if ``rows`` were summed so that there can be none. The salt is a hash of a row's
+    values and of the number of its input partition. That spreads a hot key however it was laid out,
+    identical rows too, and is the same in a retried task.
     """
     if how not in ("inner", "left", "left_anti"):
         raise ValueError(f"a lookup join is inner, left or left_anti, not {how}")

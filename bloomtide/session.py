@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -81,7 +82,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute large ``rows`` once into scratch Parquet.
 
     Unlike a checkpoint, later passes read only the columns they need and the planner knows the size.
+    Spark releases the shuffles behind the rows as soon as they are written, so a job of many steps
+    needs the disk of its largest step and not of all together.
     """
     path = scratch_folder(rows.sparkSession, "stage")
-    rows.write.parquet(path)
+    with scoped_settings(rows.sparkSession, {_RELEASE_SHUFFLES_SETTING: "true"}):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
