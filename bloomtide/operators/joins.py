@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -56,21 +57,44 @@ def measure(rows: DataFrame, **aggregates: Column) -> Measured:
     return Measured(stored, figures.pop("_count"), figures.pop("_bytes") or 0, figures)
 
 
-def _join_salting_hot_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+class HotKeys:
+    """The hot values of one or more keys of ``rows``, found together in one pass if a join needs them.
+
+    Make it before a chain of joins, or each join would run all those before it again to find its own.
+    """
+
+    def __init__(self, rows: DataFrame, *keys: Sequence[str]):
+        self._rows, self._keys = rows, list(map(tuple, keys))
+
+    def _hashed(self, key: Sequence[str]) -> Column:
+        return F.xxhash64(*(F.col(name).cast(self._rows.schema[name].dataType.simpleString()) for name in key))
+
+    @cached_property
+    def _hashes(self) -> dict[tuple[str, ...], list[int]]:
+        sketches = [F.call_function("approx_top_k", self._hashed(key), F.lit(MAX_HOT_KEYS)) for key in self._keys]
+        total, *leaders = self._rows.agg(F.count(F.lit(1)), *sketches).first()
+        hot = ([hashed for hashed, count in found or () if count * MAX_HOT_KEYS >= total] for found in leaders)
+        return dict(zip(self._keys, hot, strict=True))
+
+    def include(self, key: Sequence[str]) -> Column:
+        return self._hashed(key).isin(self._hashes[tuple(key)])
+
+
+def _join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, is_hot: Column) -> DataFrame:
     """A shuffle join that spreads each hot key of ``rows`` over all cores and copies only its lookup rows."""
-    key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys))
-    sketch = F.call_function("approx_top_k", key, F.lit(MAX_HOT_KEYS))
-    total, leaders = rows.agg(F.count(F.lit(1)), sketch).first()
-    is_hot = key.isin([hashed for hashed, count in leaders or () if count * MAX_HOT_KEYS >= total])
     salts = F.when(is_hot, 4 * rows.sparkSession.sparkContext.defaultParallelism).otherwise(1)
-    plain_columns = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    plain_columns = [rows[at] for at, field in enumerate(rows.schema) if isinstance(field.dataType, AtomicType)]
     salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *plain_columns), salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str], how: str = "inner", hot_keys: bool = True
+    rows: DataFrame,
+    lookup: DataFrame | Measured,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot_keys: bool | HotKeys = True,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` with few rows per key, whatever the skew of ``rows``.
 
@@ -87,7 +111,10 @@ def join_lookup(
         return rows.join(F.broadcast(measured.rows), list(keys), how)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shuffled = measured.rows.hint("shuffle_hash" if measured.fits_memory(partitions) else "merge")
-    return _join_salting_hot_keys(rows, shuffled, keys, how) if hot_keys else rows.join(shuffled, list(keys), how)
+    if not hot_keys:
+        return rows.join(shuffled, list(keys), how)
+    hot = hot_keys if isinstance(hot_keys, HotKeys) else HotKeys(rows, keys)
+    return _join_salted(rows, shuffled, keys, how, hot.include(keys))
 
 
 def join_per_day(rows: DataFrame, per_day: DataFrame, day: str, how: str = "inner") -> DataFrame:

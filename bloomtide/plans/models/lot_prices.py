@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from bloomtide.functions.sales import price, row_count, totals, unit_price
 from bloomtide.operators import least_squares
-from bloomtide.operators.joins import Measured, join_lookup, measure
+from bloomtide.operators.joins import HotKeys, Measured, join_lookup, measure
 from bloomtide.plans.models.features import (
     daily_run_ups,
     run_up_terms,
@@ -47,7 +47,11 @@ def _with_levels(lots: DataFrame) -> DataFrame:
     return lots.withColumns({name: F.xxhash64(F.lit(name), *values) for name, values in identities.items()})
 
 
-def _join_effects(lots: DataFrame, effects: Measured, factors: Sequence[str] = FACTORS) -> DataFrame:
+def _hot_levels(lots: DataFrame) -> HotKeys:
+    return HotKeys(lots, *([factor] for factor in FACTORS))
+
+
+def _join_effects(lots: DataFrame, effects: Measured, hot: HotKeys, factors: Sequence[str] = FACTORS) -> DataFrame:
     """Add each factor's ``total`` and ``sales``.
 
     A small model is broadcast once for all factors. In a large one each factor is sized on its own.
@@ -59,7 +63,7 @@ def _join_effects(lots: DataFrame, effects: Measured, factors: Sequence[str] = F
             lookup = replace(effects, rows=effects.rows.select(columns))
         else:
             lookup = measure(effects.rows.where(F.col("factor") == factor).select(columns))
-        lots = join_lookup(lots, lookup, [factor], "left")
+        lots = join_lookup(lots, lookup, [factor], "left", hot)
     return lots.fillna(0, [f"{factor}_{figure}" for factor in factors for figure in ("total", "sales")])
 
 
@@ -98,11 +102,12 @@ def train_lot_model(sales: DataFrame, data_dir: str, model: Table) -> None:
     )
     overall_mean = items.figures["mean"] or 0.0
     deviation = F.col("log_price") - _item_level(overall_mean)
-    deviations = _sum_by_level(_join_effects(lots, items, ["item"]), DEVIATIONS, deviation)
+    hot = _hot_levels(lots)
+    deviations = _sum_by_level(_join_effects(lots, items, hot, ["item"]), DEVIATIONS, deviation)
     effects = measure(items.rows.unionByName(deviations))
 
     features = _features(deviation)
-    examples = _with_conditions(_join_effects(lots, effects), data_dir, single_sales=True)
+    examples = _join_effects(_with_conditions(lots, data_dir, single_sales=True), effects, hot)
     weights = examples.agg(least_squares.fit(features, deviation, ridge=1.0)).first()[0]
     marks = {"overall_mean": overall_mean, "weights": weights or [0.0] * (len(features) + 1)}
     model.replace(effects.rows, marks)
@@ -110,8 +115,8 @@ def train_lot_model(sales: DataFrame, data_dir: str, model: Table) -> None:
 
 def score_lots(lots: DataFrame, data_dir: str, model: Table) -> DataFrame:
     """Add the saved model's ``predicted_price``. Values it has never seen get no effect."""
-    marks = model.marks
-    known = _with_conditions(_join_effects(_with_levels(lots), measure(model.read())), data_dir)
+    marks, levelled = model.marks, _with_levels(lots)
+    known = _join_effects(_with_conditions(levelled, data_dir), measure(model.read()), _hot_levels(levelled))
     log_price = _item_level(marks["overall_mean"]) + least_squares.predict(marks["weights"], _features())
     return known.select(*lots.columns, F.exp(log_price).alias("predicted_price"))
 
