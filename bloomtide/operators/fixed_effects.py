@@ -1,14 +1,15 @@
-"""Exact two-way fixed effects, for any number of units and a calendar's worth of periods.
+"""Exact two-way fixed effects, for any number of units and periods.
 
 Every unit's effect can be eliminated from the normal equations. What remains is one equation per
-period, to which each unit adds a term that depends on its own history alone. Tasks add those terms
-up as matrix products, so no pair of periods is ever a row, and only the period-by-period sum is
-collected and solved.
+period, in which two periods are tied by the units that they share. Tasks add those ties up as matrix
+products, and conjugate gradients solve the sparse system: in memory if the ties measure small, and
+otherwise with one pass over them per step.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,50 +17,89 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bloomtide.functions.keys import fingerprint
+from bloomtide.operators.components import connected_components
+from bloomtide.operators.joins import Measured, measure
 from bloomtide.operators.series import in_series_order, whole_series
 
-# Over 75 years of weeks, in a matrix of 128 MB.
-MAX_PERIODS = 4000
+_MATRIX_CELLS = 1 << 22
+_RELATIVE_RESIDUAL = 1e-13
 
+# Maps one effect per period to the left-hand sides of the periods' equations.
+Product = Callable[[np.ndarray], np.ndarray]
 
-def _add_units(cells: pa.Table, periods: np.ndarray, system: np.ndarray) -> None:
-    """Add units to ``system``: how strongly each two periods are tied, then a column of excess values."""
+
+def _ties_of(unit: np.ndarray, position: np.ndarray, strength: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """How strongly some units tie each two of their periods, a block of periods at a time."""
+    periods, column = np.unique(position, return_inverse=True)
+    presence = np.zeros((unit[-1] - unit[0] + 1, len(periods)))
+    presence[unit - unit[0], column] = strength
+    step = _MATRIX_CELLS // len(periods) + 1
+    for first in range(0, len(periods), step):
+        ties = np.triu(presence[:, first : first + step].T @ presence, first + 1)
+        low, high = np.nonzero(ties)
+        yield pa.record_batch({"source": periods[first + low], "target": periods[high], "value": ties[low, high]})
+
+
+def _equation_terms(cells: pa.Table, periods: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """What whole units add to the system: ties, and as a period's tie with itself its excess over their means."""
     starts = cells["step"].to_numpy() == 0
     # A unit seen in one period only is fitted perfectly by its own effect and adds nothing.
     repeated = ~(starts & np.append(starts[1:], True))
+    if not repeated.any():
+        return
     period, rows, total = (cells[name].to_numpy()[repeated] for name in ("period", "rows", "total"))
     unit, position = np.cumsum(starts[repeated]) - 1, np.searchsorted(periods, period)
     unit_rows = np.bincount(unit, rows)
-    unit_means = np.bincount(unit, total) / unit_rows
-    presence = np.zeros((len(unit_rows), len(periods)))
-    presence[unit, position] = rows / np.sqrt(unit_rows[unit])
-    system[:, :-1] += presence.T @ presence
-    system[:, -1] += np.bincount(position, total - rows * unit_means[unit], len(periods))
+    seen, column = np.unique(position, return_inverse=True)
+    excess = np.bincount(column, total - rows * (np.bincount(unit, total) / unit_rows)[unit])
+    yield pa.record_batch({"source": seen, "target": seen, "value": excess})
 
+    strength = rows / np.sqrt(unit_rows[unit])
+    cuts = np.searchsorted(unit, np.arange(0, len(unit_rows), _MATRIX_CELLS // len(seen) + 1))
+    for low, high in pairwise([*cuts, len(unit)]):
+        yield from _ties_of(unit[low:high], position[low:high], strength[low:high])
 
-def _reduced_system(cells: DataFrame, periods: np.ndarray) -> np.ndarray:
-    shape = (len(periods), len(periods) + 1)
 
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system = np.zeros(shape)
-        for units in whole_series(batches):
-            _add_units(units, periods, system)
-        filled = np.flatnonzero(np.triu(system, 1))
-        yield pa.record_batch({"entry": filled, "value": system.flat[filled]})
+def _pull(ties: pa.Table | pa.RecordBatch, effects: np.ndarray) -> np.ndarray:
+    source, target, strength = (ties[name].to_numpy() for name in ("source", "target", "value"))
+    force = strength * (effects[source] - effects[target])
+    return np.bincount(source, force, len(effects)) - np.bincount(target, force, len(effects))
+
+
+def _per_period(terms: DataFrame, size: int) -> np.ndarray:
+    """The sum of ``value`` for each ``source`` period."""
+    sums = terms.groupBy("source").agg(F.sum("value").alias("value")).toArrow()
+    return np.bincount(sums["source"].to_numpy(), sums["value"].to_numpy(), size).astype(float)
 
-    parts = cells.mapInArrow(sum_partition, "entry bigint, value double")
-    entries = parts.groupBy("entry").agg(F.sum("value").alias("value")).toArrow()
-    system = np.zeros(shape)
-    system.flat[entries["entry"].to_numpy()] = entries["value"].to_numpy()
-    return system
 
+def _product_with(system: Measured) -> Product:
+    if system.fits_memory():
+        ties = system.rows.toArrow()
+        return lambda effects: _pull(ties, effects)
 
-def _tied_to_first(ties: np.ndarray) -> np.ndarray:
-    reached = frontier = np.arange(len(ties)) == 0
-    while frontier.any():
-        frontier = ties[frontier].any(axis=0) & ~reached
-        reached = reached | frontier
-    return np.flatnonzero(reached)
+    def product(effects: np.ndarray) -> np.ndarray:
+        def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            pulls = sum((_pull(batch, effects) for batch in batches), np.zeros(len(effects)))
+            yield pa.record_batch({"source": np.arange(len(effects)), "value": pulls})
+
+        return _per_period(system.rows.mapInArrow(per_task, "source bigint, value double"), len(effects))
+
+    return product
+
+
+def _conjugate_gradients(product: Product, excess: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """Solve ``product(effects) = excess`` for the effects whose ``scale``, one over their diagonal, is not 0."""
+    effects, residual, direction = np.zeros(len(excess)), excess.copy(), scale * excess
+    size = residual @ direction
+    good_enough = size * _RELATIVE_RESIDUAL**2
+    while size > good_enough:
+        change = product(direction)
+        length = size / (direction @ change)
+        effects += length * direction
+        residual -= length * change
+        size, previous = residual @ (scale * residual), size
+        direction = scale * residual + size / previous * direction
+    return effects
 
 
 def period_effects(rows: DataFrame, unit: Sequence[str], periods: Sequence[int]) -> list[float | None]:
@@ -68,17 +108,25 @@ def period_effects(rows: DataFrame, unit: Sequence[str], periods: Sequence[int])
     ``periods`` are all the integers in the ``period`` column, ascending. The first has effect 0; one
     that no chain of shared units ties to the first has None.
     """
-    if len(periods) > MAX_PERIODS:
-        raise ValueError(f"{len(periods)} periods are more than a calendar explains; check the dates")
     if not periods:
         return []
-    key = fingerprint(unit)
+    key, ascending = fingerprint(unit), np.array(periods)
     unit_periods = rows.withColumns(key).groupBy(*key, "period")
     cells = unit_periods.agg(F.count("value").alias("rows"), F.sum("value").alias("total"))
-    system = _reduced_system(in_series_order(cells, list(key), "period").drop(*key), np.array(periods))
 
-    ties, excess = system[:, :-1] + system[:, :-1].T, system[:, -1]
-    free = _tied_to_first(ties)[1:]
-    equations = (np.diag(ties.sum(axis=1)) - ties)[np.ix_(free, free)]
-    effects = {0: 0.0, **dict(zip(free, np.linalg.solve(equations, excess[free]).tolist(), strict=True))}
-    return [effects.get(position) for position in range(len(periods))]
+    def terms_per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for units in whole_series(batches):
+            yield from _equation_terms(units, ascending)
+
+    series = in_series_order(cells, list(key), "period").drop(*key)
+    terms = series.mapInArrow(terms_per_task, "source bigint, target bigint, value double")
+    system = measure(terms.groupBy("source", "target").agg(F.sum("value").alias("value")))
+    is_tie = F.col("source") != F.col("target")
+    ties = system.rows.where(is_tie)
+
+    free = connected_components(ties).where(F.col("root") == 0).toArrow()["node"].to_numpy()
+    diagonal = _per_period(ties.withColumn("source", F.explode(F.array("source", "target"))), len(periods))
+    scale = np.zeros(len(periods))
+    scale[free] = 1 / diagonal[free]
+    effects = _conjugate_gradients(_product_with(system), _per_period(system.rows.where(~is_tie), len(periods)), scale)
+    return [effect if position == 0 or scale[position] else None for position, effect in enumerate(effects.tolist())]

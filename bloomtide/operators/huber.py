@@ -16,8 +16,6 @@ from bloomtide.functions.sales import row_count
 from bloomtide.operators.joins import join_lookup, measure
 from bloomtide.session import materialize
 
-MAX_PASSES = 300
-
 _TOLERANCE = 1e-7
 # Outliers add no curvature. A trace of it keeps a step finite when hardly any point is an inlier.
 _OUTLIER_CURVATURE = 1e-5
@@ -64,10 +62,14 @@ def _evaluate_steps(points: DataFrame, keys: Sequence[str], delta: float) -> Dat
 
 
 def _plan_steps(trials: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Take a step that lowered the loss and allow the next to go twice as far; shorten one that did not."""
-    radius = 2 * F.col("radius")
+    """Take a step that lowered the loss and allow the next to go twice as far; shorten one that raised it.
+
+    A step that changed it by mere rounding is taken too, but halves the radius. So every pass lowers either
+    the loss or the radius, and the fit always ends.
+    """
+    radius = F.col("radius") * F.when(F.col("trial_loss") < F.col("loss"), 2).otherwise(0.5)
     share = radius / F.greatest(radius, _line_move("intercept_newton", "slope_newton"))
-    taken = {"loss": F.col("trial_loss"), "radius": radius}
+    taken = {"loss": F.least("trial_loss", "loss"), "radius": radius}
     shortened = {"radius": _line_move("intercept_step", "slope_step") / 3}
     for name in ("intercept", "slope"):
         taken |= {name: F.col(name) + F.col(f"{name}_step"), f"{name}_step": F.col(f"{name}_newton") * share}
@@ -89,7 +91,7 @@ def fit_huber_lines(points: DataFrame, keys: Sequence[str], delta: float, min_ro
     points = materialize(points.select(*keys, "x", "y"))
     lines = _least_squares_start(points, keys, delta, min_rows)
     stored_rows = 0
-    for _ in range(MAX_PASSES):
+    while True:
         state = measure(lines, moving_rows=F.sum(F.when(F.col("moving"), F.col("row_count"))))
         moving_rows = state.figures["moving_rows"]
         if not moving_rows:
@@ -107,4 +109,3 @@ def fit_huber_lines(points: DataFrame, keys: Sequence[str], delta: float, min_ro
             stored_rows = moving_rows
         stepped = _plan_steps(_evaluate_steps(join_lookup(points, moving, keys), keys, delta), keys)
         lines = stepped.unionByName(state.rows.where(~F.col("moving")))
-    raise ArithmeticError(f"the robust fit did not settle within {MAX_PASSES} passes")

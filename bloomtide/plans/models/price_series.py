@@ -14,7 +14,7 @@ from bloomtide.functions.sales import price, row_count, unit_price
 from bloomtide.operators.components import connected_components
 from bloomtide.operators.correlation import correlated_pairs
 from bloomtide.operators.fixed_effects import period_effects
-from bloomtide.operators.joins import measure
+from bloomtide.operators.joins import join_lookup, measure
 from bloomtide.operators.rows import literal_rows, union_all
 from bloomtide.operators.smoothing import holt_smoothing
 from bloomtide.session import checkpointed
@@ -22,6 +22,9 @@ from bloomtide.sources.tables import read_sales
 
 QUARTERS = ["q1", "q2", "q3", "q4"]
 
+# Every pass of k-means lowers its cost, so it needs no limit but its tolerance.
+_UNTIL_SETTLED = 2**31 - 1
+
 
 def mix_adjusted_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate a weekly price index that is free of changes in the markets, varieties and grades sold.
@@ -88,7 +91,7 @@ def comoving_item_groups(
         F.coalesce(F.min("root"), "item_name").alias("group_name"), F.count("link").alias("links")
     )
     sizes = members.groupBy("group_name").agg(row_count("group_size"))
-    return members.join(sizes, "group_name").select("item_name", "group_name", "group_size", "links")
+    return join_lookup(members, sizes, ["group_name"]).select("item_name", "group_name", "group_size", "links")
 
 
 def variety_season_clusters(
@@ -106,5 +109,5 @@ def variety_season_clusters(
     if shapes.count == 0:
         return shapes.rows.withColumn("cluster_id", F.lit(0))
     profiles = shapes.rows.withColumn("features", array_to_vector(F.array(*map(F.log, QUARTERS))))
-    k_means = KMeans(k=clusters, seed=seed, initSteps=5, tol=1e-4, maxIter=200, predictionCol="cluster_id")
+    k_means = KMeans(k=clusters, seed=seed, initSteps=5, tol=1e-4, maxIter=_UNTIL_SETTLED, predictionCol="cluster_id")
     return k_means.fit(profiles).transform(profiles).drop("features")

@@ -14,7 +14,7 @@ from bloomtide.operators import fixed_effects, least_squares
 from bloomtide.operators.components import connected_components
 from bloomtide.operators.correlation import correlated_pairs
 from bloomtide.operators.huber import fit_huber_lines
-from bloomtide.operators.joins import BROADCAST_LIMIT_SETTING, join_lookup, measure
+from bloomtide.operators.joins import BROADCAST_LIMIT_SETTING, HotKeys, join_lookup, measure
 from bloomtide.operators.order_statistics import lower_middle, order_statistics, upper_middle
 from bloomtide.operators.rows import literal_rows
 from bloomtide.operators.smoothing import holt_smoothing
@@ -37,8 +37,10 @@ def test_a_lookup_over_the_limit_is_salted_and_gives_the_same_rows(spark, how):
             assert_rows(joined, rows.join(lookup.rows, "key", how))
 
 
-def test_identical_rows_of_a_hot_key_are_spread_over_the_joins_tasks(spark):
-    rows = spark.range(0, 30_000, 1, 24).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"))
+@pytest.mark.parametrize(("partitions", "columns"), [(24, ["key"]), (1, ["key", "id"])])
+def test_a_hot_key_is_spread_if_its_rows_are_identical_or_lie_in_one_partition(spark, partitions, columns):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    rows = spark.range(0, 30_000, 1, partitions).withColumn("key", key).select(columns)
     lookup = spark.range(30_000).withColumnRenamed("id", "key")
     as_if_large = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with scoped_settings(spark, as_if_large):
@@ -47,6 +49,22 @@ def test_identical_rows_of_a_hot_key_are_spread_over_the_joins_tasks(spark):
     assert max(hot_rows) <= sum(hot_rows) * 0.6 == 6000
 
 
+def test_a_chain_of_joins_finds_all_its_hot_keys_in_one_pass(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    rows = spark.range(100).mapInArrow(counted, "id long").selectExpr("id % 2 AS a", "id % 3 AS b", "id AS c")
+    hot, joined = HotKeys(rows, ["a"], ["b"], ["c"]), rows
+    with scoped_settings(spark, {BROADCAST_LIMIT_SETTING: "0"}):
+        for key in "abc":
+            joined = join_lookup(joined, spark.range(100).toDF(key), [key], hot_keys=hot)
+    assert reads.value == joined.count() == 100
+
+
 @pytest.mark.parametrize("max_range_rows", [1, 1_000_000])
 def test_order_statistics_are_exact_however_values_crowd(spark, max_range_rows):
     random = Random(0)
@@ -100,6 +118,15 @@ def test_period_effects_are_none_for_periods_that_nothing_ties_to_the_first(spar
         values = literal_rows(spark, rows, "unit int, period int, value double")
         found = fixed_effects.period_effects(values, ["unit"], range(6))
     assert found == pytest.approx([*effects[:3], None, None, None])
+    with scoped_settings(spark, {BROADCAST_LIMIT_SETTING: "0"}):
+        assert fixed_effects.period_effects(values, ["unit"], range(6)) == pytest.approx(found)
+
+
+def test_period_effects_of_thousands_of_periods_tied_in_a_chain(spark):
+    effects = [period % 7 / 10 for period in range(4500)]
+    rows = [(unit, period, unit % 5 + effects[period]) for unit in range(4499) for period in (unit, unit + 1)]
+    values = literal_rows(spark, rows, "unit int, period int, value double")
+    assert fixed_effects.period_effects(values, ["unit"], range(4500)) == pytest.approx(effects, abs=1e-8)
 
 
 def test_smoothing_does_not_depend_on_batch_boundaries(spark):
@@ -139,4 +166,4 @@ def test_components_of_long_chains_spread_over_many_tasks(spark):
     edges = [edge for chain in chains for edge in pairwise(chain)] + [(nodes[0], nodes[0]), (nodes[1], nodes[0])]
     scattered = literal_rows(spark, random.sample(edges, len(edges)), "source int, target int").repartition(8)
     expected = [(node, min(chain)) for chain in chains for node in chain if node != min(chain)]
-    assert_rows(connected_components(scattered), expected)
+    assert_rows(connected_components(scattered, edges_per_task=50), expected)
