@@ -11,7 +11,8 @@ from types import NoneType
 from typing import Any, get_args, get_origin, get_type_hints
 
 from bloomtide.jobs import JOBS, Job
-from bloomtide.session import build_session
+from bloomtide.session import build_session, scoped_settings
+from bloomtide.sources.tables import TABLE_SETTING
 from bloomtide.sources.warehouse import Warehouse
 from bloomtide.streaming.runner import CATCH_UP, Pace
 
@@ -52,6 +53,14 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("--data-dir", required=True, help="the folder that holds the input")
         command.add_argument("--out-dir", help="the warehouse folder; a fresh scratch folder if left out")
+        command.add_argument(
+            "--table",
+            action="append",
+            default=[],
+            nargs=2,
+            metavar=("RAW", "STORED"),
+            help="read another stored table in place of a raw one, as in: --table auction_results auction_clean",
+        )
         default_name = None if _has_warehouse(job) else name
         command.add_argument("--save-as", default=default_name, help="publish the job's result under this name")
         hints = get_type_hints(job)
@@ -66,6 +75,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     name, data_dir, out_dir = options.pop("job"), options.pop("data_dir"), options.pop("out_dir")
     save_as = options.pop("save_as")
+    stand_ins = {TABLE_SETTING + raw: stored for raw, stored in options.pop("table")}
     if "interval" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("interval"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -75,7 +85,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     warehouse = Warehouse(spark, out_dir)
     if _has_warehouse(job):
         options["out_dir"] = warehouse.root
-    result = job(spark, data_dir, **options)
+    with scoped_settings(spark, stand_ins):
+        result = job(spark, data_dir, **options)
     if save_as:
         result = warehouse.publish(save_as, result)
     result.show()

@@ -14,7 +14,9 @@ from bloomtide.plans.ingest import (
     auction_landing,
     calendar_export,
     calendar_landing,
+    field_landing,
     file_loads,
+    folder_loads,
     inferred_loads,
     live_fetch,
     typed_loads,
@@ -22,7 +24,14 @@ from bloomtide.plans.ingest import (
 )
 from bloomtide.plans.models import forecasts, lot_prices, price_factors, price_series
 from bloomtide.plans.prices import comparisons, event_effects, summaries, weather_effects
-from bloomtide.plans.quality import auction_checks, auction_completeness, calendar_checks, feed_audits, weather_checks
+from bloomtide.plans.quality import (
+    auction_checks,
+    auction_completeness,
+    calendar_checks,
+    feed_audits,
+    sales_cleanup,
+    weather_checks,
+)
 from bloomtide.streaming import auctions, outages, responses
 
 Job = Callable[..., DataFrame]
@@ -39,6 +48,10 @@ _ENTRY_POINTS = (
     inferred_loads.csv_schema_detection,
     inferred_loads.weather_table_load,
     live_fetch.fetch_feeds,
+    live_fetch.fetch_range,
+    live_fetch.refetch_feeds,
+    field_landing.feeds_all_fields_landing,
+    folder_loads.load_folders,
     typed_loads.event_list_load,
     typed_loads.graduation_counts_load,
     typed_loads.csv_load_report,
@@ -54,16 +67,19 @@ _ENTRY_POINTS = (
     maintenance.backfill,
     chains.feeds_to_price_and_temp,
     chains.feeds_to_price_and_events,
+    chains.warehouse_refresh,
     daily_tables.daily_avg_temp,
     daily_tables.daily_price_and_temp,
     daily_tables.daily_price_and_event_list,
     incremental_prices.daily_price_incremental_refresh,
+    incremental_prices.daily_price_versions,
     market_mart.market_daily_mart,
     price_boards.item_daily_prices,
     price_boards.auction_rollup,
     price_boards.item_monthly_change,
     price_boards.top_varieties,
     auction_checks.auction_validation,
+    sales_cleanup.auction_sales_cleanup,
     auction_checks.price_outliers,
     auction_checks.auction_arrival_lag,
     auction_checks.item_name_variants,

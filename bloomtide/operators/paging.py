@@ -1,7 +1,7 @@
 """Replaying a paged fetch from a log of responses, for all fetches at once.
 
 A fetch reads page 1, 2, ... and stops at the first page that is missing, faulty or shorter than its
-page size; only the last is a success. The walk shuffles a few numbers per page. Bodies stay where
+page size; only the last is a success. The walk shuffles a few numbers per page. Records stay where
 they are until the pages that count are known, and then move by their unique response id, so neither
 a long fetch nor a much-retried request gathers records in one task.
 """
@@ -14,16 +14,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bloomtide.operators.rows import union_all
-from bloomtide.sources.feeds import Feed, count_records, is_readable, parse_responses, typed_records
+from bloomtide.sources.feeds import REPEATED_PAGE_STATUS, Feed, count_records, is_readable, typed_records
 
 COMPLETE = "complete"
 MISSING = "missing"
+REPEATED_PAGE = "repeated_page"
 
 
 def page_verdicts(responses: DataFrame, feed: Feed) -> DataFrame:
     """One small row per response. ``stop`` says why a walk would end on it; null means go on."""
     short = F.col("record_count") < F.col(feed.size_column)
-    stop = F.when(~is_readable(), F.col("state")).when(short, COMPLETE)
+    repeated = F.col("http_status") == REPEATED_PAGE_STATUS
+    stop = F.when(repeated, REPEATED_PAGE).when(~is_readable(), F.col("state")).when(short, COMPLETE)
     return count_records(responses, feed).select(
         *feed.fetch_keys,
         F.col(feed.page_column).alias("page"),
@@ -88,14 +90,12 @@ def failed_requests(pages: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def walked_records(
-    responses: DataFrame,
-    pages: DataFrame,
-    feed: Feed,
-    carry: Sequence[str],
-    columns: Sequence[str] | None = None,
-) -> DataFrame:
-    """The typed records on the walked ``pages``, beside the response columns in ``carry``."""
-    wanted = pages.where(walked_record_count() > 0).select("response_id")
-    parsed = parse_responses(responses.join(wanted, "response_id", "left_semi"), feed, columns)
-    return typed_records(parsed, feed, carry).drop("record_no")
+def walked_responses(parsed: DataFrame, pages: DataFrame, carry: Sequence[str]) -> DataFrame:
+    """The ``response_id`` and ``records`` of the walked ``pages``, beside those pages' columns in ``carry``."""
+    wanted = pages.where(walked_record_count() > 0).select("response_id", *carry)
+    return parsed.where(F.col("record_count") > 0).select("response_id", "records").join(wanted, "response_id")
+
+
+def walked_records(parsed: DataFrame, pages: DataFrame, feed: Feed, carry: Sequence[str]) -> DataFrame:
+    """The typed records on the walked ``pages``, beside those pages' columns in ``carry``."""
+    return typed_records(walked_responses(parsed, pages, carry), feed, carry).drop("record_no")

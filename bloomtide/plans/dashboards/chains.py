@@ -1,4 +1,4 @@
-"""The two whole chains, from raw feed responses to a published dashboard table."""
+"""Whole chains, from raw feed responses to published dashboard tables."""
 
 from __future__ import annotations
 
@@ -6,8 +6,11 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from bloomtide.functions.parsing import finite
 from bloomtide.functions.periods import Period
+from bloomtide.operators.rows import union_all
 from bloomtide.plans.dashboards.daily_tables import (
     EVENT_CUTOFF,
     prices_beside_temperatures,
@@ -15,16 +18,45 @@ from bloomtide.plans.dashboards.daily_tables import (
     temperatures,
 )
 from bloomtide.plans.events.maintenance import EventState, landed_entries
+from bloomtide.plans.ingest.auction_catchup import catch_up
 from bloomtide.plans.ingest.auction_landing import land_auction_days, load_landed_auctions
 from bloomtide.plans.ingest.calendar_landing import RUN_DATES, land_calendar_months, load_landed_calendar
-from bloomtide.plans.ingest.weather_snapshot import RUN_DAY, refresh_snapshot, weather_snapshot
-from bloomtide.sources.tables import read_table
-from bloomtide.sources.warehouse import Warehouse
+from bloomtide.plans.ingest.typed_loads import accepted_rows
+from bloomtide.plans.ingest.weather_snapshot import RUN_DAY, load_snapshot, refresh_snapshot
+from bloomtide.sources.tables import read_maintained, read_table
+from bloomtide.sources.uploads import read_uploads
+from bloomtide.sources.warehouse import Stage, Warehouse
 
 
-def _publish(warehouse: Warehouse, name: str, rows: DataFrame) -> int:
-    warehouse.publish(name, rows)
-    return warehouse.rows_written(name)
+def _publish(stage: Stage, warehouse: Warehouse, name: str, rows: DataFrame) -> None:
+    def work() -> int:
+        warehouse.publish(name, rows)
+        return warehouse.rows_written(name)
+
+    stage(name, work)
+
+
+def _publish_temperatures(stage: Stage, warehouse: Warehouse, auctions: DataFrame) -> None:
+    weather = warehouse.read("weather_days")
+    _publish(stage, warehouse, "daily_avg_temp", temperatures(weather))
+    _publish(stage, warehouse, "daily_price_and_temp", prices_beside_temperatures(auctions, weather))
+
+
+def _publish_events(stage: Stage, state: EventState, auctions: DataFrame, cutoff: date) -> None:
+    rows = sales_beside_events(auctions, state.events(), cutoff=cutoff)
+    _publish(stage, state.warehouse, "daily_price_and_event_list", rows)
+
+
+def _apply_calendars(stage: Stage, state: EventState, run_dates: Sequence[date]) -> None:
+    """Land the months, then load and recount those that did not fail."""
+    warehouse = state.warehouse
+    roster = read_table(warehouse.spark, state.data_dir, "school_roster")
+    responses = read_table(warehouse.spark, state.data_dir, "calendar_pages")
+    landed = stage("land_calendar", lambda: land_calendar_months(warehouse, roster, responses, run_dates))
+    failed = stage("failed_months", lambda: [month for month, rows in landed.items() if rows is None])
+    stage("load_calendar", lambda: load_landed_calendar(warehouse, landed.keys() - failed))
+    recounted = [day for day in run_dates if Period.rest_of_month(day).month not in failed]
+    state.update(stage, landed_entries(warehouse, recounted), recounted)
 
 
 def feeds_to_price_and_temp(
@@ -37,28 +69,20 @@ def feeds_to_price_and_temp(
 ) -> DataFrame:
     """Go from auction and weather responses to the published table ``daily_price_and_temp``.
 
-    Lands the auction ``days`` (by default all) and the weather snapshot, loads the raw tables from
-    those files, and publishes both temperature tables. Each stage records its rows, and a restart
-    skips the stages that had finished.
+    Lands the auction ``days`` (by default all) and the weather snapshot, loads them into the warehouse's raw
+    tables, and publishes both temperature tables. History that the warehouse holds stays; none is taken from
+    another ``data_dir``. Each stage records its rows, and a restart skips the stages that had finished.
     """
     warehouse = Warehouse(spark, out_dir)
     auction_pages = read_table(spark, data_dir, "auction_pages")
     weather_pages = read_table(spark, data_dir, "weather_pages")
-
-    def publish_temperatures() -> int:
-        return _publish(warehouse, "daily_avg_temp", temperatures(warehouse.read("weather_days")))
-
-    def publish_prices() -> int:
-        rows = prices_beside_temperatures(warehouse.read("auction_results"), warehouse.read("weather_days"))
-        return _publish(warehouse, "daily_price_and_temp", rows)
-
+    weather = read_maintained(warehouse, warehouse.root, "weather_days")
     with warehouse.restartable("feeds_to_price_and_temp", run_day, days) as stage:
-        stage("land_auctions", lambda: land_auction_days(warehouse, auction_pages, days))
-        stage("land_weather", lambda: refresh_snapshot(warehouse, weather_pages, run_day))
+        stage("land_auctions", lambda: land_auction_days(warehouse, auction_pages, days).figures["rows_landed"])
+        stage("land_weather", lambda: refresh_snapshot(warehouse, weather, weather_pages, run_day))
         stage("load_auctions", lambda: load_landed_auctions(warehouse))
-        stage("load_weather", lambda: _publish(warehouse, "weather_days", weather_snapshot(warehouse).read()))
-        stage("daily_avg_temp", publish_temperatures)
-        stage("daily_price_and_temp", publish_prices)
+        stage("load_weather", lambda: load_snapshot(warehouse))
+        _publish_temperatures(stage, warehouse, warehouse.read("auction_results"))
     return warehouse.read("daily_price_and_temp")
 
 
@@ -78,20 +102,60 @@ def feeds_to_price_and_events(
     """
     warehouse = Warehouse(spark, out_dir)
     state = EventState(warehouse, data_dir)
-    roster = read_table(spark, data_dir, "school_roster")
-    responses = read_table(spark, data_dir, "calendar_pages")
     auctions = read_table(spark, data_dir, "auction_results")
-
-    def publish() -> int:
-        rows = sales_beside_events(auctions, warehouse.read("event_list"), cutoff=cutoff)
-        return _publish(warehouse, "daily_price_and_event_list", rows)
-
     with warehouse.restartable("feeds_to_price_and_events", run_dates, cutoff) as stage:
-        landed = stage("land_calendar", lambda: land_calendar_months(warehouse, roster, responses, run_dates))
-        failed = stage("failed_months", lambda: [month for month, rows in landed.items() if rows is None])
-        stage("load_calendar", lambda: load_landed_calendar(warehouse, landed.keys() - failed))
-        recounted = [day for day in run_dates if Period.rest_of_month(day).month not in failed]
-        state.update(stage, landed_entries(warehouse, recounted), recounted)
-        stage("load_tables", state.load_tables)
-        stage("daily_price_and_event_list", publish)
+        _apply_calendars(stage, state, run_dates)
+        _publish_events(stage, state, auctions, cutoff)
     return warehouse.read("daily_price_and_event_list")
+
+
+def _add_uploaded_events(state: EventState) -> int:
+    warehouse, listed = state.warehouse, state.events()
+    uploaded = accepted_rows(warehouse, read_uploads(warehouse.spark, state.data_dir, "event_list"), "event_list")
+    warehouse.publish("event_list", listed.union(uploaded.select(listed.columns)).distinct())
+    return warehouse.rows_written("event_list")
+
+
+def _dashboards_by_date(warehouse: Warehouse) -> DataFrame:
+    temperature = warehouse.read("daily_avg_temp").withColumn("temp_row", F.lit(1))
+    rows = union_all([temperature, *map(warehouse.read, ("daily_price_and_temp", "daily_price_and_event_list"))])
+    return rows.groupBy("date").agg(
+        F.count("temp_row").alias("temp_rows"),
+        F.avg(finite(F.col("avg_temp"))).alias("avg_temp"),
+        F.max("avg_price_per_quantity").alias("price"),
+        F.sum("tot_amt").alias("tot_amt"),
+        *(F.max(name).alias(name) for name in ("event_name", "modified_event_count")),
+    )
+
+
+def warehouse_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    run_day: date = RUN_DAY,
+    run_dates: Sequence[date] = RUN_DATES,
+    cutoff: date = EVENT_CUTOFF,
+) -> DataFrame:
+    """Apply everything fetched and uploaded to a warehouse with history, and republish the three dashboard tables.
+
+    Catches the auctions up, refreshes the weather, adds the uploaded events to the list, and then lands and
+    counts the calendars. A table that the warehouse lacks starts from that of ``data_dir``, and rows that
+    nothing replaces stay. What failed is listed under ``reports/``. A restart skips the stages that had
+    finished. Returns the three tables side by side, one row per date.
+    """
+    warehouse = Warehouse(spark, out_dir)
+    state = EventState(warehouse, data_dir)
+    auction_pages = read_table(spark, data_dir, "auction_pages")
+    weather_pages = read_table(spark, data_dir, "weather_pages")
+    weather = read_maintained(warehouse, data_dir, "weather_days")
+    with warehouse.restartable("warehouse_refresh", run_day, run_dates, cutoff) as stage:
+        stage("failed_market_days", lambda: catch_up(warehouse, data_dir, auction_pages))
+        stage("land_weather", lambda: refresh_snapshot(warehouse, weather, weather_pages, run_day))
+        stage("load_weather", lambda: load_snapshot(warehouse))
+        stage("uploaded_events", lambda: _add_uploaded_events(state))
+        _apply_calendars(stage, state, run_dates)
+        auctions = warehouse.read("auction_results")
+        _publish_temperatures(stage, warehouse, auctions)
+        _publish_events(stage, state, auctions, cutoff)
+    return _dashboards_by_date(warehouse)

@@ -1,75 +1,134 @@
-"""Keeping daily market prices current without rebuilding their history."""
+"""Keeping daily market prices current without rebuilding their history, and keeping their past versions."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bloomtide.functions.periods import month_label
-from bloomtide.functions.sales import row_count, sums, totals, unit_price
-from bloomtide.operators.rows import union_all
-from bloomtide.sources.tables import read_table
-from bloomtide.sources.warehouse import Table, Warehouse
+from bloomtide.functions.sales import row_count, totals, unit_price
+from bloomtide.operators.joins import join_lookup, measure
+from bloomtide.sources.tables import published_table, read_table
+from bloomtide.sources.views import WITHDRAWN
+from bloomtide.sources.warehouse import KeyedTable, Marks, Table, Warehouse
 
 CUTOFFS = (datetime(2024, 1, 1), datetime(2024, 2, 1))
 
 _KEY = ["market_id", "sale_date"]
 
 
-def daily_market_prices(warehouse: Warehouse) -> Table:
-    """Sums per market and day. Unlike the price they give, sums can be added to."""
-    return warehouse.table("daily_market_prices", partition_by="sale_month")
+def daily_market_prices(warehouse: Warehouse) -> KeyedTable:
+    """Each market-day's rows and sums now, beside its rows and price after the first build."""
+    return warehouse.keyed_table("daily_market_prices", _KEY, "sale_month")
 
 
 def _landed_by(moment: datetime) -> Column:
     return F.col("landed_at") <= F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def _summed(auctions: DataFrame) -> DataFrame:
-    dated = auctions.where(F.col("sale_date").isNotNull())
-    days = dated.groupBy(*_KEY).agg(*totals(), row_count("added_rows"))
-    return days.withColumn("sale_month", month_label("sale_date"))
+def _filed(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("sale_date").isNotNull()).withColumn("sale_month", month_label("sale_date"))
 
 
-def _add_increment(stored: DataFrame, increment: DataFrame) -> DataFrame:
-    days = union_all([stored, increment]).groupBy(*_KEY, "sale_month")
-    return days.agg(*totals(), *sums("added_rows"), F.max("price_before").alias("price_before"))
+def _build(table: KeyedTable, landed: DataFrame, marks: Marks) -> None:
+    days = _filed(landed).groupBy(*_KEY, "sale_month").agg(*totals(), row_count())
+    first = {"rows_before": F.col("row_count"), "price_before": unit_price(), "added_rows": F.lit(0).cast("bigint")}
+    table.revise(days.withColumns(first), {**marks, "built_through": marks["applied_through"]})
 
 
-def apply_arrivals(table: Table, auctions: DataFrame, through: datetime) -> None:
-    """Add the rows that had landed by ``through`` and are not in the table yet.
+def _recompute(table: KeyedTable, landed: DataFrame, touched: DataFrame, marks: Marks) -> None:
+    """Sum the ``touched`` market-days anew from all their rows, and store those that come out different."""
+    day = F.col("sale_date")
+    ends = {"first": F.min(day).cast("string"), "last": F.max(day).cast("string")}
+    keys = measure(_filed(touched).select(*_KEY, "sale_month").distinct(), **ends)
+    rows = join_lookup(landed.where(day.between(keys.figures["first"], keys.figures["last"])), keys, _KEY)
+    late = F.count_if(~_landed_by(datetime.fromisoformat(table.marks["built_through"]))).alias("late_rows")
+    fresh = rows.groupBy(*_KEY).agg(*totals(), row_count(), late)
 
-    How far arrivals are applied is committed together with the rows, so no stop can lose or double
-    any. Only the months that the new rows were sold in are rewritten.
+    figures = ["tot_amt", "tot_qty", "row_count"]
+    stored = table.lookup(keys.rows, _KEY).select(*_KEY, F.struct(*figures).alias("was"), "rows_before", "price_before")
+    days = keys.rows.join(fresh, _KEY, "left").join(stored, _KEY, "left")
+    changed = days.where(~F.when(F.isnotnull("row_count"), F.struct(*figures)).eqNullSafe(F.col("was")))
+    added_rows = F.greatest("late_rows", F.col("row_count") - F.zeroifnull("rows_before")).alias("added_rows")
+    revised = changed.select(*_KEY, "sale_month", *figures, "rows_before", "price_before", added_rows)
+    table.revise(revised.withColumn(WITHDRAWN, F.isnull("row_count")), marks)
+
+
+def _rewritten(source: Table, table: KeyedTable) -> DataFrame:
+    """The market-days in the files that the published ``source`` has gained or lost since ``table`` was refreshed.
+
+    A refetch can bring rows with early arrival times, or only take rows away. If it cannot be told what was
+    lost, that is every market-day.
+    """
+    seen = table.marks["source_version"]
+    changed = source.changed_since(seen) if seen else None
+    if changed is None:
+        return source.read().select(*_KEY).union(table.read().select(*_KEY))
+    return changed.select(*_KEY)
+
+
+def apply_arrivals(table: KeyedTable, data_dir: str, through: datetime) -> None:
+    """Bring the table in line with the auction rows that had landed by ``through``.
+
+    Arrivals from the last mark on, that moment included, only say which market-days to sum again, so a row is
+    never applied twice. The new mark is committed together with the rows.
     """
-    marks = {"applied_through": through.isoformat()}
+    source = published_table(table.spark, data_dir, "auction_results")
+    marks = {"applied_through": through.isoformat(), "source_version": source.version}
+    auctions = read_table(table.spark, data_dir, "auction_results").select(*_KEY, "tot_amt", "tot_qty", "landed_at")
     landed = auctions.where(_landed_by(through))
     if not table.exists:
-        as_built = {"price_before": unit_price(), "added_rows": F.lit(0).cast("bigint")}
-        table.replace(_summed(landed).withColumns(as_built), marks)
+        _build(table, landed, marks)
         return
-    applied = datetime.fromisoformat(table.marks["applied_through"])
-    if through > applied:
-        table.merge(_summed(landed.where(~_landed_by(applied))), _add_increment, marks)
+    touched = landed.where(F.col("landed_at") >= F.lit(table.marks["applied_through"]).cast("timestamp_ntz"))
+    touched = touched.select(*_KEY).union(_rewritten(source, table)) if source.exists else touched
+    _recompute(table, landed, touched, marks)
 
 
 def daily_price_incremental_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, cutoffs: Sequence[datetime] = CUTOFFS
 ) -> DataFrame:
-    """Apply newly landed auction rows, however late, to the table ``daily_market_prices``.
+    """Apply newly landed and refetched auction rows, however late, to the table ``daily_market_prices``.
 
-    Rows are applied by arrival time: those before each of the ``cutoffs`` in turn, then all the rest. Rows
-    are only ever added, so build the table anew after a refetch has replaced days that it already holds.
-    Returns each market-day's price now and after the first build, and how many rows were added since.
+    Rows are applied by arrival time: those before each of the ``cutoffs`` in turn, then all the rest. Only the
+    market-days that changed are written, and the prices end as a full rebuild would give them. Returns each
+    market-day's price now and after the first build, and how many of its rows have come since.
     """
     table = daily_market_prices(Warehouse(spark, out_dir))
-    auctions = read_table(spark, data_dir, "auction_results")
-    last_arrival = auctions.agg(F.max("landed_at")).first()[0] or datetime.min
-    for cutoff in sorted(cutoffs):
-        apply_arrivals(table, auctions, min(cutoff - timedelta.resolution, last_arrival))
-    apply_arrivals(table, auctions, last_arrival)
+    applied = datetime.fromisoformat(table.marks.get("applied_through", datetime.min.isoformat()))
+    last_arrival = read_table(spark, data_dir, "auction_results").agg(F.max("landed_at")).first()[0] or datetime.min
+    for step in sorted(cutoff - timedelta.resolution for cutoff in cutoffs):
+        if applied < step < last_arrival:
+            apply_arrivals(table, data_dir, step)
+    apply_arrivals(table, data_dir, max(applied, last_arrival))
     table.update_view()
     return table.read().select(*_KEY, "price_before", unit_price().alias("price"), "added_rows")
+
+
+def prices_as_known(versions: DataFrame, day: date) -> DataFrame:
+    """Each market-day's one version of ``daily_price_versions`` that was current on ``day``."""
+    return versions.where((F.col("valid_from") <= day) & (F.isnull("valid_to") | (F.col("valid_to") > day)))
+
+
+def daily_price_versions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, known_on: date | None = None
+) -> DataFrame:
+    """Publish every version of each market's daily price, so that a backtest sees only what was known at the time.
+
+    A row is known from the day it landed. A version is valid from the day on which the market-day's sums took
+    its values until the day before ``valid_to``, which is null for the current one. The table is
+    ``daily_price_versions``. Returns all of it, or just the versions that were current ``known_on`` one day.
+    """
+    dated = read_table(spark, data_dir, "auction_results").where(F.col("sale_date").isNotNull())
+    arrivals = dated.groupBy(*_KEY, F.col("landed_at").cast("date").alias("valid_from")).agg(*totals())
+    in_order = Window.partitionBy(*_KEY).orderBy("valid_from")
+    known = arrivals.withColumns({total: F.sum(total).over(in_order) for total in ("tot_amt", "tot_qty")})
+    both_sums = F.struct("tot_amt", "tot_qty")
+    changes = known.withColumn("same", both_sums.eqNullSafe(F.lag(both_sums).over(in_order))).where(~F.col("same"))
+    valid_to = F.lead("valid_from").over(in_order).alias("valid_to")
+    rows = _filed(changes.select(*_KEY, "valid_from", valid_to, "tot_amt", "tot_qty", unit_price().alias("price")))
+    versions = Warehouse(spark, out_dir).publish("daily_price_versions", rows, "sale_month").drop("sale_month")
+    return prices_as_known(versions, known_on) if known_on else versions

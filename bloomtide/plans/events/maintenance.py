@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bloomtide.functions.events import GRADUATION
@@ -20,15 +20,20 @@ from bloomtide.plans.ingest.calendar_landing import landed_calendar
 from bloomtide.plans.ingest.typed_loads import load_csv_files
 from bloomtide.schemas import DAILY_COUNT_FIELDS, EVENT_FIELDS, column_names
 from bloomtide.sources.formats import CSV
-from bloomtide.sources.tables import read_table
+from bloomtide.sources.tables import read_maintained, read_table
 from bloomtide.sources.warehouse import Stage, Warehouse
 
 
+def _in_stored_order() -> list[Column]:
+    """Uploaded counts have no line numbers, so of several for one date the largest stands."""
+    return [F.asc("line_no"), F.desc("event_count")]
+
+
 def merge_counts(history: DataFrame, counts: DataFrame) -> DataFrame:
     """One count per date: the new one, even a zero, or else the stored one with the lowest ``line_no``."""
     fresh = counts.select("date", "event_count", F.lit(False).alias("stored"), F.lit(0).alias("line_no"))
     candidates = union_all([fresh, history.withColumn("stored", F.lit(True))])
-    return keep_first(candidates, ["date"], ["stored", "line_no"]).select("date", "event_count")
+    return keep_first(candidates, ["date"], ["stored", *_in_stored_order()]).select("date", "event_count")
 
 
 def merge_events(listed: DataFrame, history: DataFrame) -> DataFrame:
@@ -48,9 +53,10 @@ def merge_events(listed: DataFrame, history: DataFrame) -> DataFrame:
 
 
 class EventState:
-    """The two CSV files that carry state between runs.
+    """The tables ``graduation_counts`` and ``event_list``, which uploads and monthly updates share.
 
-    Until a run has written one it is the raw table in ``data_dir``, and empty if there is none.
+    An update reads a table, stores its next state as a sorted CSV file, and loads that back into the table.
+    Before the warehouse has a table it is that of ``data_dir``, and empty if there is none.
     """
 
     def __init__(self, warehouse: Warehouse, data_dir: str):
@@ -59,41 +65,31 @@ class EventState:
         self.history_file = warehouse.table("state/graduation_history", CSV, order_by=[F.asc_nulls_last("date")])
         self.event_file = warehouse.table("state/event_list", CSV, order_by=[F.asc_nulls_last("event_date")])
 
-    def _raw(self, name: str) -> DataFrame:
-        return read_table(self.warehouse.spark, self.data_dir, name, missing_ok=True)
-
     def history(self) -> DataFrame:
-        if self.history_file.exists:
-            return self.history_file.read()
-        return self._raw("graduation_history").withColumnRenamed("event_date", "date")
+        """The stored counts. A ``date`` may have several, told apart by ``line_no``."""
+        spark = self.warehouse.spark
+        for folder in (self.warehouse, Warehouse(spark, self.data_dir)):
+            if folder.table("graduation_counts").exists:
+                return folder.read("graduation_counts").select("date", "event_count", F.lit(0).alias("line_no"))
+        seed = read_table(spark, self.data_dir, "graduation_history", missing_ok=True)
+        return seed.withColumnRenamed("event_date", "date")
 
     def counts(self) -> DataFrame:
         """The one ``event_count`` that stands for each ``date`` of the history."""
-        history = self.history()
-        return history if self.history_file.exists else keep_first(history, ["date"], ["line_no"]).drop("line_no")
+        return keep_first(self.history(), ["date"], _in_stored_order()).drop("line_no")
 
     def events(self) -> DataFrame:
-        return self.event_file.read() if self.event_file.exists else self._raw("event_list")
+        return read_maintained(self.warehouse, self.data_dir, "event_list")
 
     def update_history(self, calendar: DataFrame, run_dates: Sequence[date]) -> int:
         """Recount the run periods, store the new history and return its number of rows."""
-        counts = recount(self.warehouse, calendar, run_dates)
-        return self.history_file.replace(merge_counts(self.history(), counts)).rows
+        self.history_file.replace(merge_counts(self.history(), recount(self.warehouse, calendar, run_dates)))
+        return load_csv_files(self.warehouse, self.history_file.paths, "graduation_counts", DAILY_COUNT_FIELDS)
 
     def update_events(self) -> int:
         """Add the history's graduation days, store the new list and return its number of rows."""
-        return self.event_file.replace(merge_events(self.events(), self.history())).rows
-
-    def load_tables(self) -> dict[str, int]:
-        """Load both files into typed tables, with a budget for the bad lines that hand edits leave."""
-        loads = {
-            "graduation_counts": (self.history_file, DAILY_COUNT_FIELDS),
-            "event_list": (self.event_file, EVENT_FIELDS),
-        }
-        return {
-            name: load_csv_files(self.warehouse, stored.paths, name, fields)
-            for name, (stored, fields) in loads.items()
-        }
+        self.event_file.replace(merge_events(self.events(), self.history()))
+        return load_csv_files(self.warehouse, self.event_file.paths, "event_list", EVENT_FIELDS)
 
     def update(self, stage: Stage, calendar: DataFrame, run_dates: Sequence[date]) -> None:
         """Both updates as restartable stages. The history is stored before the list changes."""
@@ -118,7 +114,7 @@ def upsert_counts(
     """
     state = EventState(Warehouse(spark, out_dir), data_dir)
     state.update_history(read_table(spark, data_dir, "school_calendar"), [run_date])
-    return state.history()
+    return state.warehouse.read("graduation_counts")
 
 
 def merge_event_list(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -147,7 +143,6 @@ def calendar_monthly_update(
         calendar = read_table(spark, data_dir, "school_calendar")
     with warehouse.restartable("calendar_monthly_update", run_date) as stage:
         state.update(stage, calendar, [run_date])
-        stage("load_tables", state.load_tables)
     return warehouse.read("event_list")
 
 
@@ -168,7 +163,7 @@ def backfill(
     run_dates = month_starts(first_month, last_month)
     with warehouse.restartable("backfill", run_dates) as stage:
         state.update(stage, read_table(spark, data_dir, "school_calendar"), run_dates)
-    history = state.history().withColumnRenamed("event_count", "graduation_count")
+    history = warehouse.read("graduation_counts").withColumnRenamed("event_count", "graduation_count")
     return history.join(state.events(), F.col("date").eqNullSafe(F.col("event_date")), "full").select(
         F.coalesce("date", "event_date").alias("date"), "graduation_count", "event_name", "event_count"
     )

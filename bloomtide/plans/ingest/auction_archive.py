@@ -2,59 +2,90 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bloomtide.functions.periods import batches_within, month_label
 from bloomtide.functions.sales import row_count, totals
+from bloomtide.operators.rows import literal_rows
+from bloomtide.plans.ingest.auction_landing import by_base_month, landed_auctions
 from bloomtide.schemas import RAW_TABLES
+from bloomtide.sources.files import Folder
 from bloomtide.sources.formats import CSV, bounded_listing, read_files
-from bloomtide.sources.warehouse import Table, Warehouse
+from bloomtide.sources.tables import as_declared
+from bloomtide.sources.warehouse import NULL_PARTITION, Table, Warehouse
 
 BYTES_PER_COMMIT = 2**40
-_UNDATED = "undated"
 
 
 class ArchiveMismatch(RuntimeError):
     """A month's archive does not hold as many rows as its daily files."""
 
 
+class DailyFiles(NamedTuple):
+    """Where daily files lie, the column that names their folders, and how to read some days with ``base_date``."""
+
+    paths: list[str]
+    filed_by: str
+    read: Callable[[Collection[str]], DataFrame]
+
+
 def auction_archive(warehouse: Warehouse) -> Table:
-    return warehouse.table("auction_archive", partition_by="sale_month", order_by=["market_id", "sale_date"])
+    """Every landed row, under the month of the ``base_date`` whose file it came from."""
+    return warehouse.table("auction_archive", partition_by="base_month", order_by=["market_id", "sale_date"])
 
 
-def _listing_by_month(spark: SparkSession, landing_dir: str) -> dict[str, list[int]]:
-    """Each month's bytes and a digest of its files' names, sizes and times. No file is opened."""
-    with bounded_listing(spark):
-        files = spark.read.load(landing_dir, "binaryFile", recursiveFileLookup=True)
-    folder_month = F.regexp_substr("path", F.lit(r"(?<=/sale_date=)\d{4}-\d\d"))
-    months = files.groupBy(F.coalesce(folder_month, F.lit(_UNDATED))).agg(
-        F.sum("length"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    )
-    return {month: [size, digest] for month, size, digest in months.collect()}
+def _daily_files(spark: SparkSession, data_dir: str) -> DailyFiles:
+    for table in (landed_auctions(Warehouse(spark, data_dir)), Table(spark, data_dir)):
+        if table.exists:
+            return DailyFiles(table.paths_of(table.partitions), "base_date", table.read)
+    folder = Folder(spark, data_dir)
+
+    def read(days: Collection[str]) -> DataFrame:
+        paths = [folder.pattern(f"sale_date={day}") for day in days]
+        rows = read_files(spark, paths, RAW_TABLES["auction_results"], CSV, "sale_date", basePath=folder.path)
+        return rows.withColumn("base_date", F.col("sale_date"))
 
+    return DailyFiles([folder.pattern("")], "sale_date", read)
 
-def _rows_by_month(rows: DataFrame) -> dict[str | None, int]:
-    return dict(rows.groupBy("sale_month").count().collect())
+
+def _listing_by_day(spark: SparkSession, daily: DailyFiles) -> dict[str, list[int]]:
+    """Each day's bytes and a digest of its files' names, sizes and times. No file is opened or passed over."""
+    if not daily.paths:
+        return {}
+    with bounded_listing(spark):
+        files = spark.read.load(daily.paths, "binaryFile", recursiveFileLookup=True)
+    day = F.regexp_substr("path", F.lit(rf"(?<=/{daily.filed_by}=)(\d{{4}}-\d\d-\d\d|{NULL_PARTITION})(?=/[^/]+$)"))
+    figures = F.min("path"), F.sum("length"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    days = {row[0]: row[1:] for row in files.groupBy(day).agg(*figures).collect()}
+    if None in days:
+        raise ValueError(f"{days[None][0]} does not lie in a folder {daily.filed_by}=yyyy-MM-dd")
+    return {day: [size, digest] for day, (_, size, digest) in days.items()}
 
 
-def _in_months(months: Collection[str]) -> Column:
-    return F.coalesce("sale_month", F.lit(_UNDATED)).isin(list(months))
+def _month_of(day: str) -> str | None:
+    return None if day == NULL_PARTITION else day[:7]
 
 
-def _archive_months(archive: Table, landed: DataFrame, listing: dict[str, list[int]]) -> None:
-    rows = landed.where(_in_months(listing))
+def _archive_days(archive: Table, daily: DailyFiles, listing: Mapping[str, list[int]]) -> None:
+    """Rewrite the months of the listed days, with these days' files in place of what was archived for them."""
+    months = set(map(_month_of, listing))
+    rows = by_base_month(as_declared(daily.read(listing), "auction_results", "base_date"))
+    if archive.exists:
+        day = F.coalesce(F.col("base_date").cast("string"), F.lit(NULL_PARTITION))
+        rows = rows.unionByName(archive.read(months).where(~day.isin(list(listing))))
 
     def same_row_counts(written: DataFrame) -> None:
-        expected, found = _rows_by_month(rows), _rows_by_month(written)
+        expected, found = (dict(side.groupBy("base_month").count().collect()) for side in (rows, written))
         if found != expected:
             raise ArchiveMismatch(f"the daily files hold {expected} rows, but the archive {found}")
 
-    partitions = {None if month == _UNDATED else month for month in listing}
     compacted = {**archive.marks.get("compacted", {}), **listing}
-    archive.replace_partitions(rows, partitions, {"compacted": compacted}, same_row_counts)
+    archive.replace_partitions(rows, months, {"compacted": compacted}, same_row_counts)
 
 
 def compact_auction_files(
@@ -64,28 +95,30 @@ def compact_auction_files(
     *,
     bytes_per_commit: int = BYTES_PER_COMMIT,
 ) -> DataFrame:
-    """Compact the daily CSV folders ``<data_dir>/sale_date=...`` into a typed archive filed by month.
+    """Compact daily auction CSV files into a typed archive filed by month.
 
-    A month is published only once its row count matches an independent count of its files, and is
-    compacted again only if those files have changed, so a restart keeps finished months. Returns the
-    archive's totals per month and market.
+    ``data_dir`` is a warehouse with landed auctions, its folder ``landing/auction``, or a plain folder of
+    ``sale_date=yyyy-MM-dd`` folders; a file that lies anywhere else is an error. Only new and changed days are
+    read, and they replace just those days of their month, so a restart keeps finished months. A month is
+    published once its row count matches a separate count of its sources. Returns the archive's totals per
+    sale month and market.
     """
-    archive = auction_archive(Warehouse(spark, out_dir))
-    daily = read_files(spark, [data_dir], RAW_TABLES["auction_results"], CSV, "sale_date")
-    landed = daily.withColumn("sale_month", month_label("sale_date"))
+    archive, daily = auction_archive(Warehouse(spark, out_dir)), _daily_files(spark, data_dir)
     compacted = archive.marks.get("compacted", {})
-    listing = _listing_by_month(spark, data_dir)
-    pending = sorted((month, files[0]) for month, files in listing.items() if compacted.get(month) != files)
-    for months in batches_within(pending, bytes_per_commit):
-        _archive_months(archive, landed, {month: listing[month] for month in months})
+    pending = {day: files for day, files in _listing_by_day(spark, daily).items() if compacted.get(day) != files}
+    bytes_by_month: Counter[str | None] = Counter()
+    for day, (size, _) in sorted(pending.items()):
+        bytes_by_month[_month_of(day)] += size
+    for months in batches_within(bytes_by_month.items(), bytes_per_commit):
+        _archive_days(archive, daily, {day: files for day, files in pending.items() if _month_of(day) in months})
     archive.update_view()
-    return monthly_market_totals(archive.read_or(landed))
+    return monthly_market_totals(archive.read_or(literal_rows(spark, [], RAW_TABLES["auction_results"])))
 
 
 def monthly_market_totals(archived: DataFrame) -> DataFrame:
     """Control totals per month and market. Sale days are counted as bits, which saves a second distinct."""
     day_bits = F.bit_or(F.expr("shiftleft(1L, day(sale_date))"))
-    return archived.groupBy("sale_month", "market_id").agg(
+    return archived.groupBy(month_label("sale_date").alias("sale_month"), "market_id").agg(
         row_count(),
         F.coalesce(F.bit_count(day_bits), F.lit(0)).cast("bigint").alias("sale_days"),
         F.count_distinct(F.when(F.col("variety_name") != "", F.col("variety_name"))).alias("varieties"),

@@ -4,32 +4,34 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bloomtide.functions.periods import batches_within
 from bloomtide.functions.sales import row_count, sums
 from bloomtide.operators.joins import join_lookup
-from bloomtide.operators.paging import walked_record_count
-from bloomtide.plans.ingest.auction_landing import MARKET_DAY, by_base_month, complete_day_records, walk_market_days
+from bloomtide.plans.ingest.auction_landing import (
+    MARKET_DAY,
+    auction_store,
+    complete_day_records,
+    market_day_outcomes,
+    start_auction_store,
+    walk_market_days,
+)
 from bloomtide.session import checkpointed
+from bloomtide.sources.feeds import AUCTION, parse_once
 from bloomtide.sources.tables import read_table
-from bloomtide.sources.warehouse import Table, Warehouse
+from bloomtide.sources.warehouse import KeyedTable, Warehouse
 
 RESPONSES_PER_COMMIT = 20_000_000
 
 
-def auction_store(warehouse: Warehouse) -> Table:
-    """All auction rows by the market and ``base_date`` they are filed under, sorted within month folders."""
-    return warehouse.table("auction_store", partition_by="base_month", order_by=MARKET_DAY)
+def catchup_ledger(warehouse: Warehouse) -> KeyedTable:
+    """Each replayed market-day's ``outcome``, and how many ``responses`` it had; null while it is being stored."""
+    return warehouse.keyed_table("auction_catchup_ledger", MARKET_DAY, partition_by="base_date")
 
 
-def catchup_ledger(warehouse: Warehouse) -> Table:
-    """Each replayed market-day's ``outcome``, and how many ``responses`` it had at the time."""
-    return warehouse.table("auction_catchup_ledger")
-
-
-def _unfinished(responses: DataFrame, ledger: Table) -> DataFrame:
+def _unfinished(responses: DataFrame, ledger: KeyedTable) -> DataFrame:
     """The responses of market-days that were never replayed, that failed, or that were refetched since."""
     if not ledger.exists:
         return responses
@@ -39,48 +41,48 @@ def _unfinished(responses: DataFrame, ledger: Table) -> DataFrame:
     return join_lookup(responses, unfinished.select(*MARKET_DAY), MARKET_DAY)
 
 
-def _commit_days(warehouse: Warehouse, starting: DataFrame, responses: DataFrame, in_batch: Column) -> None:
-    """Update the store, then the ledger. A stop between the two only repeats a harmless replacement."""
-    responses = responses.where(in_batch)
-    pages = checkpointed(walk_market_days(responses))
-    landed = by_base_month(complete_day_records(responses, pages))
-    auction_store(warehouse).upsert(landed, MARKET_DAY, initial=by_base_month(starting))
+def _commit_days(warehouse: Warehouse, responses: DataFrame) -> None:
+    """Note the outcomes, update the store, then mark the days finished.
 
-    days = pages.groupBy(*MARKET_DAY, "day_complete").agg(
-        F.sum("attempts").alias("responses"), F.sum(walked_record_count()).alias("record_count")
-    )
-    started_with = starting.where(in_batch).groupBy(*MARKET_DAY).agg(row_count("starting_rows"))
-    outcome = (
-        F.when(~F.col("day_complete"), "failed")
-        .when(F.col("record_count") == 0, "empty")
-        .when(F.col("starting_rows") > 0, "replaced")
-        .otherwise("added")
-    )
-    entries = days.join(started_with, MARKET_DAY, "left").withColumn("outcome", outcome)
-    catchup_ledger(warehouse).upsert(entries.select(*MARKET_DAY, "responses", "outcome"), MARKET_DAY)
+    A stop in between only repeats a harmless replacement, and the note keeps a day that was added from
+    passing for replaced the second time.
+    """
+    store, ledger = auction_store(warehouse), catchup_ledger(warehouse)
+    parsed = parse_once(responses, AUCTION)
+    pages = checkpointed(walk_market_days(parsed))
+    days = market_day_outcomes(pages)
+
+    held = store.lookup(days, ["market_id"]).select(*MARKET_DAY).distinct() if store.exists else days.limit(0)
+    if ledger.exists:
+        being_added = ledger.lookup(days, MARKET_DAY).where(F.isnull("responses") & (F.col("outcome") == "added"))
+        held = held.join(being_added, MARKET_DAY, "left_anti")
+    known = days.join(held.select(*MARKET_DAY, F.lit("replaced").alias("effect")), MARKET_DAY, "left")
+    outcome = F.coalesce(F.nullif("outcome", F.lit("landed")), "effect", F.lit("added"))
+    entries = checkpointed(known.select(*MARKET_DAY, "responses", outcome.alias("outcome")))
+
+    ledger.revise(entries.withColumn("responses", F.lit(None).cast("bigint")))
+    store.upsert(complete_day_records(parsed, pages), MARKET_DAY)
+    ledger.revise(entries)
 
 
 def catch_up(
-    warehouse: Warehouse,
-    history: DataFrame,
-    responses: DataFrame,
-    responses_per_commit: int = RESPONSES_PER_COMMIT,
-) -> None:
-    """Replay the unfinished market-days of ``responses`` into a store that starts as ``history``.
+    warehouse: Warehouse, data_dir: str, responses: DataFrame, responses_per_commit: int = RESPONSES_PER_COMMIT
+) -> int:
+    """Replay the unfinished market-days of ``responses`` into the store, and return how many stand failed.
 
     Days are committed in date order, as many at a time as fit ``responses_per_commit``, which bounds
     the work that a stop can cost.
     """
-    starting = history.withColumn("base_date", F.col("sale_date"))
-    ledger = catchup_ledger(warehouse)
+    store, ledger = start_auction_store(warehouse, data_dir), catchup_ledger(warehouse)
     unfinished = _unfinished(responses, ledger)
     per_date = sorted(unfinished.groupBy(F.col("base_date").cast("string")).count().collect())
     for dates in batches_within(per_date, responses_per_commit):
-        _commit_days(warehouse, starting, unfinished, F.col("base_date").between(dates[0], dates[-1]))
-    if not ledger.exists:
-        # With nothing to replay, the store still has to start.
-        _commit_days(warehouse, starting, unfinished, F.lit(False))
-    auction_store(warehouse).update_view()
+        _commit_days(warehouse, unfinished.where(F.col("base_date").between(dates[0], dates[-1])))
+    if not (ledger.exists and store.exists):
+        # With nothing to replay, the tables still need their columns.
+        _commit_days(warehouse, responses.limit(0))
+    store.update_view()
+    return warehouse.report("auction_failed_days", ledger.read().where(F.col("outcome") == "failed").drop("outcome"))
 
 
 def auction_catchup(
@@ -92,9 +94,10 @@ def auction_catchup(
     last_day: date | None = None,
     responses_per_commit: int = RESPONSES_PER_COMMIT,
 ) -> DataFrame:
-    """Bring the auction store up to date with every fetched market-day of a range, resuming after a stop.
+    """Bring the table ``auction_results`` up to date with every fetched market-day of a range, resuming after a stop.
 
-    A completely fetched market-day replaces its stored rows whole; failed and empty ones keep theirs.
+    The table starts from the history in ``data_dir``. A completely fetched market-day replaces its stored rows
+    whole; empty ones keep theirs, as do failed ones, which are listed in ``reports/auction_failed_days``.
     Returns each dated market-day's outcome (replaced, added, empty, failed or untouched) with the
     rows and quantity that the store now holds for it.
     """
@@ -104,7 +107,7 @@ def auction_catchup(
         responses = responses.where(F.col("base_date") >= first_day)
     if last_day:
         responses = responses.where(F.col("base_date") <= last_day)
-    catch_up(warehouse, read_table(spark, data_dir, "auction_results"), responses, responses_per_commit)
+    catch_up(warehouse, data_dir, responses, responses_per_commit)
 
     dated = auction_store(warehouse).read().where(F.col("base_date").isNotNull())
     held = dated.groupBy(*MARKET_DAY).agg(row_count(), *sums("tot_qty"))

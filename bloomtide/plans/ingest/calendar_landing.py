@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bloomtide.functions.periods import Period, month_starts
@@ -20,10 +20,10 @@ from bloomtide.operators.paging import (
 from bloomtide.operators.rows import literal_rows, union_all
 from bloomtide.plans.ingest.file_loads import read_roster_file
 from bloomtide.schemas import CALENDAR_FIELDS, column_names
-from bloomtide.session import checkpointed, materialize
-from bloomtide.sources.feeds import CALENDAR, is_readable, parse_responses, typed_records
+from bloomtide.session import checkpointed
+from bloomtide.sources.feeds import CALENDAR, is_readable, parse_once, typed_records
 from bloomtide.sources.formats import CSV
-from bloomtide.sources.tables import read_table
+from bloomtide.sources.tables import read_seed, read_table
 from bloomtide.sources.warehouse import Table, Warehouse
 
 RUN_DATES = month_starts(date(2024, 1, 1), date(2024, 4, 1))
@@ -36,17 +36,25 @@ def listed_schools(roster: DataFrame) -> DataFrame:
 
 def school_fetches(roster: DataFrame, periods: Sequence[Period]) -> DataFrame:
     """One fetch per listed school and period."""
-    ranges = [
-        F.struct(F.lit(period.first_ymd).alias("from_ymd"), F.lit(period.last_ymd).alias("to_ymd"))
-        for period in periods
-    ]
-    return listed_schools(roster).select(*SCHOOL, F.inline(F.array(*ranges)))
+    ranges = F.array(*(F.struct(F.lit(period.first_ymd), F.lit(period.last_ymd)) for period in periods))
+    each_period = F.inline(ranges.cast("array<struct<from_ymd string, to_ymd string>>"))
+    return listed_schools(roster).select(*SCHOOL, each_period)
+
+
+def _in_periods(periods: Sequence[Period]) -> Column:
+    return F.col("from_ymd").isin([period.first_ymd for period in periods])
+
+
+def _month_of(ymd: str) -> Column:
+    """The ``yyyy-MM`` that a ``yyyyMMdd`` starts with, or null."""
+    label = F.concat_ws("-", F.substring(ymd, 1, 4), F.substring(ymd, 5, 2))
+    return F.when(F.col(ymd).rlike("^[0-9]{4}(0[1-9]|1[0-2])"), label)
 
 
 def walk_school_months(roster: DataFrame, responses: DataFrame, periods: Sequence[Period]) -> DataFrame:
     """Walk the pages of every listed school in every period. Other periods' bodies are not parsed."""
-    in_periods = responses.where(F.col("from_ymd").isin([period.first_ymd for period in periods]))
-    return walk_pages(school_fetches(roster, periods), page_verdicts(in_periods, CALENDAR), CALENDAR)
+    verdicts = page_verdicts(responses.where(_in_periods(periods)), CALENDAR)
+    return walk_pages(school_fetches(roster, periods), verdicts, CALENDAR)
 
 
 def landed_calendar(warehouse: Warehouse) -> Table:
@@ -63,7 +71,8 @@ def land_calendar_months(
     periods = [Period.rest_of_month(run_date) for run_date in sorted(set(run_dates))]
     if not periods or len({period.month for period in periods}) < len(periods):
         raise ValueError("give one run date for each month to land")
-    pages = checkpointed(walk_school_months(roster, responses, periods))
+    parsed = parse_once(responses.where(_in_periods(periods)), CALENDAR)
+    pages = checkpointed(walk_school_months(roster, parsed, periods))
     warehouse.report("calendar_failed_requests", failed_requests(pages, CALENDAR))
 
     rows_if_complete = F.when(F.every(is_complete()), F.sum(walked_record_count()))
@@ -71,18 +80,18 @@ def land_calendar_months(
     rows = {period.month: by_start.get(period.first_ymd, 0) for period in periods}
     complete = [period for period in periods if rows[period.month] is not None]
 
-    landing = F.col("from_ymd").isin([period.first_ymd for period in complete])
-    records = walked_records(responses.where(landing), pages.where(landing), CALENDAR, ["from_ymd"])
-    run_month = F.concat_ws("-", F.substring("from_ymd", 1, 4), F.substring("from_ymd", 5, 2))
-    filed = records.withColumn("run_month", run_month).drop("from_ymd")
+    records = walked_records(parsed, pages.where(_in_periods(complete)), CALENDAR, ["from_ymd"])
+    filed = records.withColumn("run_month", _month_of("from_ymd")).drop("from_ymd")
     landed_calendar(warehouse).replace_partitions(filed, {period.month for period in complete})
     warehouse.note("calendar_monthly_landing", rows_by_month=rows)
     return rows
 
 
 def load_landed_calendar(warehouse: Warehouse, months: Collection[str]) -> int:
-    """Replace these months of the raw table ``school_calendar`` by their landed files; return the rows loaded."""
+    """Replace these months of the warehouse's ``school_calendar`` by their landed files; return the rows loaded."""
     table = warehouse.table("school_calendar", partition_by="run_month")
+    if not table.exists and (seed := read_seed(warehouse.spark, warehouse.root, "school_calendar")) is not None:
+        table.replace(seed.withColumn("run_month", _month_of("event_ymd")))
     loaded = table.replace_partitions(landed_calendar(warehouse).read(months), months).rows
     table.update_view()
     return loaded
@@ -125,8 +134,7 @@ def calendar_xml_records(spark: SparkSession, data_dir: str, out_dir: str | None
     Superseded pages and unlisted schools are included, so any entry can be traced to what the feed
     sent. Responses that yield nothing are listed in ``reports/calendar_unusable_responses``.
     """
-    responses = read_table(spark, data_dir, "calendar_pages")
-    parsed = materialize(parse_responses(responses, CALENDAR).drop("body"))
-    unusable = parsed.where(~is_readable()).drop("records")
+    parsed = parse_once(read_table(spark, data_dir, "calendar_pages"), CALENDAR)
+    unusable = parsed.where(~is_readable()).drop("records", "record_count")
     Warehouse(spark, out_dir).report("calendar_unusable_responses", unusable)
     return typed_records(parsed, CALENDAR, ["response_id"]).withColumnRenamed("record_no", "row_no")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bloomtide.schemas import AUCTION_FIELDS, ROSTER_FIELDS, Field, column_names
-from bloomtide.session import checkpointed
+from bloomtide.session import materialize
 from bloomtide.sources.uploads import (
     UPLOAD,
     bind_by_header,
@@ -45,12 +45,21 @@ def load_by_header(
     warehouse: Warehouse, uploads: DataFrame, name: str, fields: Sequence[Field], required: Sequence[str] = ()
 ) -> DataFrame:
     """Rebuild the table ``name`` from each path's latest upload, so a replaced file leaves no rows behind."""
-    lines = parse_lines(checkpointed(latest_uploads(uploads)), fields, required)
+    parsed = parse_lines(latest_uploads(uploads), fields, required)
+    lines = materialize(parsed.withColumn("line", F.when(F.col("fault").isNotNull(), F.col("line"))))
     left_out = lines.where(F.col("fault").isNotNull()).select(*UPLOAD, "line_no", "line", "fault")
     loaded = lines.where(F.col("fault").isNull()).select("object_name", *column_names(fields))
     return publish_load(warehouse, name, loaded, left_out)
 
 
+def load_auction_files(warehouse: Warehouse, uploads: DataFrame) -> DataFrame:
+    return load_by_header(warehouse, uploads, "auction_files", AUCTION_FIELDS)
+
+
+def load_rosters(warehouse: Warehouse, uploads: DataFrame) -> DataFrame:
+    return load_by_header(warehouse, uploads, "school_roster", ROSTER_FIELDS, _SCHOOL_CODES)
+
+
 def read_roster_file(spark: SparkSession, path: str) -> DataFrame:
     """The schools in the CP949 roster files at ``path``."""
     lines = parse_lines(files_as_uploads(spark, path, "roster"), ROSTER_FIELDS, _SCHOOL_CODES)
@@ -61,10 +70,10 @@ def auction_files_load(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Load the uploaded daily auction files into the typed table ``auction_files``.
 
     Each file's own header binds its columns, so reordered, added and absent ones do no harm. Lines
-    with the wrong number of fields go to ``reports/auction_files_quarantine``.
+    with the wrong number of fields go to ``reports/auction_files_quarantine``. The files name no market, so
+    they stay a table of their own, which any job reads with ``--table auction_results auction_files``.
     """
-    uploads = read_uploads(spark, data_dir, "auction")
-    return load_by_header(Warehouse(spark, out_dir), uploads, "auction_files", AUCTION_FIELDS)
+    return load_auction_files(Warehouse(spark, out_dir), read_uploads(spark, data_dir, "auction"))
 
 
 def roster_cp949_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -72,5 +81,4 @@ def roster_cp949_load(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Lines with the wrong number of fields or without both codes go to ``reports/school_roster_quarantine``.
     """
-    uploads = read_uploads(spark, data_dir, "roster")
-    return load_by_header(Warehouse(spark, out_dir), uploads, "school_roster", ROSTER_FIELDS, _SCHOOL_CODES)
+    return load_rosters(Warehouse(spark, out_dir), read_uploads(spark, data_dir, "roster"))

@@ -2,42 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bloomtide.functions.parsing import detected_type, parse_as
 from bloomtide.plans.ingest.file_loads import publish_load
-from bloomtide.schemas import WEATHER_FIELDS, Field
-from bloomtide.session import checkpointed
+from bloomtide.schemas import WEATHER_FIELDS, Field, column_names
+from bloomtide.session import materialize
 from bloomtide.sources.tables import read_table
 from bloomtide.sources.uploads import (
     UPLOAD,
     bind_by_header,
     data_lines,
     fits_header,
-    headed_lines,
     latest_uploads,
     read_uploads,
     with_header,
 )
-from bloomtide.sources.views import quoted
-from bloomtide.sources.warehouse import WRITE_COLUMN, Warehouse
+from bloomtide.sources.warehouse import Warehouse
 
-MAX_COLUMNS = 2000
+OTHER_FIELDS = "other_fields"
 
 
-def _cells(uploads: DataFrame) -> DataFrame:
+def _lines_with_header(uploads: DataFrame) -> DataFrame:
+    return data_lines(with_header(uploads), F.col("header_no") - 1)
+
+
+def _is_data() -> Column:
+    return F.col("line_no") > F.col("header_no")
+
+
+def _cells(lines: DataFrame) -> DataFrame:
     """One row per field of each line that fits its header.
 
     The header line takes part with empty values, so a file without data still shows its columns.
     """
-    lines = data_lines(with_header(uploads), F.col("header_no") - 1).where(fits_header())
-    is_data = F.col("line_no") > F.col("header_no")
-    cells = lines.select(
+    cells = lines.where(fits_header()).select(
         "file_id",
-        is_data.alias("is_data"),
+        _is_data().alias("is_data"),
         F.posexplode(F.arrays_zip("header", "fields")).alias("position", "cell"),
     )
     return cells.select(
@@ -53,62 +57,70 @@ def csv_schema_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
     All values are examined, not a sample, so one stray value makes its column a string.
     """
-    cells = _cells(read_table(spark, data_dir, "csv_files"))
+    cells = _cells(_lines_with_header(read_table(spark, data_dir, "csv_files")))
     return cells.groupBy("file_id", "column_no", "column_name").agg(
         detected_type(F.col("value")).alias("detected_type"), F.count("value").alias("filled_values")
     )
 
 
-def _storable_names(keys: Iterable[str]) -> dict[str, str]:
+def _other_fields(known: Sequence[Field]) -> Column:
+    """A line's filled fields under header names that are not ``known``. The first of a repeated name counts."""
+
+    def is_other(cell: Column, position: Column) -> Column:
+        is_known = cell["header"].isin([field.key for field in known])
+        return ~is_known & (cell["fields"] != "") & (F.array_position("header", cell["header"]) == position + 1)
+
+    return F.map_from_entries(F.filter(F.arrays_zip("header", "fields"), is_other)).alias(OTHER_FIELDS)
+
+
+def load_inferred(warehouse: Warehouse, uploads: DataFrame, name: str, known: Sequence[Field] = ()) -> DataFrame:
+    """Replace the table ``name`` by each path's latest upload, with every column that any of them has.
+
+    The ``known`` fields become columns of their declared types. Stray headers can name any number of others,
+    so those are kept in the map ``other_fields``. The table ``<name>_columns`` lists each name with the type
+    that fits all its values, and ``read_inferred`` turns them into typed columns.
+    """
+    split = _lines_with_header(latest_uploads(uploads))
+    lines = materialize(split.withColumn("line", F.when(~fits_header(), F.col("line"))))
+    rows = lines.where(_is_data() & fits_header()).select("object_name", *bind_by_header(known), _other_fields(known))
+    table = publish_load(warehouse, name, rows, lines.where(~fits_header()).select(*UPLOAD, "line_no", "line"))
+    types = _cells(lines).groupBy("column_name").agg(detected_type(F.col("value")).alias("detected_type"))
+    is_known = F.col("column_name").isin([field.key for field in known])
+    warehouse.table(f"{name}_columns").replace(types.withColumn("known", is_known))
+    return table
+
+
+def _distinct_names(keys: Iterable[str], taken: Iterable[str]) -> dict[str, str]:
     """A column name for each header name. Spark cannot store a blank one, or two that differ only in case."""
-    names: dict[str, str] = {}
-    taken = {"", WRITE_COLUMN}
+    names, used = {}, {"", *map(str.lower, taken)}
     for key in keys:
         name = key
-        while name.lower() in taken:
+        while name.lower() in used:
             name += "_"
-        taken.add(name.lower())
+        used.add(name.lower())
         names[key] = name
     return names
 
 
-def detect_fields(uploads: DataFrame, known: Sequence[Field] = ()) -> list[Field]:
-    """One field per header name of any upload, with the type that fits its values in all of them.
-
-    ``known`` fields come first. Those declared as text stay text, since a code may look like a number.
-    """
-    columns = _cells(uploads).groupBy("column_name").agg(detected_type(F.col("value")))
-    types = dict(columns.limit(MAX_COLUMNS + 1).collect())
-    if len(types) > MAX_COLUMNS:
-        raise ValueError(f"the files name over {MAX_COLUMNS} columns; some probably lack their header")
-    types.update({field.key: "string" for field in known if field.dtype == "string"})
-    leading = [field.key for field in known]
-    names = _storable_names([*leading, *sorted(set(types) - set(leading))])
-    return [Field(key, name, types.get(key, "string")) for key, name in names.items()]
-
-
-def load_inferred(warehouse: Warehouse, uploads: DataFrame, name: str, known: Sequence[Field] = ()) -> DataFrame:
-    """Replace the table ``name`` by each path's latest upload, under the columns and types found in them."""
-    uploads = checkpointed(latest_uploads(uploads))
-    fields = detect_fields(uploads, known)
-    lines = headed_lines(uploads)
-    left_out = lines.where(~fits_header()).select(*UPLOAD, "line_no", "line")
-    return publish_load(warehouse, name, lines.where(fits_header()).select(bind_by_header(fields)), left_out)
+def read_inferred(warehouse: Warehouse, name: str, keys: Sequence[str] | None = None) -> DataFrame:
+    """A table of ``load_inferred`` with its other fields, or those in ``keys``, as columns of their detected types."""
+    table, detected = warehouse.read(name), warehouse.read(f"{name}_columns").where(~F.col("known"))
+    wanted = detected if keys is None else detected.where(F.col("column_name").isin(list(keys)))
+    types = dict(sorted(wanted.select("column_name", "detected_type").collect()))
+    names = _distinct_names(types, table.columns)
+    typed = [parse_as(F.col(OTHER_FIELDS)[key], types[key]).alias(column) for key, column in names.items()]
+    return table.select("*", *typed).drop(OTHER_FIELDS)
 
 
-def _as_declared(field: Field, stored_types: Mapping[str, str]) -> Column:
-    value = F.col(quoted(field.key))
-    if stored_types[field.key] != field.dtype:
-        value = parse_as(value.cast("string"), field.dtype)
-    return value.alias(field.column)
+def load_weather_files(warehouse: Warehouse, uploads: DataFrame) -> DataFrame:
+    return load_inferred(warehouse, uploads, "weather_days", WEATHER_FIELDS)
 
 
 def weather_table_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Reload the table ``weather_files`` from the latest weather uploads, under detected columns and types.
+    """Reload the raw table ``weather_days`` from the latest weather uploads, detecting their columns and types.
 
-    The table keeps every column that any file has. Lines with the wrong number of fields go to
-    ``reports/weather_files_quarantine``. Returns the table's standard weather columns in their usual types.
+    The table keeps every column that any file has, and ``weather_days_columns`` lists them. Lines with the
+    wrong number of fields go to ``reports/weather_days_quarantine``. Returns the standard weather columns.
     """
-    uploads = read_uploads(spark, data_dir, "weather")
-    table = load_inferred(Warehouse(spark, out_dir), uploads, "weather_files", WEATHER_FIELDS)
-    return table.select([_as_declared(field, dict(table.dtypes)) for field in WEATHER_FIELDS])
+    table = load_weather_files(Warehouse(spark, out_dir), read_uploads(spark, data_dir, "weather"))
+    return table.select(*column_names(WEATHER_FIELDS))

@@ -1,79 +1,141 @@
-"""Filling the response logs from the live feeds."""
+"""Filling the response logs from the live feeds: one day, a range of days and months, or all of them again."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bloomtide.functions.periods import Period
-from bloomtide.operators.paging import failed_requests, page_verdicts, walk_pages
-from bloomtide.plans.ingest.auction_landing import category_fetches
-from bloomtide.plans.ingest.calendar_landing import school_fetches
+from bloomtide.functions.events import GRADUATION
+from bloomtide.functions.parsing import compact_date
+from bloomtide.functions.periods import Period, batches_within, month_starts
+from bloomtide.functions.sales import row_count
+from bloomtide.operators.paging import REPEATED_PAGE, failed_requests, page_verdicts, walk_pages
+from bloomtide.operators.rows import literal_rows, union_all
+from bloomtide.plans.ingest.auction_landing import (
+    MARKET_DAY,
+    category_fetches,
+    land_auction_days,
+    landed_auctions,
+    market_day_outcomes,
+)
+from bloomtide.plans.ingest.calendar_landing import land_calendar_months, landed_calendar, school_fetches
 from bloomtide.plans.ingest.weather_snapshot import history_request
 from bloomtide.plans.quality.feed_audits import summarise_responses
+from bloomtide.session import checkpointed
 from bloomtide.sources.feeds import AUCTION, CALENDAR, WEATHER, Feed, count_records, is_readable
-from bloomtide.sources.fetching import PAGES_PER_RUN, Fetcher, HttpTransport, Transport
-from bloomtide.sources.tables import read_table
+from bloomtide.sources.fetching import Fetcher, HttpTransport, Transport
+from bloomtide.sources.tables import read_markets_spread, read_table
 from bloomtide.sources.warehouse import Warehouse
 
 # The largest pages that the paged services hand out.
 PAGE_SIZES = {AUCTION: 3000, CALENDAR: 1000}
 
+FETCHES_PER_COMMIT = 1_000_000
+
+# The request column that names the day or month of a fetch.
+_PERIODS = {AUCTION: "base_date", WEATHER: "end_dt", CALENDAR: "from_ymd"}
+
 # Spark numbers the rows of task n from n * 2**33.
 _IDS_PER_TASK = 2**33
 
 
-def _next_pages(fetches: DataFrame, logged: DataFrame, feed: Feed) -> DataFrame:
-    """The page at which each fetch has to go on: 1 for a new one, and none for a finished one."""
-    pages = walk_pages(fetches, page_verdicts(logged, feed), feed)
-    page_size = F.lit(PAGE_SIZES[feed]).alias(feed.size_column)
-    return failed_requests(pages, feed).select(*feed.request_keys, page_size)
+def _logged(warehouse: Warehouse, feed: Feed, since: int | None = None) -> DataFrame:
+    log = read_table(warehouse.spark, warehouse.root, feed.log_table, missing_ok=True)
+    return log if since is None else log.where(F.col("response_id") >= since)
 
 
-def outstanding_requests(warehouse: Warehouse, data_dir: str, run_day: date) -> dict[Feed, DataFrame]:
-    """What is still to be asked on ``run_day``: its auctions, the weather so far, its month's calendars."""
-    spark = warehouse.spark
+def next_response_id(warehouse: Warehouse, feed: Feed) -> int:
+    """An id above all that the feed's log holds."""
+    noted = warehouse.table(feed.log_table).marks.get("next_response_id")
+    return noted or (_logged(warehouse, feed).agg(F.max("response_id")).first()[0] or 0) + 1
 
-    def logged(feed: Feed, column: str, value: object) -> DataFrame:
-        log = read_table(spark, warehouse.root, feed.log_table, missing_ok=True)
-        return log.where(F.col(column) == value)
 
-    markets = read_table(spark, data_dir, "markets")
-    categories = category_fetches(markets.withColumn("base_date", F.lit(run_day)))
+def _outstanding(fetches: DataFrame, responses: DataFrame, feed: Feed) -> DataFrame:
+    """The request at which each of the ``fetches`` that the counted ``responses`` leave unfinished stands."""
+    if feed.page_column:
+        return failed_requests(walk_pages(fetches, page_verdicts(responses, feed), feed), feed)
+    return fetches.join(responses.where(is_readable()), feed.request_keys, "left_anti")
 
-    month = Period.rest_of_month(run_day.replace(day=1))
-    schools = school_fetches(read_table(spark, data_dir, "school_roster"), [month])
 
-    history = history_request(run_day)
-    stored_weather = read_table(spark, data_dir, "weather_days", missing_ok=True)
-    stations = stored_weather.select("stn_id").union(markets.select("stn_id")).dropna().distinct()
-    histories = stations.withColumns({name: F.lit(value) for name, value in history.items()})
-    answered = count_records(logged(WEATHER, "end_dt", history["end_dt"]), WEATHER).where(is_readable())
-    return {
-        AUCTION: _next_pages(categories, logged(AUCTION, "base_date", run_day), AUCTION),
-        WEATHER: histories.join(answered, WEATHER.request_keys, "left_anti"),
-        CALENDAR: _next_pages(schools, logged(CALENDAR, "from_ymd", month.first_ymd), CALENDAR),
-    }
+def _next_requests(outstanding: DataFrame, feed: Feed) -> DataFrame:
+    """Go on where a fetch stopped. One that kept repeating a page starts over, as only that shows a repeat."""
+    if not feed.page_column:
+        return outstanding
+    page = F.when(F.col("reason") == REPEATED_PAGE, 1).otherwise(F.col(feed.page_column)).alias(feed.page_column)
+    return outstanding.select(*feed.fetch_keys, page, F.lit(PAGE_SIZES[feed]).alias(feed.size_column))
+
 
+def _append_to_log(warehouse: Warehouse, feed: Feed, requests: DataFrame, fetcher: Fetcher) -> None:
+    """Responses go straight from the fetching task to its file. If that task is lost and run again, only the
+    attempt that finishes is committed, so no response is stored twice."""
+    first_id = next_response_id(warehouse, feed)
+    response_id = (F.monotonically_increasing_id() + first_id).alias("response_id")
+    marks = {"next_response_id": first_id + fetcher.concurrency * _IDS_PER_TASK}
+    warehouse.table(feed.log_table).append(fetcher.fetch(requests, feed).select(response_id, "*"), marks)
 
-def fetch_and_log(warehouse: Warehouse, requests: Mapping[Feed, DataFrame], fetcher: Fetcher) -> DataFrame:
-    """Append the responses to each feed's log and summarise the logs.
 
-    Responses go straight from the fetching task to its file. If that task is lost and run again, only
-    the attempt that finishes is committed, so no response is stored twice.
+def fetch_unfinished(
+    warehouse: Warehouse,
+    feed: Feed,
+    fetches: DataFrame,
+    fetcher: Fetcher,
+    since: int | None = None,
+    fetches_per_commit: int = FETCHES_PER_COMMIT,
+) -> DataFrame:
+    """Send those ``fetches`` that the log, or its part from the id ``since``, does not show as finished.
+
+    Whole periods are committed at a time, as many as fit ``fetches_per_commit``, which bounds the calls that a
+    stop can cost. What is unfinished even then goes to ``reports/<feed>_failed_fetches``. Returns this run's
+    responses with their ``state`` and ``record_count`` in place of their bodies.
     """
-    logs = {}
-    for feed, wanted in requests.items():
-        log = warehouse.table(feed.log_table)
-        first_id = log.marks.get("next_response_id", 1)
-        response_id = (F.monotonically_increasing_id() + first_id).alias("response_id")
-        responses = fetcher.fetch(wanted, feed).select(response_id, "*")
-        log.append(responses, {"next_response_id": first_id + fetcher.concurrency * _IDS_PER_TASK})
-        logs[feed] = log.read().where(F.col("response_id") >= first_id)
-    return summarise_responses(logs, ["feed"])
+    period = F.col(_PERIODS[feed])
+
+    def counted(responses: DataFrame) -> DataFrame:
+        return checkpointed(count_records(responses, feed).drop("body"))
+
+    first, last = fetches.agg(F.min(period).cast("string"), F.max(period).cast("string")).first()
+    earlier = counted(_logged(warehouse, feed, since).where(period.between(first, last)))
+    requests = checkpointed(_next_requests(_outstanding(fetches, earlier, feed), feed))
+    first_id = next_response_id(warehouse, feed)
+    per_period = sorted(requests.groupBy(period.cast("string")).count().collect())
+    for periods in batches_within(per_period, fetches_per_commit):
+        _append_to_log(warehouse, feed, requests.where(period.between(periods[0], periods[-1])), fetcher)
+    if not warehouse.table(feed.log_table).exists:
+        # The landing jobs expect a log, even if there was nothing to ask.
+        _append_to_log(warehouse, feed, requests, fetcher)
+
+    fetched = counted(_logged(warehouse, feed, first_id))
+    warehouse.report(f"{feed.name}_failed_fetches", _outstanding(fetches, earlier.union(fetched), feed))
+    return fetched
+
+
+def _live_fetcher(
+    spark: SparkSession, data_dir: str, transport: Transport | None, concurrency: int, retry_delay_seconds: float
+) -> Fetcher:
+    transport = transport or HttpTransport.from_settings(spark)
+    is_one_market = isinstance(transport, HttpTransport) and "{market_id}" not in transport.urls[AUCTION.name]
+    if is_one_market and read_table(spark, data_dir, "markets").select("market_id").distinct().count() > 1:
+        raise ValueError("with several markets the auction URL must hold {market_id}, or all would get the same sales")
+    return Fetcher(transport, concurrency, retry_delay_seconds)
+
+
+def fetch_day(warehouse: Warehouse, data_dir: str, run_day: date, fetcher: Fetcher) -> DataFrame:
+    """Fetch what belongs to ``run_day``: its auctions, the weather so far and its month's calendars."""
+    spark = warehouse.spark
+    markets = read_table(spark, data_dir, "markets")
+    stored_weather = read_table(spark, data_dir, "weather_days", missing_ok=True)
+    stations = stored_weather.select("stn_id").union(markets.select("stn_id")).dropna().distinct()
+    month = Period.rest_of_month(run_day.replace(day=1))
+    fetches = {
+        AUCTION: category_fetches(markets.withColumn("base_date", F.lit(run_day))),
+        WEATHER: stations.withColumns({name: F.lit(value) for name, value in history_request(run_day).items()}),
+        CALENDAR: school_fetches(read_table(spark, data_dir, "school_roster"), [month]),
+    }
+    fetched = {feed: fetch_unfinished(warehouse, feed, wanted, fetcher) for feed, wanted in fetches.items()}
+    return summarise_responses(fetched, ["feed"])
 
 
 def fetch_feeds(
@@ -84,15 +146,148 @@ def fetch_feeds(
     run_day: date,
     concurrency: int = 8,
     retry_delay_seconds: float = 5.0,
-    pages_per_run: int = PAGES_PER_RUN,
     transport: Transport | None = None,
 ) -> DataFrame:
     """Call the three feeds for every market, station and listed school, and log the responses.
 
-    Running a day again sends only what is still outstanding, which includes the rest of a fetch that
-    paused after ``pages_per_run``. The landing jobs take ``out_dir`` as their ``data_dir``. Returns per
-    feed how this run's responses went.
+    Running a day again sends only what is still outstanding. The landing jobs take ``out_dir`` as their
+    ``data_dir``. Returns per feed how this run's responses went.
+    """
+    fetcher = _live_fetcher(spark, data_dir, transport, concurrency, retry_delay_seconds)
+    return fetch_day(Warehouse(spark, out_dir), data_dir, run_day, fetcher)
+
+
+def _paged_fetches(market_days: DataFrame, roster: DataFrame, months: Sequence[date]) -> dict[Feed, DataFrame]:
+    schools = school_fetches(roster, [Period.rest_of_month(month) for month in months])
+    return {AUCTION: category_fetches(market_days.select(*MARKET_DAY).distinct()), CALENDAR: schools}
+
+
+def _calls(responses: DataFrame, feed: Feed) -> DataFrame:
+    period = F.col(_PERIODS[feed])
+    return responses.withColumns(
+        {
+            "feed": F.lit(feed.name),
+            "period_start": period if feed is AUCTION else compact_date(period),
+            "page_no": F.col(feed.page_column),
+            "attempt": F.row_number().over(Window.partitionBy(*feed.request_keys).orderBy("response_id")),
+        }
+    )
+
+
+def fetch_periods(
+    warehouse: Warehouse,
+    market_days: DataFrame,
+    roster: DataFrame,
+    months: Sequence[date],
+    fetcher: Fetcher,
+    fetches_per_commit: int = FETCHES_PER_COMMIT,
+) -> DataFrame:
+    """Fetch any table of ``market_id`` and ``base_date``, and some ``months`` of a roster. Returns a row per call."""
+    calls = [
+        _calls(fetch_unfinished(warehouse, feed, fetches, fetcher, fetches_per_commit=fetches_per_commit), feed)
+        for feed, fetches in _paged_fetches(market_days, roster, months).items()
+    ]
+    request = ["feed", "market_id", "flower_gubn", "office_code", "school_code", "period_start", "page_no"]
+    return union_all(calls).select(*request, "attempt", "response_id", F.col("record_count").cast("bigint"))
+
+
+def _market_days(spark: SparkSession, data_dir: str, days: Period, gaps: str | None) -> DataFrame:
+    """Every market on all ``days``, or on those that lie inside its gaps in the published table ``gaps``."""
+    if not gaps:
+        return read_markets_spread(spark, data_dir).withColumn("base_date", F.explode(days.days()))
+    first = F.greatest(F.date_add("last_seen", 1), F.lit(days.first))
+    last = F.least(F.date_sub("next_seen", 1), F.lit(days.last))
+    within = Warehouse(spark, data_dir).read(gaps).where(first <= last)
+    return within.withColumn("base_date", F.explode(F.sequence(first, last)))
+
+
+def fetch_range(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    first_day: date,
+    last_day: date,
+    first_month: date | None = None,
+    last_month: date | None = None,
+    gaps: str | None = None,
+    concurrency: int = 8,
+    retry_delay_seconds: float = 5.0,
+    fetches_per_commit: int = FETCHES_PER_COMMIT,
+    transport: Transport | None = None,
+) -> DataFrame:
+    """Fetch a range of auction days and of calendar months in one run, and log the responses.
+
+    The months are by default those of the days. ``gaps`` names a published result of ``auction_missing_days``,
+    and limits the days to each market's own. A restart sends only unfinished fetches, and those that fail are
+    listed under ``reports/``. Returns one row per call, with its number of records or null if it failed.
+    """
+    market_days = _market_days(spark, data_dir, Period(first_day, last_day), gaps)
+    months = month_starts(first_month or first_day, last_month or last_day)
+    fetcher = _live_fetcher(spark, data_dir, transport, concurrency, retry_delay_seconds)
+    roster = read_table(spark, data_dir, "school_roster", missing_ok=True)
+    return fetch_periods(Warehouse(spark, out_dir), market_days, roster, months, fetcher, fetches_per_commit)
+
+
+def _reland_auctions(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
+    outcomes, landed = market_day_outcomes(land_auction_days(warehouse, responses).rows), landed_auctions(warehouse)
+    days = landed.read(landed.partitions_in(outcomes)).groupBy(*MARKET_DAY)
+    held = outcomes.join(days.agg(row_count("rows"), F.sum("tot_amt").alias("total")), MARKET_DAY, "left")
+    return held.withColumns({"feed": F.lit(AUCTION.name), "period_start": F.col("base_date")})
+
+
+def _reland_calendars(warehouse: Warehouse, rows_by_month: Mapping[str, int | None]) -> DataFrame:
+    outcomes = [(month, {None: "failed", 0: "empty"}.get(rows, "landed")) for month, rows in rows_by_month.items()]
+    graduations = F.count_if(F.col("event_name").contains(GRADUATION)).alias("total")
+    months = landed_calendar(warehouse).read(rows_by_month).groupBy("run_month").agg(row_count("rows"), graduations)
+    held = literal_rows(warehouse.spark, outcomes, "run_month string, outcome string").join(months, "run_month", "left")
+    return held.withColumns({"feed": F.lit(CALENDAR.name), "period_start": F.col("run_month").cast("date")})
+
+
+def refetch_periods(
+    warehouse: Warehouse, market_days: DataFrame, roster: DataFrame, months: Sequence[date], fetcher: Fetcher
+) -> DataFrame:
+    """Ask again for any table of ``market_id`` and ``base_date`` and some ``months``, and land the answers.
+
+    A refetch begins by noting where each log ends, and looks at nothing before that. So pages of different runs
+    are never mixed, and a restart goes on with the same refetch.
+    """
+    fetches = _paged_fetches(market_days, roster, months)
+    asked = fetches[AUCTION].agg(F.bit_xor(F.xxhash64(*AUCTION.fetch_keys))).first()[0]
+    with warehouse.restartable("refetch_feeds", asked, months) as stage:
+        since = stage("first_ids", lambda: {feed.name: next_response_id(warehouse, feed) for feed in fetches})
+        responses = {}
+        for feed, wanted in fetches.items():
+            fetch_unfinished(warehouse, feed, wanted, fetcher, since[feed.name])
+            responses[feed] = _logged(warehouse, feed, since[feed.name])
+        periods = [_reland_auctions(warehouse, responses[AUCTION])]
+        if months:
+            landed = land_calendar_months(warehouse, roster, responses[CALENDAR], months)
+            periods.append(_reland_calendars(warehouse, landed))
+    held = union_all(periods).select("feed", "market_id", "period_start", "outcome", "rows", "total")
+    return held.fillna(0, ["rows", "total"])
+
+
+def refetch_feeds(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    days: Sequence[date] = (),
+    months: Sequence[date] = (),
+    concurrency: int = 8,
+    retry_delay_seconds: float = 5.0,
+    transport: Transport | None = None,
+) -> DataFrame:
+    """Ask again for finished auction days and calendar months, to collect late sales and revised calendars.
+
+    A period that lands replaces its files whole. An empty month is cleared, while an empty market-day and any
+    failed period keep what they had. Returns each period's outcome, the ``rows`` now landed for it, and as
+    ``total`` their summed amount or, for a month, their number of graduation entries.
     """
-    warehouse = Warehouse(spark, out_dir)
-    fetcher = Fetcher(transport or HttpTransport.from_settings(spark), concurrency, retry_delay_seconds, pages_per_run)
-    return fetch_and_log(warehouse, outstanding_requests(warehouse, data_dir, run_day), fetcher)
+    each_day = F.explode(F.lit(list(days)).cast("array<date>"))
+    market_days = read_markets_spread(spark, data_dir).withColumn("base_date", each_day)
+    roster = read_table(spark, data_dir, "school_roster", missing_ok=not months)
+    fetcher = _live_fetcher(spark, data_dir, transport, concurrency, retry_delay_seconds)
+    firsts = [month.replace(day=1) for month in months]
+    return refetch_periods(Warehouse(spark, out_dir), market_days, roster, firsts, fetcher)

@@ -68,21 +68,40 @@ def _live_files(assessed: DataFrame) -> DataFrame:
     return latest_uploads(assessed.where("accepted")).select("file_id")
 
 
-def load_uploads(
+def rejected_uploads(dataset: str) -> str:
+    """The table that lists the uploads of ``dataset`` which the last load refused."""
+    return f"reports/{dataset}_rejected_uploads"
+
+
+def accepted_rows(
     warehouse: Warehouse, uploads: DataFrame, dataset: str, max_bad_lines: int = MAX_BAD_LINES
 ) -> DataFrame:
-    """Replace the table ``dataset`` by the good lines of each path's last accepted upload."""
+    """The good lines of each path's last accepted upload, as typed rows. The refused uploads are reported."""
     fields = DECLARED_FIELDS[dataset]
     assessed = assess_uploads(uploads, max_bad_lines)
-    rejected = warehouse.report(f"{dataset}_rejected_uploads", assessed.where(~F.col("accepted")).drop("accepted"))
+    warehouse.report(f"{dataset}_rejected_uploads", assessed.where(~F.col("accepted")).drop("accepted"))
     good = _lines(uploads.join(_live_files(assessed), "file_id", "left_semi")).where(~_is_bad(fields))
     values = [
         parse_as(text, field.dtype).alias(field.column)
         for text, field in zip(_by_position(fields), fields, strict=True)
     ]
-    table = warehouse.publish(dataset, good.select("object_name", "file_id", *values))
+    return good.select("object_name", "file_id", *values)
+
+
+def load_uploads(
+    warehouse: Warehouse, uploads: DataFrame, dataset: str, max_bad_lines: int = MAX_BAD_LINES
+) -> DataFrame:
+    """Replace the table ``dataset`` by the accepted uploads. A path that has only refused ones keeps its rows."""
+    rows = accepted_rows(warehouse, uploads, dataset, max_bad_lines)
+    rejected, table = warehouse.rows_written(rejected_uploads(dataset)), warehouse.table(dataset)
+    if rejected and table.exists and "object_name" in (stored := table.read()).columns:
+        refused = warehouse.read(rejected_uploads(dataset))
+        accepted = uploads.select("file_id", "object_name").join(refused, "file_id", "left_anti")
+        stuck = refused.join(accepted, "object_name", "left_anti")
+        rows = rows.unionByName(stored.join(stuck, "object_name", "left_semi"))
+    published = warehouse.publish(dataset, rows)
     warehouse.note(f"{dataset}_load", rows_loaded=warehouse.rows_written(dataset), uploads_rejected=rejected)
-    return table
+    return published
 
 
 def load_csv_files(

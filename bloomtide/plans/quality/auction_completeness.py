@@ -2,75 +2,103 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from bloomtide.functions.periods import month_label, month_start
+from bloomtide.functions.keys import fingerprint
+from bloomtide.functions.periods import month_label
 from bloomtide.functions.sales import is_sale, row_count, sums
 from bloomtide.operators.joins import join_lookup, join_per_day, measure
-from bloomtide.operators.paging import walked_records
-from bloomtide.plans.ingest.auction_landing import MARKET_DAY, walk_market_days
-from bloomtide.session import checkpointed
-from bloomtide.sources.feeds import AUCTION
+from bloomtide.plans.ingest.auction_landing import (
+    MARKET_DAY,
+    complete_day_records,
+    read_filed_auctions,
+    walk_market_days,
+)
+from bloomtide.schemas import column_names
+from bloomtide.sources.feeds import AUCTION, parse_once
 from bloomtide.sources.tables import read_table
 
 LOT = ["market_id", "sale_date", "item_name", "variety_name", "grade_name", "tot_amt", "tot_qty"]
 
+_WEEKDAYS = range(7)
+
+
+def _days_by_weekday(window: WindowSpec) -> Column:
+    return F.array(*(F.count_if(F.weekday("sale_date") == weekday).over(window) for weekday in _WEEKDAYS))
+
 
 def _trading_calendar(market_days: DataFrame) -> DataFrame:
-    """Per ``sale_date``, the number of trading days ``before`` it and ``through`` it.
+    """Per ``sale_date`` and for each weekday, the number of trading days ``after`` it and ``from_here`` on.
 
-    The running count sees one row per calendar day, however many markets and sales there are.
+    The running counts see one row per calendar day, however many markets and sales there are.
     """
-    days = market_days.groupBy("sale_date").agg(row_count("markets"))
-    busiest = F.max("markets").over(Window.partitionBy(month_start("sale_date")))
-    through = F.sum("trading").over(Window.orderBy("sale_date"))
-    marked = days.withColumn("trading", (2 * F.col("markets") >= busiest).cast("int"))
-    return marked.select("sale_date", (through - F.col("trading")).alias("before"), through.alias("through"))
+    backwards = Window.orderBy(F.desc("sale_date"))
+    counts = {
+        "after": _days_by_weekday(backwards.rowsBetween(Window.unboundedPreceding, -1)),
+        "from_here": _days_by_weekday(backwards.rowsBetween(Window.unboundedPreceding, 0)),
+    }
+    return market_days.select("sale_date").distinct().withColumns(counts)
 
 
 def auction_missing_days(spark: SparkSession, data_dir: str, *, min_days: int = 3) -> DataFrame:
-    """Find the stretches in which a market has no rows while the others traded, as candidates for a catch-up.
+    """Find the stretches in which a market has no rows while others traded, as candidates for a catch-up.
 
-    A trading day has rows from at least half as many markets as its month's busiest day, which leaves out
-    Sundays and holidays without a list of them. Returns each gap of at least ``min_days`` trading days,
-    with the market's stored days on either side.
+    A market misses a day if any other has rows on it, unless it rests on that weekday: that is, it has traded
+    on it less than half as often as on its busiest weekday, even with one day's grace. Returns each gap of at
+    least ``min_days`` missed days with the market's stored days on either side. ``next_seen`` is null for a
+    market that is still silent on the last day of trade.
     """
     dated = read_table(spark, data_dir, "auction_results").where(F.col("sale_date").isNotNull())
     market_days = dated.select("market_id", "sale_date").distinct()
-    by_day = Window.partitionBy("market_id").orderBy("sale_date")
-    gaps = join_per_day(market_days, _trading_calendar(market_days), "sale_date").select(
-        "market_id",
-        F.col("sale_date").alias("last_seen"),
-        F.lead("sale_date").over(by_day).alias("next_seen"),
-        (F.lead("before").over(by_day) - F.col("through")).alias("missed_days"),
+    market = Window.partitionBy("market_id")
+    gaps = join_per_day(market_days, _trading_calendar(market_days), "sale_date").withColumns(
+        {
+            "next_seen": F.lead("sale_date").over(market.orderBy("sale_date")),
+            "from_next": F.lead("from_here").over(market.orderBy("sale_date")),
+            "traded": _days_by_weekday(market),
+        }
     )
-    return gaps.where(F.col("missed_days") >= min_days)
+
+    def missed(weekday: int) -> Column:
+        is_usual = 2 * (F.col("traded")[weekday] + 1) > F.array_max("traded")
+        return F.when(is_usual, F.col("after")[weekday] - F.zeroifnull(F.col("from_next")[weekday])).otherwise(0)
+
+    missed_days = sum(map(missed, _WEEKDAYS)).alias("missed_days")
+    listed = gaps.select("market_id", F.col("sale_date").alias("last_seen"), "next_seen", missed_days)
+    return listed.where(F.col("missed_days") >= min_days)
 
 
 def _control_totals(rows: DataFrame, side: str) -> DataFrame:
+    """Each market-day's rows and totals, and a sum of row hashes that changes with any value but not with order."""
+    content = F.sum(sum(half.cast("decimal(20, 0)") for half in fingerprint(column_names(AUCTION.fields)).values()))
     figures = row_count(f"{side}_rows"), F.sum("tot_amt").alias(f"{side}_amt"), F.sum("tot_qty").alias(f"{side}_qty")
-    return rows.groupBy(*MARKET_DAY).agg(F.struct(*figures).alias(side))
+    return rows.groupBy(*MARKET_DAY).agg(F.struct(*figures, content.alias("content")).alias(side))
 
 
 def auction_refetch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which market-days a catch-up would change, with their rows and totals as stored and as fetched.
+    """Show which market-days a catch-up would change in any value, with their totals as stored and as fetched.
 
     Failed and empty market-days are left out, since a catch-up keeps their stored rows. Only the fetched
     range of the history is read, and no table is changed.
     """
-    responses = read_table(spark, data_dir, "auction_pages")
-    pages = checkpointed(walk_market_days(responses).where("day_complete"))
-    records = walked_records(responses, pages, AUCTION, MARKET_DAY, ["tot_amt", "tot_qty"])
+    parsed = parse_once(read_table(spark, data_dir, "auction_pages"), AUCTION)
     day = F.col("base_date")
     ends = {"first": F.min(day).cast("string"), "last": F.max(day).cast("string")}
-    fetched = measure(_control_totals(records, "fetched"), **ends)
+    fetched = measure(_control_totals(complete_day_records(parsed, walk_market_days(parsed)), "fetched"), **ends)
 
-    history = read_table(spark, data_dir, "auction_results").withColumn("base_date", F.col("sale_date"))
+    history = read_filed_auctions(spark, data_dir)
     in_range = history.where(day.between(fetched.figures["first"], fetched.figures["last"]))
     both = fetched.rows.join(_control_totals(in_range, "stored"), MARKET_DAY, "left")
     changed = both.where(~F.col("fetched").eqNullSafe(F.col("stored")))
-    return changed.select("market_id", day.alias("date"), "stored.*", "fetched.*").fillna({"stored_rows": 0})
+    figures = changed.select("market_id", day.alias("date"), "stored.*", "fetched.*").drop("content")
+    return figures.fillna({"stored_rows": 0})
+
+
+def sales_taken_back(rows: DataFrame) -> DataFrame:
+    """For each cancellation among ``rows``, the sale that it repeats with both totals negated."""
+    negated = {name: F.try_subtract(F.lit(0), name) for name in ("tot_amt", "tot_qty")}
+    return rows.where(F.col("tot_amt") < 0).withColumns(negated).where(is_sale())
 
 
 def auction_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,9 +110,7 @@ def auction_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = read_table(spark, data_dir, "auction_results")
     lot = F.struct(*LOT).alias("lot")
-    negated = {name: F.try_subtract(F.lit(0), name) for name in ("tot_amt", "tot_qty")}
-    taken_back = rows.where(F.col("tot_amt") < 0).withColumns(negated).where(is_sale())
-    cancelled = measure(taken_back.groupBy(lot).agg(row_count("cancellations")))
+    cancelled = measure(sales_taken_back(rows).groupBy(lot).agg(row_count("cancellations")))
     sold = join_lookup(rows.where(is_sale()).select(lot), cancelled, ["lot"]).groupBy("lot").agg(row_count("sales"))
 
     lots = cancelled.rows.join(sold, "lot", "left").select("lot.*", "cancellations", "sales")

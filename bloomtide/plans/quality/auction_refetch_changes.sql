@@ -1,14 +1,19 @@
 -- uses: landed_auctions
-WITH stored AS (
-    SELECT market_id, sale_date AS date, count(*) AS stored_rows,
-           sum(tot_amt)::BIGINT AS stored_amt, sum(tot_qty)::BIGINT AS stored_qty
-    FROM auction_results GROUP BY ALL
-), fetched AS (
-    SELECT market_id, base_date AS date, count(*) AS fetched_rows,
-           sum(tot_amt)::BIGINT AS fetched_amt, sum(tot_qty)::BIGINT AS fetched_qty
-    FROM landed_auctions GROUP BY ALL
+WITH both_sides AS (
+    SELECT *, 1 AS stored, sale_date AS base_date FROM auction_results
+    UNION ALL BY NAME
+    SELECT *, 1 AS fetched FROM landed_auctions
+), changed AS (
+    SELECT DISTINCT market_id, base_date FROM both_sides
+    GROUP BY market_id, base_date, sale_date, flower_gubn, item_name, variety_name, grade_name,
+             max_amt, min_amt, tot_amt, tot_qty
+    HAVING count(stored) <> count(fetched)
 )
-SELECT market_id, date, coalesce(stored_rows, 0) AS stored_rows, stored_amt, stored_qty,
-       fetched_rows, fetched_amt, fetched_qty
-FROM fetched LEFT JOIN stored USING (market_id, date)
-WHERE (stored.stored_rows, stored_amt, stored_qty) IS DISTINCT FROM (fetched_rows, fetched_amt, fetched_qty)
+SELECT market_id, base_date AS date,
+       count(stored) AS stored_rows,
+       sum(stored * tot_amt)::BIGINT AS stored_amt, sum(stored * tot_qty)::BIGINT AS stored_qty,
+       count(fetched) AS fetched_rows,
+       sum(fetched * tot_amt)::BIGINT AS fetched_amt, sum(fetched * tot_qty)::BIGINT AS fetched_qty
+FROM both_sides JOIN changed USING (market_id, base_date)
+GROUP BY ALL
+HAVING fetched_rows > 0

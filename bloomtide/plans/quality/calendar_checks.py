@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,15 +11,18 @@ from bloomtide.functions.events import GRADUATION, is_graduation_day
 from bloomtide.functions.sales import row_count, sums
 from bloomtide.operators.joins import measure
 from bloomtide.operators.paging import is_complete, page_verdicts, walk_pages, walked_records
-from bloomtide.operators.rows import union_all
+from bloomtide.operators.rows import each_of, union_all
 from bloomtide.plans.events.graduations import count_entries
 from bloomtide.plans.events.maintenance import EventState
 from bloomtide.plans.ingest.calendar_landing import SCHOOL, listed_schools
 from bloomtide.session import checkpointed
-from bloomtide.sources.feeds import CALENDAR
+from bloomtide.sources.feeds import CALENDAR, parse_once
 from bloomtide.sources.tables import read_table
 from bloomtide.sources.warehouse import Warehouse
 
+# Nothing validates the year, so there may be any number of them. An office meets this many at a time.
+_YEARS_PER_BLOCK = 100_000
+
 
 def calendar_current_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce repeated and revised calendar rows to each entry's latest version, and count its versions."""
@@ -44,13 +49,14 @@ def calendar_refetch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     each date and name of a fetched period whose numbers of stored and fetched rows differ.
     """
     fetch, entry = list(CALENDAR.fetch_keys), ["event_ymd", "event_name"]
-    responses = read_table(spark, data_dir, "calendar_pages")
-    walk = walk_pages(responses, page_verdicts(responses, CALENDAR), CALENDAR)
+    feed = replace(CALENDAR, fields=tuple(field for field in CALENDAR.fields if field.column in entry))
+    parsed = parse_once(read_table(spark, data_dir, "calendar_pages"), feed)
+    walk = walk_pages(parsed, page_verdicts(parsed, feed), feed)
     pages = measure(walk, digits=F.min(F.when(is_complete(), _shared_digits())))
     digits = pages.figures["digits"] or 0
     complete = pages.rows.where(is_complete()).select(*fetch, F.substring("from_ymd", 1, digits).alias("period"))
 
-    fetched = walked_records(responses, pages.rows.join(complete, fetch, "left_semi"), CALENDAR, fetch, entry)
+    fetched = walked_records(parsed, pages.rows.join(complete, fetch, "left_semi"), feed, fetch)
     calendar = read_table(spark, data_dir, "school_calendar").replace("", None, entry)
     entries = calendar.groupBy("school_code", *entry).agg(row_count("stored_rows"))
     stored = entries.withColumn("period", F.substring("event_ymd", 1, digits)).join(complete, ["school_code", "period"])
@@ -103,10 +109,12 @@ def roster_calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     offices = union_all([listed, reported.select("office_code")]).groupBy("office_code")
-    years = reported.agg(F.collect_set("academic_year")).scalar()
+    years = measure(reported.select("academic_year").distinct())
+    blocks = years.count // _YEARS_PER_BLOCK + 1
     office_years = (
         offices.agg(F.count("school_code").alias("listed_schools"))
-        .withColumn("years", years)
-        .select("office_code", F.explode("years").alias("academic_year"), "listed_schools")
+        .withColumn("block", each_of(range(blocks)))
+        .join(years.rows.withColumn("block", F.pmod(F.hash("academic_year"), F.lit(blocks))), "block")
+        .select("office_code", "academic_year", "listed_schools")
     )
     return office_years.join(reported, ["office_code", "academic_year"], "left").fillna(0)

@@ -87,6 +87,8 @@ DAILY_COUNT_FIELDS = (
     Field("event_count", "event_count", "bigint"),
 )
 
+RESPONSE_LOGS = ("auction_pages", "weather_pages", "calendar_pages")
+
 _RESPONSE = "fetched_at timestamp_ntz, http_status int, body string"
 
 RAW_TABLES = {

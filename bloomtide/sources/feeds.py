@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 from bloomtide.functions.parsing import parse_as
 from bloomtide.operators.rows import evaluate_once, keep_first
 from bloomtide.schemas import AUCTION_FIELDS, CALENDAR_FIELDS, WEATHER_FIELDS, Field
+from bloomtide.session import materialize
 from bloomtide.sources.payloads import JsonPayload, XmlPayload
 
 READABLE = "readable"
 HTTP_ERROR = "http_error"
 UNREADABLE = "unreadable"
 
+# Logged in place of 200 for a page that a service handed out again and again, whatever page was asked for.
+REPEATED_PAGE_STATUS = -200
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -95,7 +99,9 @@ def _answer() -> Column:
 
 
 def count_records(responses: DataFrame, feed: Feed) -> DataFrame:
-    """Add each response's ``state`` and, if it is readable, its ``record_count``."""
+    """Add each response's ``state`` and, if it is readable, its ``record_count``, unless they are there."""
+    if "record_count" in responses.columns:
+        return responses
     return _with_parsed(responses, "record_count", feed.payload.record_count(_answer()))
 
 
@@ -105,6 +111,19 @@ def parse_responses(responses: DataFrame, feed: Feed, columns: Sequence[str] | N
     return _with_parsed(responses, "records", feed.payload.records(_answer(), keys))
 
 
+def parse_once(responses: DataFrame, feed: Feed, all_keys: bool = False) -> DataFrame:
+    """The responses in scratch Parquet, with ``state``, ``record_count`` and ``records`` in place of their bodies.
+
+    Later steps read just the columns they need, so no body is parsed twice or shuffled. The records have
+    the feed's declared fields, or with ``all_keys`` are maps of whatever they hold.
+    """
+    if all_keys:
+        parsed = _with_parsed(responses, "records", feed.payload.whole_records(_answer()))
+    else:
+        parsed = parse_responses(responses, feed)
+    return materialize(parsed.drop("body").withColumn("record_count", F.array_size("records")))
+
+
 def typed_records(parsed: DataFrame, feed: Feed, carry: Sequence[str], keep_empty: bool = False) -> DataFrame:
     """One row per record: the response columns in ``carry``, ``record_no`` from 1, and the typed fields.
 

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import os
 import time
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from http.client import HTTPException
 from itertools import islice
-from typing import Any
+from typing import Any, NamedTuple
 from urllib.error import HTTPError
 from urllib.parse import quote_plus, urlencode
 from urllib.request import urlopen
@@ -20,11 +20,19 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from bloomtide.schemas import RAW_TABLES
-from bloomtide.sources.feeds import FEEDS, Feed
+from bloomtide.sources.feeds import FEEDS, REPEATED_PAGE_STATUS, Feed
+
+
+class Answer(NamedTuple):
+    """A status and a body, both None if nothing came, and the page size if the service chose its own."""
+
+    status: int | None
+    body: str | None
+    page_size: int | None = None
+
 
 Request = Mapping[str, Any]
-Answer = tuple[int | None, str | None]
-# Sends one request and returns its status and body, or two Nones if no answer came.
+# Sends one request. A plain pair of status and body will do as its answer.
 Transport = Callable[[Feed, Request], Answer]
 
 # Each service's query parameters. Braces name a request column, or the service key.
@@ -61,7 +69,8 @@ QUERY_PARAMETERS = {
     },
 }
 
-PAGES_PER_RUN = 10_000
+# Small pages can be equal by chance. Repeats of one page that add up to this many records cannot.
+_IMPLAUSIBLE_REPEAT_RECORDS = 2000
 
 _RESPONSES_PER_BATCH = 100
 
@@ -109,14 +118,13 @@ class HttpTransport:
 class Fetcher:
     """Sends a table of requests, at most ``concurrency`` at a time, trying a failed one once more.
 
-    A service that ignores the page number would be asked for ever, so a fetch pauses after
-    ``pages_per_run``. It is then unfinished: nothing of it lands, and the next run goes on from there.
+    A fetch pages on to its first short page, however far. A service that ignores the page number would never
+    send one, so pages that go on repeating the one before are logged as failures, which ends that fetch.
     """
 
     transport: Transport
     concurrency: int = 8
     retry_delay_seconds: float = 5.0
-    pages_per_run: int = PAGES_PER_RUN
 
     def fetch(self, requests: DataFrame, feed: Feed) -> DataFrame:
         """Every response to ``requests`` and to the pages that follow them, as rows of the feed's log.
@@ -128,25 +136,54 @@ class Fetcher:
         arrow_schema = to_arrow_schema(schema)
 
         def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            wanted = (request for batch in batches for request in batch.to_pylist())
-            responses = (response for request in wanted for response in self._page_through(feed, request))
+            responses = self.work_through(feed, (request for batch in batches for request in batch.to_pylist()))
             while some := list(islice(responses, _RESPONSES_PER_BATCH)):
                 yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-        return requests.repartition(self.concurrency, *feed.fetch_keys).mapInArrow(fetch_partition, schema)
+        return self.deal_out(feed, requests).mapInArrow(fetch_partition, schema)
 
-    def _page_through(self, feed: Feed, request: Request) -> Iterator[Request]:
-        retried, full_pages = False, 0
-        while full_pages < self.pages_per_run:
-            status, body = self.transport(feed, request)
+    def deal_out(self, feed: Feed, requests: DataFrame) -> DataFrame:
+        """One partition for each caller, with all pages of a fetch in the same."""
+        return requests.repartition(self.concurrency, *feed.fetch_keys)
+
+    def work_through(self, feed: Feed, requests: Iterable[Request]) -> Iterator[Request]:
+        """What one caller does with its partition."""
+        for request in requests:
+            yield from _until_endless(self._page_through(feed, request))
+
+    def _page_through(self, feed: Feed, request: Request) -> Iterator[tuple[Request, list | None]]:
+        """Each response of one fetch, with its records if it is readable."""
+        retried = False
+        while True:
+            status, body, page_size = Answer(*self.transport(feed, request))
+            if page_size is not None:
+                request = {**request, feed.size_column: page_size}
             now = datetime.now(timezone.utc).replace(tzinfo=None)
-            yield {**request, "fetched_at": now, "http_status": status, "body": body}
-            records = feed.payload.count_in(body) if status == 200 else None
+            records = feed.payload.records_in(body) if status == 200 else None
+            yield {**request, "fetched_at": now, "http_status": status, "body": body}, records
             if records is None and not retried:
                 retried = True
                 time.sleep(self.retry_delay_seconds)
-            elif records and feed.page_column and records >= request[feed.size_column]:
-                retried, full_pages = False, full_pages + 1
-                request = {**request, feed.page_column: request[feed.page_column] + 1}
+            elif records is not None and feed.page_column and len(records) >= request[feed.size_column]:
+                retried, request = False, {**request, feed.page_column: request[feed.page_column] + 1}
             else:
                 return
+
+
+def _until_endless(responses: Iterator[tuple[Request, list | None]]) -> Iterator[Request]:
+    """Pass a fetch's responses on, holding back repeats of a page until it is clear whether they ever end."""
+    last_page, held, repeated_records = None, [], 0
+    for response, records in responses:
+        held.append((response, records))
+        if records is not None and records == last_page:
+            repeated_records += max(len(records), 1)
+        elif records is not None:
+            last_page, repeated_records = records, 0
+        if repeated_records >= _IMPLAUSIBLE_REPEAT_RECORDS:
+            failure = {"http_status": REPEATED_PAGE_STATUS}
+            yield from (repeat if found is None else {**repeat, **failure} for repeat, found in held)
+            return
+        if not repeated_records:
+            yield from (passed for passed, _ in held)
+            held = []
+    yield from (passed for passed, _ in held)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import operator
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -25,6 +26,9 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "fault",
 }
 
+# The key of the frame around a body. No body can know it, and so none can close the frame and open another.
+_SEAL = f"seal{uuid.uuid4().hex}"
+
 
 def _text_struct(keys: Sequence[str]) -> StructType:
     return StructType([StructField(key, StringType()) for key in keys])
@@ -40,6 +44,10 @@ class JsonPayload:
         """The records as structs of ``keys``; an element that is not an object has no values."""
         return self._objects(body, _text_struct(keys))
 
+    def whole_records(self, body: Column) -> Column:
+        """The records as maps of all their keys, repeated ones included; null for an element that is not an object."""
+        return self._objects(body, MapType(StringType(), StringType()))
+
     def record_count(self, body: Column) -> Column:
         return F.array_size(self.records(body, ["_"]))
 
@@ -50,15 +58,16 @@ class JsonPayload:
             blank = F.map_filter(record, lambda key, text: text.isNull() | (text == ""))
             return F.struct(F.map_keys(record).alias("present"), F.map_keys(blank).alias("blank"))
 
-        return F.transform(self._objects(body, MapType(StringType(), StringType())), shape)
+        return F.transform(self.whole_records(body), shape)
 
-    def count_in(self, text: str | None) -> int | None:
-        """The record count of one body, for a fetching task that must decide whether to page on."""
+    def records_in(self, text: str | None) -> list | None:
+        """The records of one body, for a fetching task that must decide whether to page on."""
         try:
-            records = reduce(operator.getitem, self.path.split("."), json.loads(text))
+            # Python would take NaN and Infinity, which are not JSON and which ``int`` refuses.
+            records = reduce(operator.getitem, self.path.split("."), json.loads(text, parse_constant=int))
         except (ValueError, KeyError, TypeError):
             return None
-        return len(records) if isinstance(records, list) else None
+        return records if isinstance(records, list) else None
 
     def _objects(self, body: Column, record_type: DataType) -> Column:
         # One stray scalar makes Spark reject the whole array; only then are elements parsed singly.
@@ -66,16 +75,18 @@ class JsonPayload:
         return F.coalesce(self._array(body, record_type), singly)
 
     def _array(self, body: Column, element_type: DataType) -> Column:
-        steps = ["document", *self.path.split(".")]
+        steps = self.path.split(".")
         envelope: DataType = ArrayType(element_type)
         for step in reversed(steps):
             envelope = StructType([StructField(step, envelope)])
-        # Spark stops at the end of the first value. Reaching a marker behind it proves nothing trails.
-        framed = F.concat(F.lit('{"document":'), body, F.lit(',"ended":true}'))
-        parsed = F.from_json(framed, envelope.add("ended", "boolean").add("fault", "string"), _STRICT_JSON)
+        # Spark stops at the end of the first value. Finding a marker as the very next one proves nothing trails.
+        framed = F.concat(F.lit(f'{{"{_SEAL}":['), body, F.lit(f',{{"{_SEAL}":true}}]}}'))
+        frame_type = StructType().add(_SEAL, ArrayType(envelope.add(_SEAL, "boolean"))).add("fault", "string")
+        parsed = F.from_json(framed, frame_type, _STRICT_JSON)
 
         def array_if_sound(frame: Column) -> Column:
-            return F.when(frame["ended"] & frame["fault"].isNull(), reduce(operator.getitem, steps, frame))
+            document, marker = F.get(frame[_SEAL], 0), F.get(frame[_SEAL], 1)
+            return F.when(marker[_SEAL] & frame["fault"].isNull(), reduce(operator.getitem, steps, document))
 
         return F.get(F.transform(F.array(parsed), array_if_sound), 0)
 
@@ -111,10 +122,10 @@ class XmlPayload:
         names = ArrayType(StringType())
         return self._from_rows(body, shapes, ArrayType(StructType().add("present", names).add("blank", names)))
 
-    def count_in(self, text: str | None) -> int | None:
-        """The record count of one body, for a fetching task that must decide whether to page on."""
+    def records_in(self, text: str | None) -> list | None:
+        """The records of one body, for a fetching task that must decide whether to page on."""
         rows = self._rows_in(text)
-        return None if rows is None else len(rows)
+        return None if rows is None else [list(row.itertext()) for row in rows]
 
     def _rows_in(self, text: str | None) -> list[ElementTree.Element] | None:
         try:

@@ -2,37 +2,68 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bloomtide.functions.events import GRADUATION, is_significant
 from bloomtide.functions.parsing import compact_date, finite
 from bloomtide.functions.sales import is_sale
 from bloomtide.operators.joins import join_lookup
-from bloomtide.operators.rows import literal_rows
-from bloomtide.schemas import RAW_TABLES
+from bloomtide.operators.rows import literal_rows, union_all
+from bloomtide.schemas import RAW_TABLES, RESPONSE_LOGS
 from bloomtide.sources.files import Folder
-from bloomtide.sources.warehouse import Warehouse
+from bloomtide.sources.warehouse import Table, Warehouse
 
-# Jobs merge the raw file into the published table of this name, which then supersedes it.
-_SEEDED_TABLES = ("event_list",)
+# Followed by a raw table's name, this setting makes all jobs read another stored table in its place.
+TABLE_SETTING = "spark.bloomtide.table."
+
+
+def as_declared(rows: DataFrame, name: str, *extra: Column | str) -> DataFrame:
+    """The declared columns of the raw table ``name``, null where ``rows`` lack one, and then the ``extra`` ones."""
+    declared = [column.split() for column in RAW_TABLES[name].split(", ")]
+    absent = {column: F.lit(None).cast(dtype) for column, dtype in declared if column not in rows.columns}
+    return rows.withColumns(absent).select(*(column for column, _ in declared), *extra)
+
+
+def stored_name(spark: SparkSession, name: str) -> str:
+    return spark.conf.get(TABLE_SETTING + name, name)
+
+
+def published_table(spark: SparkSession, data_dir: str, name: str) -> Table:
+    """The table that jobs may have published to ``data_dir`` for the raw table ``name``."""
+    return Warehouse(spark, data_dir).table(stored_name(spark, name))
+
+
+def read_seed(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """The Parquet file or folder ``<name>.parquet`` that was supplied from outside, if there is one."""
+    folder, seed = Folder(spark, data_dir), f"{stored_name(spark, name)}.parquet"
+    return spark.read.schema(RAW_TABLES[name]).parquet(folder.pattern(seed)) if folder.has(seed) else None
+
+
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return published_table(spark, data_dir, name).exists or read_seed(spark, data_dir, name) is not None
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, missing_ok: bool = False) -> DataFrame:
     """Read the raw table ``name`` under its declared schema.
 
-    It is the Parquet file or folder ``<name>.parquet``, or else a table that an earlier job
-    published to ``data_dir``, so one job's output folder can be the next one's input.
+    A table that a job has published to ``data_dir`` supersedes the seed that it started from, so jobs that
+    share a folder see each other's work. A response log only grows, and is its seed plus what was fetched.
     """
-    folder, published = Folder(spark, data_dir), Warehouse(spark, data_dir).table(name)
-    superseded = name in _SEEDED_TABLES and published.exists
-    if not superseded and folder.has(f"{name}.parquet"):
-        return spark.read.schema(RAW_TABLES[name]).parquet(folder.pattern(f"{name}.parquet"))
-    if published.exists:
-        return published.read()
-    if missing_ok:
-        return literal_rows(spark, [], RAW_TABLES[name])
-    raise FileNotFoundError(f"{data_dir} holds no table named {name}")
+    published = published_table(spark, data_dir, name)
+    parts = [as_declared(published.read(), name)] if published.exists else []
+    if (not parts or name in RESPONSE_LOGS) and (seed := read_seed(spark, data_dir, name)) is not None:
+        parts.append(seed)
+    if not parts and not missing_ok:
+        raise FileNotFoundError(f"{data_dir} holds no table named {stored_name(spark, name)}")
+    return union_all(parts) if parts else literal_rows(spark, [], RAW_TABLES[name])
+
+
+def read_maintained(warehouse: Warehouse, data_dir: str, name: str) -> DataFrame:
+    """A raw table that the caller updates: the warehouse's, before its first write that of ``data_dir``, or no rows."""
+    if warehouse.table(name).exists:
+        return as_declared(warehouse.read(name), name)
+    return read_table(warehouse.spark, data_dir, name, missing_ok=True)
 
 
 def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql.types import StructType
 
 DATABASE_SETTING = "spark.bloomtide.database"
 
+# The two columns by which the files of a keyed table say which of their rows count.
+REVISION, WITHDRAWN = "_revision", "_withdrawn"
+
 
 def quoted(name: str) -> str:
     """A name as Spark must see it when it may hold dots, spaces or backticks."""
@@ -18,7 +21,14 @@ def _text(value: str | None) -> str:
     return "NULL" if value is None else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def view_query(schema: StructType, partition_by: str | None, writes: Mapping[str, Collection[str | None]]) -> str:
+def is_current_revision(keys: Sequence[str]) -> str:
+    """SQL for whether a row belongs to its key's last revision and does not just clear the key."""
+    return f"rank() OVER (PARTITION BY {', '.join(map(quoted, keys))} ORDER BY {REVISION} DESC) = 1 AND NOT {WITHDRAWN}"
+
+
+def view_query(
+    schema: StructType, partition_by: str | None, writes: Mapping[str, Collection[str | None]], keys: Sequence[str]
+) -> str:
     """SQL over Parquet folders. ``writes`` maps each folder to those of its partitions that are still current."""
 
     def columns(value: Callable[[str], str]) -> str:
@@ -37,4 +47,8 @@ def view_query(schema: StructType, partition_by: str | None, writes: Mapping[str
         f"SELECT {columns(quoted)} FROM parquet.{quoted(path)} WHERE {current(partitions)}"
         for path, partitions in writes.items()
     ]
-    return " UNION ALL ".join(parts) or f"SELECT {columns(lambda name: 'NULL')} WHERE false"
+    stored = " UNION ALL ".join(parts) or f"SELECT {columns(lambda name: 'NULL')} WHERE false"
+    if not keys:
+        return stored
+    marked = f"SELECT *, {is_current_revision(keys)} AS _current FROM ({stored})"
+    return f"SELECT * EXCEPT ({REVISION}, {WITHDRAWN}, _current) FROM ({marked}) WHERE _current"

@@ -10,6 +10,8 @@ file say which folders make up the table::
 
 The same file holds the job's ``marks``, such as the last batch applied, so rows and progress change
 together. A table has one writer at a time. Nothing is deleted; see ``Table.superseded_folders``.
+
+A ``KeyedTable`` takes frequent small changes by appending them, and is read as each key's last revision.
 """
 
 from __future__ import annotations
@@ -29,11 +31,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bloomtide.operators.joins import join_lookup
+from bloomtide.operators.joins import join_lookup, measure
 from bloomtide.session import materialize, scratch_folder
 from bloomtide.sources.files import Folder
 from bloomtide.sources.formats import PARQUET, FileFormat, read_files, write_files
-from bloomtide.sources.views import DATABASE_SETTING, quoted, view_query
+from bloomtide.sources.views import DATABASE_SETTING, REVISION, WITHDRAWN, is_current_revision, quoted, view_query
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +43,7 @@ log = logging.getLogger(__name__)
 WRITE_COLUMN = "write"
 
 _VERSION = "_versions/{}.json"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Marks = Mapping[str, Any]
 Partitions = Collection[str | None]
@@ -55,8 +57,14 @@ def _write_of(folder: str) -> str:
 
 
 def _partition_of(folder: str) -> str | None:
-    value = unquote(folder.rpartition("=")[2])
-    return None if value == _NULL_PARTITION else value
+    """A value names one partition whether or not its writer had to percent-encode it, on top of Spark's escapes."""
+    value = unquote(unquote(folder.rpartition("=")[2]))
+    return None if value == NULL_PARTITION else value
+
+
+def _current_revisions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    marked = rows.withColumn("_current", F.expr(is_current_revision(keys)))
+    return marked.where("_current").drop("_current", REVISION, WITHDRAWN)
 
 
 @dataclass(frozen=True)
@@ -67,6 +75,11 @@ class Written:
     partitions: frozenset[str | None]
 
 
+def overlay(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``new`` rows, and the ``stored`` rows of all other keys."""
+    return new.unionByName(join_lookup(stored, new.select(*keys).distinct(), keys, "left_anti"))
+
+
 class Table:
     """A folder of Parquet or CSV files, optionally filed by one day or month column.
 
@@ -74,6 +87,8 @@ class Table:
     are the only thing a job ever lists or collects.
     """
 
+    keys: Sequence[str] = ()
+
     def __init__(
         self,
         spark: SparkSession,
@@ -102,6 +117,11 @@ class Table:
     def exists(self) -> bool:
         return self.folder.has(_VERSION.format(1))
 
+    @property
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self.folder.last_number(_VERSION)
+
     @property
     def marks(self) -> dict[str, Any]:
         return self._version()["marks"]
@@ -125,6 +145,17 @@ class Table:
         """The folders that hold the table's current files, for readers outside this library."""
         return [f"{self.folder.path}/{folder}" for folder in self._version()["folders"]]
 
+    def paths_of(self, partitions: Partitions) -> list[str]:
+        """The current folders of some partitions, as Spark's readers must be given them."""
+        return [self.folder.pattern(f) for f in self._version()["folders"] if _partition_of(f) in partitions]
+
+    def committed_folders(self) -> dict[str, bool]:
+        """Every folder that has ever been part of the table, and whether it still is."""
+        last = self._version()
+        earlier = (self.folder.read_json(_VERSION.format(number)) for number in range(1, last["number"]))
+        former = {folder: False for version in earlier for folder in version["folders"]}
+        return former | dict.fromkeys(last["folders"], True)
+
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer uses. A retention job may drop them while no job runs."""
         used = set(self._version()["folders"])
@@ -139,7 +170,19 @@ class Table:
         if version["number"] == 0:
             raise FileNotFoundError(f"no table has been written to {self.folder.path}")
         wanted = [f for f in version["folders"] if partitions is None or _partition_of(f) in partitions]
-        return self._read_folders(version, wanted)
+        if not version.get("keys"):
+            return self._read_folders(version, wanted)
+        writes = Counter(map(_partition_of, wanted))
+        folded = self._read_folders(version, [f for f in wanted if writes[_partition_of(f)] == 1])
+        revised = self._read_folders(version, [f for f in wanted if writes[_partition_of(f)] > 1])
+        current = folded.where(~F.col(WITHDRAWN)).drop(REVISION, WITHDRAWN)
+        return current.unionByName(_current_revisions(revised, version["keys"]))
+
+    def changed_since(self, number: int) -> DataFrame | None:
+        """The rows of the folders gained or lost since that version, or None if lost ones have been dropped."""
+        now, then = self._version(), self.folder.read_json(_VERSION.format(number))
+        changed = sorted(set(now["folders"]) ^ set(then["folders"]))
+        return self._read_folders(now, changed) if all(map(self.folder.has, changed)) else None
 
     def read_or(self, fallback: DataFrame) -> DataFrame:
         """The stored rows, or ``fallback`` before the first write."""
@@ -170,28 +213,38 @@ class Table:
 
         return self._commit(rows, untouched, marks, check, also)
 
-    def merge(self, changes: DataFrame, combine: Combine, marks: Marks | None = None) -> Written:
-        """Rewrite the partitions that ``changes`` touch as ``combine(their stored rows, changes)``."""
+    def upsert(self, changes: DataFrame, keys: Sequence[str], marks: Marks | None = None) -> Written:
+        """Replace all stored rows of each key in ``changes`` by rewriting its partition, which it must not span."""
         if not self.exists:
-            return self.replace(combine(changes.limit(0), changes), marks)
+            return self.replace(changes, marks)
         changes = materialize(changes)
         if not self.partition_by:
-            return self.replace(combine(self.read(), changes), marks)
+            return self.replace(overlay(self.read(), changes, keys), marks)
         touched = self.partitions_in(changes)
-        return self.replace_partitions(combine(self.read(touched), changes), touched, marks)
+        return self.replace_partitions(overlay(self.read(touched), changes, keys), touched, marks)
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str], initial: DataFrame | None = None) -> Written:
-        """Replace all stored rows of each key in ``changes``. A key must not span partitions.
+    def lookup(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The stored rows that agree with some ``wanted`` row in its partition and in the columns ``on``.
 
-        Before the first write, ``initial`` stands in for the stored rows.
+        Only those partitions are listed, and in files that are sorted by these columns only the range asked
+        for is read. A null matches a null.
         """
-
-        def overlay(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return new.unionByName(join_lookup(stored, new.select(*keys).distinct(), keys, "left_anti"))
-
-        if self.exists:
-            return self.merge(changes, overlay)
-        return self.replace(changes if initial is None else overlay(initial, materialize(changes)))
+        columns = list(dict.fromkeys([*on, self.partition_by]))
+        key, labels = F.struct(*columns).alias("_key"), F.col(f"_key.{self.partition_by}").cast("string")
+
+        def range_of(name: str) -> Column:
+            value = F.col(f"_key.{name}")
+            return F.when(F.every(value.isNotNull()), F.array(F.min(value), F.max(value)).cast("array<string>"))
+
+        figures = {name: range_of(name) for name in on} | {"_partitions": F.collect_set(F.array(labels))}
+        asked = measure(wanted.select(key).distinct(), **{name: F.to_json(value) for name, value in figures.items()})
+        partitions, version = {label for (label,) in json.loads(asked.figures["_partitions"])}, self._version()
+        stored = self._read_folders(version, [f for f in version["folders"] if _partition_of(f) in partitions])
+        for name in filter(asked.figures.get, on):
+            low, high = (F.lit(end).cast(stored.schema[name].dataType) for end in json.loads(asked.figures[name]))
+            stored = stored.where(F.col(name).between(low, high))
+        found = join_lookup(stored.select("*", key), asked, ["_key"]).drop("_key")
+        return _current_revisions(found, self.keys) if self.keys else found
 
     def compact(self, max_folders: int = 32, condense: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Rewrite the partitions that appends have spread over more than ``max_folders`` folders.
@@ -211,7 +264,8 @@ class Table:
             version, writes = self._version(), defaultdict(list)
             for folder in version["folders"]:
                 writes[self.folder.pattern(_write_of(folder))].append(_partition_of(folder))
-            query = view_query(StructType.fromJson(version["schema"]), version["partition_by"], writes)
+            schema = StructType.fromJson(version["schema"])
+            query = view_query(schema, version["partition_by"], writes, version.get("keys", ()))
             name = self.folder.path.rpartition("/")[2]
             self.spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{quoted(name)} AS {query}")
         return bool(database)
@@ -235,6 +289,7 @@ class Table:
             "schema": rows.schema.toNullable().jsonValue(),
             "format": self.file_format,
             "partition_by": self.partition_by,
+            "keys": list(self.keys),
             "folders": kept + added,
             "marks": {**previous["marks"], **(marks or {})},
             "last_write": {"rows": count, "partitions": list(written)},
@@ -256,7 +311,7 @@ class Table:
         names = [name for name in self.folder.names_in(write) if name.startswith(f"{self.partition_by}=")]
         if self.file_format.name == "csv":
             for partition in set(expected) - set(map(_partition_of, names)):
-                names.append(f"{self.partition_by}={partition or _NULL_PARTITION}")
+                names.append(f"{self.partition_by}={partition or NULL_PARTITION}")
                 write_files(rows.limit(0).drop(self.partition_by), f"{path}/{names[-1]}", self.file_format)
         return seen.get["rows"], [f"{write}/{name}" for name in names]
 
@@ -277,6 +332,36 @@ class Table:
         return rows.selectExpr(*map(quoted, schema.names))
 
 
+class KeyedTable(Table):
+    """A Parquet table in which a change costs as much as the rows of the ``keys`` that it touches.
+
+    Changed rows are appended as a new revision, and a partition is folded back into one folder after many.
+    Only partitions with revisions pending are shuffled when read. A key must not span partitions.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], partition_by: str):
+        super().__init__(spark, path, PARQUET, partition_by, order_by=keys)
+        self.keys = keys
+
+    def _commit(self, rows: DataFrame, *arguments: Any, **options: Any) -> Written:
+        withdrawn = F.col(WITHDRAWN).eqNullSafe(True) if WITHDRAWN in rows.columns else F.lit(False)
+        revision = rows.withColumns({WITHDRAWN: withdrawn, REVISION: F.lit(self.version + 1)})
+        return super()._commit(revision, *arguments, **options)
+
+    def revise(self, rows: DataFrame, marks: Marks | None = None) -> Written:
+        """Give each key in ``rows`` these rows in place of its own. A row marked ``WITHDRAWN`` only clears its key."""
+        written = self.append(rows, marks)
+        self.compact()
+        return written
+
+    def merge(self, changes: DataFrame, combine: Combine, marks: Marks | None = None) -> Written:
+        """Revise the keys that ``changes`` touch to ``combine(their stored rows, changes)``."""
+        if not self.exists:
+            return self.revise(combine(changes.limit(0), changes), marks)
+        changes = materialize(changes)
+        return self.revise(combine(self.lookup(changes, self.keys), changes), marks)
+
+
 class Warehouse:
     """The folder in which jobs keep their tables, landed files, reports and progress.
 
@@ -296,6 +381,9 @@ class Warehouse:
     ) -> Table:
         return Table(self.spark, f"{self.root}/{name}", file_format, partition_by, order_by)
 
+    def keyed_table(self, name: str, keys: Sequence[str], partition_by: str) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.root}/{name}", keys, partition_by)
+
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 

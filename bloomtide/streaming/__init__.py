@@ -1,7 +1,7 @@
 """Streaming jobs that keep tables current while responses and rows arrive.
 
 Rows land up to months late and must still count, so no watermark could ever release Spark's own
-state. Each job therefore keeps its state in the warehouse, filed by day or month, and a micro-batch
-reads and writes only those it touches. Every entry point processes what has arrived and returns
-its table; called again with the same ``out_dir`` it goes on where it stopped.
+state. Each job therefore keeps its state in the warehouse, filed by day or month and sorted by key. A
+micro-batch looks up the keys it touches and appends their new rows. Every entry point processes what
+has arrived and returns its table; called again with the same ``out_dir`` it goes on where it stopped.
 """

@@ -2,22 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from functools import partial, reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bloomtide.functions.periods import month_label, shift_month
-from bloomtide.functions.sales import is_sale, row_count, sums, totals, unit_price
+from bloomtide.functions.parsing import finite
+from bloomtide.functions.periods import month_label
+from bloomtide.functions.sales import is_sale, sums, totals, unit_price
 from bloomtide.operators.joins import join_lookup, measure
-from bloomtide.operators.rows import union_all
-from bloomtide.sources.tables import temperature_readings, with_station
-from bloomtide.sources.warehouse import Table, Warehouse
+from bloomtide.operators.rows import each_of, union_all
+from bloomtide.session import checkpointed
+from bloomtide.sources.tables import read_table, with_station
+from bloomtide.sources.views import WITHDRAWN
+from bloomtide.sources.warehouse import KeyedTable, Table, Warehouse
 from bloomtide.streaming.runner import CATCH_UP, Batch, Pace, run_stream, stream_table
 
 MARKET_DAY = ["market_id", "sale_date"]
+STATION_DAY = ["stn_id", "sale_date"]
 SERIES = ["market_id", "item_name"]
 SERIES_MONTH = [*SERIES, "sale_month"]
+SERIES_DAY = [*SERIES, "sale_date"]
+
+# Beside each total, how many rows have a value for it. A total without any is null, also after rows have gone.
+_VALUE_COUNTS = {"tot_amt": "amounts", "tot_qty": "quantities"}
 
 JUMP_FACTOR = 2.0
 MAX_GAP_DAYS = 7
@@ -27,19 +36,29 @@ def _filed(rows: DataFrame) -> DataFrame:
     return rows.withColumn("sale_month", month_label("sale_date"))
 
 
-def _adding_up(keys: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """A merge that adds the arriving sums of each key to the stored ones."""
+def _net(value: Column | str, name: str) -> Column:
+    """Aggregate: the sum over the rows that arrived, less that over the rows that have gone."""
+    return F.sum(F.col("sign") * (F.col(value) if isinstance(value, str) else value)).alias(name)
+
 
-    def add(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        figures = [name for name in arrived.columns if name not in (*keys, "sale_month")]
-        return _filed(union_all([stored, arrived]).groupBy(*keys).agg(*sums(*figures)))
+def _trade_per_market_day(auctions: DataFrame) -> DataFrame:
+    figures = [_net(F.lit(1), "row_count"), *(_net(total, total) for total in _VALUE_COUNTS)]
+    counts = [_net(F.isnotnull(total).cast("int"), count) for total, count in _VALUE_COUNTS.items()]
+    return _filed(auctions.groupBy(*MARKET_DAY).agg(*figures, *counts))
 
-    return add
+
+def _add_trade(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Each market-day's running sums with their price. A day of which nothing is left is withdrawn."""
+    figures = ["row_count", *_VALUE_COUNTS, *_VALUE_COUNTS.values()]
+    days = _filed(union_all([stored, arrived]).groupBy(*MARKET_DAY).agg(*sums(*figures)))
+    emptied = reduce(and_, (F.zeroifnull(figure) == 0 for figure in figures))
+    kept = {total: F.when((F.col(n) != 0) | (F.col(total) != 0), F.col(total)) for total, n in _VALUE_COUNTS.items()}
+    return days.withColumns(kept).withColumns({"price": unit_price(), WITHDRAWN: emptied})
 
 
 def _dated_auctions(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     auctions = stream_table(spark, data_dir, "auction_results", pace)
-    return auctions.where(F.col("sale_date").isNotNull()).select(*MARKET_DAY, "tot_amt", "tot_qty")
+    return auctions.where(F.col("sale_date").isNotNull()).select(*MARKET_DAY, *_VALUE_COUNTS, "sign")
 
 
 def stream_daily_unit_price(
@@ -47,26 +66,16 @@ def stream_daily_unit_price(
 ) -> DataFrame:
     """Keep each market's daily turnover, volume and unit price current in the table ``live_daily_prices``.
 
-    Every dated row counts, cancellations included, however late it lands.
+    Every dated row counts, cancellations included, however late it lands, until a refetch replaces it.
     """
-    prices = Warehouse(spark, out_dir).table("live_daily_prices", partition_by="sale_month")
-
-    def reprice(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return _adding_up(MARKET_DAY)(stored, arrived).withColumn("price", unit_price())
+    prices = Warehouse(spark, out_dir).keyed_table("live_daily_prices", MARKET_DAY, "sale_month")
 
     def apply(batch: Batch) -> None:
         if batch.is_new_to(prices):
-            arrived = batch.rows.groupBy(*MARKET_DAY).agg(row_count(), *totals())
-            prices.merge(_filed(arrived), reprice, batch.marks)
+            prices.merge(_trade_per_market_day(batch.rows), _add_trade, batch.marks)
 
-    return run_stream(_dated_auctions(spark, data_dir, pace), prices, apply, pace).drop("sale_month")
-
-
-def _stored_on_same_days(results: Table, arrived: DataFrame) -> DataFrame:
-    """The stored rows that ``arrived`` could repeat. The key is a hash so that undated rows match too."""
-    market_day = F.xxhash64(*MARKET_DAY).alias("market_day")
-    stored = results.read(results.partitions_in(_filed(arrived)))
-    return join_lookup(stored.select("*", market_day), arrived.select(market_day).distinct(), ["market_day"])
+    days = run_stream(partial(_dated_auctions, spark, data_dir, pace), prices, apply, pace)
+    return days.select(*MARKET_DAY, "row_count", *_VALUE_COUNTS, "price")
 
 
 def stream_auction_redeliveries(
@@ -75,54 +84,75 @@ def stream_auction_redeliveries(
     """Append each auction result to the table ``distinct_auction_results`` once, however often it comes.
 
     Rows are the same result if all but their arrival time agrees. The table is its own memory: a batch
-    is checked against its own market-days, so a redelivery is caught after any delay or restart.
+    is checked against its own market-days, so a redelivery is caught after any delay or restart. A result
+    stays even if a refetch later replaces it.
     """
-    results = Warehouse(spark, out_dir).table("distinct_auction_results", partition_by="sale_month")
+    warehouse = Warehouse(spark, out_dir)
+    results = warehouse.table("distinct_auction_results", partition_by="sale_month", order_by=MARKET_DAY)
+
+    def deliveries() -> DataFrame:
+        return stream_table(spark, data_dir, "auction_results", pace).where("sign > 0").drop("landed_at", "sign")
 
     def apply(batch: Batch) -> None:
         arrived = _filed(batch.rows.distinct())
         if results.exists:
-            seen = _stored_on_same_days(results, batch.rows)
+            seen = results.lookup(_filed(batch.rows), MARKET_DAY)
             same = [arrived[name].eqNullSafe(seen[name]) for name in batch.rows.columns]
             arrived = arrived.join(seen, same, "left_anti")
         results.append(arrived)
         results.compact()
 
-    deliveries = stream_table(spark, data_dir, "auction_results", pace).drop("landed_at")
     return run_stream(deliveries, results, apply, pace).drop("sale_month")
 
 
+def _add_readings(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    return _filed(stored.unionByName(arrived).groupBy(*STATION_DAY).agg(*sums("temperature", "readings")))
+
+
 def stream_price_and_local_temp(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each market's daily price beside its local temperature in the table ``live_price_and_temp``.
 
     Either side may come first. Both streams are reduced to running sums, per market and per station,
-    and joined only then, so repeated weather rows never multiply sales.
+    and joined only then, so repeated weather rows never multiply sales. A batch derives anew just the
+    market-days whose sales or whose station's weather it holds.
     """
     warehouse = Warehouse(spark, out_dir)
-    running = warehouse.table("state/market_and_station_sums", partition_by="sale_month")
-    live = warehouse.table("live_price_and_temp", partition_by="sale_month")
-    side_day = ["market_id", "stn_id", "sale_date"]
+    trade = warehouse.keyed_table("state/market_day_sums", MARKET_DAY, "sale_month")
+    weather = warehouse.keyed_table("state/station_day_sums", STATION_DAY, "sale_month")
+    live = warehouse.keyed_table("live_price_and_temp", ["market_id", "date"], "sale_month")
+
+    def both_sides() -> DataFrame:
+        columns = "stn_id", F.col("tm").alias("sale_date"), finite(F.col("avg_ta")).alias("temperature"), "sign"
+        readings = stream_table(spark, data_dir, "weather_days", pace).select(*columns).dropna()
+        return union_all([_dated_auctions(spark, data_dir, pace), readings])
 
     def apply(batch: Batch) -> None:
-        if batch.is_new_to(running):
-            arrived = batch.rows.groupBy(*side_day).agg(*totals(), *sums("temperature"), row_count())
-            running.merge(_filed(arrived), _adding_up(side_day), batch.marks)
-        months = running.last_write.partitions
-        changed = running.read(months)
-        trade = changed.select(*MARKET_DAY, "sale_month", unit_price().alias("avg_price_per_quantity"))
-        weather = changed.select(
-            "stn_id", "sale_date", (F.col("temperature") / F.col("row_count")).alias("avg_temperature")
+        sold = _trade_per_market_day(batch.rows.where(F.col("stn_id").isNull()))
+        days = batch.rows.where(F.col("stn_id").isNotNull()).groupBy(*STATION_DAY)
+        measured = _filed(days.agg(_net("temperature", "temperature"), _net(F.lit(1), "readings")))
+        for table, arrived, add in ((trade, sold, _add_trade), (weather, measured, _add_readings)):
+            if batch.is_new_to(table):
+                table.merge(arrived, add, batch.marks)
+
+        markets = read_table(batch.rows.sparkSession, data_dir, "markets")
+        touched = union_all([sold, measured.join(markets, "stn_id")])
+        located = checkpointed(with_station(touched.select(*MARKET_DAY, "sale_month").distinct(), data_dir))
+        prices = trade.lookup(located, MARKET_DAY).drop("sale_month")
+        temperatures = weather.lookup(located, STATION_DAY).drop("sale_month")
+        joined = located.join(prices, MARKET_DAY, "left").join(temperatures, STATION_DAY, "left")
+        revised = joined.select(
+            "market_id",
+            F.col("sale_date").alias("date"),
+            F.try_divide("temperature", "readings").alias("avg_temperature"),
+            F.col("price").alias("avg_price_per_quantity"),
+            "sale_month",
+            ((F.zeroifnull("row_count") <= 0) | (F.zeroifnull("readings") <= 0)).alias(WITHDRAWN),
         )
-        days = with_station(trade, data_dir).join(weather, ["stn_id", "sale_date"])
-        columns = ["market_id", "date", "avg_temperature", "avg_price_per_quantity", "sale_month"]
-        live.replace_partitions(days.withColumnRenamed("sale_date", "date").select(*columns), months)
+        live.revise(revised if live.exists else revised.where(~F.col(WITHDRAWN)))
 
-    auctions = _dated_auctions(spark, data_dir, pace)
-    readings = temperature_readings(stream_table(spark, data_dir, "weather_days", pace))
-    both = union_all([auctions, readings.withColumnRenamed("date", "sale_date")])
-    return run_stream(both, live, apply, pace).drop("sale_month")
+    return run_stream(both_sides, live, apply, pace).drop("sale_month")
 
 
 def _in_months_reached(days: DataFrame) -> DataFrame:
@@ -139,7 +169,7 @@ def _price_jumps(partial_sums: DataFrame) -> DataFrame:
     """
     days = partial_sums.repartition(*SERIES_MONTH).groupBy(*SERIES_MONTH, "sale_date").agg(*totals())
     by_day = Window.partitionBy(*SERIES_MONTH).orderBy("sale_date")
-    compared = days.select(
+    compared = days.where(F.col("tot_qty") > 0).select(
         *SERIES_MONTH,
         "sale_date",
         unit_price().alias("price"),
@@ -152,14 +182,14 @@ def _price_jumps(partial_sums: DataFrame) -> DataFrame:
     return compared.where(jumped & recent & (month_label("sale_date") == F.col("sale_month")))
 
 
-def _revise_alerts(alerts: Table, running: Table, arrived: DataFrame) -> None:
+def _revise_alerts(alerts: KeyedTable, running: Table, arrived: DataFrame) -> None:
     """Derive the alerts again for just those months of those series that ``arrived`` can change."""
     touched = measure(_in_months_reached(arrived).select(*SERIES_MONTH).distinct())
-    months = alerts.partitions_in(touched.rows)
-    history = _in_months_reached(running.read(months | {shift_month(month, -1) for month in months}))
+    months = touched.rows.withColumn("back", each_of((0, -1)))
+    needed = _filed(months.withColumn("sale_date", F.add_months(F.col("sale_month").cast("date"), "back")))
+    history = _in_months_reached(running.lookup(needed, SERIES))
     revised = _price_jumps(join_lookup(history, touched, SERIES_MONTH, hot_keys=False))
-    kept = join_lookup(alerts.read(months), touched, SERIES_MONTH, "left_anti", hot_keys=False)
-    alerts.replace_partitions(revised.unionByName(kept), months)
+    alerts.revise(union_all([revised, alerts.lookup(touched.rows, SERIES).withColumn(WITHDRAWN, F.lit(True))]))
 
 
 def stream_price_jump_alerts(
@@ -171,12 +201,15 @@ def stream_price_jump_alerts(
     daily sums are nearly as many as the sales, so a batch appends its own and does not rewrite the rest.
     """
     warehouse = Warehouse(spark, out_dir)
-    running = warehouse.table("state/item_market_day_sums", partition_by="sale_month")
-    alerts = warehouse.table("price_jump_alerts", partition_by="sale_month")
-    series_day = [*SERIES, "sale_date"]
+    running = warehouse.table("state/item_market_day_sums", partition_by="sale_month", order_by=SERIES)
+    alerts = warehouse.keyed_table("price_jump_alerts", SERIES_DAY, "sale_month")
+
+    def sales() -> DataFrame:
+        rows = stream_table(spark, data_dir, "auction_results", pace).where(is_sale())
+        return rows.select(*SERIES_DAY, *((F.col("sign") * F.col(total)).alias(total) for total in _VALUE_COUNTS))
 
     def daily_sums(rows: DataFrame) -> DataFrame:
-        return _filed(rows.groupBy(*series_day).agg(*totals()))
+        return _filed(rows.groupBy(*SERIES_DAY).agg(*totals()))
 
     def apply(batch: Batch) -> None:
         if batch.is_new_to(running):
@@ -185,7 +218,6 @@ def stream_price_jump_alerts(
         if alerts.exists:
             _revise_alerts(alerts, running, batch.rows)
         else:
-            alerts.replace(_price_jumps(_in_months_reached(running.read())))
+            alerts.revise(_price_jumps(_in_months_reached(running.read())))
 
-    sales = stream_table(spark, data_dir, "auction_results", pace).where(is_sale())
-    return run_stream(sales.select(*series_day, "tot_amt", "tot_qty"), alerts, apply, pace).drop("sale_month")
+    return run_stream(sales, alerts, apply, pace).drop("sale_month")

@@ -54,14 +54,17 @@ def stream_feed_outages(
     slots are few enough to live in Spark's own state store.
     """
     outages = Warehouse(spark, out_dir).table("feed_outages")
-    failures = union_all(
-        stream_table(spark, data_dir, feed.log_table, pace)
-        .where(~succeeded())
-        .select(F.lit(feed.name).alias("feed"), "fetched_at", "http_status")
-        for feed in FEEDS
-    )
+
+    def slots() -> DataFrame:
+        failures = (
+            stream_table(spark, data_dir, feed.log_table, pace)
+            .where(~succeeded())
+            .select(F.lit(feed.name).alias("feed"), "fetched_at", "http_status")
+            for feed in FEEDS
+        )
+        return failure_slots(union_all(failures))
 
     def apply(batch: Batch) -> None:
         outages.replace(outages_of(batch.rows))
 
-    return run_stream(failure_slots(failures), outages, apply, pace, "complete", _SMALL_STATE)
+    return run_stream(slots, outages, apply, pace, "complete", _SMALL_STATE)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ from bloomtide.sources.feeds import (
     parse_responses,
     typed_records,
 )
+from bloomtide.sources.views import WITHDRAWN
 from bloomtide.sources.warehouse import Warehouse
 from bloomtide.streaming.runner import CATCH_UP, Batch, Pace, run_stream, stream_table
 
@@ -54,11 +56,11 @@ def stream_auction_records(
     """Turn auction responses into typed rows as they arrive; a refetched page replaces its earlier records.
 
     The table ``live_auction_records`` is as large as the feed, so it is filed by requested day and a batch
-    rewrites only its own days. An empty page leaves one row without a ``record_no`` in it, which keeps an
+    writes only its own pages. An empty page leaves one row without a ``record_no`` in it, which keeps an
     older response that arrives late from bringing its records back.
     """
     warehouse = Warehouse(spark, out_dir)
-    held = warehouse.table("live_auction_records", partition_by="base_date")
+    held = warehouse.keyed_table("live_auction_records", AUCTION.request_keys, "base_date")
     page = [*AUCTION.request_keys, "fetched_at", "response_id"]
     values = ["sale_date", "item_name", "tot_amt", "tot_qty"]
 
@@ -66,12 +68,12 @@ def stream_auction_records(
         pages = _readable_pages(batch, warehouse, AUCTION, values)
         if held.exists:
             # A stored page competes through its first row. It has no ``records``, so if it wins nothing changes.
-            rivals = held.read(held.partitions_in(pages)).where(F.zeroifnull("record_no") <= 1)
+            rivals = held.lookup(pages, AUCTION.request_keys).where(F.zeroifnull("record_no") <= 1)
             pages = union_all([pages, rivals.select(*page)])
         winners = latest_responses(pages, AUCTION.request_keys).where(F.col("records").isNotNull())
-        held.upsert(typed_records(winners, AUCTION, page, keep_empty=True), AUCTION.request_keys)
+        held.revise(typed_records(winners, AUCTION, page, keep_empty=True))
 
-    records = run_stream(stream_table(spark, data_dir, "auction_pages", pace), held, apply, pace)
+    records = run_stream(partial(stream_table, spark, data_dir, "auction_pages", pace), held, apply, pace)
     return records.dropna(subset=["record_no"]).select("response_id", "record_no", "market_id", *values)
 
 
@@ -100,8 +102,8 @@ def stream_auction_day_completion(
     incomplete again.
     """
     warehouse = Warehouse(spark, out_dir)
-    page_state = warehouse.table("state/auction_page_verdicts", partition_by="base_month")
-    readiness = warehouse.table("market_day_readiness", partition_by="base_month")
+    page_state = warehouse.keyed_table("state/auction_page_verdicts", [*AUCTION.fetch_keys, "page"], "base_month")
+    readiness = warehouse.keyed_table("market_day_readiness", MARKET_DAY, "base_month")
 
     def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         return latest_verdicts(stored.unionByName(arrived), [*AUCTION.fetch_keys, "base_month"])
@@ -109,10 +111,10 @@ def stream_auction_day_completion(
     def apply(batch: Batch) -> None:
         if batch.is_new_to(page_state):
             page_state.merge(by_base_month(page_verdicts(batch.rows, AUCTION)), combine, batch.marks)
-        changed = page_state.read(page_state.last_write.partitions)
-        readiness.replace_partitions(by_base_month(market_day_readiness(changed)))
+        changed = page_state.lookup(by_base_month(batch.rows), MARKET_DAY)
+        readiness.revise(by_base_month(market_day_readiness(changed)))
 
-    responses = stream_table(spark, data_dir, "auction_pages", pace)
+    responses = partial(stream_table, spark, data_dir, "auction_pages", pace)
     return run_stream(responses, readiness, apply, pace).drop("base_month")
 
 
@@ -125,7 +127,7 @@ def stream_weather_upsert(
     newer responses leave out stays as it was.
     """
     warehouse = Warehouse(spark, out_dir)
-    temperatures = warehouse.table("live_temperatures", partition_by="month")
+    temperatures = warehouse.keyed_table("live_temperatures", ["stn_id", "date"], "month")
 
     def newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         last_record_first = [*newest_first(), F.desc("record_no")]
@@ -137,7 +139,7 @@ def stream_weather_upsert(
         days = records.where(F.col("tm").isNotNull()).withColumnsRenamed({"tm": "date", "avg_ta": "avg_temp"})
         temperatures.merge(days.withColumn("month", month_label("date")), newest)
 
-    current = run_stream(stream_table(spark, data_dir, "weather_pages", pace), temperatures, apply, pace)
+    current = run_stream(partial(stream_table, spark, data_dir, "weather_pages", pace), temperatures, apply, pace)
     return current.select("stn_id", "date", "avg_temp", "response_id")
 
 
@@ -163,12 +165,12 @@ def stream_graduation_counts(
     takes back those of the page it replaces, and a count that falls to zero is removed.
     """
     warehouse = Warehouse(spark, out_dir)
-    held = warehouse.table("state/calendar_page_graduations", partition_by="month")
-    counts = warehouse.table("live_graduation_counts", partition_by="month")
+    held = warehouse.keyed_table("state/calendar_page_graduations", CALENDAR.request_keys, "month")
+    counts = warehouse.keyed_table("live_graduation_counts", ["office_code", "date"], "month")
 
     def add_up(stored: DataFrame, changes: DataFrame) -> DataFrame:
         days = stored.unionByName(changes).groupBy("office_code", "date", "month")
-        return days.agg(*sums("event_count")).where(F.col("event_count") > 0)
+        return days.agg(*sums("event_count")).withColumn(WITHDRAWN, F.col("event_count") == 0)
 
     def apply(batch: Batch) -> None:
         arrived = _readable_pages(batch, warehouse, CALENDAR, ["event_ymd", "event_name"]).withColumns(
@@ -177,13 +179,13 @@ def stream_graduation_counts(
                 "month": month_start(compact_date(F.col("from_ymd"))),
             }
         )
-        before = held.read(held.partitions_in(arrived)) if held.exists else arrived.limit(0)
+        before = held.lookup(arrived, CALENDAR.request_keys) if held.exists else arrived.limit(0)
         after = latest_responses(before.unionByName(arrived), CALENDAR.request_keys)
         # The counts go first: until the pages are replaced, a repeated batch finds the same changes.
         if batch.is_new_to(counts):
             changes = _graduation_entries(after, 1).unionByName(_graduation_entries(before, -1))
             counts.merge(changes, add_up, batch.marks)
-        held.replace_partitions(after)
+        held.revise(after)
 
-    responses = stream_table(spark, data_dir, "calendar_pages", pace)
+    responses = partial(stream_table, spark, data_dir, "calendar_pages", pace)
     return run_stream(responses, counts, apply, pace).drop("month")

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from bloomtide.schemas import RAW_TABLES
+from bloomtide.schemas import RAW_TABLES, RESPONSE_LOGS
 from bloomtide.session import scoped_settings
-from bloomtide.sources.feeds import FEEDS
 from bloomtide.sources.files import Folder
-from bloomtide.sources.warehouse import WRITE_COLUMN, Table
+from bloomtide.sources.tables import published_table, stored_name
+from bloomtide.sources.warehouse import Table
 
 
 @dataclass(frozen=True)
@@ -51,53 +53,67 @@ class Batch:
         return applied != self.number
 
 
-def _watched_path(folder: Folder, name: str) -> str:
-    source = f"{name}.parquet"
-    if folder.has_file(source):
-        # A file stream must watch a folder or a pattern, so a single file is named by a pattern.
-        return f"{folder.pattern('')}{{{source}}}"
-    if folder.has(source):
-        return folder.pattern(source)
-    if folder.has(name) and any(name == feed.log_table for feed in FEEDS):
-        # A fetched response log only ever gains files, unlike the warehouse's other tables.
-        return f"{folder.pattern(name)}/{WRITE_COLUMN}=*/*.parquet"
-    raise FileNotFoundError(f"{folder.path} holds no table named {name} that can be streamed")
+def _stream_files(spark: SparkSession, folder: Folder, names: Sequence[str], schema: str, pace: Pace) -> DataFrame:
+    """The Parquet files in or at ``names``. Spark remembers which it has seen, so the list may grow between runs."""
+    if len(names) == 1 and names[0].endswith(".parquet") and not folder.has_file(names[0]):
+        path = folder.pattern(names[0])
+    else:
+        path = f"{folder.pattern('')}{{{','.join(names) or '_nothing'}}}"
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", pace.files_per_batch)
+    # By default a file that is a week older than the newest one seen is skipped, however new to the folder.
+    return reader.option("maxFileAge", "36500d").parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
-    """The raw table ``name`` as a stream of its Parquet files, under its declared schema."""
-    reader = spark.readStream.schema(RAW_TABLES[name]).option("maxFilesPerTrigger", pace.files_per_batch)
-    # By default a file that is a week older than the newest one seen is skipped, however new to the folder.
-    return reader.option("maxFileAge", "36500d").parquet(_watched_path(Folder(spark, data_dir), name))
+    """The raw table ``name`` as a stream of its seed and its committed writes, under its declared schema.
+
+    A response log only grows. Any other table can lose rows when a job replaces them, so its rows come with a
+    ``sign``: 1 when they arrive, and -1 when they come again because their file has been superseded.
+    """
+    folder, table, stored = Folder(spark, data_dir), published_table(spark, data_dir, name), stored_name(spark, name)
+    is_current = {f"{stored}.parquet": not table.exists} if folder.has(f"{stored}.parquet") else {}
+    if not is_current and not table.exists:
+        raise FileNotFoundError(f"{folder.path} holds no table named {stored}")
+    is_current |= {f"{stored}/{part}": current for part, current in table.committed_folders().items()}
+    arrived = _stream_files(spark, folder, list(is_current), RAW_TABLES[name], pace)
+    if name in RESPONSE_LOGS:
+        return arrived
+    gone = _stream_files(spark, folder, [part for part in is_current if not is_current[part]], RAW_TABLES[name], pace)
+    return arrived.withColumn("sign", F.lit(1)).unionByName(gone.withColumn("sign", F.lit(-1)))
 
 
 def run_stream(
-    stream: DataFrame,
+    source: Callable[[], DataFrame],
     result: Table,
     apply: Callable[[Batch], None],
     pace: Pace,
     output_mode: str = "append",
     settings: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Pass every micro-batch of ``stream`` to ``apply``, and return the ``result`` table it maintains."""
+    """Pass every micro-batch of the ``source`` stream to ``apply``, and return the ``result`` table it maintains.
+
+    A job that keeps running opens its source anew after each interval, and so sees the writes committed since.
+    """
+    spark = result.spark
 
     def apply_and_show(rows: DataFrame, number: int) -> None:
         apply(Batch(rows, number))
         result.update_view()
 
-    writer = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{result.folder.path}/_stream")
-        .foreachBatch(apply_and_show)
-    )
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    with scoped_settings(result.spark, settings or {}):
-        query = writer.trigger(**trigger).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-    if not result.exists:
-        # Nothing has arrived yet. An empty batch gives the tables their columns.
-        apply_and_show(result.spark.createDataFrame([], stream.schema), -1)
+    def catch_up(stream: DataFrame) -> None:
+        writer = stream.writeStream.outputMode(output_mode).trigger(availableNow=True).foreachBatch(apply_and_show)
+        with scoped_settings(spark, settings or {}):
+            query = writer.start(checkpointLocation=f"{result.folder.path}/_stream")
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+        if not result.exists:
+            # Nothing has arrived yet. An empty batch gives the tables their columns.
+            apply_and_show(spark.createDataFrame([], stream.schema), -1)
+
+    catch_up(source())
+    while pace.interval:
+        sleep(spark.sql("SELECT double(timestamp_seconds(0) + CAST(? AS interval))", [pace.interval]).first()[0])
+        catch_up(source())
     return result.read()

@@ -6,6 +6,7 @@ import calendar
 import csv
 import json
 import re
+import unicodedata
 from collections import Counter, defaultdict
 from datetime import date, datetime
 from itertools import count
@@ -66,24 +67,36 @@ def records_of(response, feed="calendar"):
         return None
 
 
-def page_through(by_request, fetch):
-    """A calendar fetch's records, or None and the page, reason and attempts of its failure."""
+def numbered(response, records):
+    return [(response["response_id"], number, record) for number, record in enumerate(records, 1)]
+
+
+def page_through(by_request, fetch, feed="calendar", traced=False):
+    """A fetch's records, or None and the page, reason and attempts of its failure."""
     records = []
     for page in count(1):
         attempts = by_request.get((*fetch, page))
         if not attempts:
             return None, (page, "missing", 0)
         response = newest(attempts)
-        found = records_of(response)
+        found = records_of(response, feed)
         if found is None:
             return None, (page, "unreadable" if response["http_status"] == 200 else "http_error", len(attempts))
-        records += found
-        if len(found) < response["p_size"]:
+        records += numbered(response, found) if traced else found
+        if len(found) < response["p_size" if feed == "calendar" else "count_per_page"]:
             return records, None
 
 
-def roster_walks(data_dir, month):
-    by_request = grouped(load(data_dir, "calendar_pages"), *FETCH, "p_index")
+def market_day_walks(responses, market_days):
+    """Each market-day's records with their response and position, or None if it failed."""
+    by_request = grouped(responses, "market_id", "base_date", "flower_gubn", "current_page")
+    for market_day in market_days:
+        walks = [page_through(by_request, (*market_day, n), "auction", traced=True)[0] for n in (1, 2, 3, 4)]
+        yield market_day, None if None in walks else [record for walk in walks for record in walk]
+
+
+def roster_walks(data_dir, month, responses=None):
+    by_request = grouped(load(data_dir, "calendar_pages") if responses is None else responses, *FETCH, "p_index")
     period = (f"2024{month:02}01", f"2024{month:02}{calendar.monthrange(2024, month)[1]}")
     schools = [school for school in grouped(load(data_dir, "school_roster"), *FETCH[:2]) if None not in school]
     return {school + period: page_through(by_request, school + period) for school in schools}
@@ -282,10 +295,61 @@ def feeds_to_price_and_events(data_dir):
     yield from ((day, None, None, *shown[day]) for day in set(shown) - {day for day, _ in lots})
 
 
+def feeds_all_fields_landing(data_dir):
+    pages = load(data_dir, "auction_pages")
+    walks = [("auction", records) for _, records in market_day_walks(pages, grouped(pages, "market_id", "base_date"))]
+    for request, responses in grouped(load(data_dir, "weather_pages"), "start_dt", "end_dt", "stn_id").items():
+        if request[:2] == ("20220101", "20240229"):
+            walks.append(("weather", numbered(newest(responses), records_of(newest(responses), "weather") or [])))
+    for feed, records in walks:
+        for response_id, number, record in records or []:
+            for key, value in record.items() if isinstance(record, dict) else []:
+                text = value if isinstance(value, str) else json.dumps(value, separators=",:", ensure_ascii=False)
+                if value is not None and text:
+                    yield feed, response_id, number, key, text
+
+
+def auction_sales_cleanup(data_dir):
+    def plain(name):
+        return "".join(unicodedata.normalize("NFC", name).split())
+
+    def fault(row):
+        amount, units, low, high = (row[name] for name in ("tot_amt", "tot_qty", "min_amt", "max_amt"))
+        checks = {
+            "no_date": lambda: row["sale_date"] is None,
+            "no_item": lambda: not (row["item_name"] or "").strip(" "),
+            "no_total": lambda: None in (amount, units),
+            "not_positive": lambda: min(amount, units) <= 0,
+            "swapped_bounds": lambda: None not in (low, high) and low > high,
+            "out_of_bounds": lambda: amount < (low or 0) * units or (high is not None and amount > high * units),
+        }
+        return next((name for name, applies in checks.items() if applies()), "ok")
+
+    rows = sorted(load(data_dir, "auction_results"), key=lambda row: row["landed_at"])
+    spellings = Counter(row["item_name"] for row in rows if row["item_name"] is not None)
+    usual = {plain(name): name for name in sorted(spellings, key=lambda name: (-spellings[name], name), reverse=True)}
+    rows = [row | {"item_name": row["item_name"] and usual[plain(row["item_name"])]} for row in rows]
+    firsts = []
+    for first, *again in grouped(rows, "market_id", *(field.column for field in AUCTION_FIELDS)).values():
+        firsts.append(first)
+        for row in again:
+            row["verdict"] = "redelivered"
+    lots = grouped(firsts, "sale_date", "item_name", "tot_amt", "tot_qty", "market_id", "variety_name", "grade_name")
+    for (sold, item, amount, units, *rest), sales in lots.items():
+        if None not in (sold, item, amount, units) and min(amount, units) > 0:
+            for pair in zip(sales, lots.get((sold, item, -amount, -units, *rest), []), strict=False):
+                pair[0]["verdict"] = pair[1]["verdict"] = "cancelled"
+    judged = [{"month": row["sale_date"] and str(row["sale_date"])[:7], "verdict": fault(row)} | row for row in rows]
+    for key, group in grouped(judged, "month", "item_name", "verdict").items():
+        values = [[row[name] for row in group if row[name] is not None] for name in ("tot_amt", "tot_qty")]
+        yield *key, len(group), *(sum(filled) if filled else None for filled in values)
+
+
 VERSIONS = {
     version.__name__: version
     for version in (
         auction_files_load,
+        auction_sales_cleanup,
         calendar_cp949_export,
         calendar_monthly_landing,
         calendar_outstanding_requests,
@@ -296,6 +360,7 @@ VERSIONS = {
         event_list_load,
         feed_response_report,
         feed_schema_drift,
+        feeds_all_fields_landing,
         feeds_to_price_and_events,
         graduation_counts_load,
         roster_cp949_load,

@@ -30,6 +30,8 @@ def sample_dir():
     """The folder of sample tables of a given name, such as ``sf0.01``."""
 
     def locate(name: str) -> str:
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
         folder = Path(os.environ["TEST_DATA_DIR"]) / name
         if name == "odd" and not folder.exists():
             pytest.skip("the optional tables with extra nulls and repeats are absent")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 
 from bloomtide.plans.quality.auction_completeness import (
@@ -10,21 +12,31 @@ from bloomtide.plans.quality.auction_completeness import (
     auction_refetch_changes,
 )
 from bloomtide.plans.quality.calendar_checks import calendar_refetch_changes
+from bloomtide.plans.quality.sales_cleanup import auction_sales_cleanup
 from tests.support import assert_rows, auction_day, calendar_page, day, sale
 
 
-def test_a_day_on_which_few_markets_trade_is_no_gap(spark, tables):
-    open_days = {1: [1, 5], 2: [1, 2, 4, 5], 3: [1, 2, 3, 4, 5]}
-    sales = [sale(f"2024-01-0{n}", 1, 1, market_id=market) for market, days in open_days.items() for n in days]
+def test_a_silent_market_and_an_outage_of_most_markets_are_gaps_but_a_rest_day_is_not(spark, tables):
+    every_day = range(1, 21)
+    open_days = {market: [n for n in every_day if not 6 <= n <= 15] for market in (1, 2, 3)}
+    open_days |= {4: range(1, 6), 5: every_day, 6: [1, 4, 8, 11, 15, 18]}
+    sales = [sale(f"2024-01-{n:02}", 1, 1, market_id=market) for market, days in open_days.items() for n in days]
     gaps = auction_missing_days(spark, tables(auction_results=[*sales, *sales, sale(None, 1, 1)]), min_days=1)
-    assert_rows(gaps, [(1, day("2024-01-01"), day("2024-01-05"), 2)])
+    outages = [(market, day("2024-01-05"), day("2024-01-16"), 8) for market in (1, 2, 3)]
+    assert_rows(gaps, [*outages, (4, day("2024-01-05"), None, 15)])
+
+
+def test_a_refetch_that_keeps_the_totals_but_changes_the_lots_is_a_change(spark, tables):
+    stored = [sale("2024-02-01", amount, 1, flower_gubn=None) for amount in (10, 90)]
+    data_dir = tables(auction_results=stored, auction_pages=auction_day("2024-02-01", [50, 50]))
+    assert_rows(auction_refetch_changes(spark, data_dir), [(1, day("2024-02-01"), 2, 100, 2, 2, 100, 2)])
 
 
 def test_only_complete_days_that_differ_count_as_changed_by_a_refetch(spark, tables):
     same, revised = auction_day("2024-02-01", [10]), auction_day("2024-02-02", [20])
     failed, empty = auction_day("2024-02-03", [20])[:3], auction_day("2024-02-04", [])
     new = auction_day("2024-02-05", [30, 30])
-    stored = [sale(f"2024-02-0{n}", 10, 1) for n in (1, 2, 3, 4)]
+    stored = [sale(f"2024-02-0{n}", 10, 1, flower_gubn=None) for n in (1, 2, 3, 4)]
     data_dir = tables(auction_results=stored, auction_pages=same + revised + failed + empty + new)
     expected = [(1, day("2024-02-02"), 1, 10, 1, 1, 20, 1), (1, day("2024-02-05"), 0, None, None, 2, 60, 2)]
     assert_rows(auction_refetch_changes(spark, data_dir), expected)
@@ -38,6 +50,21 @@ def test_a_cancellation_takes_back_one_sale_at_most(spark, tables):
     assert_rows(auction_cancellations(spark, data_dir), [(1, "2024-01", 4, 2, 130, 3)])
 
 
+@pytest.mark.parametrize("deliveries", [1, 2])
+def test_the_cleanup_accounts_for_every_row_and_keeps_each_sale_once(spark, tables, warehouse, deliveries):
+    early = datetime(2022, 1, 1)
+    kept = [sale("2024-01-05", 10, 1), sale("2024-01-05", 10, 1, item_name=" 장미", landed_at=early)]
+    taken_back = [sale("2024-01-05", *totals) for totals in ((200, 2), (-200, -2), (-200, -2))]
+    faulty = [sale("2024-01-05", -7, -1), sale(None, 3, 1)]
+    data_dir = tables(auction_results=(kept + taken_back + faulty) * deliveries)
+    account = auction_sales_cleanup(spark, data_dir, warehouse.root)
+    redelivered = (2, -190, -1) if deliveries == 1 else (8, -377, -2)
+    verdicts = [("ok", 1, 10, 1), ("cancelled", 2, 0, 0), ("not_positive", 1, -7, -1), ("redelivered", *redelivered)]
+    undated = [(None, "장미", verdict, 1, 3, 1) for verdict in ("no_date", "redelivered")[:deliveries]]
+    assert_rows(account, [*(("2024-01", "장미", *verdict) for verdict in verdicts), *undated])
+    assert_rows(warehouse.read("clean_sales").select("item_name", "tot_amt", "landed_at"), [("장미", 10, early)])
+
+
 @pytest.mark.parametrize(("to_ymd", "withdrawn"), [("20231130", 1), ("20231231", 2), ("20240131", 4)])
 def test_a_refetch_of_any_length_finds_the_withdrawn_entries_of_its_period(spark, tables, to_ymd, withdrawn):
     dates = ["20231105", "20231205", "20231305", "20240105", "20240205"]

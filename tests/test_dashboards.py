@@ -8,7 +8,11 @@ import pytest
 
 from bloomtide.plans.dashboards.chains import feeds_to_price_and_events, feeds_to_price_and_temp
 from bloomtide.plans.dashboards.daily_tables import daily_price_and_event_list, daily_price_and_temp
-from bloomtide.plans.dashboards.incremental_prices import daily_market_prices, daily_price_incremental_refresh
+from bloomtide.plans.dashboards.incremental_prices import (
+    daily_market_prices,
+    daily_price_incremental_refresh,
+    daily_price_versions,
+)
 from bloomtide.plans.dashboards.market_mart import market_daily_mart
 from bloomtide.plans.quality.auction_checks import auction_validation
 from tests.support import assert_rows, auction_day, auction_page, day, event, last_note, sale, stopping_at
@@ -76,24 +80,26 @@ def test_increments_survive_a_stop_and_leave_other_months_alone(spark, tables, w
     data_dir, table = tables(auction_results=rows), daily_market_prices(warehouse)
     with stopping_at("daily_market_prices", after_commits=2):
         daily_price_incremental_refresh(spark, data_dir, warehouse.root)
-    assert table.marks == {"applied_through": "2024-01-31T23:59:59.999999"}
+    assert table.marks["applied_through"] == "2024-01-31T23:59:59.999999"
     (november,) = [path for path in table.paths if path.endswith("2023-11")]
     for _ in range(2):
         prices = daily_price_incremental_refresh(spark, data_dir, warehouse.root)
         assert_rows(prices, [(1, day("2023-11-01"), 100.0, 100.0, 0), (1, day("2023-12-01"), 100.0, 225.0, 2)])
 
-    late = sale("2023-12-01", 100, 1, landed_at=datetime(2024, 2, 1, microsecond=1))
-    prices = daily_price_incremental_refresh(spark, tables(auction_results=[*rows, late]), warehouse.root)
-    assert_rows(prices.select("price", "added_rows"), [(100.0, 0), (200.0, 3)])
+    at_the_mark = sale("2023-12-01", 100, 1, landed_at=datetime(2024, 2, 1))
+    for rows_written in (1, 0):
+        prices = daily_price_incremental_refresh(spark, tables(auction_results=[*rows, at_the_mark]), warehouse.root)
+        assert_rows(prices.select("price", "added_rows"), [(100.0, 0), (200.0, 3)])
+        assert table.last_write.rows == rows_written
     assert november in table.paths
 
 
-def test_a_daily_run_of_the_chain_reloads_only_the_month_it_landed(spark, tables, warehouse):
+def test_a_daily_run_of_the_chain_reloads_only_the_day_it_landed(spark, tables, warehouse):
     pages = auction_day("2024-01-31", [1]) + auction_day("2024-02-01", [2])
     feeds_to_price_and_temp(spark, tables(auction_pages=pages), warehouse.root)
     data_dir = tables(auction_pages=pages + auction_day("2024-02-02", [3]))
     feeds_to_price_and_temp(spark, data_dir, warehouse.root, days=[day("2024-02-02")])
-    assert warehouse.table("auction_results").last_write.partitions == {"2024-02"}
+    assert warehouse.table("auction_results").last_write.partitions == {"2024-02-02"}
     assert_rows(warehouse.read("auction_results").select("tot_amt"), [(1,), (2,), (3,)])
 
 
@@ -106,6 +112,25 @@ def test_a_day_that_the_chain_completes_late_still_reaches_the_incremental_price
     assert_rows(prices, [(1, day("2024-02-01"), None, 100.0, 1), (1, day("2024-02-02"), 300.0, 300.0, 0)])
 
 
+def test_incremental_prices_follow_a_refetch_that_changes_or_takes_away_a_day(spark, tables, warehouse):
+    first = auction_day("2024-02-01", [100])
+    first[1]["body"] = auction_page("2024-01-31", [7])["body"]
+    for pages in (first, first + auction_day("2024-02-01", [300])):
+        feeds_to_price_and_temp(spark, tables(auction_pages=pages), warehouse.root)
+        prices = daily_price_incremental_refresh(spark, warehouse.root, warehouse.root, cutoffs=())
+    assert_rows(prices, [(1, day("2024-02-01"), 100.0, 300.0, 1)])
+
+
+def test_a_price_version_starts_only_when_a_sum_changes(spark, tables):
+    arrivals = [(1, None, None), (2, 100, 2), (3, 0, 0), (4, 50, 1), (4, -50, -1), (6, -100, -2)]
+    rows = [sale("2024-01-01", amount, units, landed_at=datetime(2024, 1, n, 23)) for n, amount, units in arrivals]
+    first, second, sixth = (day(f"2024-01-0{n}") for n in (1, 2, 6))
+    versions = [(first, second, None, None, None), (second, sixth, 100, 2, 50.0), (sixth, None, 0, 0, None)]
+    data_dir = tables(auction_results=rows)
+    assert_rows(daily_price_versions(spark, data_dir), [(1, first, *version) for version in versions])
+    assert_rows(daily_price_versions(spark, data_dir, known_on=second), [(1, first, *versions[1])])
+
+
 @pytest.mark.parametrize(
     ("chain", "finished", "published"),
     [

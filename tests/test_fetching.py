@@ -15,11 +15,12 @@ from pyspark import TaskContext, cloudpickle
 from bloomtide.cli import main
 from bloomtide.jobs import JOBS
 from bloomtide.plans.ingest.auction_landing import auction_daily_landing
-from bloomtide.plans.ingest.live_fetch import fetch_feeds
+from bloomtide.plans.ingest.live_fetch import fetch_feeds, fetch_range, refetch_feeds
 from bloomtide.sources.feeds import WEATHER
 from bloomtide.sources.fetching import HttpTransport
+from bloomtide.sources.warehouse import Warehouse
 from bloomtide.streaming.responses import stream_auction_day_completion
-from tests.support import assert_rows, auction_body, calendar_body, day, weather_body, write_table
+from tests.support import assert_rows, auction_body, calendar_body, day, stopping_at, weather_body, write_table
 
 RUN_DAY = day("2024-03-01")
 KEY = "made-up/key+1="
@@ -101,13 +102,66 @@ def test_a_second_run_sends_only_what_is_outstanding(spark, fetch, warehouse):
     assert auction_daily_landing(spark, warehouse.root).count() == 9000
 
 
-def test_an_endless_fetch_pauses_and_the_next_run_goes_on_from_there(spark, tables, warehouse):
-    full_page = calendar_body([{}] * 1000)
-    data_dir = tables(school_roster=[{"office_code": "Z01", "school_code": "1"}])
+def test_a_service_that_repeats_its_page_is_reported_and_a_long_fetch_is_not(spark, tables, warehouse):
+    def transport(feed, request):
+        page = request["p_index"] if request["school_code"] == "long" else 0
+        return 200, f"<all><asked>{request['p_index']}</asked>{f'<row><n>{page}</n></row>' * 1000 * (page < 40)}</all>"
+
+    data_dir = tables(school_roster=[{"office_code": "Z01", "school_code": code} for code in ("long", "endless")])
     for _ in range(2):
-        options = {"run_day": RUN_DAY, "pages_per_run": 2, "transport": lambda feed, request: (200, full_page)}
-        fetch_feeds(spark, data_dir, warehouse.root, concurrency=1, **options)
-    assert_rows(warehouse.read("calendar_pages").select("p_index"), [(1,), (2,), (3,), (4,)])
+        fetch_feeds(spark, data_dir, warehouse.root, run_day=RUN_DAY, transport=transport)
+        failed = warehouse.read("reports/calendar_failed_fetches")
+        assert_rows(failed.select("school_code", "p_index", "reason"), [("endless", 2, "repeated_page")])
+    assert warehouse.read("calendar_pages").where("school_code = 'long'").count() == 40
+
+
+def answering(amounts, entries=()):
+    """Every auction page holds these ``amounts``, or fails if they are None, and every calendar these ``entries``."""
+    auction = (200, auction_body([{"totAmt": amount} for amount in amounts])) if amounts is not None else (500, "")
+    answers = {"auction": auction, "calendar": (200, calendar_body([{"EVENT_NM": name} for name in entries]))}
+    return {"transport": lambda feed, request: answers[feed.name], "retry_delay_seconds": 0.0}
+
+
+@pytest.fixture
+def one_market(tables):
+    return tables(markets=[{"market_id": 1}], school_roster=[{"office_code": "Z01", "school_code": "1"}])
+
+
+def test_a_range_is_one_run_and_its_restart_sends_only_unfinished_fetches(spark, one_market):
+    days = {"first_day": day("2024-01-30"), "last_day": day("2024-02-01"), **answering([5])}
+    with stopping_at("auction_pages", after_commits=1):
+        fetch_range(spark, one_market, one_market, fetches_per_commit=8, **days)
+    calls = fetch_range(spark, one_market, one_market, **days).select("feed", "period_start", "record_count")
+    months = [("calendar", day(f"2024-0{month}-01"), 0) for month in (1, 2)]
+    assert_rows(calls, [("auction", day("2024-02-01"), 1)] * 4 + months)
+    assert auction_daily_landing(spark, one_market).count() == 12
+
+
+def test_the_gaps_that_an_audit_found_can_be_fetched(spark, one_market):
+    gaps = [(1, day("2024-01-01"), day("2024-01-03")), (2, day("2024-01-08"), None), (3, day("2024-01-09"), None)]
+    Warehouse(spark, one_market).publish("gaps", spark.createDataFrame(gaps, ["market_id", "last_seen", "next_seen"]))
+    days = {"first_day": day("2024-01-01"), "last_day": day("2024-01-09")}
+    calls = fetch_range(spark, one_market, gaps="gaps", **days, **answering([])).where("flower_gubn = 1")
+    assert_rows(calls.select("market_id", "period_start"), [(1, day("2024-01-02")), (2, day("2024-01-09"))])
+
+
+def test_a_refetch_fills_an_empty_day_clears_an_empty_month_and_resumes(spark, one_market):
+    def refetch(amounts, entries):
+        options = {"days": [RUN_DAY], "months": [RUN_DAY], **answering(amounts, entries)}
+        periods = refetch_feeds(spark, one_market, one_market, **options)
+        return [tuple(period[3:]) for period in periods.orderBy("feed").collect()]
+
+    assert refetch([], ["졸업식", "other"]) == [("empty", 0, 0), ("landed", 2, 1)]
+    with stopping_at("calendar_pages"):
+        refetch([5], [])
+    assert refetch([999], []) == [("landed", 4, 20), ("empty", 0, 0)]
+    assert refetch(None, [])[0] == ("failed", 4, 20)
+
+
+def test_one_url_for_several_markets_is_refused(spark, tables):
+    data_dir = tables(markets=[{"market_id": 1}, {"market_id": 2}])
+    with pytest.raises(ValueError, match="must hold {market_id}"):
+        fetch_feeds(spark, data_dir, run_day=RUN_DAY, transport=HttpTransport({"auction": "https://feeds.invalid"}))
 
 
 def test_two_days_of_the_daily_schedule_from_an_empty_warehouse(spark, warehouse):

@@ -9,18 +9,20 @@ import pytest
 
 from bloomtide.plans.ingest import auction_archive
 from bloomtide.plans.ingest.auction_archive import ArchiveMismatch, compact_auction_files
-from bloomtide.plans.ingest.auction_catchup import auction_catchup, auction_store
-from bloomtide.plans.ingest.auction_landing import auction_daily_landing, landed_auctions
+from bloomtide.plans.ingest.auction_catchup import auction_catchup
+from bloomtide.plans.ingest.auction_landing import auction_daily_landing, auction_store, landed_auctions
 from bloomtide.plans.ingest.calendar_export import calendar_cp949_export, exported_calendar
 from bloomtide.plans.ingest.calendar_landing import (
     calendar_monthly_landing,
     calendar_xml_records,
     landed_calendar,
 )
+from bloomtide.plans.ingest.field_landing import auction_record_files, feeds_all_fields_landing
 from bloomtide.plans.ingest.weather_snapshot import weather_snapshot, weather_snapshot_refresh
-from bloomtide.schemas import CALENDAR_FIELDS, KOREAN_HEADERS, column_names
+from bloomtide.schemas import CALENDAR_FIELDS, KOREAN_HEADERS, Field, column_names
 from bloomtide.sources.formats import CSV, write_files
 from bloomtide.sources.tables import read_table
+from bloomtide.sources.warehouse import Written
 from tests.support import (
     assert_rows,
     auction_day,
@@ -88,15 +90,16 @@ CAUGHT_UP = [
 ]
 
 
-@pytest.mark.parametrize("stopped_at", ["auction_store", "auction_catchup_ledger"])
-def test_a_restarted_catchup_redoes_only_unfinished_days(spark, tables, catchup_tables, warehouse, stopped_at):
+@pytest.mark.parametrize(("stopped_at", "commits"), [("auction_results", 2), ("auction_catchup_ledger", 3)])
+def test_a_restarted_catchup_redoes_only_unfinished_days(spark, tables, catchup_tables, warehouse, stopped_at, commits):
     data_dir, store = tables(**catchup_tables), auction_store(warehouse)
-    with stopping_at(stopped_at, after_commits=1):
+    with stopping_at(stopped_at, after_commits=commits):
         auction_catchup(spark, data_dir, warehouse.root, responses_per_commit=8)
-    (january,) = [path for path in store.paths if path.endswith("2024-01")]
+    (january,) = [path for path in store.paths if path.endswith("2024-01-10")]
     assert_rows(auction_catchup(spark, data_dir, warehouse.root), CAUGHT_UP)
     assert january in store.paths
     assert store.read({None}).count() == 1
+    assert store.last_write == Written(rows=2, partitions={"2024-04-10"})
 
 
 def test_catchup_takes_a_range_and_later_mends_failed_and_refetched_days(spark, tables, catchup_tables, out_dir):
@@ -212,3 +215,39 @@ def test_a_month_whose_row_count_is_off_is_not_published(spark, daily_files, war
     with mock.patch("bloomtide.sources.warehouse.write_files", lossy), pytest.raises(ArchiveMismatch):
         compact_auction_files(spark, daily_files[0], warehouse.root)
     assert not auction_archive.auction_archive(warehouse).exists
+
+
+def test_what_was_landed_is_compacted_once_and_a_late_day_joins_its_month(spark, tables, warehouse, tmp_path):
+    archive, first = auction_archive.auction_archive(warehouse), auction_day("2024-02-20", [1, 2])
+    for pages in (first, auction_day("2024-02-20", [3, 4]) + auction_day("2024-02-21", [5])):
+        auction_daily_landing(spark, tables(auction_pages=pages), warehouse.root)
+        compact_auction_files(spark, f"{warehouse.root}/landing/auction", warehouse.root)
+    assert_rows(archive.read().select("tot_amt"), [(3,), (4,), (5,)])
+
+    auction_daily_landing(spark, tables(auction_pages=auction_day("2024-02-01", [6])), str(tmp_path / "late"))
+    totals = compact_auction_files(spark, str(tmp_path / "late"), warehouse.root)
+    assert_rows(totals, [("2024-02", 1, 4, 3, 0, 18, 4)])
+
+
+def test_a_file_outside_the_daily_folders_stops_the_compaction(spark, daily_files, warehouse):
+    landing_dir, stored = daily_files
+    write_files(stored, f"{landing_dir}/day=2024-02-09", CSV)
+    with pytest.raises(ValueError, match="does not lie in a folder"):
+        compact_auction_files(spark, landing_dir, warehouse.root)
+
+
+def test_every_key_is_landed_and_a_rerun_replaces_only_its_market_days(spark, tables, warehouse):
+    def land(*market_days):
+        pages = []
+        for market, base_date, records in market_days:
+            pages += auction_day(base_date, [], market_id=market)
+            pages[-1]["body"] = f'{{"response": {{"items": [{records}]}}}}'
+        fields = feeds_all_fields_landing(spark, tables(auction_pages=pages), warehouse.root)
+        return fields.select("record_no", "field_name", "field_value")
+
+    odd_keys = r'7, {"a": 1, "A": " x,\n", "a": 2, "": "e", "record_no": "r", "b`.c": true, "n": null, "o": ""}'
+    fields = [(2, "a", "2"), (2, "A", " x,\n"), (2, "", "e"), (2, "record_no", "r"), (2, "b`.c", "true")]
+    land((1, "2024-02-20", odd_keys), (2, "2024-02-20", '{"old": 1}'), (1, "2024-02-21", '{"a": "1,200"}'))
+    assert_rows(land((2, "2024-02-20", '{"new": 1}')), [*fields, (1, "a", "1,200"), (1, "new", "1")])
+    typed = auction_record_files(warehouse).read_as([Field("a", "amount", "bigint")])
+    assert_rows(typed.select("market_id", "amount"), [(1, None), (1, 2), (1, None), (2, None)])

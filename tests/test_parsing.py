@@ -74,7 +74,8 @@ def test_a_column_gets_the_narrowest_type_that_fits_all_values(spark):
                 *['{"r":{"i":[{"a":1}]}', '{"r":{"i":[]}}}', '{"r":{"i":[]}} x', '{"r":{"i":[]}}{}'],
                 *["{'r':{'i':[]}}", '{"r":{"i":[{"a":01}]}}', '{"r":{"i":[{},]}}', '{"r":{"i":[{"z":"\\q"}]}}'],
                 *['{"r":{"i":[{"a":"raw\nbreak"}]}}', '[{"r":{"i":[]}}]', '{"r":{"i":{}}}', '{"r":{"i":""}}'],
-                *['{"R":{"i":[]}}', '{"r":null}', "null"],
+                *['{"R":{"i":[]}}', '{"r":null}', "null", '{"r":{"i":[{"a":NaN}]}}'],
+                *['{"r":{"i":[]}},"x":1', '{"r":{"i":[]}},{}', '{"r":{"i":[]}}],"x":[1', '{"r":{"i":[]}}]}'],
             ],
         ),
         (
@@ -88,7 +89,8 @@ def test_a_body_is_read_whole_or_not_at_all(spark, payload, counts, unreadable):
     expected = counts | dict.fromkeys([*unreadable, "", None])
     assert evaluate(spark, payload.record_count, expected) == expected
     assert evaluate(spark, lambda body: F.array_size(payload.records(body, ["a"])), expected) == expected
-    assert {body: payload.count_in(body) for body in expected} == expected
+    found = {body: payload.records_in(body) for body in expected}
+    assert {body: None if records is None else len(records) for body, records in found.items()} == expected
 
 
 def test_xml_values_are_decoded_but_not_trimmed(spark):

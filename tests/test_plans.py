@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from bloomtide.jobs import JOBS
 from bloomtide.operators.joins import BROADCAST_LIMIT_SETTING
@@ -113,3 +115,21 @@ def test_a_job_neither_depends_on_the_sessions_settings_nor_changes_them(spark,
         before = spark.conf.getAll
         assert_rows(JOBS[job](spark, awkward_dir), expected)
         assert spark.conf.getAll == before
+
+
+@pytest.mark.parametrize("job", ["auction_daily_landing", "calendar_monthly_landing"])
+def test_a_landing_reads_each_body_once_and_never_shuffles_it(spark, awkward_dir, job):
+    plans, frame = [], type(spark.range(0))
+
+    def noting_plan(owner, action):
+        def noted(target, *arguments, real=getattr(owner, action)):
+            plans.append(physical_plan(target._df if owner is DataFrameWriter else target))
+            return real(target, *arguments)
+
+        return mock.patch.object(owner, action, noted)
+
+    with scoped_settings(spark, NO_BROADCASTS), noting_plan(frame, "checkpoint"):
+        with noting_plan(DataFrameWriter, "parquet"), noting_plan(DataFrameWriter, "save"):
+            JOBS[job](spark, awkward_dir)
+    (with_bodies,) = [plan for plan in plans if "body#" in plan]
+    assert len(plans) >= 4 and "Exchange" not in with_bodies and operators(with_bodies).count("Scan") == 1

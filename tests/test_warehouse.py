@@ -14,7 +14,7 @@ from bloomtide.session import scoped_settings, scratch_root
 from bloomtide.sources.files import Folder
 from bloomtide.sources.formats import CP949_CSV, CSV, read_files
 from bloomtide.sources.tables import read_table
-from bloomtide.sources.views import DATABASE_SETTING
+from bloomtide.sources.views import DATABASE_SETTING, WITHDRAWN
 from bloomtide.sources.warehouse import Warehouse
 from tests.support import assert_rows, file_lines, stopping_at
 
@@ -136,8 +136,8 @@ def test_a_view_shows_the_current_partitions_of_every_write(spark, rows, tmp_pat
 
 
 def test_one_jobs_warehouse_is_the_next_ones_input(spark, warehouse, rows):
-    warehouse.publish("markets", rows((1, "a")))
-    assert_rows(read_table(spark, warehouse.root, "markets"), [(1, "a")])
+    warehouse.publish("markets", rows((1, "a")).toDF("market_id", "stn_id").withColumn("extra", F.lit(0)))
+    assert_rows(read_table(spark, warehouse.root, "markets"), [(1, None, None, "a")])
     assert read_table(spark, warehouse.root, "event_list", missing_ok=True).count() == 0
     with pytest.raises(FileNotFoundError, match="event_list"):
         read_table(spark, warehouse.root, "event_list")
@@ -175,3 +175,26 @@ def test_scratch_space_is_the_shared_folder_and_never_local_on_a_cluster():
         scratch_root(cluster)
     cluster.conf.get.return_value = "hdfs://shared/checkpoints/"
     assert scratch_root(cluster) == "hdfs://shared/checkpoints"
+
+
+def test_a_keyed_table_is_read_as_each_keys_last_revision_before_and_after_folding(spark, warehouse):
+    def rows(*values):
+        return spark.createDataFrame(values, f"key int, value string, month string, {WITHDRAWN} boolean")
+
+    table = warehouse.keyed_table("keyed", ["key"], "month")
+    table.revise(rows(*[(key, "old", "a", None) for key in (None, 1, 1, 2, 3)], (4, "old", None, None)))
+    assert table.revise(rows((None, "new", "a", None), (1, "new", "a", None), (2, None, "a", True))).rows == 3
+    expected = [(None, "new", "a"), (1, "new", "a"), (4, "old", None), (3, "old", "a")]
+    for folders in (3, 2):
+        assert len(table.paths) == folders
+        assert_rows(warehouse.read("keyed"), expected)
+        wanted = rows(*[(key, "", "a", None) for key in (None, 1, 2)], (4, "", None, None))
+        assert_rows(table.lookup(wanted, ["key"]), expected[:3])
+        table.compact(max_folders=1)
+
+
+def test_a_partition_is_the_same_whether_or_not_its_name_was_percent_encoded(spark, warehouse):
+    table = warehouse.table("labelled", partition_by="label")
+    for number, label in enumerate(["a b", "a%20b"]):
+        table.replace_partitions(spark.createDataFrame([(number, label)], "number int, label string"))
+    assert_rows(table.read().select("number"), [(1,)])
