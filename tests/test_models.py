@@ -48,6 +48,18 @@ def test_the_event_effect_is_separated_from_the_season(spark, tables):
     assert (effects["graduation"].effect_pct, effects["graduation"].event_weeks) == (None, 0)
 
 
+def test_a_graduation_effect_is_found_although_its_run_up_has_another_shape(spark, tables):
+    rows, effect, run_up = simulated_tables(), 0.3, (0.5, 0.9, 1.0, 0.6, 0.5, 0.2)
+    ceremonies = [day for day in DAYS if day.day == 28 and day.month in (1, 2, 6, 8, 12)]
+    pull = {day - timedelta(days=ahead): strength for day in ceremonies for ahead, strength in enumerate(run_up)}
+    for row in rows["auction_results"]:
+        row["tot_amt"] = int(row["tot_amt"] * math.exp(effect * pull.get(row["sale_date"], 0)))
+    entries = [{"event_ymd": f"{day:%Y%m%d}", "event_name": "졸업식"} for day in ceremonies] * 20
+    found = JOBS["event_causal_effect"](spark, tables(**rows, school_calendar=entries)).collect()
+    effects = {row.event_kind: math.log1p(row.effect_pct / 100) for row in found}
+    assert effects == pytest.approx({"gift_day": GIFT_EFFECT, "graduation": effect}, abs=0.04)
+
+
 @pytest.mark.parametrize(
     ("job", "cutoff", "columns"),
     [
