@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -20,8 +21,9 @@ FAN_OUT = 4096
 
 _PACKET = "target bigint, relay bigint, records binary, buckets binary"
 
-# Turns a task's batches into pairs of a uniform 64-bit hash per record and the records.
-Emitter = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray]]]
+# A uniform 64-bit hash for each record, and the records.
+Addressed = tuple[np.ndarray, np.ndarray]
+Emitter = Callable[[Iterator[pa.RecordBatch]], Iterator[Addressed]]
 
 
 def make_records(layout: np.dtype, count: int, /, **fields: np.ndarray | float) -> np.ndarray:
@@ -81,16 +83,21 @@ class Buckets(NamedTuple):
         records, buckets = _unpack(packets["records"], self.layout), _unpack(packets["buckets"], np.dtype(np.int64))
         return pa.Table.from_batches([self._pack(records, buckets, span, packets["relay"][0].as_py())])
 
+    def _address(self, hashes: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
+        buckets = (hashes % np.uint64(self.total)).view(np.int64)
+        return self._pack(records, buckets, self._spans()[0], relay=int(hashes.sum()))
+
     def send(self, rows: DataFrame, emit: Emitter) -> DataFrame:
         """The packets of the records that ``emit`` makes of ``rows``."""
+        return rows.mapInArrow(lambda batches: filter(len, starmap(self._address, emit(batches))), _PACKET)
+
+    def forward(self, packets: DataFrame, answer: Callable[[np.ndarray], Addressed]) -> DataFrame:
+        """The packets of the records that ``answer`` makes of each bucket's, to be grouped by another key."""
 
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for hashes, records in emit(batches):
-                if len(records):
-                    buckets = (hashes % np.uint64(self.total)).view(np.int64)
-                    yield self._pack(records, buckets, self._spans()[0], relay=int(hashes.sum()))
+        def pack_answers(records: np.ndarray) -> pa.Table:
+            return pa.Table.from_batches([self._address(*answer(records))])
 
-        return rows.mapInArrow(pack, _PACKET)
+        return self.reduce(packets, pack_answers, _PACKET)
 
     def reduce(self, packets: DataFrame, combine: Callable[[np.ndarray], pa.Table], schema: str) -> DataFrame:
         """The rows that ``combine`` makes of all the records of each bucket."""

@@ -24,8 +24,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bloomtide.llm.documents import ROW_KEY, estimate_words, keyed
-from bloomtide.llm.packets import Buckets, make_records
+from bloomtide.llm.documents import ROW_KEY, attach, estimate_words, keyed
+from bloomtide.llm.packets import Addressed, Buckets, make_records
 from bloomtide.llm.words import hash_words, mix, split_words, text_slices
 from bloomtide.operators.rows import literal_rows, union_all
 from bloomtide.session import materialize
@@ -41,14 +41,14 @@ DISCOUNT = 0.75
 _RESIDENT_SHARE = 1e-6
 
 _COUNT = np.dtype([("token", "i8"), ("context", "i4"), ("count", "i4")])
-_LOOKUP = np.dtype([("key", "u8"), ("role", "u1"), ("value", "f8"), ("id_key", "i8"), ("text_key", "i8")])
 
-# A lookup record adds to one of a text's sums, asks for the weight of a word or a pair, or is such a weight.
-_SUMS = ("copies", "tokens", "known", "word_weight", "context_weight")
-_ASK_WORD, _ASK_PAIR, _WEIGHT = range(len(_SUMS), len(_SUMS) + 3)
+# A lookup record is a model entry (key, weight), a text's question about one (key, row), or a term of one of a
+# text's figures (value, row). The fields that never go together share their bytes.
+_LOOKUP = np.dtype({"key": ("i8", 0), "value": ("f8", 0), "row": ("i8", 8), "weight": ("f8", 8), "role": ("u1", 16)})
+_ID_KEY, _TEXT_KEY, _TOKENS, _KNOWN, _WORD_WEIGHT, _CONTEXT_WEIGHT, _RARE_WORD, _RARE_PAIR, _ENTRY = range(9)
+_FIGURES = "id_key bigint, text_key bigint, n_tokens bigint, n_known bigint, word_weight double, context_weight double"
 
 Context = tuple[int, ...]
-Emitted = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
 class SuffixTree(NamedTuple):
@@ -101,7 +101,7 @@ def _summed(contexts: np.ndarray, tokens: np.ndarray, counts: np.ndarray | None)
     return keys, {"context": contexts[example], "token": tokens[example], "count": total}
 
 
-def _emit_counts(edges: Broadcast, depth: int, batches: Iterator[pa.RecordBatch]) -> Emitted:
+def _emit_counts(edges: Broadcast, depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Addressed]:
     edge_keys, children = pd.Index(edges.value[0]), edges.value[1]
     for batch in text_slices(batches):
         tokens, _ = _tokens(batch["text"])
@@ -194,50 +194,66 @@ def fit_suffix_tree(
     return SuffixTree(retained, backoffs, weights, train_tokens)
 
 
-def _emit_lookups(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Emitted:
+def _emit_lookups(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Addressed]:
     """Sum each text's back-offs and frequent weights here, and ask for the weights of its other tokens."""
     edge_keys, children, backoffs, resident_keys, resident_weights = shared.value
     edge_keys, resident_keys = pd.Index(edge_keys), pd.Index(resident_keys)
     for batch in text_slices(batches):
-        tokens, owners = _tokens(batch["text"])
-        row_keys = {name: batch[name].to_numpy() for name in ROW_KEY}
-        sums = {"copies": 1, "tokens": np.bincount(owners[1:]), "context_weight": np.zeros(len(batch))}
+        (tokens, owners), rows = _tokens(batch["text"]), batch["row"].to_numpy()
+        terms, questions = {_TOKENS: np.bincount(owners[1:]), _CONTEXT_WEIGHT: np.zeros(len(rows))}, []
         for depth, (positions, contexts) in enumerate(_walk(tokens, edge_keys, children)):
             keys, texts = _pair_keys(contexts, tokens[positions]), owners[positions]
             entries = resident_keys.get_indexer(keys)
             if depth:
-                sums["context_weight"] += np.bincount(texts, resident_weights[entries] + backoffs[contexts], len(batch))
+                terms[_CONTEXT_WEIGHT] += np.bincount(texts, resident_weights[entries] + backoffs[contexts], len(rows))
             else:
-                sums["known"] = np.bincount(texts, entries >= 0)
-                sums["word_weight"] = np.bincount(texts, resident_weights[entries])
-            keys, texts = keys[entries < 0], texts[entries < 0]
-            askers = {name: values[texts] for name, values in row_keys.items()}
-            yield keys, make_records(_LOOKUP, len(keys), key=keys, role=_ASK_PAIR if depth else _ASK_WORD, **askers)
-        own = [make_records(_LOOKUP, len(batch), role=n, value=sums[name], **row_keys) for n, name in enumerate(_SUMS)]
-        yield np.tile(mix(row_keys["text_key"] + np.arange(len(batch))), len(own)), np.concatenate(own)
+                terms[_KNOWN] = np.bincount(texts, entries >= 0)
+                terms[_WORD_WEIGHT] = np.bincount(texts, resident_weights[entries])
+            rare, role = np.flatnonzero(entries < 0), _RARE_PAIR if depth else _RARE_WORD
+            questions.append(make_records(_LOOKUP, len(rare), key=keys[rare], row=rows[texts[rare]], role=role))
 
+        own = [make_records(_LOOKUP, len(rows), value=values, row=rows, role=role) for role, values in terms.items()]
+        for role, name in zip((_ID_KEY, _TEXT_KEY), ROW_KEY, strict=True):
+            own.append(make_records(_LOOKUP, len(rows), key=batch[name].to_numpy(), row=rows, role=role))
+        records = np.concatenate([*questions, *own], dtype=_LOOKUP)
+        yield mix(np.where(records["role"] < _RARE_WORD, records["row"], records["key"])), records
 
-def _emit_weights(batches: Iterator[pa.RecordBatch]) -> Emitted:
+
+def _emit_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[Addressed]:
     for batch in batches:
         keys = _pair_keys(batch["context"].to_numpy(), batch["token"].to_numpy())
-        yield keys, make_records(_LOOKUP, len(keys), key=keys, role=_WEIGHT, value=batch["weight"].to_numpy())
+        yield mix(keys), make_records(_LOOKUP, len(keys), key=keys, weight=batch["weight"].to_numpy(), role=_ENTRY)
 
 
-def _answer_lookups(records: np.ndarray) -> pa.Table:
-    """What one bucket adds to the sums of each text."""
-    entries = records.compress(records["role"] == _WEIGHT)
+def _answer_lookups(records: np.ndarray) -> Addressed:
+    """Turn each question that an entry answers into a term of its text, and pass the other terms on."""
+    role = records["role"]
+    entries = records.compress(role == _ENTRY)
     entries = entries.compress(~pd.Index(entries["key"]).duplicated())
     found = pd.Index(entries["key"]).get_indexer(records["key"].copy())
-    useful = np.flatnonzero((records["role"] < _ASK_WORD) | ((found >= 0) & (records["role"] != _WEIGHT)))
-    records, weights = records.take(useful), np.append(entries["value"], 0)[found[useful]]
-
-    role = records["role"]
-    sums = {name: records["value"] * (role == number) for number, name in enumerate(_SUMS)}
-    sums["known"] += role == _ASK_WORD
-    sums["word_weight"] += weights * (role == _ASK_WORD)
-    sums["context_weight"] += weights * (role == _ASK_PAIR)
-    added = pa.table({name: records[name].copy() for name in ROW_KEY} | sums).group_by(ROW_KEY, use_threads=False)
-    return added.aggregate([(name, "sum") for name in _SUMS]).rename_columns([*ROW_KEY, *_SUMS])
+    is_answered = (found >= 0) & (role >= _RARE_WORD) & (role != _ENTRY)
+    is_term = is_answered | (role < _RARE_WORD)
+    terms = records.compress(is_term)
+    terms["value"][is_answered[is_term]] = entries["weight"][found[is_answered]]
+    return mix(terms["row"]), terms
+
+
+def _add_terms(terms: np.ndarray) -> pa.Table:
+    texts, rows = pd.factorize(terms["row"])
+    cells = terms["role"].astype(np.int64) * len(rows) + texts
+    counts, sums = (np.bincount(cells, each, _ENTRY * len(rows)).reshape(_ENTRY, -1) for each in (None, terms["value"]))
+    keys = np.zeros_like(counts)
+    keys.put(cells, terms["key"])
+    return pa.table(
+        {
+            "id_key": keys[_ID_KEY],
+            "text_key": keys[_TEXT_KEY],
+            "n_tokens": sums[_TOKENS].astype(np.int64),
+            "n_known": sums[_KNOWN].astype(np.int64) + counts[_RARE_WORD],
+            "word_weight": sums[_WORD_WEIGHT] + sums[_RARE_WORD],
+            "context_weight": sums[_CONTEXT_WEIGHT] + sums[_RARE_PAIR],
+        }
+    )
 
 
 def score_documents(documents: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -254,21 +270,21 @@ def score_documents(documents: DataFrame, tree: SuffixTree) -> DataFrame:
     resident_weights = np.append(resident["weight"].to_numpy(), 0)
     shared = spark.sparkContext.broadcast((*_edges(tree.contexts), tree.backoffs, resident_keys, resident_weights))
 
-    texts, rare = rows.select(*ROW_KEY, "text"), tree.weights.where(~is_resident)
-    buckets = Buckets.sized(spark, _LOOKUP, estimate_words(texts) + rare.count())
-    packets = buckets.send(texts, partial(_emit_lookups, shared)).union(buckets.send(rare, _emit_weights))
-    schema = ", ".join([*(f"{name} bigint" for name in ROW_KEY), *(f"{name} double" for name in _SUMS)])
-    per_copy = [(F.sum(name) / F.sum("copies")).alias(name) for name in _SUMS]
-    sums = buckets.reduce(packets, _answer_lookups, schema).groupBy(*ROW_KEY).agg(*per_copy)
+    # Sorted first, so that a task which is run again gives each text the same number.
+    texts = rows.select(*ROW_KEY, "text").sortWithinPartitions(*ROW_KEY)
+    numbered, rare = texts.withColumn("row", F.monotonically_increasing_id()), tree.weights.where(~is_resident)
+    buckets = Buckets.sized(spark, _LOOKUP, estimate_words(rows) + rare.count())
+    lookups = buckets.send(numbered, partial(_emit_lookups, shared)).union(buckets.send(rare, _emit_entries))
+    figures = materialize(buckets.reduce(buckets.forward(lookups, _answer_lookups), _add_terms, _FIGURES))
 
-    base_score = F.col("word_weight") + F.col("tokens") * float(tree.backoffs[ROOT])
+    base_score = F.col("word_weight") + F.col("n_tokens") * float(tree.backoffs[ROOT])
     score = base_score + F.col("context_weight")
-    return rows.join(sums, ROW_KEY).select(
+    return attach(rows, figures.dropDuplicates(ROW_KEY)).select(
         "doc_id",
-        F.col("tokens").cast("bigint").alias("n_tokens"),
-        F.col("known").cast("bigint").alias("n_known"),
+        "n_tokens",
+        "n_known",
         base_score.alias("base_score"),
         score.alias("score"),
-        F.pow(F.lit(10.0), -score / F.col("tokens")).alias("perplexity"),
+        F.pow(F.lit(10.0), -score / F.col("n_tokens")).alias("perplexity"),
         "document",
     )
