@@ -17,7 +17,7 @@ SPACES = r"\x20\x09-\x0D"
 WORD = rf"[^{SPACES}]+"
 
 # Arrays per word take some thirty times the room of their text, so a task works on this much at a time.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 # The multipliers of the SplitMix64 finaliser, and its increment as the base of the rolling hash.
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
