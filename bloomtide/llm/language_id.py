@@ -1,6 +1,6 @@
 """Language identification by cross parsing (Ziv and Merhav, 1993).
 
-A text is cut into the fewest phrases that each occur in a language's reference text: the longest
+A text is cut into the fewest phrases that each occur in a language's sample text: the longest
 match, then the longest match of the rest, and so on. The number of phrases, times the bits that it
 takes to name one, estimates the cross entropy of the text under that language.
 """
@@ -27,18 +27,18 @@ PASSAGE_CHARS = 256
 STRETCH_BYTES = 512
 
 # A state must fit in 23 bits of a transition, even if every character takes four bytes.
-_LONGEST_REFERENCE = 250_000
+_LONGEST_SAMPLE = 250_000
 _SPACE = ord(" ")
 _PADDING = 0xFF
 _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "bits_per_byte": pa.float64()})
 
 
 class LanguageModel(NamedTuple):
-    """For each language, in alphabetical order: its packed suffix automaton and its reference's size."""
+    """For each language, in alphabetical order: its packed suffix automaton and its sample's size."""
 
     languages: list[str]
     automata: list[np.ndarray]
-    reference_bytes: list[int]
+    sample_bytes: list[int]
 
 
 def letters_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -51,10 +51,10 @@ def letters_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.where(is_letter, data, np.uint8(_SPACE))[kept], np.searchsorted(kept, bounds)
 
 
-def _suffix_automaton(reference: bytes) -> list[dict[int, int]]:
-    """The transitions of the smallest automaton whose paths from state 0 spell the substrings of ``reference``."""
+def _suffix_automaton(sample: bytes) -> list[dict[int, int]]:
+    """The transitions of the smallest automaton whose paths from state 0 spell the substrings of ``sample``."""
     edges, link, longest, last = [{}], [-1], [0], 0
-    for symbol in reference:
+    for symbol in sample:
         state, last = last, len(edges)
         edges.append({})
         link.append(0)
@@ -77,13 +77,13 @@ def _suffix_automaton(reference: bytes) -> list[dict[int, int]]:
     return edges
 
 
-def pack_automaton(reference: bytes) -> np.ndarray:
+def pack_automaton(sample: bytes) -> np.ndarray:
     """The suffix automaton as one array in which the states' rows interleave.
 
     A state is the offset of its row. The cell ``state + symbol`` holds ``next_state << 8 | symbol`` if the
     transition exists. State 1 is the start, and state 0 has no transitions.
     """
-    edges, offsets, offset, taken = _suffix_automaton(reference), [], 0, 0
+    edges, offsets, offset, taken = _suffix_automaton(sample), [], 0, 0
     for row in edges:
         wanted = sum(1 << symbol for symbol in row)
         offset, taken = offset + 1, taken >> 1
@@ -127,42 +127,42 @@ def count_phrases(data: np.ndarray, bounds: np.ndarray, automata: list[np.ndarra
 
 
 def _learn_language(passages: pa.Table) -> pa.Table:
-    reference, _ = letters_of(pa.array([" ".join(passages.sort_by("place")["passage"].to_pylist())]))
-    cells = pack_automaton(reference.tobytes())
-    return pa.table({"lang": passages["lang"][:1], "automaton": [cells.tobytes()], "reference_bytes": [len(reference)]})
+    sample, _ = letters_of(pa.array([" ".join(passages.sort_by("place")["passage"].to_pylist())]))
+    cells = pack_automaton(sample.tobytes())
+    return pa.table({"lang": passages["lang"][:1], "automaton": [cells.tobytes()], "sample_bytes": [len(sample)]})
 
 
-def fit_languages(labelled: DataFrame, reference_chars: int = 128_000, total_chars: int = 4_000_000) -> LanguageModel:
+def fit_languages(labelled: DataFrame, sample_chars: int = 128_000, total_chars: int = 4_000_000) -> LanguageModel:
     """Build a suffix automaton for each non-null ``lang`` from a bounded sample of its ``text``.
 
     The sample is the distinct passages with the lowest hashes, drawn from all parts of all texts, so it
-    depends on neither ids nor row order. It has up to ``reference_chars`` characters, or an equal share
+    depends on neither ids nor row order. It has up to ``sample_chars`` characters, or an equal share
     of ``total_chars`` if that is less. The model takes about 20 bytes for each byte sampled.
     """
-    if reference_chars > _LONGEST_REFERENCE:
-        raise ValueError(f"reference_chars can be at most {_LONGEST_REFERENCE}")
+    if sample_chars > _LONGEST_SAMPLE:
+        raise ValueError(f"sample_chars can be at most {_LONGEST_SAMPLE}")
     texts = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
-    texts = texts.where(F.col("text").rlike(r"\p{L}"))
-    supply = measure(texts.groupBy("lang").agg(F.sum(F.ceil(F.length("text") / PASSAGE_CHARS)).alias("available")))
-    wanted = max(1, min(reference_chars, total_chars // max(supply.count, 1)) // PASSAGE_CHARS)
+    cut = F.regexp_extract_all("text", F.lit(rf"(?s)\p{{L}}.{{0,{PASSAGE_CHARS - 1}}}"), 0)
+    passages = texts.select("lang", F.explode(cut).alias("passage"))
+    supply = measure(passages.groupBy("lang").agg(F.approx_count_distinct("passage").alias("available")))
+    wanted = max(1, min(sample_chars, total_chars // max(supply.count, 1)) // PASSAGE_CHARS)
 
-    cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PASSAGE_CHARS}}}"), 0)
-    passages = join_lookup(texts, supply, ["lang"]).select("lang", "available", F.explode(cut).alias("passage"))
+    # Only passages that have any chance of being among the lowest are shuffled, however large a language is.
     draw = F.xxhash64("passage") / 2.0**64 + 0.5
-    drawn = passages.where(draw * F.col("available") <= 8 * wanted).select("lang", "passage").distinct()
-    sample = top_rows(drawn.where(F.col("passage").rlike(r"\p{L}")), ["lang"], [draw, "passage"], wanted)
+    drawn = join_lookup(passages, supply, ["lang"]).where(draw * F.col("available") <= 2 * wanted + 50)
+    chosen = top_rows(drawn.select("lang", "passage").distinct(), ["lang"], [draw, "passage"], wanted)
 
-    schema = "lang string, automaton binary, reference_bytes bigint"
-    learned = sorted(sample.groupBy("lang").applyInArrow(_learn_language, schema).collect())
+    schema = "lang string, automaton binary, sample_bytes bigint"
+    learned = sorted(chosen.groupBy("lang").applyInArrow(_learn_language, schema).collect())
     automata = [np.frombuffer(row.automaton, np.int32) for row in learned]
-    return LanguageModel([row.lang for row in learned], automata, [row.reference_bytes for row in learned])
+    return LanguageModel([row.lang for row in learned], automata, [row.sample_bytes for row in learned])
 
 
 def _predict(texts: pa.Array, model: LanguageModel) -> pa.Array:
     if not model.languages:
         return pa.array([(UNDETERMINED, 0.0, None)] * len(texts), _PREDICTION)
     data, bounds = letters_of(texts)
-    phrase_bits = np.array([math.log2(size + 256) for size in model.reference_bytes])
+    phrase_bits = np.array([math.log2(size + 256) for size in model.sample_bytes])
     bits = count_phrases(data, bounds, model.automata) * phrase_bits
     fewest = bits.min(axis=1)
     confidence = 1 / np.exp2((fewest[:, None] - bits) / phrase_bits.mean()).sum(axis=1)
@@ -176,9 +176,9 @@ def _predict(texts: pa.Array, model: LanguageModel) -> pa.Array:
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Give each whole text the language whose reference spells it in the fewest bits, without a shuffle.
+    """Give each whole text the language whose sample spells it in the fewest bits, without a shuffle.
 
-    A phrase costs the bits to name a place in the reference or a literal byte, which puts references of
+    A phrase costs the bits to name a place in the sample or a literal byte, which puts samples of
     different sizes on one scale. Returns ``lang_pred``, the estimated ``bits_per_byte``, and ``score``:
     the winner's share when each further phrase halves a language's weight.
 

@@ -17,11 +17,11 @@ from tests.llm.corpora import documents, odd_rows, text
 from tests.support import load
 
 
-def phrases_by_search(content: bytes, reference: bytes) -> int:
+def phrases_by_search(content: bytes, sample: bytes) -> int:
     phrases, start = 0, 0
     while start < len(content):
         end = start + 1
-        while end < len(content) and end % STRETCH_BYTES and content[start : end + 1] in reference:
+        while end < len(content) and end % STRETCH_BYTES and content[start : end + 1] in sample:
             end += 1
         phrases, start = phrases + 1, end
     return phrases
@@ -29,10 +29,10 @@ def phrases_by_search(content: bytes, reference: bytes) -> int:
 
 @settings(deadline=None, max_examples=60)
 @given(st.text("abé ", max_size=60), st.lists(st.text("abcé ", max_size=40), min_size=1, max_size=4))
-def test_the_automaton_parses_into_longest_matches(reference, contents):
+def test_the_automaton_parses_into_longest_matches(sample, contents):
     contents = [*contents, contents[0] * 40]
-    counts = count_phrases(*utf8_bytes(pa.array(contents)), [pack_automaton(reference.encode())])
-    assert counts[:, 0].tolist() == [phrases_by_search(content.encode(), reference.encode()) for content in contents]
+    counts = count_phrases(*utf8_bytes(pa.array(contents)), [pack_automaton(sample.encode())])
+    assert counts[:, 0].tolist() == [phrases_by_search(content.encode(), sample.encode()) for content in contents]
 
 
 def test_held_out_documents_get_their_language(spark, sample_dir):
@@ -44,7 +44,7 @@ def test_held_out_documents_get_their_language(spark, sample_dir):
     assert sum(right) >= 0.98 * len(right)
 
 
-def test_the_whole_text_decides_and_a_tiny_reference_does_not_win(spark):
+def test_the_whole_text_decides_and_a_tiny_sample_does_not_win(spark):
     greek = text("greek", 3000).translate(str.maketrans("klmnopqrstu", "αβγδεζηθικλ"))
     labelled = [(1, text("latin", 3000)), (2, greek), (3, "k"), (4, greek), (5, "123"), (6, greek)]
     model = fit_languages(documents(spark, labelled, lang=["la", "el", "tiny", None, "digits", "twin"]))
@@ -62,9 +62,9 @@ def test_the_whole_text_decides_and_a_tiny_reference_does_not_win(spark):
 def test_the_sample_is_bounded_and_ignores_ids_and_order(spark):
     rows = [(number, text(number, 400)) for number in range(20)]
     renumbered = [(-number, content) for number, content in reversed(rows)]
-    first = fit_languages(documents(spark, rows, lang=["la"] * 20), reference_chars=2048)
+    first = fit_languages(documents(spark, rows, lang=["la"] * 20), sample_chars=2048)
     second = fit_languages(documents(spark, renumbered, partitions=1, lang=["la"] * 20), total_chars=2048)
-    assert first.reference_bytes[0] <= 2048 + 8
+    assert first.sample_bytes[0] <= 2048 + 8
     assert first.automata[0].tolist() == second.automata[0].tolist()
 
 
