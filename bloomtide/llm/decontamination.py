@@ -12,8 +12,6 @@ each such pair are then compared with the item exactly.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,15 +19,17 @@ from pyspark.sql import functions as F
 from bloomtide.llm.documents import ROW_KEY, attach, keyed
 from bloomtide.llm.spans import bind
 from bloomtide.operators.joins import join_lookup, measure
+from bloomtide.operators.rows import evaluate_once
 from bloomtide.session import materialize
 
-# The votes for each bit are counted in a 7-bit lane. Nine lanes share a long, so one addition adds nine counts.
-_LANE_BITS, _LANES = 7, 9
-_LANE_ONES = sum(1 << _LANE_BITS * lane for lane in range(_LANES))
-FINGERPRINT_BITS = _LANE_BITS * _LANES
+FINGERPRINT_BITS = 64
 
-# A window is two to four strides long, so that no lane can overflow.
+# A window is two to four strides long, so its votes for a bit are a number of at most this many binary digits.
 _LONGEST_STRIDE, _MOST_STRIDES = 16, 4
+_DIGITS = (_LONGEST_STRIDE * _MOST_STRIDES).bit_length()
+
+# The votes for all 64 bits side by side, a long for each binary digit from the lowest. A feature is its own tally.
+Tally = Sequence[Column]
 
 # Candidates this close together are verified once, in a window with this much room on either side.
 _SLACK_WORDS = 8
@@ -50,20 +50,29 @@ def _features(words: Column) -> Column:
     return F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), feature)
 
 
-def _votes(feature: Column) -> Column:
-    return F.array(*(F.shiftright(feature, bit).bitwiseAND(_LANE_ONES) for bit in range(_LANE_BITS)))
+def _add(tally: Tally, shorter: Tally) -> Tally:
+    """Add 64 pairs of counts at once, as a ripple-carry adder does. The sum has one digit more."""
+    digits, carry = [tally[0].bitwiseXOR(shorter[0])], tally[0].bitwiseAND(shorter[0])
+    for place, digit in enumerate(tally[1:], 1):
+        odd = digit.bitwiseXOR(shorter[place]) if place < len(shorter) else digit
+        digits.append(odd.bitwiseXOR(carry))
+        carry = odd.bitwiseAND(carry)
+        carry = carry.bitwiseOR(digit.bitwiseAND(shorter[place])) if place < len(shorter) else carry
+    return [*digits, carry]
+
 
+def _packed(tally: Tally) -> Column:
+    return F.struct(*(digit.alias(f"digit_{place}") for place, digit in enumerate(tally)))
 
-def _add_votes(left: Column, right: Column) -> Column:
-    return F.zip_with(left, right, lambda first, second: first + second)
 
+def _unpacked(packed: Column, digits: int) -> Tally:
+    return [packed] if digits == 1 else [packed[f"digit_{place}"] for place in range(digits)]
 
-def _majority(votes: Sequence[Column], width: Column) -> Column:
-    """The SimHash of ``width`` features. A head start lifts the lanes with over half the votes to their top bit."""
-    top = _LANE_BITS - 1
-    head_start = (2**top - 1 - F.shiftright(width, 1)) * F.lit(_LANE_ONES)
-    winners = ((count + head_start).bitwiseAND(_LANE_ONES << top) for count in votes)
-    return reduce(lambda a, b: a.bitwiseOR(b), (F.shiftright(bits, top - bit) for bit, bits in enumerate(winners)))
+
+def _head_start(width: Column) -> Tally:
+    """Counted on from here, a bit reaches the top digit once it has over half the votes. That digit is the SimHash."""
+    count = (2 ** (_DIGITS - 1) - 1 - F.shiftright(width, 1)).cast("bigint")
+    return [F.shiftright(F.shiftleft(count, 63 - place), 63) for place in range(_DIGITS)]
 
 
 def _item_windows(items: DataFrame) -> DataFrame:
@@ -76,53 +85,68 @@ def _item_windows(items: DataFrame) -> DataFrame:
         .withColumn("width", stride * F.least(F.floor((count + 1) / stride).cast("int") - 1, F.lit(_MOST_STRIDES)))
     )
     windows = sized.withColumn("offset", F.explode(F.sequence(F.lit(0), count - width)))
-    inside = F.transform(F.slice("features", F.col("offset") + 1, width), _votes)
-    counted = windows.withColumn("votes", F.aggregate(inside, _votes(F.lit(0).cast("bigint")), _add_votes))
-    fingerprint = _majority([F.col("votes")[bit] for bit in range(_LANE_BITS)], width)
-    return counted.select("item", "offset", "stride", "width", fingerprint.alias("fingerprint"))
+    votes = F.aggregate(
+        F.slice("features", F.col("offset") + 1, width),
+        _packed(_head_start(width)),
+        lambda so_far, feature: _packed(_add(_unpacked(so_far, _DIGITS), [feature])[:_DIGITS]),
+    )
+    return windows.select("item", "offset", "stride", "width", _unpacked(votes, _DIGITS)[-1].alias("fingerprint"))
 
 
 def _block_levels(blocks: Column, stride: int, wanted: Sequence[int]) -> Column:
-    """The votes of each block for every ``wanted`` stride. Each level adds up pairs of the one below."""
+    """The tally of each block for every ``wanted`` stride. Each level adds up pairs of the one below."""
+    digits = stride.bit_length()
+
+    def add_pair(left: Column, right: Column) -> Column:
+        return _packed(_add(_unpacked(left, digits), _unpacked(right, digits)))
+
+    def widened(block: Column) -> Column:
+        return _packed([*_unpacked(block, digits), *[F.lit(0).cast("bigint")] * (max(wanted).bit_length() - digits)])
 
     def from_here(level: Column) -> Column:
-        pairs = F.array_repeat(F.lit(0), F.shiftright(F.size(level), 1))
-        doubled = F.transform(pairs, lambda _, at: _add_votes(level[at + at], level[at + at + 1]))
-        here = [F.array(F.struct(F.lit(stride).alias("stride"), level.alias("blocks")))] * (stride in wanted)
-        return F.concat(*here, *([_block_levels(doubled, 2 * stride, wanted)] if stride < max(wanted) else []))
+        firsts = F.when(F.size(level) > 1, F.sequence(F.lit(0), F.size(level) - 2, F.lit(2))).otherwise(F.array())
+        halves = F.transform(firsts, lambda at: level[at]), F.transform(firsts, lambda at: level[at + 1])
+        here = F.array(F.struct(F.lit(stride).alias("stride"), F.transform(level, widened).alias("blocks")))
+        above = [_block_levels(F.zip_with(*halves, add_pair), 2 * stride, wanted)] if stride < max(wanted) else []
+        return F.concat(*[here] * (stride in wanted), *above)
 
     return bind(blocks, from_here)
 
 
 def _document_windows(rows: DataFrame, widths: Mapping[int, list[int]]) -> DataFrame:
     """The fingerprint ``seen`` at each ``position`` on a stride, for each of that stride's ``widths``."""
-    votes = F.transform(bind(plain_words(F.col("text")), _features), _votes)
-    levels = rows.select(*ROW_KEY, F.inline(_block_levels(votes, 1, list(widths))))
+    features = bind(plain_words(F.col("text")), _features)
+    levels = rows.select(*ROW_KEY, F.inline(_block_levels(features, 1, list(widths))))
     shifted = [F.slice("blocks", ahead + 1, F.size("blocks")).alias(str(ahead)) for ahead in range(_MOST_STRIDES)]
-    runs = levels.select(*ROW_KEY, "stride", F.posexplode(F.arrays_zip(*shifted)).alias("block", "run"))
+    run = F.posexplode(F.arrays_zip(*shifted)).alias("block", "run")
+    runs = levels.select(*ROW_KEY, "stride", (F.size("blocks") * F.col("stride")).alias("end"), run)
 
-    stride, width = F.col("stride"), F.col("width")
+    stride, width, position = F.col("stride"), F.col("width"), F.col("block") * F.col("stride")
     own_widths = F.coalesce(*(F.when(stride == step, F.lit(sizes)) for step, sizes in widths.items()))
-    nothing = _votes(F.lit(0).cast("bigint"))
-    blocks = {
-        f"block_{ahead}": F.when(ahead * stride < width, F.col("run")[str(ahead)]).otherwise(nothing)
-        for ahead in range(_MOST_STRIDES)
-    }
-    windows = runs.withColumn("width", F.explode(own_widths)).withColumns(blocks)
-    counts = [reduce(add, (F.get(name, bit) for name in blocks)) for bit in range(_LANE_BITS)]
-    seen = F.explode(F.array(_majority(counts, width))).alias("seen")
-    whole = windows.select(*ROW_KEY, "stride", "width", (F.col("block") * stride).alias("position"), seen)
-    return whole.where(F.col("seen").isNotNull())
+    windows = runs.withColumn("width", F.explode(own_widths)).where(position + width <= F.col("end"))
+    names = [f"digit_{place}" for place in range(_DIGITS)]
+    windows = windows.withColumns(dict(zip(names, _head_start(width), strict=True)))
+    for ahead in range(_MOST_STRIDES):
+        if_inside = F.shiftright((ahead * stride - width).cast("bigint"), 63)
+        block = _unpacked(F.col("run")[str(ahead)], max(widths).bit_length())
+        votes = _add(list(map(F.col, names)), [F.zeroifnull(digit).bitwiseAND(if_inside) for digit in block])
+        windows = windows.withColumns(dict(zip(names, votes, strict=False)))
+    placed = windows.select(*ROW_KEY, "stride", "width", position.alias("position"), names[-1])
+    return evaluate_once(placed, "seen", F.col(names[-1])).drop(names[-1])
 
 
 def _block_keys(fingerprint: Column, radius: int, with_neighbours: bool) -> Column:
-    """Generator: a key for each Hamming block of a window's fingerprint, and for each value one bit from it."""
+    """Generator: a key for each Hamming block of a window's fingerprint, and for each value one bit from it.
+
+    The keys of all window sizes lie close together, which lets Spark look them up in a plain array.
+    """
     count, keys = radius // 2 + 1, []
+    size = (_MOST_STRIDES - 1) * F.bit_count(F.col("stride") - 1) + F.expr("width div stride")
     for block in range(count):
         low, high = (FINGERPRINT_BITS * edge // count for edge in (block, block + 1))
-        size = F.shiftleft((F.col("stride") * 128 + F.col("width")).cast("bigint") * 64 + block, 44)
-        key = F.shiftright(fingerprint, low).bitwiseAND(2 ** (high - low) - 1).bitwiseXOR(size)
-        keys += [key, *(key.bitwiseXOR(1 << bit) for bit in range(high - low) if with_neighbours)]
+        bits = F.shiftrightunsigned(F.shiftleft(fingerprint, FINGERPRINT_BITS - high), FINGERPRINT_BITS - high + low)
+        key = bits.bitwiseXOR(F.shiftleft(size * count + block, -(-FINGERPRINT_BITS // count)))
+        keys += [key, *(key.bitwiseXOR(F.expr(f"1L << {bit}")) for bit in range(high - low) if with_neighbours)]
     return F.explode(F.array(*keys)).alias("key")
 
 
@@ -135,7 +159,7 @@ def near_fingerprints(windows: DataFrame, known: DataFrame, radius: int) -> Data
     index = distinct.select(_block_keys(F.col("fingerprint"), radius, with_neighbours=True), "fingerprint")
     probes = windows.select("*", _block_keys(F.col("seen"), radius, with_neighbours=False))
     distance = F.bit_count(F.col("seen").bitwiseXOR(F.col("fingerprint")))
-    return join_lookup(probes, index, ["key"]).where(distance <= radius).drop("key")
+    return join_lookup(probes, index.sortWithinPartitions("key"), ["key"]).where(distance <= radius).drop("key")
 
 
 def _shingles(words: Column, size: int) -> Column:

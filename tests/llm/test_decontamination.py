@@ -22,12 +22,12 @@ def leaked_items(spark, rows, items):
 def test_the_index_finds_every_fingerprint_within_the_radius(spark):
     draw = random.Random(1)
     known = [draw.getrandbits(FINGERPRINT_BITS) for _ in range(40)]
-    flips = [sum(1 << bit for bit in draw.sample(range(FINGERPRINT_BITS), 6 + n % 5)) for n in range(2000)]
+    flips = [sum(1 << bit for bit in draw.sample(range(FINGERPRINT_BITS), n % 11)) for n in range(2000)]
     seen = [draw.choice(known) ^ flip for flip in flips]
-    windows = spark.createDataFrame([(4, 8, value) for value in seen], "stride int, width int, seen long")
-    index = spark.createDataFrame([(4, 8, value) for value in known], "stride int, width int, fingerprint long")
-    for radius in (8, 9):
-        expected = {(left, right) for left in seen for right in known if (left ^ right).bit_count() <= radius}
+    windows = spark.createDataFrame([(4, 8, value - 2**63) for value in seen], "stride int, width int, seen long")
+    index = spark.createDataFrame([(4, 8, value - 2**63) for value in known], "stride int, width int, fingerprint long")
+    for radius in (1, 8, 9):
+        expected = {(a - 2**63, b - 2**63) for a in seen for b in known if (a ^ b).bit_count() <= radius}
         assert_rows(near_fingerprints(windows, index, radius).select("seen", "fingerprint").distinct(), expected)
 
 
