@@ -144,25 +144,40 @@ def _blocks_of(chosen: Column) -> Column:
 
 
 def _sweep_tiles(members: DataFrame) -> DataFrame:
-    """Put each set in one block, with others that met the same large group.
+    """Put each set in one block, with others of its pool: the sets that met the same large group.
 
-    An eighth of a block also visits the block above it in a binary tree, which connects the blocks of a family.
+    Copies may resemble their original more than each other, so the set that is most often in a crowd joins every
+    block of its pool. An eighth of a block also visits the one above it in a binary tree, which connects the rest.
     """
     best = F.max(F.struct("insiders", (-F.col("pool")).alias("negated")))
-    pooled = materialize(members.groupBy("set_id", "group", "n_shingles").agg((-best["negated"]).alias("pool")))
-    sized = join_lookup(pooled, pooled.groupBy("pool").agg(_blocks_of(F.lit(True)).alias("blocks")), ["pool"])
+    figures = (-best["negated"]).alias("pool"), F.sum(F.col("insiders") + F.col("outsiders")).alias("company")
+    pooled = materialize(members.groupBy("set_id", "group", "n_shingles").agg(*figures))
+    centre = F.max(F.struct("company", "set_id", "group")).alias("centre")
+    sized = join_lookup(pooled, pooled.groupBy("pool").agg(_blocks_of(F.lit(True)).alias("blocks"), centre), ["pool"])
     block = F.pmod(F.xxhash64("set_id", "pool"), "blocks")
     visited = F.when(F.xxhash64("set_id") % 8 == 0, F.floor(block / 2)).otherwise(block)
-    return sized.select("pool", F.explode(F.array_distinct(F.array(block, visited))).alias("tile"), "set_id", "group")
+    dealt = sized.select("pool", F.explode(F.array_distinct(F.array(block, visited))).alias("tile"), "set_id", "group")
+    centres = sized.where(F.col("blocks") > 1).select("pool", block, "centre.set_id", "centre.group")
+    return dealt.union(centres.distinct())
 
 
-def _exhaustive_tiles(members: DataFrame) -> DataFrame:
-    """Bring each block of a pool's outsiders together with each other block of that pool.
+def _pooled_nodes(members: DataFrame) -> DataFrame:
+    """Merge the nodes that have the same largest group into one ``pool``, unless comparing them apart is less work.
 
-    Nodes that have the same largest group form one pool, so a family is read once and not once for each tree.
+    A family fills a node in every tree, and is then read once. Many small nodes at its fringes stay apart.
     """
-    pooled = materialize(members.select("pool", "set_id", "group", "n_shingles").distinct())
-    is_outsider, outer, inner = F.col("group") != F.col("pool"), F.col("outer"), F.col("inner")
+    is_outsider = F.col("group") != F.col("pool")
+    sets, outsiders = (F.approx_count_distinct(ids, 0.1) for ids in ("set_id", F.when(is_outsider, F.col("set_id"))))
+    work_pooled, work_apart = sets * F.ceil(outsiders / BLOCK_SETS), F.sum(F.ceil(F.col("outsiders") / BLOCK_SETS))
+    judged = join_lookup(members, members.groupBy("pool").agg((work_apart < work_pooled).alias("apart")), ["pool"])
+    pool = F.when(F.col("apart"), F.col("node")).otherwise(F.col("pool")).alias("pool")
+    return judged.select(pool, "set_id", "group", "n_shingles", is_outsider.alias("is_outsider")).distinct()
+
+
+def _exhaustive_tiles(members: DataFrame) -> DataFrame:
+    """Bring each block of a pool's outsiders together with each other block of that pool."""
+    pooled = materialize(_pooled_nodes(members))
+    is_outsider, outer, inner = F.col("is_outsider"), F.col("outer"), F.col("inner")
     blocks = pooled.groupBy("pool").agg(_blocks_of(is_outsider).alias("outer"), _blocks_of(~is_outsider).alias("inner"))
     draw = F.xxhash64("set_id")
     block = F.when(is_outsider, F.pmod(draw, outer)).otherwise(outer + F.pmod(draw, inner))
@@ -194,7 +209,7 @@ class _Join:
         def on_tile(tile: pa.Table) -> pa.Table:
             return link(tile)
 
-        filled = tiles.join(self._texts, "set_id").groupBy("pool", "tile")
+        filled = join_lookup(self._texts, tiles, ["set_id"], hot_keys=False).groupBy("pool", "tile")
         links = filled.applyInArrow(on_tile, "source bigint, target bigint").union(self._groups.rows)
         self._groups = measure(connected_components(links).toDF("set_id", "group"))
 
@@ -230,7 +245,7 @@ class _Join:
         split = measure(halved.select("parent"))
         if not split.count:
             return [placed]
-        staying = join_lookup(placed.withColumnRenamed("node", "parent"), split, ["parent"], "left_anti")
+        staying = join_lookup(placed.withColumn("parent", F.col("node")), split, ["parent"], "left_anti")
         deeper = join_lookup(children, split, ["parent"]).drop("parent")
         return [staying, *self._leaves(deeper, self._measured_nodes(deeper))]
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bloomtide.llm.documents import ROW_KEY, attach, estimate_words, keyed
-from bloomtide.llm.packets import Buckets, make_records
+from bloomtide.llm.packets import Addressed, Buckets, make_records
 from bloomtide.llm.spans import bind, gaps_between
 from bloomtide.llm.words import SPACES, WORD, hash_windows, mix, split_words, text_slices
 from bloomtide.operators.joins import join_lookup
@@ -35,10 +35,8 @@ _WINDOW = np.dtype(
     [("high", "u8"), ("low", "u8"), ("start", "i4"), ("id_key", "i8"), ("text_key", "i8"), ("repeats", "?")]
 )
 
-Emitted = Iterator[tuple[np.ndarray, np.ndarray]]
 
-
-def _emit_marks(block_words: int, batches: Iterator[pa.RecordBatch]) -> Emitted:
+def _emit_marks(block_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Addressed]:
     """Send every anchor and probe. Those that recur in this slice are hits already, and are sent only once."""
     for batch in text_slices(batches):
         hashes, owners, starts = hash_windows(split_words(batch["text"]), block_words)
@@ -75,7 +73,7 @@ def _mark_repeats(windows: np.ndarray) -> np.ndarray:
     return windows
 
 
-def _emit_windows(passage_words: int, block_words: int, batches: Iterator[pa.RecordBatch]) -> Emitted:
+def _emit_windows(passage_words: int, block_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Addressed]:
     """Send every passage-long window that holds a hit. Those that repeat within this slice go as settled."""
     for batch in text_slices(batches):
         words = split_words(batch["text"])
@@ -113,14 +111,15 @@ def _find_repeats(rows: DataFrame, passage_words: int) -> DataFrame:
     texts = rows.where(F.col("doc_id").isNotNull()).select(*ROW_KEY, "text")
 
     index = Buckets.sized(spark, _MARK, estimate_words(texts))
-    marks = index.send(texts, partial(_emit_marks, block_words))
+    # Sorted first, so that a task which is run again settles the same hits within its slices.
+    marks = index.send(texts.sortWithinPartitions(*ROW_KEY), partial(_emit_marks, block_words))
     hits = index.reduce(marks, _probe_anchors, "id_key bigint, block int")
     hit_blocks = materialize(hits.distinct().groupBy("id_key").agg(F.collect_list("block").alias("blocks")))
 
     blocks = hit_blocks.agg(F.sum(F.size("blocks"))).first()[0] or 0
     meeting = Buckets.sized(spark, _WINDOW, blocks * passage_words)
     suspects = join_lookup(texts, hit_blocks, ["id_key"], hot_keys=False).dropDuplicates(ROW_KEY)
-    windows = meeting.send(suspects, partial(_emit_windows, passage_words, block_words))
+    windows = meeting.send(suspects.sortWithinPartitions(*ROW_KEY), partial(_emit_windows, passage_words, block_words))
     repeated = meeting.reduce(windows, _repeated_windows, "id_key bigint, text_key bigint, start int")
     starts = repeated.groupBy(*ROW_KEY).agg(F.collect_list("start").alias("starts"))
     spans = bind(F.sort_array("starts"), lambda ordered: _maximal_spans(ordered, passage_words))

@@ -56,6 +56,17 @@ def test_large_families_and_shared_passages_are_branched_and_tiled(spark, monkey
     assert_matches_all_pairs(spark, list(enumerate(draw.sample(contents, len(contents)))))
 
 
+def test_copies_that_resemble_only_their_original_are_grouped_without_comparing_them_all(spark, monkeypatch):
+    monkeypatch.delattr(near_duplicates, "_exhaustive_tiles")
+    draw, rows = random.Random(1), [(777, text("original", 104))]
+    for number in range(1000, 3000):
+        words = prose("original", 104)
+        for at in draw.sample(range(104), 2):
+            words[at] = f"edit{number}"
+        rows.append((number, " ".join(words)))
+    assert_rows(group_near_duplicates(documents(spark, rows)).select("component_id").distinct(), [(777,)])
+
+
 def test_more_recall_takes_more_trees():
     assert trees_for(0.9, 75) < trees_for(0.9999, 75) < trees_for(0.9999, 60)
     assert trees_for(0.9999, 100) == 1
