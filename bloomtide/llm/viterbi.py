@@ -5,13 +5,16 @@ boundaries from which a piece is still growing can be extended, and those lie wi
 length. Once their paths all run through one boundary, nothing before it can change: its ids are
 committed and dropped from the window.
 
-What is left is usually a few characters, and the same few recur all the time. So each window remembers
-where a character took it, and the search runs only for steps that it has not seen.
+What is left is usually a few characters, and the same few recur all the time. So the search remembers where
+each character took each window, and runs only for steps that it has not seen.
 """
 
 from __future__ import annotations
 
+import sys
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -31,27 +34,43 @@ class Vocabulary(NamedTuple):
     unknown_id: int
 
 
+@dataclass(slots=True, eq=False)
+class Window:
+    """The uncommitted ``text``, each of its boundaries' backpointers, and the boundaries that are still ``live``."""
+
+    text: str = ""
+    back: tuple[int, ...] = (0,)
+    live: tuple[int, ...] = ()
+    last_ids: tuple[int, ...] | None = None
+
+
+# The window after a character, and the ids that the character commits.
+Step = tuple[Window, tuple[int, ...]]
+
+
 class StreamingViterbi:
     """Encodes texts one character at a time, in memory that does not depend on their length.
 
-    A window is a dict from a next character to the following window and the ids committed on the way.
-    Under None it holds its uncommitted text, backpointers and live boundaries, and under "" its last ids.
+    Windows do not point at each other, so all that is remembered is freed with the search. In a cycle it would
+    linger in a reused worker, which rarely collects garbage while it works on arrays.
     """
 
     def __init__(self, vocabulary: Vocabulary, remembered_steps: int = REMEMBERED_STEPS):
         self._vocabulary, self._remembered_steps = vocabulary, remembered_steps
         self._growing = {piece[:size] for piece in vocabulary.ids for size in range(1, len(piece))}
-        self._windows: dict[str, dict] = {}
         self._forget()
 
     def _forget(self) -> None:
-        for window in self._windows.values():
-            lattice = window[None]
-            window.clear()
-            window[None] = lattice
-        self._windows = {"": {None: ("", (0,), ())}}
-        self._neighbours: dict[tuple[str, str], bool] = {}
-        self._steps = 0
+        self._windows = {"": Window()}
+        self._steps: dict[str, dict[Window, Step]] = defaultdict(dict)
+        self._neighbours: dict[str, dict[str, bool]] = defaultdict(dict)
+        self._tuples: dict[tuple[int, ...], tuple[int, ...]] = {}
+        self._steps_taken = 0
+
+    def _shared(self, numbers: Iterable[int]) -> tuple[int, ...]:
+        """The one stored copy of a tuple. Far fewer of them occur than windows and steps."""
+        numbers = tuple(numbers)
+        return self._tuples.setdefault(numbers, numbers)
 
     def _can_follow(self, left: str, right: str) -> bool:
         """Whether byte-pair merging of the two pieces' characters ends in just these pieces.
@@ -59,13 +78,14 @@ class StreamingViterbi:
         A sequence of pieces is the byte-pair encoding of its text exactly if this holds for all neighbours
         (Berglund and van der Merwe, 2023), so exactly one path that obeys it reaches each boundary.
         """
-        verdict = self._neighbours.get((left, right))
+        verdict = self._neighbours[right].get(left)
         if verdict is None:
             scores, symbols = self._vocabulary.scores, list(left + right)
             while merges := [(scores[a + b], -at) for at, (a, b) in enumerate(pairwise(symbols)) if a + b in scores]:
                 at = -max(merges)[1]
                 symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-            verdict = self._neighbours[left, right] = symbols[-1] == right and len(symbols) == 1 + bool(left)
+            verdict = symbols[-1] == right and len(symbols) == 1 + bool(left)
+            self._neighbours[right][sys.intern(left)] = verdict
         return verdict
 
     def _best_start(self, text: str, back: Sequence[int], starts: Sequence[int]) -> int:
@@ -93,16 +113,15 @@ class StreamingViterbi:
                 ids = (*(byte_ids[byte] for byte in piece.encode()), *ids)
             else:
                 ids = (self._vocabulary.unknown_id, *ids)
-        return ids
+        return self._shared(ids)
 
-    def _advance(self, window: dict, char: str) -> tuple[dict, tuple[int, ...]]:
+    def _advance(self, window: Window, char: str) -> Step:
         """Extend the search by one character, and commit the part on which all surviving paths agree."""
-        if self._steps >= self._remembered_steps:
+        if self._steps_taken >= self._remembered_steps:
             self._forget()
-        text, back, live = window[None]
-        text += char
-        back = (*back, self._best_start(text, back, live))
-        live = [start for start in (*live, len(text) - 1) if text[start:] in self._growing]
+        text = window.text + char
+        back = (*window.back, self._best_start(text, window.back, window.live))
+        live = [start for start in (*window.live, len(text) - 1) if text[start:] in self._growing]
 
         met = len(text)
         for boundary in live:
@@ -111,27 +130,26 @@ class StreamingViterbi:
 
         rest = text[met:]
         if rest not in self._windows:
-            lattice = (rest, tuple([max(start - met, 0) for start in back[met:]]), tuple([at - met for at in live]))
-            self._windows[rest] = {None: lattice}
-        self._steps += 1
-        window[char] = self._windows[rest], self._path_ids(text, back, met)
-        return window[char]
+            pointers, boundaries = [max(start - met, 0) for start in back[met:]], [at - met for at in live]
+            self._windows[rest] = Window(rest, self._shared(pointers), self._shared(boundaries))
+        self._steps_taken += 1
+        step = self._steps[char][window] = self._windows[rest], self._path_ids(text, back, met)
+        return step
 
-    def feed(self, chars: Iterable[str], committed: list[int], window: dict | None = None) -> dict:
+    def feed(self, chars: Iterable[str], committed: list[int], window: Window | None = None) -> Window:
         """Append to ``committed`` the ids that ``chars`` settle, and return the window to go on from."""
         window = window or self._windows[""]
         for char in chars:
-            window, ids = window.get(char) or self._advance(window, char)
+            window, ids = self._steps[char].get(window) or self._advance(window, char)
             if ids:
                 committed += ids
         return window
 
-    def flush(self, window: dict) -> tuple[int, ...]:
+    def flush(self, window: Window) -> tuple[int, ...]:
         """The remaining ids, now that the text has ended."""
-        if "" not in window:
-            text, back, _ = window[None]
-            window[""] = self._path_ids(text, back, len(text))
-        return window[""]
+        if window.last_ids is None:
+            window.last_ids = self._path_ids(window.text, window.back, len(window.text))
+        return window.last_ids
 
     def encode(self, text: str) -> tuple[int, ...]:
         committed: list[int] = []

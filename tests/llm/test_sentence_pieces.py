@@ -1,3 +1,4 @@
+import gc
 import os
 import random
 from pathlib import Path
@@ -53,10 +54,18 @@ def test_ids_are_committed_while_the_text_is_still_arriving(library, unit):
     content, committed, window = (unit * 1000)[:1000], [], None
     for char in f" {content}":
         window = search.feed(char, committed, window)
-        assert len(window[None][0]) <= 48
+        assert len(window.text) <= 48
     assert [*committed, *search.flush(window)] == library.encode(content)
 
 
+def test_a_search_leaves_nothing_behind_for_the_garbage_collector():
+    search = StreamingViterbi(Vocabulary(*load_piece_model().vocabulary))
+    search.encode(text("garbage", 500))
+    gc.collect()
+    del search
+    assert gc.collect() == 0
+
+
 def test_a_unigram_model_gets_its_most_probable_path(model_file, tmp_path):
     """The model is the byte-pair vocabulary with made-up probabilities, no byte pieces and spaces collapsed."""
     model, draw = ModelProto.FromString(model_file.read_bytes()), random.Random(1)
