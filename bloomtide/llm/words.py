@@ -58,11 +58,16 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:
-    """Make a column function of ``compute``, which gets a slice of texts with nulls made empty."""
+    """Make a column function of ``compute``, which gets a slice of texts with nulls made empty.
+
+    Each slice's result is handed on at once, and what Arrow no longer uses goes back to the machine.
+    """
 
     @F.arrow_udf(result_type)
-    def on_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[start:end].fill_null("")) for start, end in _slice_bounds(texts)])
+    def on_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in filter(len, batches):
+            yield from (compute(texts[start:end].fill_null("")) for start, end in _slice_bounds(texts))
+            pa.default_memory_pool().release_unused()
 
     return on_slices
 
