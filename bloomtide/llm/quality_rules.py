@@ -15,6 +15,7 @@ from bloomtide.llm.documents import keyed
 from bloomtide.llm.spans import bind, gaps_between
 from bloomtide.llm.words import SPACES, Words, hash_windows, mix, per_text, running_totals, split_words, utf8_bytes
 from bloomtide.operators.joins import join_lookup
+from bloomtide.operators.rows import evaluate_once
 from bloomtide.session import materialize
 
 SYMBOLS = b"#*$%&|<>"
@@ -125,7 +126,7 @@ def apply_quality_rules(
     """
     rows = keyed(documents).withColumns({"host": F.xxhash64(F.col("document")[host]), "content": F.xxhash64("text")})
     counts = per_text(_count_within, ", ".join(f"{name} bigint" for name in _COUNTS))("text")
-    measured = rows.withColumn("counts", counts).select("*", "counts.*")
+    measured = evaluate_once(rows, "counts", counts).select("*", "counts.*")
     judged = join_lookup(measured, _boilerplate(rows, limits), ["host", "content"], "left")
 
     n_words, removed = F.col("n_words"), F.zeroifnull("n_removed_words")

@@ -4,7 +4,7 @@ import corpus_pipeline
 from bloomtide.llm.sentence_pieces import load_piece_model, piece_decoder
 from bloomtide.session import materialize
 from tests.llm.corpora import documents, odd_rows, text
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan
 
 ITEM = text("item", 30)
 
@@ -43,6 +43,12 @@ def test_each_stage_takes_odd_rows_and_hands_on_their_columns(spark, tmp_path):
     assert counts == {"quality_rules": 11, "near_duplicates": 14, "decontamination": 20, "secret_scan": 20}
 
 
+def test_a_stage_sends_each_text_to_python_once(spark):
+    docs = materialize(documents(spark, [(1, text(1, 40))]))
+    for stage in (corpus_pipeline.filter_by_quality, corpus_pipeline.encode_pieces):
+        assert physical_plan(stage(spark, docs, "")).count(") ArrowEvalPython") == 1
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, write_benchmark(spark, tmp_path)).collect() == []
