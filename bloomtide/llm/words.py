@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SPACES = r"\x20\x09-\x0D"
@@ -18,6 +18,7 @@ WORD = rf"[^{SPACES}]+"
 
 # Arrays per word take some thirty times the room of their text, so a task works on this much at a time.
 SLICE_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # The multipliers of the SplitMix64 finaliser, and its increment as the base of the rolling hash.
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
@@ -60,8 +61,12 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:
     """Make a column function of ``compute``, which gets a slice of texts with nulls made empty.
 
-    Each slice's result is handed on at once, and what Arrow no longer uses goes back to the machine.
+    Each slice's result is handed on at once, and what Arrow no longer uses goes back to the machine. The JVM and
+    the worker each hold several copies of a batch, so a session that has no limit of its own gets that of a slice.
     """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, SLICE_BYTES)
 
     @F.arrow_udf(result_type)
     def on_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
