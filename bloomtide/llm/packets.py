@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 RECORDS_PER_BUCKET = 1_000_000
 FAN_OUT = 4096
 
-_PACKET = "target bigint, relay bigint, records binary, buckets binary"
+# A packet's slot is its bucket or, on the way there, any one of the range of buckets that it is addressed to.
+_PACKET = "slot int, records binary, buckets binary"
 
 # A uniform 64-bit hash for each record, and the records.
 Addressed = tuple[np.ndarray, np.ndarray]
@@ -34,6 +35,10 @@ def make_records(layout: np.dtype, count: int, /, **fields: np.ndarray | float)
     return records
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _binary_runs(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values.view(np.uint8))]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
@@ -56,8 +61,8 @@ class Buckets(NamedTuple):
 
     @classmethod
     def sized(cls, spark: SparkSession, layout: np.dtype, expected_records: int) -> Buckets:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        return cls(layout, max(2 * partitions, expected_records // RECORDS_PER_BUCKET))
+        partitions = _shuffle_partitions(spark)
+        return cls(layout, partitions * (expected_records // (partitions * RECORDS_PER_BUCKET) + 1))
 
     def _spans(self) -> list[int]:
         """How many buckets one packet is addressed to, in each shuffle."""
@@ -72,8 +77,7 @@ class Buckets(NamedTuple):
         bounds = np.append(np.flatnonzero(np.diff(buckets // span, prepend=-1)), len(order))
         return pa.record_batch(
             {
-                "target": buckets[bounds[:-1]] // span,
-                "relay": np.full(len(bounds) - 1, relay % span),
+                "slot": (buckets[bounds[:-1]] // span * span + relay % span).astype(np.int32),
                 "records": _binary_runs(records.take(order), bounds),
                 "buckets": _binary_runs(buckets, bounds * (span > 1)),
             }
@@ -81,7 +85,7 @@ class Buckets(NamedTuple):
 
     def _repack(self, span: int, packets: pa.Table) -> pa.Table:
         records, buckets = _unpack(packets["records"], self.layout), _unpack(packets["buckets"], np.dtype(np.int64))
-        return pa.Table.from_batches([self._pack(records, buckets, span, packets["relay"][0].as_py())])
+        return pa.Table.from_batches([self._pack(records, buckets, span, packets["slot"][0].as_py())])
 
     def _address(self, hashes: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
         buckets = (hashes % np.uint64(self.total)).view(np.int64)
@@ -102,12 +106,18 @@ class Buckets(NamedTuple):
     def reduce(self, packets: DataFrame, combine: Callable[[np.ndarray], pa.Table], schema: str) -> DataFrame:
         """The rows that ``combine`` makes of all the records of each bucket."""
         for span in self._spans()[1:]:
-            packets = _per_group(packets, ["target", "relay"], partial(self._repack, span), _PACKET)
-        return _per_group(packets, ["target"], lambda group: combine(_unpack(group["records"], self.layout)), schema)
+            packets = per_slot(packets, partial(self._repack, span), _PACKET)
+        return per_slot(packets, lambda group: combine(_unpack(group["records"], self.layout)), schema)
+
 
+def per_slot(rows: DataFrame, apply: Callable[[pa.Table], pa.Table], schema: str, *keys: str) -> DataFrame:
+    """Apply a function to the rows of each integer ``slot``, or to each of their groups by further ``keys``.
+
+    Consecutive slots go to consecutive tasks. Hashing so few groups would give one task seven and another none.
+    """
 
-def _per_group(packets: DataFrame, keys: list[str], apply: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     def on_group(group: pa.Table) -> pa.Table:
         return apply(group)
 
-    return packets.groupBy(*keys).applyInArrow(on_group, schema)
+    dealt = rows.repartitionById(_shuffle_partitions(rows.sparkSession), "slot")
+    return dealt.groupBy("slot", *keys).applyInArrow(on_group, schema)
