@@ -63,18 +63,28 @@ def _probe_anchors(marks: np.ndarray) -> pa.Table:
     return pa.table({"id_key": hits["id_key"].copy(), "block": hits["block"].copy()})
 
 
-def _mark_repeats(windows: np.ndarray) -> np.ndarray:
-    """Sort windows by fingerprint, and flag those of which a smaller document id has a copy."""
-    windows = windows.take(np.lexsort([windows["low"], windows["high"]]))
-    opens = np.ones(len(windows), bool)
-    opens[1:] = (np.diff(windows["high"]) | np.diff(windows["low"])) != 0
-    earliest = np.minimum.reduceat(windows["id_key"], np.flatnonzero(opens))[np.cumsum(opens) - 1]
-    windows["repeats"] |= windows["id_key"] > earliest
-    return windows
+def _has_earlier_copy(windows: np.ndarray) -> np.ndarray:
+    """Which of the windows share their fingerprint with one of a smaller document id."""
+    order = np.lexsort([windows["low"], windows["high"]])
+    high, low, ids = (windows[name][order] for name in ("high", "low", "id_key"))
+    opens, repeats = np.ones((2, len(windows)), bool)
+    opens[1:] = (np.diff(high) | np.diff(low)) != 0
+    repeats[order] = ids > np.minimum.reduceat(ids, np.flatnonzero(opens))[np.cumsum(opens) - 1]
+    return repeats
+
+
+def _inside_runs(places: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Which of the ascending ``places`` are ``chosen`` together with the place before and the place after."""
+    continues, inside = (np.diff(places) == 1) & chosen[:-1] & chosen[1:], np.zeros(len(places), bool)
+    inside[1:-1] = continues[:-1] & continues[1:]
+    return inside
 
 
 def _emit_windows(passage_words: int, block_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Addressed]:
-    """Send every passage-long window that holds a hit. Those that repeat within this slice go as settled."""
+    """Send every passage-long window that holds a hit.
+
+    Those that repeat within this slice are settled, and of a run of them just enough go to cover the same words.
+    """
     for batch in text_slices(batches):
         words = split_words(batch["text"])
         high, owners, starts = hash_windows(words, passage_words)
@@ -87,15 +97,15 @@ def _emit_windows(passage_words: int, block_words: int, batches: Iterator[pa.Rec
         keys = {name: batch[name].to_numpy()[owners[near]] for name in ROW_KEY}
         low = hash_windows(words, passage_words, seed=1).hashes
         windows = make_records(_WINDOW, len(near), high=high[near], low=low[near], start=starts[near], **keys)
-        windows = _mark_repeats(windows)
-        settled = windows["repeats"]
-        windows["high"][settled] = windows["low"][settled] = 0
-        yield np.where(settled, mix(windows["text_key"]), windows["high"]), windows
+        windows["repeats"] = _has_earlier_copy(windows)
+        is_needed = ~_inside_runs(places[near], windows["repeats"]) | (windows["start"] % passage_words == 0)
+        windows = windows.compress(is_needed)
+        yield np.where(windows["repeats"], mix(windows["id_key"]), windows["high"]), windows
 
 
 def _repeated_windows(windows: np.ndarray) -> pa.Table:
-    marked = _mark_repeats(windows.compress(~windows["repeats"]))
-    repeats = np.concatenate([marked.compress(marked["repeats"]), windows.compress(windows["repeats"])])
+    unsettled = windows.compress(~windows["repeats"])
+    repeats = np.concatenate([unsettled.compress(_has_earlier_copy(unsettled)), windows.compress(windows["repeats"])])
     return pa.table({name: repeats[name].copy() for name in (*ROW_KEY, "start")})
 
 
