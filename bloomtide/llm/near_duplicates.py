@@ -110,15 +110,14 @@ def trees_for(recall: float, percent: int) -> int:
     return next(trees for trees in count(1) if (chance * missed**trees).sum() <= 1 - recall)
 
 
-def _branch(node: Column, branches: int) -> Column:
-    """Generator: the nodes that a set reaches from ``node``. The path so far picks each next token."""
-
-    def follow(path: Column, _: Column) -> Column:
-        return F.xxhash64(path, F.col("tokens")[F.pmod(path, F.lit(MINWISE_TOKENS)).cast("int")])
-
-    steps = F.sequence(F.lit(1), F.lit(TOKENS_PER_BRANCH))
-    numbers = F.sequence(F.lit(1), F.lit(branches))
-    return F.explode(F.transform(numbers, lambda number: F.aggregate(steps, F.xxhash64(node, number), follow)))
+def _branch(sets: DataFrame, parent: Column, branches: int) -> DataFrame:
+    """Each set once for every ``node`` that it reaches from ``parent``. The path so far picks each next token."""
+    paths = sets.withColumn("branch", F.explode(F.sequence(F.lit(1), F.lit(branches))))
+    paths = paths.withColumn("node", F.xxhash64(parent, "branch"))
+    chosen = F.col("tokens")[F.pmod("node", F.lit(MINWISE_TOKENS)).cast("int")]
+    for _ in range(TOKENS_PER_BRANCH):
+        paths = paths.withColumn("node", F.xxhash64("node", chosen))
+    return paths
 
 
 def _open_nodes(members: DataFrame, *carried: str) -> DataFrame:
@@ -192,7 +191,7 @@ class _Join:
 
     def __init__(self, rows: DataFrame, sets: DataFrame, width: int, percent: int, trees: int):
         self._sets, self._width, self._percent = sets, width, percent
-        reached = sets.select("set_id", "n_shingles", _branch(F.lit(0), trees).alias("node"))
+        reached = _branch(sets, F.lit(0), trees).select("set_id", "n_shingles", "node")
         shared = materialize(reached.groupBy("node").count().where(F.col("count") > 1).select("node"))
         self._members = materialize(join_lookup(reached, shared, ["node"]))
         involved = sets.join(self._members.select("set_id").distinct(), "set_id").select(*ROW_KEY, "set_id")
@@ -236,8 +235,8 @@ class _Join:
         if nodes.figures["outsiders"] <= SMALL_NODE:
             return [placed]
         crowded = placed.where(F.col("outsiders") > SMALL_NODE).join(self._sets.select("set_id", "tokens"), "set_id")
-        child = _branch(F.col("node"), _branches_per_node(self._percent)).alias("node")
-        children = materialize(crowded.select(F.col("node").alias("parent"), child, "set_id", "group", "n_shingles"))
+        branched = _branch(crowded.withColumnRenamed("node", "parent"), F.col("parent"), _branches_per_node(self._percent))
+        children = materialize(branched.select("parent", "node", "set_id", "group", "n_shingles"))
 
         below = _open_nodes(children, "parent").groupBy("parent").agg(F.sum("open_pairs").alias("pairs_below"))
         parents = nodes.rows.where(F.col("outsiders") > SMALL_NODE).withColumnRenamed("node", "parent")
