@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bloomtide.llm.documents import ROW_KEY, attach, keyed
+from bloomtide.llm.packets import per_slot
 from bloomtide.llm.words import hash_windows, mix, per_text, split_words
 from bloomtide.operators.components import connected_components, spanning_stars
 from bloomtide.operators.joins import Measured, join_lookup, measure
@@ -190,7 +191,7 @@ class _Join:
     """One run of the join over ``sets`` (row key, set_id, n_shingles, tokens) of the texts in ``rows``."""
 
     def __init__(self, rows: DataFrame, sets: DataFrame, width: int, percent: int, trees: int):
-        self._sets, self._width, self._percent = sets, width, percent
+        self._sets, self._link, self._branches = sets, partial(_link_tile, width, percent), _branches_per_node(percent)
         reached = _branch(sets, F.lit(0), trees).select("set_id", "n_shingles", "node")
         shared = materialize(reached.groupBy("node").count().where(F.col("count") > 1).select("node"))
         self._members = materialize(join_lookup(reached, shared, ["node"]))
@@ -203,13 +204,10 @@ class _Join:
         return labelled.withColumn("group", F.coalesce("group", "set_id"))
 
     def _compare(self, tiles: DataFrame) -> None:
-        link = partial(_link_tile, self._width, self._percent)
-
-        def on_tile(tile: pa.Table) -> pa.Table:
-            return link(tile)
-
-        filled = join_lookup(self._texts, tiles, ["set_id"], hot_keys=False).groupBy("pool", "tile")
-        links = filled.applyInArrow(on_tile, "source bigint, target bigint").union(self._groups.rows)
+        """Connect the groups that the tiles link. The tiles of one pool go to different tasks."""
+        slot = F.pmod(F.hash("pool") + F.col("tile").cast("bigint"), F.lit(1 << 30)).cast("int")
+        filled = join_lookup(self._texts, tiles, ["set_id"], hot_keys=False).withColumn("slot", slot)
+        links = per_slot(filled, self._link, "source bigint, target bigint", "pool", "tile").union(self._groups.rows)
         self._groups = measure(connected_components(links).toDF("set_id", "group"))
 
     @staticmethod
@@ -235,7 +233,7 @@ class _Join:
         if nodes.figures["outsiders"] <= SMALL_NODE:
             return [placed]
         crowded = placed.where(F.col("outsiders") > SMALL_NODE).join(self._sets.select("set_id", "tokens"), "set_id")
-        branched = _branch(crowded.withColumnRenamed("node", "parent"), F.col("parent"), _branches_per_node(self._percent))
+        branched = _branch(crowded.withColumnRenamed("node", "parent"), F.col("parent"), self._branches)
         children = materialize(branched.select("parent", "node", "set_id", "group", "n_shingles"))
 
         below = _open_nodes(children, "parent").groupBy("parent").agg(F.sum("open_pairs").alias("pairs_below"))
