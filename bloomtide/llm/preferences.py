@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bloomtide.llm.spans import bind
-from bloomtide.operators.joins import join_lookup
+from bloomtide.operators.joins import join_lookup, measure
+from bloomtide.operators.rows import evaluate_once
 from bloomtide.session import materialize
 
 SIDES = ("chosen", "rejected")
@@ -34,14 +35,40 @@ CHAT_ML = ChatTemplate()
 
 
 def _turns(conversations: DataFrame, side: str, template: ChatTemplate) -> DataFrame:
-    """One side's rows with a digest of their ``content`` and a ``turn_key`` that only repeated rows share."""
-    role = F.coalesce(F.col("role").cast("string"), F.lit(template.missing_role))
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    pair, turn = F.struct(F.col("conv_id").cast("bigint").alias("conv_id")), F.col("turn").cast("bigint")
-    content = F.unhex(F.md5(F.to_json(F.array(role, text))))
-    turn_key = F.unhex(F.md5(F.to_json(F.struct(F.lit(side), F.array(pair["conv_id"], turn), content))))
-    named = {"pair": pair, "turn": turn, "role": role, "text": text, "content": content, "turn_key": turn_key}
-    return conversations.select(F.lit(side).alias("side"), *(value.alias(name) for name, value in named.items()))
+    """One side's rows under a ``pair`` key that is never null."""
+    return conversations.select(
+        F.lit(side).alias("side"),
+        F.struct(F.col("conv_id").cast("bigint").alias("conv_id")).alias("pair"),
+        F.col("turn").cast("bigint").alias("turn"),
+        F.coalesce(F.col("role").cast("string"), F.lit(template.missing_role)).alias("role"),
+        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
+    )
+
+
+def _with_content(turns: DataFrame) -> DataFrame:
+    """Add a digest of role and text, by which turns are compared and ties are ordered."""
+    return turns.withColumn("content", F.unhex(F.md5(F.to_json(F.array("role", "text")))))
+
+
+def _with_sections(placed: DataFrame) -> DataFrame:
+    """Name the ``section`` of each turn, and keep only one side's copy of the prompt."""
+    in_prompt = F.col("position") < F.col("prompt_turns")
+    once = placed.where(~in_prompt | (F.col("side") == SIDES[0]))
+    return once.withColumn("section", F.when(in_prompt, "prompt").otherwise(F.col("side")))
+
+
+def _place_short(turns: DataFrame) -> DataFrame:
+    """Place the turns of pairs that fit one part. One shuffle brings a pair together, and every step reuses it."""
+    together = _with_content(turns.repartition("pair").distinct())
+    in_order = Window.partitionBy("pair", "side").orderBy(F.asc_nulls_last("turn"), "content")
+    numbered = together.withColumn("position", F.row_number().over(in_order).cast("bigint") - 1)
+
+    opposite = Window.partitionBy("pair", "position").orderBy("side")
+    other = F.coalesce(F.lead("content").over(opposite), F.lag("content").over(opposite))
+    compared = numbered.withColumn("differs_at", F.when(~F.col("content").eqNullSafe(other), F.col("position")))
+    whole = Window.partitionBy("pair")
+    first_difference = F.coalesce(F.min("differs_at").over(whole), F.max("position").over(whole) + 1)
+    return _with_sections(compared.withColumns({"prompt_turns": first_difference, "part": F.lit(0).cast("bigint")}))
 
 
 def _with_positions(turns: DataFrame) -> DataFrame:
@@ -57,18 +84,20 @@ def _with_positions(turns: DataFrame) -> DataFrame:
     return shifted.select("pair", "side", "turn_key", "content", (F.col("serial") + F.col("shift")).alias("position"))
 
 
-def _layout(turns: DataFrame) -> DataFrame:
-    """The ``position`` and ``section`` of every turn that is rendered, decided on digests alone."""
-    placed = _with_positions(turns.drop("role", "text"))
+def _place_long(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Place the turns of pairs of any length by their digests alone, then bring the texts of each part together."""
+    identity = F.struct("side", F.array("pair.conv_id", "turn"), "content")
+    keyed = _with_content(turns).withColumn("turn_key", F.unhex(F.md5(F.to_json(identity))))
+    placed = _with_positions(keyed.drop("role", "text"))
     shared = (F.count(F.lit(1)) == 2) & (F.min("content") == F.max("content"))
     compared = placed.groupBy("pair", "position").agg(shared.alias("shared"))
     first_difference = F.coalesce(F.min(F.when(~F.col("shared"), F.col("position"))), F.count(F.lit(1)))
     prefixes = compared.groupBy("pair").agg(first_difference.alias("prompt_turns"))
 
-    in_prompt = F.col("position") < F.col("prompt_turns")
-    once = join_lookup(placed, prefixes, ["pair"]).where(~in_prompt | (F.col("side") == SIDES[0]))
-    section = F.when(in_prompt, "prompt").otherwise(F.col("side"))
-    return once.select("turn_key", "position", "prompt_turns", section.alias("section"))
+    layout = _with_sections(join_lookup(placed, prefixes, ["pair"])).drop("pair", "side", "content")
+    texts = keyed.select("turn_key", "pair", "role", "text").dropDuplicates(["turn_key"])
+    part = F.floor(F.col("position") / turns_per_part)
+    return texts.join(layout, "turn_key").withColumn("part", part).repartition("pair", "part")
 
 
 def _loss_spans(turns: Column) -> Column:
@@ -103,6 +132,33 @@ def _section_columns(section: str, with_ids: bool) -> list[Column]:
     return [value.alias(name) for name, value in columns.items()]
 
 
+def _with_ids(parts: DataFrame, encode: Callable[[Column], Column]) -> DataFrame:
+    """Encode heads and bodies apart, so that no token lies across the edge of a mask."""
+    ids = F.col("ids")
+
+    def encoded(turn: Column, place: Column) -> Column:
+        return turn.withField("head_ids", ids[2 * place]).withField("body_ids", ids[2 * place + 1])
+
+    texts = F.flatten(F.transform("turns", lambda turn: F.array(turn["head"], turn["body"])))
+    return evaluate_once(parts, "ids", encode(texts)).withColumn("turns", F.transform("turns", encoded))
+
+
+def _render(placed: DataFrame, template: ChatTemplate, encode: Callable[[Column], Column] | None) -> DataFrame:
+    """A row for each part. Its turns already lie in one task and are encoded last, so no id is shuffled."""
+    fields = {
+        "head": F.concat(F.lit(template.opening), template.defuse(F.col("role")), F.lit("\n")),
+        "body": F.concat(template.defuse(F.col("text")), F.lit(f"{template.closing}\n")),
+        "trained": F.col("role") == template.trained_role,
+    }
+    in_order = F.sort_array(F.collect_list(F.struct("position", "section", *fields)))
+    parts = placed.withColumns(fields).groupBy("pair", "part", "prompt_turns").agg(in_order.alias("turns"))
+    if encode:
+        parts = _with_ids(parts, encode)
+    sections = [column for section in ("prompt", *SIDES) for column in _section_columns(section, encode is not None)]
+    usable = (F.size("chosen_spans") > 0) & (F.size("rejected_spans") > 0)
+    return parts.select("pair.conv_id", "part", "prompt_turns", *sections).withColumn("usable", usable)
+
+
 def format_preferences(
     chosen: DataFrame,
     rejected: DataFrame,
@@ -115,12 +171,12 @@ def format_preferences(
     The longest run of leading turns with the same role and text on both sides is rendered once, as
     ``prompt``; ``prompt_turns`` is its length. The rest of each side is its completion, ``chosen`` or
     ``rejected``, and ``<side>_spans`` marks the code points to train on: the trained role's texts with their
-    closing marker and line break. Given ``encode``, a column function from text to ids, the result also has
+    closing marker and line break. Given ``encode``, such as ``piece_list_encoder`` makes, the result also has
     ``prompt_ids``, ``<side>_ids`` and a boolean ``<side>_mask`` per id. ``usable`` says whether both
     completions of the row have something to train on.
 
     A pair is one row with ``part`` 0, unless it has over ``turns_per_part`` turns: then each column goes on in
-    parts 1, 2 and so on, and no task ever holds the whole conversation.
+    parts 1, 2 and so on, and no task ever holds the whole conversation. All other pairs take a single shuffle.
 
     Repeated rows count once. Different rows with one turn number all stay, in the order of their digests, and
     rows without a number come last. A null text is empty, a null role is the template's ``missing_role``, and
@@ -128,19 +184,10 @@ def format_preferences(
     that completion are empty.
     """
     turns = _turns(chosen, SIDES[0], template).unionByName(_turns(rejected, SIDES[1], template))
-    texts = turns.select("turn_key", "pair", "role", "text").dropDuplicates(["turn_key"])
-    fields = {
-        "head": F.concat(F.lit(template.opening), template.defuse(F.col("role")), F.lit("\n")),
-        "body": F.concat(template.defuse(F.col("text")), F.lit(f"{template.closing}\n")),
-        "trained": F.col("role") == template.trained_role,
-    }
-    if encode:
-        fields |= {"head_ids": encode(fields["head"]), "body_ids": encode(fields["body"])}
-    rendered = texts.join(_layout(turns), "turn_key").withColumns(fields)
-
-    part = F.floor(F.col("position") / turns_per_part).alias("part")
-    in_order = F.sort_array(F.collect_list(F.struct("position", "section", *fields)))
-    parts = rendered.groupBy("pair", part, "prompt_turns").agg(in_order.alias("turns"))
-    sections = [column for section in ("prompt", *SIDES) for column in _section_columns(section, encode is not None)]
-    usable = (F.size("chosen_spans") > 0) & (F.size("rejected_spans") > 0)
-    return parts.select("pair.conv_id", "part", "prompt_turns", *sections).withColumn("usable", usable)
+    sizes = turns.groupBy("pair").agg(F.greatest(*(F.count_if(F.col("side") == side) for side in SIDES)).alias("rows"))
+    long_pairs = measure(sizes.where(F.col("rows") > turns_per_part).select("pair"))
+    short = _render(_place_short(join_lookup(turns, long_pairs, ["pair"], "left_anti")), template, encode)
+    if not long_pairs.count:
+        return short
+    long = _render(_place_long(join_lookup(turns, long_pairs, ["pair"]), turns_per_part), template, encode)
+    return short.unionByName(long)

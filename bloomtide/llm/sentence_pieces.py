@@ -22,7 +22,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from bloomtide.llm.documents import keyed
 from bloomtide.llm.viterbi import StreamingViterbi, Vocabulary
-from bloomtide.llm.words import per_text, running_totals, utf8_bytes
+from bloomtide.llm.words import per_listed_text, per_text, running_totals, utf8_bytes
 
 DEFAULT_MODEL_NAME = "piece_bpe_32k.model"
 
@@ -139,6 +139,12 @@ def piece_encoder(spark: SparkSession, model: PieceModel) -> Callable[[Column],
     return per_text(lambda texts: codec().encode(texts), "array<int>")
 
 
+def piece_list_encoder(spark: SparkSession, model: PieceModel) -> Callable[[Column], Column]:
+    """A column function from an array of texts to the ids of each, so that no piece spans two of them."""
+    codec = _codec_per_worker(spark, model)
+    return per_listed_text(lambda texts: codec().encode(texts), "array<int>")
+
+
 def piece_decoder(spark: SparkSession, model: PieceModel) -> Callable[[Column], Column]:
     """A column function from ids to their text. Null gives an empty text, and broken UTF-8 gives U+FFFD."""
     codec = _codec_per_worker(spark, model)

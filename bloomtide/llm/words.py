@@ -58,15 +58,19 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch[start:end] for start, end in _slice_bounds(batch["text"]))
 
 
+def _limit_batches() -> None:
+    """The JVM and the worker each hold several copies of a batch, so a session without a limit gets that of a slice."""
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
 def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:
     """Make a column function of ``compute``, which gets a slice of texts with nulls made empty.
 
-    Each slice's result is handed on at once, and what Arrow no longer uses goes back to the machine. The JVM and
-    the worker each hold several copies of a batch, so a session that has no limit of its own gets that of a slice.
+    Each slice's result is handed on at once, and what Arrow no longer uses goes back to the machine.
     """
-    settings = SparkSession.active().conf
-    if settings.get(BATCH_BYTES_SETTING, None) is None:
-        settings.set(BATCH_BYTES_SETTING, SLICE_BYTES)
+    _limit_batches()
 
     @F.arrow_udf(result_type)
     def on_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -77,6 +81,22 @@ def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Calla
     return on_slices
 
 
+def per_listed_text(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:
+    """As ``per_text``, from an array of texts to the array of their results. A null array gives an empty one."""
+    _limit_batches()
+
+    @F.arrow_udf(f"array<{result_type}>")
+    def on_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in filter(len, batches):
+            joined = pc.binary_join(batch.cast(pa.list_(pa.string())), "")
+            for lists in (batch[start:end] for start, end in _slice_bounds(joined)):
+                bounds = running_totals(lists.value_lengths().fill_null(0).to_numpy())
+                yield pa.ListArray.from_arrays(bounds, compute(lists.flatten().fill_null("")))
+            pa.default_memory_pool().release_unused()
+
+    return on_slices
+
+
 def running_totals(counts: np.ndarray) -> np.ndarray:
     """The bounds of consecutive runs of the given lengths, from zero."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])

@@ -1,11 +1,12 @@
 """All chat turns here are made up for the tests."""
 
+import random
 from itertools import compress
 
 import pyarrow as pa
 
 from bloomtide.llm.preferences import format_preferences
-from bloomtide.llm.sentence_pieces import PieceCodec, load_piece_model, piece_encoder
+from bloomtide.llm.sentence_pieces import PieceCodec, load_piece_model, piece_encoder, piece_list_encoder
 from bloomtide.session import scoped_settings
 
 SYSTEM, ASK, AGAIN = ("system", "Be brief."), ("user", "Which 🌹?"), ("user", "Why?")
@@ -43,7 +44,7 @@ def test_the_common_prefix_is_the_prompt_and_only_answers_carry_loss(spark):
     chosen = table(spark, numbered({key: prompt + good for key, (prompt, good, _) in cases.items()}) * 2)
     rejected = table(spark, numbered({key: prompt + bad for key, (prompt, _, bad) in cases.items()}, step=10))
     model = load_piece_model()._replace(space_in_front=False)
-    pairs = format_preferences(chosen, rejected, encode=piece_encoder(spark, model)).collect()
+    pairs = format_preferences(chosen, rejected, encode=piece_list_encoder(spark, model)).collect()
     codec = PieceCodec(model)
 
     def decode(ids):
@@ -80,5 +81,36 @@ def test_nulls_ties_and_forged_markers(spark):
     assert (pair.chosen, pair.rejected) == (render([GOOD]), render([BAD]))
 
 
+def test_a_pair_is_rendered_alike_when_repeated_rows_make_it_long(spark):
+    draw, turns = random.Random(1), [SYSTEM, ASK, GOOD, BAD, (None, None)]
+
+    def some_rows(numbers):
+        return [(draw.choice([None, *range(40)]), draw.choice(numbers), *draw.choice(turns)) for _ in range(80)]
+
+    shared = some_rows([0, 1, 2])
+    sides = [shared + some_rows([2, 3, 4, None]) for _ in range(2)]
+
+    def formatted(copies):
+        tables = (table(spark, rows * copies) for rows in sides)
+        return {pair.conv_id: pair for pair in format_preferences(*tables, turns_per_part=16).collect()}
+
+    assert formatted(copies=1) == formatted(copies=4) == formatted(copies=17)
+
+
+def test_short_conversations_are_shuffled_once_and_before_they_are_encoded(spark):
+    chosen, rejected = (table(spark, numbered({1: [ASK, answer]})) for answer in (GOOD, BAD))
+    pairs = format_preferences(chosen, rejected, encode=piece_list_encoder(spark, load_piece_model()))
+    after, before = pairs._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning")
+    assert "ArrowEvalPython" in after and "ArrowEvalPython" not in before
+
+
+def test_listed_texts_get_the_ids_that_they_get_alone(spark):
+    model, texts = load_piece_model(), ["Red roses", None, "", "Which 🌹?"]
+    alone = spark.createDataFrame([(text,) for text in texts], "text string")
+    ids = [row[0] for row in alone.select(piece_encoder(spark, model)("text")).collect()]
+    listed = spark.createDataFrame([(texts,), ([],), (None,)], "texts array<string>")
+    assert [row[0] for row in listed.select(piece_list_encoder(spark, model)("texts")).collect()] == [ids, [], []]
+
+
 def test_empty_tables_give_no_pairs(spark):
     assert format_preferences(table(spark, []), table(spark, [])).collect() == []
