@@ -1,19 +1,20 @@
 """A probabilistic suffix tree over words (Ron, Singer and Tishby, 1996), learned from a whole corpus.
 
-A context is the last few tokens. The tree grows one token deeper with each pass: a context is a candidate
-if it makes up a minimum share of the corpus, and is retained if what follows it diverges enough from what
+A context is the last few tokens. The tree grows one token deeper with each pass: every context that occurs
+a minimum number of times is a candidate, and is retained if what follows it diverges enough from what
 follows its next shorter suffix. A token is scored by the longest retained suffix of its history.
 
-The share bounds the candidates of each depth, so the tree's shape is broadcast. What follows each context
-grows with the corpus and stays a table: only its frequent entries, which the same argument bounds, are
-broadcast. That also keeps every hot key out of the shuffle that looks up the others.
+The tree grows with the corpus, so it stays in tables, keyed by a 64-bit hash of each run of tokens. Only the
+frequent runs, which their share of the corpus bounds, are broadcast. That also keeps every hot key out of the
+shuffle that looks up all the others.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -32,7 +33,9 @@ from bloomtide.session import materialize
 
 # Tokens are 64-bit hashes of words. This one closes every text, and is the history of its first word.
 END = 0
-ROOT = 0
+
+# The key of the empty context. From zero or a word's size, runs of ``END`` would hash to the same keys as tokens.
+ROOT = -1
 
 PSEUDO_COUNT = 0.1
 DISCOUNT = 0.75
@@ -40,40 +43,36 @@ DISCOUNT = 0.75
 # At most a million entries of each depth can have this share of the corpus.
 _RESIDENT_SHARE = 1e-6
 
-_COUNT = np.dtype([("token", "i8"), ("context", "i4"), ("count", "i4")])
+_COUNT = np.dtype([("token", "i8"), ("context", "i8"), ("count", "i4")])
 
 # A lookup record is a model entry (key, weight), a text's question about one (key, row), or a term of one of a
 # text's figures (value, row). The fields that never go together share their bytes.
 _LOOKUP = np.dtype({"key": ("i8", 0), "value": ("f8", 0), "row": ("i8", 8), "weight": ("f8", 8), "role": ("u1", 16)})
 _ID_KEY, _TEXT_KEY, _TOKENS, _KNOWN, _WORD_WEIGHT, _CONTEXT_WEIGHT, _RARE_WORD, _RARE_PAIR, _ENTRY = range(9)
 _FIGURES = "id_key bigint, text_key bigint, n_tokens bigint, n_known bigint, word_weight double, context_weight double"
-
-Context = tuple[int, ...]
+_CONTEXTS = "context bigint, parent bigint, depth int, backoff double"
 
 
 class SuffixTree(NamedTuple):
-    """The retained ``contexts`` (latest token first) with their numbers, and what each predicts.
+    """The retained ``contexts`` (context, parent, depth, backoff), at most ``depth`` long, and what each predicts.
 
     The log10 probability of a token is a sum over the contexts from the root to the longest that matches:
-    of the context's ``backoffs`` entry and, if ``weights`` (context, token, count, weight) lists the token
-    for that context, of that weight.
+    of the context's back-off and, if the context lists the token, of that token's weight. For the root these
+    are ``root_backoff`` and the ``weights`` (length, key, count, weight) of length 0, whose key is the token.
+    Any other entry is a run of ``length`` tokens. It adds up the weight of its last token after the others
+    and its own back-off as the context of the next token, so that one lookup finds both.
     """
 
-    contexts: dict[Context, int]
-    backoffs: np.ndarray
+    contexts: DataFrame
+    depth: int
+    root_backoff: float
     weights: DataFrame
     train_tokens: int
 
 
 def _pair_keys(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    return mix(contexts) + tokens.view(np.uint64)
-
-
-def _edges(contexts: dict[Context, int]) -> tuple[np.ndarray, np.ndarray]:
-    """For each context but the root: the key of its parent with its oldest token, and its number."""
-    edges = [(contexts[context[:-1]], context[-1], number) for context, number in contexts.items() if context]
-    parents, tokens, numbers = np.array(edges, np.int64).reshape(-1, 3).T.copy()
-    return _pair_keys(parents, tokens), numbers
+    """The key of each context followed by a token, which is also the key of that run as a context."""
+    return mix(contexts).view(np.int64) + tokens
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -83,14 +82,15 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(hash_words(words).view(np.int64), words.bounds, END), owners
 
 
-def _walk(tokens: np.ndarray, edge_keys: pd.Index, children: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each depth from 0: the positions whose history matches a context that deep, and those contexts."""
-    positions, contexts, depth = np.arange(1, len(tokens)), np.full(len(tokens) - 1, ROOT), 0
-    while len(positions):
-        yield positions, contexts
-        depth += 1
-        edges = edge_keys.get_indexer(_pair_keys(contexts, tokens.take(positions - depth, mode="clip")))
-        positions, contexts = positions[edges >= 0], children[edges[edges >= 0]]
+def _walk(tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each depth from 0: whether each position has a history that long in its own text, and that history's key."""
+    reaches = np.arange(len(tokens)) > 0
+    contexts = np.full(len(tokens), ROOT, np.int64)
+    yield reaches, contexts
+    while True:
+        contexts = np.roll(_pair_keys(contexts, tokens), 1)
+        yield reaches, contexts
+        reaches = np.roll(reaches & (tokens != END), 1)
 
 
 def _summed(contexts: np.ndarray, tokens: np.ndarray, counts: np.ndarray | None) -> tuple[np.ndarray, dict]:
@@ -101,64 +101,68 @@ def _summed(contexts: np.ndarray, tokens: np.ndarray, counts: np.ndarray | None)
     return keys, {"context": contexts[example], "token": tokens[example], "count": total}
 
 
-def _emit_counts(edges: Broadcast, depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Addressed]:
-    edge_keys, children = pd.Index(edges.value[0]), edges.value[1]
+def _emit_counts(depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Addressed]:
     for batch in text_slices(batches):
         tokens, _ = _tokens(batch["text"])
-        for reached, (positions, contexts) in zip(range(depth + 1), _walk(tokens, edge_keys, children), strict=False):
-            if reached == depth:
-                keys, fields = _summed(contexts, tokens[positions], None)
-                yield keys, make_records(_COUNT, len(keys), **fields)
+        reaches, contexts = next(islice(_walk(tokens), depth, None))
+        keys, fields = _summed(contexts[reaches], tokens[reaches], None)
+        yield keys.view(np.uint64), make_records(_COUNT, len(keys), **fields)
 
 
-def _count_followers(texts: DataFrame, contexts: dict[Context, int], expected: int, min_count: int) -> DataFrame:
-    """How often each token follows each of the deepest ``contexts``, if that is ``min_count`` times or more."""
+def _count_followers(texts: DataFrame, depth: int, expected: int, min_count: int) -> DataFrame:
+    """How often each token follows each context of ``depth`` tokens, if that is ``min_count`` times or more."""
 
     def add_up(records: np.ndarray) -> pa.Table:
-        _, fields = _summed(records["context"], records["token"].copy(), records["count"])
-        return pa.table(fields).filter(fields["count"] >= min_count)
+        keys, fields = _summed(records["context"], records["token"], records["count"])
+        return pa.table({"key": keys, **fields}).filter(fields["count"] >= min_count)
 
-    spark = texts.sparkSession
-    buckets = Buckets.sized(spark, _COUNT, expected)
-    emit = partial(_emit_counts, spark.sparkContext.broadcast(_edges(contexts)), max(map(len, contexts)))
-    return materialize(buckets.reduce(buckets.send(texts, emit), add_up, "context int, token bigint, count bigint"))
+    buckets = Buckets.sized(texts.sparkSession, _COUNT, expected)
+    packets = buckets.send(texts, partial(_emit_counts, depth))
+    return materialize(buckets.reduce(packets, add_up, "key bigint, context bigint, token bigint, count bigint"))
 
 
-def _against_parents(levels: Sequence[DataFrame], nodes: DataFrame, root_mass: float) -> DataFrame:
-    """Each counted token's probability ``p`` after its context, and ``parent_p`` after that context's parent."""
-    additive, discounted = (F.col("count") + PSEUDO_COUNT) / root_mass, (F.col("count") - DISCOUNT) / F.col("total")
-    p = F.when(F.col("context") == ROOT, additive).otherwise(discounted)
-    estimates = [level.join(F.broadcast(nodes), "context").withColumn("p", p) for level in levels]
-    parents = union_all(estimates[:-1]).select(F.col("context").alias("parent"), "token", F.col("p").alias("parent_p"))
-    return union_all(estimates[1:]).join(parents, ["parent", "token"]).drop("parent", "total")
+def _against_parents(counts: DataFrame, shorter: DataFrame) -> DataFrame:
+    """Each counted token's probability ``p`` after its context, and ``parent_p`` after that context's parent.
 
+    The level of ``shorter`` runs holds both a run's context and its ``suffix``, the run without its oldest token.
+    """
+    nodes = shorter.selectExpr("key AS context", "suffix AS parent", "count AS total")
+    parents = shorter.selectExpr("context AS parent", "token", "key AS suffix", "p AS parent_p")
+    estimates = counts.join(nodes, "context").withColumn("p", (F.col("count") - DISCOUNT) / F.col("total"))
+    return materialize(estimates.join(parents, ["parent", "token"]))
 
-def _prune(
-    contexts: dict[Context, int], totals: Sequence[int], followers: DataFrame, nats_per_token: float
-) -> tuple[dict[Context, int], np.ndarray]:
-    """The contexts that pass the divergence test together with their suffixes, and all log10 back-off factors."""
+
+def _prune(followers: DataFrame, children: DataFrame, depth: int, nats_per_token: float) -> DataFrame:
+    """The contexts of one level that pass the divergence test or have retained ``children``, with log10 back-offs."""
     p, parent_p = F.col("p"), F.col("parent_p")
-    figures = (F.count(F.lit(1)), 1 - F.sum(p), 1 - F.sum(parent_p), F.sum(p * F.log(p / parent_p)))
-    by_number, retained, backoffs = list(contexts), {(): ROOT}, np.zeros(len(contexts))
-    for number, listed, rest, parent_rest, divergence in followers.groupBy("context").agg(*figures).collect():
-        backoffs[number] = math.log10(rest / parent_rest)
-        if totals[number] * (divergence + rest * math.log(rest / parent_rest)) >= nats_per_token * listed:
-            context = by_number[number]
-            retained.update({context[:depth]: contexts[context[:depth]] for depth in range(len(context) + 1)})
-    return retained, backoffs
+    rest, parent_rest = 1 - F.sum(p), 1 - F.sum(parent_p)
+    divergence = F.sum(p * F.log(p / parent_p)) + rest * F.log(rest / parent_rest)
+    tested = followers.groupBy("context", "parent", "total").agg(
+        (F.col("total") * divergence >= nats_per_token * F.count(F.lit(1))).alias("passes"),
+        F.log10(rest / parent_rest).alias("backoff"),
+    )
+    suffixes = children.select(F.col("parent").alias("context"), F.lit(True).alias("is_suffix")).distinct()
+    retained = tested.join(suffixes, "context", "left").where(F.col("passes") | F.col("is_suffix"))
+    return materialize(retained.select("context", "parent", F.lit(depth).alias("depth"), "backoff"))
+
+
+def _run_weights(runs: DataFrame, length: int, contexts: DataFrame) -> DataFrame:
+    """What each counted run of ``length`` tokens adds to the root's score of a text, be it nothing."""
+    as_context = contexts.where(F.col("depth") == length).selectExpr("context AS key", "backoff AS own_backoff")
+    runs, weight = runs.join(as_context, "key", "left"), F.zeroifnull("own_backoff")
+    if length > 1:
+        runs = runs.join(contexts.where(F.col("depth") == length - 1).select("context", "backoff"), "context", "left")
+        weight += F.zeroifnull(F.log10(F.col("p") / F.col("parent_p")) - F.col("backoff"))
+    return runs.select(F.lit(length).alias("length"), "key", "count", weight.alias("weight"))
 
 
 def fit_suffix_tree(
-    documents: DataFrame,
-    max_depth: int = 3,
-    min_share: float = 1e-5,
-    min_count: int = 5,
-    nats_per_token: float = 2.0,
+    documents: DataFrame, max_depth: int = 3, min_count: int = 5, nats_per_token: float = 2.0
 ) -> SuffixTree:
     """Learn a tree from every whole ``text``: its words with A-Z in lower case, then an end token.
 
-    Candidates have at most ``max_depth`` tokens, occur ``min_count`` times and make up ``min_share`` of all
-    histories. The root predicts every token, seen or not, from its count plus 0.1. A longer context predicts
+    Candidates are all contexts of at most ``max_depth`` tokens that occur ``min_count`` times, however large the
+    corpus. The root predicts every token, seen or not, from its count plus 0.1. A longer context predicts
     the tokens that followed it ``min_count`` times from discounted counts, and shares the remaining
     probability as its parent does. It is retained if its count times its Kullback-Leibler divergence from
     its parent is at least ``nats_per_token`` for each token that it lists.
@@ -166,50 +170,50 @@ def fit_suffix_tree(
     A null text is empty, and repeated rows count each time. Without any text, every token is certain.
     """
     spark, texts = documents.sparkSession, documents.select(F.col("text").cast("string"))
-    contexts: dict[Context, int] = {(): ROOT}
-    levels = [_count_followers(texts, contexts, estimate_words(texts), min_count=1)]
-    train_tokens, vocabulary = levels[0].agg(F.zeroifnull(F.sum("count")), F.count(F.lit(1))).first()
-    totals, root_mass = [train_tokens], train_tokens + PSEUDO_COUNT * (vocabulary + 1)
-
-    is_frequent = F.col("count") >= max(min_count, min_share * train_tokens)
-    is_history = (F.col("token") != END) | (F.col("context") == ROOT)
-    while len(levels) <= max_depth and (frequent := levels[-1].where(is_frequent & is_history).collect()):
-        by_number = list(contexts)
-        for older, token, count in sorted(frequent):
-            contexts[(token, *by_number[older])] = len(totals)
-            totals.append(count)
-        levels.append(_count_followers(texts, contexts, sum(totals[len(by_number) :]), min_count))
-
-    weights = levels[0].withColumn("weight", F.log10(F.col("count") / PSEUDO_COUNT + 1))
-    retained, backoffs = {(): ROOT}, np.zeros(1)
-    if len(levels) > 1:
-        shape = [(number, contexts[context[:-1]], totals[number]) for context, number in contexts.items()]
-        nodes = literal_rows(spark, shape, "context int, parent int, total bigint")
-        followers = materialize(_against_parents(levels, nodes, root_mass))
-        retained, backoffs = _prune(contexts, totals, followers, nats_per_token)
-        kept = literal_rows(spark, [(n, backoffs[n]) for n in retained.values()], "context int, backoff double")
-        weight = (F.log10(F.col("p") / F.col("parent_p")) - F.col("backoff")).alias("weight")
-        weights = weights.union(followers.join(F.broadcast(kept), "context").select(*levels[0].columns, weight))
-    backoffs[ROOT] = math.log10(PSEUDO_COUNT / root_mass)
-    return SuffixTree(retained, backoffs, weights, train_tokens)
-
-
-def _emit_lookups(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Addressed]:
-    """Sum each text's back-offs and frequent weights here, and ask for the weights of its other tokens."""
-    edge_keys, children, backoffs, resident_keys, resident_weights = shared.value
-    edge_keys, resident_keys = pd.Index(edge_keys), pd.Index(resident_keys)
+    words = _count_followers(texts, 0, estimate_words(texts), min_count=1)
+    train_tokens, vocabulary = words.agg(F.zeroifnull(F.sum("count")), F.count(F.lit(1))).first()
+    root_mass = train_tokens + PSEUDO_COUNT * (vocabulary + 1)
+    root_backoff = math.log10(PSEUDO_COUNT / root_mass)
+
+    additive = (F.col("count") + PSEUDO_COUNT) / root_mass
+    levels = [words.withColumns({"suffix": F.col("context"), "p": additive}).where(F.col("count") >= min_count)]
+    for depth in range(1, max_depth + 1):
+        counts = _count_followers(texts, depth, train_tokens, min_count)
+        if counts.isEmpty():
+            break
+        levels.append(_against_parents(counts, levels[-1]))
+
+    root = literal_rows(spark, [(ROOT, ROOT, 0, root_backoff)], _CONTEXTS)
+    retained = [root.limit(0)]
+    for depth in range(len(levels) - 1, 0, -1):
+        retained.append(_prune(levels[depth], retained[-1], depth, nats_per_token))
+    contexts = union_all([root, *retained])
+
+    word_weight = F.log10(F.col("count") / PSEUDO_COUNT + 1).alias("weight")
+    weights = [words.select(F.lit(0).alias("length"), F.col("token").alias("key"), "count", word_weight)]
+    weights += [_run_weights(runs, length, contexts) for length, runs in enumerate(levels, 1)]
+    return SuffixTree(contexts, len(levels) - 1, root_backoff, materialize(union_all(weights)), train_tokens)
+
+
+def _emit_lookups(resident: Broadcast, lengths: range, batches: Iterator[pa.RecordBatch]) -> Iterator[Addressed]:
+    """Sum the weights of each text's frequent runs of these ``lengths`` here, and ask for those of all its others."""
+    resident_keys, resident_weights = pd.Index(resident.value[0]), resident.value[1]
     for batch in text_slices(batches):
         (tokens, owners), rows = _tokens(batch["text"]), batch["row"].to_numpy()
-        terms, questions = {_TOKENS: np.bincount(owners[1:]), _CONTEXT_WEIGHT: np.zeros(len(rows))}, []
-        for depth, (positions, contexts) in enumerate(_walk(tokens, edge_keys, children)):
-            keys, texts = _pair_keys(contexts, tokens[positions]), owners[positions]
-            entries = resident_keys.get_indexer(keys)
-            if depth:
-                terms[_CONTEXT_WEIGHT] += np.bincount(texts, resident_weights[entries] + backoffs[contexts], len(rows))
+        terms, questions = {_CONTEXT_WEIGHT: np.zeros(len(rows))}, []
+        histories = islice(_walk(tokens), max(lengths.start - 1, 0), None)
+        for length in lengths:
+            if length:
+                reaches, contexts = next(histories)
+                keys, texts = _pair_keys(contexts, tokens)[reaches], owners[reaches]
+                entries = resident_keys.get_indexer(keys)
+                terms[_CONTEXT_WEIGHT] += np.bincount(texts, resident_weights[entries], len(rows))
             else:
-                terms[_KNOWN] = np.bincount(texts, entries >= 0)
+                keys, texts = tokens[1:], owners[1:]
+                entries = resident_keys.get_indexer(keys)
+                terms[_TOKENS], terms[_KNOWN] = np.bincount(texts), np.bincount(texts, entries >= 0)
                 terms[_WORD_WEIGHT] = np.bincount(texts, resident_weights[entries])
-            rare, role = np.flatnonzero(entries < 0), _RARE_PAIR if depth else _RARE_WORD
+            rare, role = np.flatnonzero(entries < 0), _RARE_PAIR if length else _RARE_WORD
             questions.append(make_records(_LOOKUP, len(rare), key=keys[rare], row=rows[texts[rare]], role=role))
 
         own = [make_records(_LOOKUP, len(rows), value=values, row=rows, role=role) for role, values in terms.items()]
@@ -221,7 +225,7 @@ def _emit_lookups(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Itera
 
 def _emit_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[Addressed]:
     for batch in batches:
-        keys = _pair_keys(batch["context"].to_numpy(), batch["token"].to_numpy())
+        keys = batch["key"].to_numpy()
         yield mix(keys), make_records(_LOOKUP, len(keys), key=keys, weight=batch["weight"].to_numpy(), role=_ENTRY)
 
 
@@ -256,6 +260,20 @@ def _add_terms(terms: np.ndarray) -> pa.Table:
     )
 
 
+def _sum_weights(numbered: DataFrame, tree: SuffixTree, lengths: range, n_words: int) -> DataFrame:
+    """For each row key: the part of its figures that the tree's entries of these ``lengths`` give."""
+    spark, weights = numbered.sparkSession, tree.weights.where(F.col("length").isin(*lengths))
+    is_resident = F.col("count") >= _RESIDENT_SHARE * tree.train_tokens
+    frequent = weights.where(is_resident).select("key", "weight").toArrow()
+    resident = spark.sparkContext.broadcast((frequent["key"].to_numpy(), np.append(frequent["weight"].to_numpy(), 0)))
+    rare = weights.where(~is_resident & (F.col("weight") != 0)).select("key", "weight")
+
+    buckets = Buckets.sized(spark, _LOOKUP, n_words + rare.count())
+    lookups = buckets.send(numbered, partial(_emit_lookups, resident, lengths)).union(buckets.send(rare, _emit_entries))
+    figures = materialize(buckets.reduce(buckets.forward(lookups, _answer_lookups), _add_terms, _FIGURES))
+    return figures.dropDuplicates(ROW_KEY)
+
+
 def score_documents(documents: DataFrame, tree: SuffixTree) -> DataFrame:
     """Score every whole text, each token by the longest context of the ``tree`` that its history ends in.
 
@@ -263,23 +281,20 @@ def score_documents(documents: DataFrame, tree: SuffixTree) -> DataFrame:
     ``n_tokens`` with the end token; ``n_known``, those seen in training; and the ``perplexity`` per token.
     A null text is empty and has just the end token. Only the text counts, so ids may be null or repeated.
     """
-    spark, rows = documents.sparkSession, keyed(documents)
-    is_resident = F.col("count") >= _RESIDENT_SHARE * tree.train_tokens
-    resident = tree.weights.where(is_resident).drop("count").toArrow()
-    resident_keys = _pair_keys(resident["context"].to_numpy(), resident["token"].to_numpy())
-    resident_weights = np.append(resident["weight"].to_numpy(), 0)
-    shared = spark.sparkContext.broadcast((*_edges(tree.contexts), tree.backoffs, resident_keys, resident_weights))
+    rows = keyed(documents)
 
     # Sorted first, so that a task which is run again gives each text the same number.
     texts = rows.select(*ROW_KEY, "text").sortWithinPartitions(*ROW_KEY)
-    numbered, rare = texts.withColumn("row", F.monotonically_increasing_id()), tree.weights.where(~is_resident)
-    buckets = Buckets.sized(spark, _LOOKUP, estimate_words(rows) + rare.count())
-    lookups = buckets.send(numbered, partial(_emit_lookups, shared)).union(buckets.send(rare, _emit_entries))
-    figures = materialize(buckets.reduce(buckets.forward(lookups, _answer_lookups), _add_terms, _FIGURES))
+    numbered, n_words = texts.withColumn("row", F.monotonically_increasing_id()), estimate_words(rows)
+
+    # Most longer runs are rare. A pass for each of their lengths keeps a shuffle to about one record per word.
+    passes = [range(3), *(range(length, length + 1) for length in range(3, tree.depth + 2))]
+    parts = union_all([_sum_weights(numbered, tree, lengths, n_words) for lengths in passes])
+    figures = parts.groupBy(*ROW_KEY).agg(*(F.sum(name).alias(name) for name in parts.drop(*ROW_KEY).columns))
 
-    base_score = F.col("word_weight") + F.col("n_tokens") * float(tree.backoffs[ROOT])
+    base_score = F.col("word_weight") + F.col("n_tokens") * tree.root_backoff
     score = base_score + F.col("context_weight")
-    return attach(rows, figures.dropDuplicates(ROW_KEY)).select(
+    return attach(rows, figures).select(
         "doc_id",
         "n_tokens",
         "n_known",

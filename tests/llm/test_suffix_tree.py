@@ -19,7 +19,7 @@ def tokens_of(content):
 class PlainTree:
     """The same model in dictionaries, scored by recursion on the longest retained suffix."""
 
-    def __init__(self, contents, depth, min_share):
+    def __init__(self, contents, depth):
         self.followers = defaultdict(Counter)
         for content in contents:
             history = (None,)
@@ -28,7 +28,7 @@ class PlainTree:
                     self.followers[history[:size]][token] += 1
                 history = (token, *history[:depth])
         self.total = {context: counts.total() for context, counts in self.followers.items()}
-        frequent = [c for c, count in self.total.items() if c and count >= max(5, min_share * self.total[()])]
+        frequent = [c for c, count in self.total.items() if c and count >= 5]
         self.listed = {c: {t: n for t, n in self.followers[c].items() if n >= 5} for c in frequent}
         passing = [c for c in frequent if self.listed[c] and self.gain(c) >= 2 * len(self.listed[c])]
         self.retained = {context[:size] for context in [(), *passing] for size in range(depth + 1)}
@@ -67,9 +67,9 @@ def patterned(seed):
 def test_scores_are_those_of_a_plain_tree(spark, monkeypatch, resident_share):
     monkeypatch.setattr(suffix_tree, "_RESIDENT_SHARE", resident_share)
     training = [(number, patterned(number)) for number in range(300)] + [(1, None)] * 6
-    plain = PlainTree([content for _, content in training], depth=3, min_share=0.002)
-    tree = fit_suffix_tree(documents(spark, training), min_share=0.002)
-    assert Counter(map(len, tree.contexts)) == Counter(map(len, plain.retained))
+    plain = PlainTree([content for _, content in training], depth=3)
+    tree = fit_suffix_tree(documents(spark, training))
+    assert Counter(row.depth for row in tree.contexts.collect()) == Counter(map(len, plain.retained))
     assert ("the", "of", "red") in plain.retained and len(plain.retained) < len(plain.listed) / 2
 
     rows = [*odd_rows(), *((number, patterned(number)) for number in range(290, 330))]
@@ -80,6 +80,20 @@ def test_scores_are_those_of_a_plain_tree(spark, monkeypatch, resident_share):
     assert_rows(score_documents(documents(spark, rows), tree).drop("perplexity", "document"), expected)
 
 
+@pytest.mark.parametrize("resident_share", [1e-6, 0.01])
+def test_a_context_seen_five_times_counts_however_large_the_corpus(spark, monkeypatch, resident_share):
+    monkeypatch.setattr(suffix_tree, "_RESIDENT_SHARE", resident_share)
+    phrases = ["red of the rose", "white of the lily", "blue of the iris"]
+    training = [*[" ".join(["leaf", "stem"] * 500)] * 700, *phrases * 4, *phrases[:2]]
+    plain = PlainTree(training, depth=3)
+    assert ("the", "of", "red") in plain.retained and ("the", "of", "blue") not in plain.retained
+
+    tree = fit_suffix_tree(documents(spark, list(enumerate(training))))
+    rows = list(enumerate([*phrases, "red of the lily", "leaf of the rose"]))
+    expected = [(doc_id, plain.score(content, 3)) for doc_id, content in rows]
+    assert_rows(score_documents(documents(spark, rows), tree).select("doc_id", "score"), expected)
+
+
 def test_an_empty_corpus_gives_a_tree_that_knows_nothing(spark):
     tree = fit_suffix_tree(documents(spark, []))
     assert score_documents(documents(spark, []), tree).collect() == []
