@@ -1,19 +1,16 @@
-"""Finding benchmark items inside documents with SimHash windows. No Python runs on the executors.
+"""Finding benchmark items inside documents by their word shingles. No Python runs on the executors.
 
-An item's length sets a window size and a stride, chosen so that a copy of the item always holds a whole
-window that starts at a multiple of the stride. Items are fingerprinted at every offset and documents only
-at those multiples, for each size that some item has.
+An item's anchors are its rarest shingles, so many that all its others together weigh too little for a leak.
+Every passage that is similar enough therefore holds an anchor, however it was edited (prefix filtering:
+Chaudhuri, Ganti and Kaushik, 2006).
 
-A multi-index (Norouzi, Punjani and Fleet, 2012) finds every pair of fingerprints within a Hamming radius:
-cut into ``radius // 2 + 1`` blocks, they must differ by at most one bit in some block. The words around
-each such pair are then compared with the item exactly.
+Documents are fingerprinted at every word offset and looked up among the anchors. Each passage that holds
+one is then compared with the item exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bloomtide.llm.documents import ROW_KEY, attach, keyed
@@ -22,17 +19,8 @@ from bloomtide.operators.joins import join_lookup, measure
 from bloomtide.operators.rows import evaluate_once
 from bloomtide.session import materialize
 
-FINGERPRINT_BITS = 64
-
-# A window is two to four strides long, so its votes for a bit are a number of at most this many binary digits.
-_LONGEST_STRIDE, _MOST_STRIDES = 16, 4
-_DIGITS = (_LONGEST_STRIDE * _MOST_STRIDES).bit_length()
-
-# The votes for all 64 bits side by side, a long for each binary digit from the lowest. A feature is its own tally.
-Tally = Sequence[Column]
-
-# Candidates this close together are verified once, in a window with this much room on either side.
-_SLACK_WORDS = 8
+# Passages start every few words and are longer than their item, so each stretch of its size lies whole in one.
+_PASSAGE_STEP, _SLACK_WORDS = 8, 24
 
 
 def plain_words(text: Column) -> Column:
@@ -40,128 +28,6 @@ def plain_words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def _features(words: Column) -> Column:
-    """A hash for each word but the last. Short words are in every window, so they are hashed with the next."""
-
-    def feature(word: Column, following: Column) -> Column:
-        return F.when(F.octet_length(word) > 3, F.xxhash64(word)).otherwise(F.xxhash64(word, following))
-
-    count = F.greatest(F.size(words) - 1, F.lit(0))
-    return F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), feature)
-
-
-def _add(tally: Tally, shorter: Tally) -> Tally:
-    """Add 64 pairs of counts at once, as a ripple-carry adder does. The sum has one digit more."""
-    digits, carry = [tally[0].bitwiseXOR(shorter[0])], tally[0].bitwiseAND(shorter[0])
-    for place, digit in enumerate(tally[1:], 1):
-        odd = digit.bitwiseXOR(shorter[place]) if place < len(shorter) else digit
-        digits.append(odd.bitwiseXOR(carry))
-        carry = odd.bitwiseAND(carry)
-        carry = carry.bitwiseOR(digit.bitwiseAND(shorter[place])) if place < len(shorter) else carry
-    return [*digits, carry]
-
-
-def _packed(tally: Tally) -> Column:
-    return F.struct(*(digit.alias(f"digit_{place}") for place, digit in enumerate(tally)))
-
-
-def _unpacked(packed: Column, digits: int) -> Tally:
-    return [packed] if digits == 1 else [packed[f"digit_{place}"] for place in range(digits)]
-
-
-def _head_start(width: Column) -> Tally:
-    """Counted on from here, a bit reaches the top digit once it has over half the votes. That digit is the SimHash."""
-    count = (2 ** (_DIGITS - 1) - 1 - F.shiftright(width, 1)).cast("bigint")
-    return [F.shiftright(F.shiftleft(count, 63 - place), 63) for place in range(_DIGITS)]
-
-
-def _item_windows(items: DataFrame) -> DataFrame:
-    """The ``fingerprint`` of each item's windows, at every ``offset``, with their ``stride`` and ``width``."""
-    count, stride, width = F.size("features"), F.col("stride"), F.col("width")
-    strides = [2**power for power in range(_LONGEST_STRIDE.bit_length())]
-    sized = (
-        items.select("item", _features(F.col("words")).alias("features"))
-        .withColumn("stride", F.greatest(*(F.when(3 * step - 1 <= count, step).otherwise(1) for step in strides)))
-        .withColumn("width", stride * F.least(F.floor((count + 1) / stride).cast("int") - 1, F.lit(_MOST_STRIDES)))
-    )
-    windows = sized.withColumn("offset", F.explode(F.sequence(F.lit(0), count - width)))
-    votes = F.aggregate(
-        F.slice("features", F.col("offset") + 1, width),
-        _packed(_head_start(width)),
-        lambda so_far, feature: _packed(_add(_unpacked(so_far, _DIGITS), [feature])[:_DIGITS]),
-    )
-    return windows.select("item", "offset", "stride", "width", _unpacked(votes, _DIGITS)[-1].alias("fingerprint"))
-
-
-def _block_levels(blocks: Column, stride: int, wanted: Sequence[int]) -> Column:
-    """The tally of each block for every ``wanted`` stride. Each level adds up pairs of the one below."""
-    digits = stride.bit_length()
-
-    def add_pair(left: Column, right: Column) -> Column:
-        return _packed(_add(_unpacked(left, digits), _unpacked(right, digits)))
-
-    def widened(block: Column) -> Column:
-        return _packed([*_unpacked(block, digits), *[F.lit(0).cast("bigint")] * (max(wanted).bit_length() - digits)])
-
-    def from_here(level: Column) -> Column:
-        firsts = F.when(F.size(level) > 1, F.sequence(F.lit(0), F.size(level) - 2, F.lit(2))).otherwise(F.array())
-        halves = F.transform(firsts, lambda at: level[at]), F.transform(firsts, lambda at: level[at + 1])
-        here = F.array(F.struct(F.lit(stride).alias("stride"), F.transform(level, widened).alias("blocks")))
-        above = [_block_levels(F.zip_with(*halves, add_pair), 2 * stride, wanted)] if stride < max(wanted) else []
-        return F.concat(*[here] * (stride in wanted), *above)
-
-    return bind(blocks, from_here)
-
-
-def _document_windows(rows: DataFrame, widths: Mapping[int, list[int]]) -> DataFrame:
-    """The fingerprint ``seen`` at each ``position`` on a stride, for each of that stride's ``widths``."""
-    features = bind(plain_words(F.col("text")), _features)
-    levels = rows.select(*ROW_KEY, F.inline(_block_levels(features, 1, list(widths))))
-    shifted = [F.slice("blocks", ahead + 1, F.size("blocks")).alias(str(ahead)) for ahead in range(_MOST_STRIDES)]
-    run = F.posexplode(F.arrays_zip(*shifted)).alias("block", "run")
-    runs = levels.select(*ROW_KEY, "stride", (F.size("blocks") * F.col("stride")).alias("end"), run)
-
-    stride, width, position = F.col("stride"), F.col("width"), F.col("block") * F.col("stride")
-    own_widths = F.coalesce(*(F.when(stride == step, F.lit(sizes)) for step, sizes in widths.items()))
-    windows = runs.withColumn("width", F.explode(own_widths)).where(position + width <= F.col("end"))
-    names = [f"digit_{place}" for place in range(_DIGITS)]
-    windows = windows.withColumns(dict(zip(names, _head_start(width), strict=True)))
-    for ahead in range(_MOST_STRIDES):
-        if_inside = F.shiftright((ahead * stride - width).cast("bigint"), 63)
-        block = _unpacked(F.col("run")[str(ahead)], max(widths).bit_length())
-        votes = _add(list(map(F.col, names)), [F.zeroifnull(digit).bitwiseAND(if_inside) for digit in block])
-        windows = windows.withColumns(dict(zip(names, votes, strict=False)))
-    placed = windows.select(*ROW_KEY, "stride", "width", position.alias("position"), names[-1])
-    return evaluate_once(placed, "seen", F.col(names[-1])).drop(names[-1])
-
-
-def _block_keys(fingerprint: Column, radius: int, with_neighbours: bool) -> Column:
-    """Generator: a key for each Hamming block of a window's fingerprint, and for each value one bit from it.
-
-    The keys of all window sizes lie close together, which lets Spark look them up in a plain array.
-    """
-    count, keys = radius // 2 + 1, []
-    size = (_MOST_STRIDES - 1) * F.bit_count(F.col("stride") - 1) + F.expr("width div stride")
-    for block in range(count):
-        low, high = (FINGERPRINT_BITS * edge // count for edge in (block, block + 1))
-        bits = F.shiftrightunsigned(F.shiftleft(fingerprint, FINGERPRINT_BITS - high), FINGERPRINT_BITS - high + low)
-        key = bits.bitwiseXOR(F.shiftleft(size * count + block, -(-FINGERPRINT_BITS // count)))
-        keys += [key, *(key.bitwiseXOR(F.expr(f"1L << {bit}")) for bit in range(high - low) if with_neighbours)]
-    return F.explode(F.array(*keys)).alias("key")
-
-
-def near_fingerprints(windows: DataFrame, known: DataFrame, radius: int) -> DataFrame:
-    """Pair each window with every ``known`` fingerprint of its stride and width within ``radius`` of ``seen``.
-
-    A pair is returned once for each block that finds it.
-    """
-    distinct = known.select("stride", "width", "fingerprint").distinct()
-    index = distinct.select(_block_keys(F.col("fingerprint"), radius, with_neighbours=True), "fingerprint")
-    probes = windows.select("*", _block_keys(F.col("seen"), radius, with_neighbours=False))
-    distance = F.bit_count(F.col("seen").bitwiseXOR(F.col("fingerprint")))
-    return join_lookup(probes, index.sortWithinPartitions("key"), ["key"]).where(distance <= radius).drop("key")
-
-
 def _shingles(words: Column, size: int) -> Column:
     firsts = F.slice(words, 1, F.greatest(F.size(words) - size + 1, F.lit(0)))
     return F.array_distinct(F.transform(firsts, lambda _, at: F.array_join(F.slice(words, at + 1, size), " ")))
@@ -175,19 +41,49 @@ def _weighted_shingles(items: DataFrame, item_count: int, size: int) -> DataFram
     return join_lookup(shingles, rarity, ["col"]).groupBy("item", "length").agg(weights)
 
 
+def _anchors(weighted: DataFrame, min_similarity: float) -> DataFrame:
+    """The ``fingerprint`` of each item's heaviest shingles, until the remaining ones fall below ``min_similarity``."""
+    whole = Window.partitionBy("item")
+    up_to_here = whole.orderBy("weight", "fingerprint").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        weighted.select("item", "length", F.inline("weights"))
+        .withColumn("fingerprint", F.xxhash64(F.split("shingle", " ")))
+        .withColumn("share", F.sum("weight").over(up_to_here) / F.sum("weight").over(whole))
+        .where(F.col("share") >= min_similarity)
+        .select("fingerprint", "item", "length")
+    )
+
+
+def _document_shingles(rows: DataFrame, size: int) -> DataFrame:
+    """The ``fingerprint`` of the shingle at every word ``position``. Words hash alike as columns and as an array."""
+    worded = evaluate_once(rows, "words", plain_words(F.col("text")))
+    count = F.greatest(F.size("words") - size + 1, F.lit(0))
+    names = [f"word_{ahead}" for ahead in range(size)]
+    shifted = [F.slice("words", ahead + 1, count).alias(name) for ahead, name in enumerate(names)]
+    runs = worded.select(*ROW_KEY, F.posexplode(F.arrays_zip(*shifted)).alias("position", "run"))
+    return runs.select(*ROW_KEY, "position", F.xxhash64(*(F.col("run")[name] for name in names)).alias("fingerprint"))
+
+
+def _candidates(rows: DataFrame, anchors: DataFrame, size: int) -> DataFrame:
+    """The ``start`` of every passage that holds an anchor, with that anchor's ``item`` and the item's ``length``."""
+    hits = join_lookup(_document_shingles(rows, size), anchors, ["fingerprint"])
+    earliest = F.greatest(F.col("position") + size - F.col("length") - _SLACK_WORDS, F.lit(0))
+    first = F.ceil(earliest / _PASSAGE_STEP).cast("int") * _PASSAGE_STEP
+    start = F.explode(F.sequence(first, F.col("position"), F.lit(_PASSAGE_STEP))).alias("start")
+    return hits.select(*ROW_KEY, "item", "length", start).distinct()
+
+
 def _verify(rows: DataFrame, candidates: DataFrame, weighted: DataFrame, size: int) -> DataFrame:
     """For each candidate place: the ``similarity``, the weighted share of the item's shingles that stand there."""
 
     def passages(words: Column) -> Column:
         def around(place: Column) -> Column:
-            first = F.greatest(place["start"] - _SLACK_WORDS, F.lit(0))
-            passage = F.slice(words, first + 1, place["length"] + 3 * _SLACK_WORDS)
+            passage = F.slice(words, place["start"] + 1, place["length"] + _SLACK_WORDS)
             return F.struct(place["item"].alias("item"), place["start"].alias("start"), passage.alias("passage"))
 
         return F.transform("places", around)
 
-    located = join_lookup(candidates, weighted.select("item", "length"), ["item"])
-    places = located.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("item", "start", "length")).alias("places"))
+    places = candidates.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("item", "start", "length")).alias("places"))
     cut = attach(rows, places, "inner").select(*ROW_KEY, F.inline(bind(plain_words(F.col("text")), passages)))
     paired = join_lookup(materialize(cut), weighted, ["item"])
 
@@ -202,15 +98,14 @@ def _verify(rows: DataFrame, candidates: DataFrame, weighted: DataFrame, size: i
 
 
 def find_benchmark_leaks(
-    documents: DataFrame, benchmark: DataFrame, radius: int = 9, shingle_words: int = 5, min_similarity: float = 0.75
+    documents: DataFrame, benchmark: DataFrame, *, shingle_words: int = 5, min_similarity: float = 0.75
 ) -> DataFrame:
     """Search every whole text for the items (``item_id``, ``text``) of a ``benchmark``.
 
-    An item has leaked if a passage of its size holds ``min_similarity`` of its word shingles by weight. A
-    verbatim copy is always found, whatever its case and punctuation; an edited one is found if one of its
-    windows lies within ``radius`` bits. Returns ``contaminated`` and ``leaks``: the item_id, best similarity
-    and approximate start_word of each item found. Only the rare near fingerprints are shuffled, as long as
-    the index measures small enough to broadcast.
+    An item has leaked if a passage of about its size holds ``min_similarity`` of its word shingles by weight.
+    Every such copy is found, verbatim or edited, whatever its case and punctuation. Returns ``contaminated`` and
+    ``leaks``: the item_id, best similarity and approximate start_word of each item found. Only the rare places
+    that hold an anchor are shuffled, as long as the anchors measure small enough to broadcast.
 
     Items with the same words are one item, under their smallest id. An item that is null or shorter than a
     shingle is no evidence and matches nothing. A null text is clean. Ids may be null or repeated.
@@ -221,14 +116,8 @@ def find_benchmark_leaks(
     worded = benchmark.select(F.col("item_id").cast("bigint"), plain_words(F.col("text").cast("string")).alias("words"))
     distinct = worded.where(F.size("words") >= shingle_words).groupBy("words").agg(F.min("item_id").alias("item_id"))
     items = measure(distinct.select(F.struct("item_id", F.xxhash64("words").alias("wording")).alias("item"), "words"))
-    known = materialize(_item_windows(items.rows))
-    widths = dict(known.groupBy("stride").agg(F.collect_set("width")).collect()) or {_LONGEST_STRIDE: [_LONGEST_STRIDE]}
-
-    near = materialize(near_fingerprints(_document_windows(rows, widths), known, radius).distinct())
-    start = F.floor((F.col("position") - F.col("offset")) / _SLACK_WORDS).cast("int") * _SLACK_WORDS
-    aligned = join_lookup(near, known, ["stride", "width", "fingerprint"])
-    candidates = aligned.select(*ROW_KEY, "item", F.greatest(start, F.lit(0)).alias("start")).distinct()
     weighted = materialize(_weighted_shingles(items.rows, items.count, shingle_words))
+    candidates = materialize(_candidates(rows, _anchors(weighted, min_similarity), shingle_words))
     verified = _verify(rows, candidates, weighted, shingle_words)
 
     best = F.max(F.struct("similarity", F.col("start").alias("start_word"))).alias("best")

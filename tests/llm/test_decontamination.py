@@ -1,7 +1,7 @@
 import random
 import re
 
-from bloomtide.llm.decontamination import FINGERPRINT_BITS, find_benchmark_leaks, near_fingerprints
+from bloomtide.llm.decontamination import find_benchmark_leaks
 from bloomtide.llm.reports import leak_report
 from bloomtide.operators.joins import BROADCAST_LIMIT_SETTING
 from bloomtide.session import scoped_settings
@@ -19,16 +19,24 @@ def leaked_items(spark, rows, items):
     return [(row.doc_id, [leak.item_id for leak in row.leaks]) for row in found]
 
 
-def test_the_index_finds_every_fingerprint_within_the_radius(spark):
-    draw = random.Random(1)
-    known = [draw.getrandbits(FINGERPRINT_BITS) for _ in range(40)]
-    flips = [sum(1 << bit for bit in draw.sample(range(FINGERPRINT_BITS), n % 11)) for n in range(2000)]
-    seen = [draw.choice(known) ^ flip for flip in flips]
-    windows = spark.createDataFrame([(4, 8, value - 2**63) for value in seen], "stride int, width int, seen long")
-    index = spark.createDataFrame([(4, 8, value - 2**63) for value in known], "stride int, width int, fingerprint long")
-    for radius in (1, 8, 9):
-        expected = {(a - 2**63, b - 2**63) for a in seen for b in known if (a ^ b).bit_count() <= radius}
-        assert_rows(near_fingerprints(windows, index, radius).select("seen", "fingerprint").distinct(), expected)
+def test_an_edited_copy_is_found_exactly_if_it_is_similar_enough(spark):
+    def shingles(words):
+        return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
+
+    # The items and their deliberately corrupted copies are made up for the test.
+    items, rows, expected = [(size, text(("item", size), size)) for size in range(15, 60)], [], []
+    for size, item in items:
+        words = item.split()
+        for at in range(size):
+            head, tail = words[:at], words[at:]
+            replaced = [[*head, *["changed"] * count, *tail[count:]] for count in (1, 2, 3)]
+            for copy in (*replaced, [*head, "added", *tail], head + tail[1:], tail + head):
+                doc_id, share = len(rows), len(shingles(copy) & shingles(words)) / len(shingles(words))
+                rows.append((doc_id, " ".join([*["before"] * (doc_id % 67), *copy, *["after"] * (doc_id % 5)])))
+                expected.append((doc_id, *((size, share) if share >= 0.75 else (None, None))))
+    assert {0.75, 1, None} < {share for _, _, share in expected}
+    found = find_benchmark_leaks(documents(spark, rows), benchmark(spark, items))
+    assert_rows(found.selectExpr("doc_id", "inline_outer(leaks)").drop("start_word"), expected)
 
 
 def test_items_of_every_size_are_found_at_every_alignment(spark):
@@ -57,7 +65,7 @@ def test_edited_copies_are_found_but_fragments_and_shared_wording_are_not(spark)
     clean = [(-1, items[39][1][:200]), (-2, " ".join(shuffled)), (-3, f"{template} {text('own question', 8)}")]
     with scoped_settings(spark, {BROADCAST_LIMIT_SETTING: "0"}):
         found = dict(leaked_items(spark, [*edited, *clean, (-4, items[-1][1])], items))
-    assert sum(found[number] == [number] for number in range(40)) >= 38
+    assert sum(found[number] == [number] for number in range(40)) == 40
     assert [found[number] for number in (-1, -2, -3, -4)] == [[], [], [], [129]]
 
 
