@@ -6,7 +6,8 @@ follows its next shorter suffix. A token is scored by the longest retained suffi
 
 The tree grows with the corpus, so it stays in tables, keyed by a 64-bit hash of each run of tokens. Only the
 frequent runs, which their share of the corpus bounds, are broadcast. That also keeps every hot key out of the
-shuffle that looks up all the others.
+shuffle that looks up all the others. Most long runs of a text are in no table, and a Bloom filter spares
+sending them to be counted or looked up.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bloomtide.llm.documents import ROW_KEY, attach, estimate_words, keyed
+from bloomtide.llm.key_filter import broadcast_filter, may_hold
 from bloomtide.llm.packets import Addressed, Buckets, make_records
 from bloomtide.llm.words import hash_words, mix, split_words, text_slices
 from bloomtide.operators.rows import literal_rows, union_all
@@ -101,23 +103,33 @@ def _summed(contexts: np.ndarray, tokens: np.ndarray, counts: np.ndarray | None)
     return keys, {"context": contexts[example], "token": tokens[example], "count": total}
 
 
-def _emit_counts(depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Addressed]:
+def _emit_counts(depth: int, shorter: Broadcast | None, batches: Iterator[pa.RecordBatch]) -> Iterator[Addressed]:
     for batch in text_slices(batches):
         tokens, _ = _tokens(batch["text"])
         reaches, contexts = next(islice(_walk(tokens), depth, None))
+        if shorter is not None:
+            # A run without its oldest token is the context of the next position.
+            is_counted = may_hold(shorter.value, contexts)
+            reaches = reaches & is_counted & np.roll(is_counted, -1)
         keys, fields = _summed(contexts[reaches], tokens[reaches], None)
         yield keys.view(np.uint64), make_records(_COUNT, len(keys), **fields)
 
 
-def _count_followers(texts: DataFrame, depth: int, expected: int, min_count: int) -> DataFrame:
-    """How often each token follows each context of ``depth`` tokens, if that is ``min_count`` times or more."""
+def _count_followers(
+    texts: DataFrame, depth: int, expected: int, min_count: int, shorter: Broadcast | None = None
+) -> DataFrame:
+    """How often each token follows each context of ``depth`` tokens, if that is ``min_count`` times or more.
+
+    No run is more frequent than its parts. So given the filter of the ``shorter`` runs that occur that often,
+    only a run that both starts and ends with one of them is sent to be counted.
+    """
 
     def add_up(records: np.ndarray) -> pa.Table:
         keys, fields = _summed(records["context"], records["token"], records["count"])
         return pa.table({"key": keys, **fields}).filter(fields["count"] >= min_count)
 
     buckets = Buckets.sized(texts.sparkSession, _COUNT, expected)
-    packets = buckets.send(texts, partial(_emit_counts, depth))
+    packets = buckets.send(texts, partial(_emit_counts, depth, shorter))
     return materialize(buckets.reduce(packets, add_up, "key bigint, context bigint, token bigint, count bigint"))
 
 
@@ -178,7 +190,7 @@ def fit_suffix_tree(
     additive = (F.col("count") + PSEUDO_COUNT) / root_mass
     levels = [words.withColumns({"suffix": F.col("context"), "p": additive}).where(F.col("count") >= min_count)]
     for depth in range(1, max_depth + 1):
-        counts = _count_followers(texts, depth, train_tokens, min_count)
+        counts = _count_followers(texts, depth, train_tokens, min_count, broadcast_filter(levels[-1]))
         if counts.isEmpty():
             break
         levels.append(_against_parents(counts, levels[-1]))
@@ -195,8 +207,10 @@ def fit_suffix_tree(
     return SuffixTree(contexts, len(levels) - 1, root_backoff, materialize(union_all(weights)), train_tokens)
 
 
-def _emit_lookups(resident: Broadcast, lengths: range, batches: Iterator[pa.RecordBatch]) -> Iterator[Addressed]:
-    """Sum the weights of each text's frequent runs of these ``lengths`` here, and ask for those of all its others."""
+def _emit_lookups(
+    resident: Broadcast, stored: Broadcast, lengths: range, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Addressed]:
+    """Sum the weights of each text's frequent runs of these ``lengths`` here; ask for all that may be ``stored``."""
     resident_keys, resident_weights = pd.Index(resident.value[0]), resident.value[1]
     for batch in text_slices(batches):
         (tokens, owners), rows = _tokens(batch["text"]), batch["row"].to_numpy()
@@ -214,6 +228,7 @@ def _emit_lookups(resident: Broadcast, lengths: range, batches: Iterator[pa.Reco
                 terms[_TOKENS], terms[_KNOWN] = np.bincount(texts), np.bincount(texts, entries >= 0)
                 terms[_WORD_WEIGHT] = np.bincount(texts, resident_weights[entries])
             rare, role = np.flatnonzero(entries < 0), _RARE_PAIR if length else _RARE_WORD
+            rare = rare[may_hold(stored.value, keys[rare])]
             questions.append(make_records(_LOOKUP, len(rare), key=keys[rare], row=rows[texts[rare]], role=role))
 
         own = [make_records(_LOOKUP, len(rows), value=values, row=rows, role=role) for role, values in terms.items()]
@@ -269,7 +284,8 @@ def _sum_weights(numbered: DataFrame, tree: SuffixTree, lengths: range, n_words:
     rare = weights.where(~is_resident & (F.col("weight") != 0)).select("key", "weight")
 
     buckets = Buckets.sized(spark, _LOOKUP, n_words + rare.count())
-    lookups = buckets.send(numbered, partial(_emit_lookups, resident, lengths)).union(buckets.send(rare, _emit_entries))
+    questions = buckets.send(numbered, partial(_emit_lookups, resident, broadcast_filter(rare), lengths))
+    lookups = questions.union(buckets.send(rare, _emit_entries))
     figures = materialize(buckets.reduce(buckets.forward(lookups, _answer_lookups), _add_terms, _FIGURES))
     return figures.dropDuplicates(ROW_KEY)
 
@@ -288,7 +304,7 @@ def score_documents(documents: DataFrame, tree: SuffixTree) -> DataFrame:
     numbered, n_words = texts.withColumn("row", F.monotonically_increasing_id()), estimate_words(rows)
 
     # Most longer runs are rare. A pass for each of their lengths keeps a shuffle to about one record per word.
-    passes = [range(3), *(range(length, length + 1) for length in range(3, tree.depth + 2))]
+    passes = [range(2), *(range(length, length + 1) for length in range(2, tree.depth + 2))]
     parts = union_all([_sum_weights(numbered, tree, lengths, n_words) for lengths in passes])
     figures = parts.groupBy(*ROW_KEY).agg(*(F.sum(name).alias(name) for name in parts.drop(*ROW_KEY).columns))
 

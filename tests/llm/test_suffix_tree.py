@@ -4,8 +4,10 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from bloomtide.llm import suffix_tree
+from bloomtide.llm.packets import Buckets
 from bloomtide.llm.reports import likelihood_report
 from bloomtide.llm.suffix_tree import fit_suffix_tree, score_documents
 from tests.llm.corpora import ascii_lower, documents, odd_rows, words_of
@@ -94,6 +96,25 @@ def test_a_context_seen_five_times_counts_however_large_the_corpus(spark, monkey
     assert_rows(score_documents(documents(spark, rows), tree).select("doc_id", "score"), expected)
 
 
+def test_runs_that_cannot_be_in_the_tree_are_not_shuffled(spark, monkeypatch):
+    draw, sent, send = random.Random(1), [], Buckets.send
+    contents = [" ".join(f"w{draw.randrange(1000)}" for _ in range(2000)) + " red of the rose" for _ in range(10)]
+    corpus = documents(spark, list(enumerate(contents))).coalesce(1)
+
+    def counting_send(buckets, rows, emit):
+        packets = send(buckets, rows, emit)
+        if "text" in rows.columns:
+            sent.append(packets.agg(F.sum(F.length("records"))).first()[0] // buckets.layout.itemsize)
+        return packets
+
+    monkeypatch.setattr(Buckets, "send", counting_send)
+    scores = score_documents(corpus, fit_suffix_tree(corpus)).select("doc_id", "score")
+    plain = PlainTree(contents, depth=3)
+    assert_rows(scores, [(doc_id, plain.score(content, 3)) for doc_id, content in enumerate(contents)])
+    _, pairs, *later_passes = sent
+    assert pairs > 19_000 and max(later_passes) < 1000
+
+
 def test_an_empty_corpus_gives_a_tree_that_knows_nothing(spark):
     tree = fit_suffix_tree(documents(spark, []))
     assert score_documents(documents(spark, []), tree).collect() == []
