@@ -24,8 +24,8 @@ from bloomtide.plans.ingest.auction_landing import (
 from bloomtide.plans.ingest.calendar_landing import land_calendar_months, landed_calendar, school_fetches
 from bloomtide.plans.ingest.weather_snapshot import history_request
 from bloomtide.plans.quality.feed_audits import summarise_responses
-from bloomtide.session import checkpointed
-from bloomtide.sources.feeds import AUCTION, CALENDAR, WEATHER, Feed, count_records, is_readable
+from bloomtide.session import checkpointed, materialize
+from bloomtide.sources.feeds import AUCTION, CALENDAR, WEATHER, Feed, count_records, is_readable, parse_once
 from bloomtide.sources.fetching import Fetcher, HttpTransport, Transport
 from bloomtide.sources.tables import read_markets_spread, read_table
 from bloomtide.sources.warehouse import Warehouse
@@ -84,12 +84,14 @@ def fetch_unfinished(
     fetcher: Fetcher,
     since: int | None = None,
     fetches_per_commit: int = FETCHES_PER_COMMIT,
+    for_landing: bool = False,
 ) -> DataFrame:
     """Send those ``fetches`` that the log, or its part from the id ``since``, does not show as finished.
 
     Whole periods are committed at a time, as many as fit ``fetches_per_commit``, which bounds the calls that a
     stop can cost. What is unfinished even then goes to ``reports/<feed>_failed_fetches``. Returns this run's
-    responses with their ``state`` and ``record_count`` in place of their bodies.
+    responses with their ``state`` and ``record_count`` in place of their bodies. ``for_landing`` returns all
+    responses from ``since`` and also their ``records``, so that landing them need not parse the bodies again.
     """
     period = F.col(_PERIODS[feed])
 
@@ -107,8 +109,12 @@ def fetch_unfinished(
         # The landing jobs expect a log, even if there was nothing to ask.
         _append_to_log(warehouse, feed, requests, fetcher)
 
-    fetched = counted(_logged(warehouse, feed, first_id))
-    warehouse.report(f"{feed.name}_failed_fetches", _outstanding(fetches, earlier.union(fetched), feed))
+    if for_landing:
+        fetched = responses = parse_once(_logged(warehouse, feed, since), feed)
+    else:
+        fetched = counted(_logged(warehouse, feed, first_id))
+        responses = earlier.union(fetched)
+    warehouse.report(f"{feed.name}_failed_fetches", _outstanding(fetches, responses, feed))
     return fetched
 
 
@@ -252,14 +258,14 @@ def refetch_periods(
     A refetch begins by noting where each log ends, and looks at nothing before that. So pages of different runs
     are never mixed, and a restart goes on with the same refetch.
     """
-    fetches = _paged_fetches(market_days, roster, months)
+    fetches = {feed: materialize(wanted) for feed, wanted in _paged_fetches(market_days, roster, months).items()}
     asked = fetches[AUCTION].agg(F.bit_xor(F.xxhash64(*AUCTION.fetch_keys))).first()[0]
     with warehouse.restartable("refetch_feeds", asked, months) as stage:
         since = stage("first_ids", lambda: {feed.name: next_response_id(warehouse, feed) for feed in fetches})
-        responses = {}
-        for feed, wanted in fetches.items():
-            fetch_unfinished(warehouse, feed, wanted, fetcher, since[feed.name])
-            responses[feed] = _logged(warehouse, feed, since[feed.name])
+        responses = {
+            feed: fetch_unfinished(warehouse, feed, wanted, fetcher, since[feed.name], for_landing=True)
+            for feed, wanted in fetches.items()
+        }
         periods = [_reland_auctions(warehouse, responses[AUCTION])]
         if months:
             landed = land_calendar_months(warehouse, roster, responses[CALENDAR], months)

@@ -136,7 +136,7 @@ class Fetcher:
         arrow_schema = to_arrow_schema(schema)
 
         def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            responses = self.work_through(feed, (request for batch in batches for request in batch.to_pylist()))
+            responses = self.work_through(feed, (request for batch in batches for request in _as_requests(batch)))
             while some := list(islice(responses, _RESPONSES_PER_BATCH)):
                 yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
@@ -170,6 +170,14 @@ class Fetcher:
                 return
 
 
+def _as_requests(batch: pa.RecordBatch) -> Iterator[Request]:
+    """The batch's rows. Converting whole columns is several times as fast as Arrow's own way, value by value."""
+    plain = {"integer_object_nulls": True, "timestamp_as_object": True}
+    names = batch.schema.names
+    columns = [column.to_pandas(**plain).to_numpy(object, na_value=None) for column in batch.columns]
+    return (dict(zip(names, values, strict=True)) for values in zip(*columns, strict=True))
+
+
 def _until_endless(responses: Iterator[tuple[Request, list | None]]) -> Iterator[Request]:
     """Pass a fetch's responses on, holding back repeats of a page until it is clear whether they ever end."""
     last_page, held, repeated_records = None, [], 0

@@ -4,20 +4,24 @@ from __future__ import annotations
 
 import io
 from collections import Counter
+from datetime import datetime
 from pathlib import Path
 from unittest import mock
 from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qsl, quote_plus, urlsplit
 
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext, cloudpickle
+from pyspark.sql import functions as F
 
 from bloomtide.cli import main
 from bloomtide.jobs import JOBS
 from bloomtide.plans.ingest.auction_landing import auction_daily_landing
 from bloomtide.plans.ingest.live_fetch import fetch_feeds, fetch_range, refetch_feeds
+from bloomtide.sources import feeds
 from bloomtide.sources.feeds import WEATHER
-from bloomtide.sources.fetching import HttpTransport
+from bloomtide.sources.fetching import HttpTransport, _as_requests
 from bloomtide.sources.warehouse import Warehouse
 from bloomtide.streaming.responses import stream_auction_day_completion
 from tests.support import assert_rows, auction_body, calendar_body, day, stopping_at, weather_body, write_table
@@ -158,6 +162,29 @@ def test_a_refetch_fills_an_empty_day_clears_an_empty_month_and_resumes(spark, o
     assert refetch(None, [])[0] == ("failed", 4, 20)
 
 
+def test_a_refetch_parses_each_logged_body_once_and_still_reports_failures(spark, one_market, monkeypatch):
+    parsed, evaluate_once = Counter(), feeds.evaluate_once
+
+    def noting_responses(responses, name, value):
+        parsed.update(responses.select(F.lit("p_index" in responses.columns), "response_id").collect())
+        return evaluate_once(responses, name, value)
+
+    monkeypatch.setattr(feeds, "evaluate_once", noting_responses)
+    periods = refetch_feeds(spark, one_market, one_market, days=[RUN_DAY], months=[RUN_DAY], **answering(None, ["졸업식"]))
+    assert_rows(periods.select("feed", "outcome", "rows"), [("auction", "failed", 0), ("calendar", "landed", 1)])
+    warehouse = Warehouse(spark, one_market)
+    assert_rows(warehouse.read("reports/auction_failed_fetches").select("flower_gubn"), [(1,), (2,), (3,), (4,)])
+    logged = sum(warehouse.read(log).count() for log in ("auction_pages", "calendar_pages"))
+    assert list(parsed.values()) == [1] * logged
+
+
+def test_requests_keep_their_plain_values_and_nulls():
+    full = {"market_id": 2**60 + 1, "base_date": day("9999-12-31"), "code": "007", "at": datetime(2024, 3, 1, 9)}
+    schema, blank = pa.RecordBatch.from_pylist([full]).schema, dict.fromkeys(full)
+    for rows in ([full], [full, blank], [blank], []):
+        assert repr(list(_as_requests(pa.RecordBatch.from_pylist(rows, schema)))) == repr(rows)
+
+
 def test_one_url_for_several_markets_is_refused(spark, tables):
     data_dir = tables(markets=[{"market_id": 1}, {"market_id": 2}])
     with pytest.raises(ValueError, match="must hold {market_id}"):
