@@ -13,9 +13,8 @@ from bloomtide.operators.rows import union_all
 from bloomtide.plans.ingest.file_loads import load_auction_files, load_rosters
 from bloomtide.plans.ingest.inferred_loads import load_weather_files
 from bloomtide.plans.ingest.typed_loads import DECLARED_FIELDS, load_uploads, rejected_uploads
-from bloomtide.session import checkpointed
 from bloomtide.sources.files import Folder
-from bloomtide.sources.uploads import files_as_uploads
+from bloomtide.sources.uploads import read_files_once
 from bloomtide.sources.warehouse import Warehouse
 
 
@@ -41,9 +40,9 @@ DATASETS = {
 
 def load_path(warehouse: Warehouse, name: str, path: str) -> DataFrame:
     """Replace the table of the dataset ``name`` by the files at ``path``, and return each file's control totals."""
-    dataset, files = DATASETS[name], files_as_uploads(warehouse.spark, path, name)
+    dataset, files = DATASETS[name], read_files_once(warehouse.spark, path, name)
     table = warehouse.table(dataset.table)
-    listed = checkpointed(files.select("object_name"))
+    listed = files.select("object_name")
     before = table.read_or(listed.limit(0))
     after = dataset.load(warehouse, files)
 
